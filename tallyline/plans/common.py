@@ -105,21 +105,26 @@ RUN_BATCH_SQL = "SELECT max(file_name) FROM feed_files WHERE folder = 'system_tr
 # The latest stored batch.
 LATEST_BATCH_SQL = "SELECT max(batch) FROM ledger_store"
 
-# One-to-one pairs over all batches: number each side within its key by id
-# and join equal numbers.
-PAIRS_SQL = """
+def pairs_sql(ledger: str = "ledger_store", statements: str = "statement_store") -> str:
+    """One-to-one pairs over all batches of two relations: number each side within its key by id
+    and join equal numbers."""
+    return f"""
 SELECT l.trx_id, b.statement_id, l.amount, l.type, b.bank, l.date, l.transaction_time, l.batch
 FROM (
     SELECT trx_id, amount, type, transaction_time, batch, CAST(transaction_time AS DATE) AS date,
            row_number() OVER (PARTITION BY batch, CAST(transaction_time AS DATE), type, amount ORDER BY trx_id) AS r
-    FROM ledger_store
+    FROM {ledger}
     WHERE amount IS NOT NULL AND type IS NOT NULL AND transaction_time IS NOT NULL AND batch IS NOT NULL
 ) l
 JOIN (
     SELECT statement_id, amount, type, bank, date, batch,
            row_number() OVER (PARTITION BY batch, date, type, amount ORDER BY statement_id) AS r
-    FROM statement_store
+    FROM {statements}
     WHERE amount IS NOT NULL AND type IS NOT NULL AND date IS NOT NULL AND batch IS NOT NULL
 ) b
 ON l.batch = b.batch AND l.date = b.date AND l.type = b.type AND l.amount = b.amount AND l.r = b.r
 """
+
+
+# One-to-one pairs of the stored tables.
+PAIRS_SQL = pairs_sql()

@@ -1,13 +1,15 @@
-"""Versioned table publishing: readers see the old version or the new one, never a partial write.
-
-A table lives in a folder ``<root>/<name>/``. Every write goes to a fresh
-``v-<id>`` sub-folder. Only after Spark's commit succeeded is a small commit
-marker ``_commit-<sequence>`` created, naming that folder; readers follow the
-marker with the highest sequence. Markers are created once and never
-changed, so publishing is a single atomic file creation and nothing is ever
-deleted. A stopped run leaves at most an unreferenced version folder, so a
-restart needs no cleanup and produces the same table. One writer per table
-at a time.
+"""Committed table versions: readers see a table before or after a write, never part of it.
+
+A table lives in a folder ``<root>/<name>/``. Data is written by Spark into
+fresh sub-folders; only after Spark's own commit succeeded is a small
+commit marker ``_commit-<sequence>`` created. A marker either *replaces* the
+table by one folder or *appends* one folder to it. Readers replay the
+markers in order. Markers are created once and never changed, so every
+publication is one atomic file creation and nothing is ever deleted.
+
+A stopped run leaves at most an unreferenced data folder, so a restart
+needs no cleanup. Stores grow by appends of only their new rows, so a run
+never rewrites what earlier runs stored. One writer per table at a time.
 """
 
 from __future__ import annotations
@@ -27,57 +29,89 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _markers(spark: SparkSession, folder: str) -> list[str]:
-    jvm, fs, jfolder = _fs(spark, folder)
+    _, fs, jfolder = _fs(spark, folder)
     if not fs.exists(jfolder):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(jfolder) if s.getPath().getName().startswith(MARKER))
 
 
-def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """Path of the published version of ``name`` under ``root``, or None."""
-    folder = f"{root.rstrip('/')}/{name}"
-    markers = _markers(spark, folder)
-    if not markers:
-        return None
-    jvm, fs, marker = _fs(spark, f"{folder}/{markers[-1]}")
+def _read_marker(spark: SparkSession, path: str) -> tuple[str, str]:
+    jvm, fs, marker = _fs(spark, path)
     stream = fs.open(marker)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        version = reader.readLine().strip()
+        action, data = reader.readLine().strip().split(" ", 1)
     finally:
         stream.close()
-    return f"{folder}/{version}"
+    return action, data
 
 
-def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    path = current_version(spark, root, name)
-    return spark.read.parquet(path) if path else None
+def table_parts(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Data folders that make up the committed table, oldest first."""
+    folder = f"{root.rstrip('/')}/{name}"
+    parts: list[str] = []
+    for m in _markers(spark, folder):
+        action, data = _read_marker(spark, f"{folder}/{m}")
+        parts = [data] if action == "replace" else parts + [data]
+    return [p if ("/" in p or ":" in p) else f"{folder}/{p}" for p in parts]
+
+
+def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
+    """The committed table, or None when nothing was committed yet."""
+    parts = table_parts(spark, root, name)
+    if not parts:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*parts)
+
+
+def _commit(spark: SparkSession, folder: str, action: str, data: str) -> None:
+    markers = _markers(spark, folder)
+    sequence = int(markers[-1][len(MARKER):]) + 1 if markers else 1
+    _, fs, marker = _fs(spark, f"{folder}/{MARKER}{sequence:012d}")
+    out = fs.create(marker, False)
+    try:
+        out.write(bytearray(f"{action} {data}\n", "utf-8"))
+    finally:
+        out.close()
+
+
+def adopt(spark: SparkSession, root: str, name: str, path: str) -> None:
+    """Start table ``name`` from existing Parquet data at ``path`` without copying it.
+
+    Does nothing when the table already has commits.
+    """
+    folder = f"{root.rstrip('/')}/{name}"
+    if not _markers(spark, folder):
+        _commit(spark, folder, "append", path)
 
 
 def new_version(root: str, name: str) -> str:
-    """A fresh version folder for ``name``; write into it, then :func:`commit` it."""
+    """A fresh data folder for ``name``; write into it, then :func:`commit` it."""
     return f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
 
 
+def commit(spark: SparkSession, version_path: str, action: str = "replace") -> None:
+    """Make a fully written data folder part of the table (``replace`` or ``append``)."""
+    folder, data = version_path.rstrip("/").rsplit("/", 1)
+    _commit(spark, folder, action, data)
+
+
 def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of ``name``, then commit it; returns the version path."""
+    """Replace table ``name`` by ``df``; returns the data folder written."""
+    return _write(df, root, name, "replace", partition_by)
+
+
+def append(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
+    """Add the rows of ``df`` to table ``name``; returns the data folder written."""
+    return _write(df, root, name, "append", partition_by)
+
+
+def _write(df: DataFrame, root: str, name: str, action: str, partition_by: list[str] | None) -> str:
     target = new_version(root, name)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    commit(df.sparkSession, target)
+    commit(df.sparkSession, target, action)
     return target
-
-
-def commit(spark: SparkSession, version_path: str) -> None:
-    """Make a fully written version folder the current one."""
-    folder, version = version_path.rstrip("/").rsplit("/", 1)
-    markers = _markers(spark, folder)
-    sequence = int(markers[-1][len(MARKER):]) + 1 if markers else 1
-    jvm, fs, marker = _fs(spark, f"{folder}/{MARKER}{sequence:012d}")
-    out = fs.create(marker, False)
-    try:
-        out.write(bytearray(version + "\n", "utf-8"))
-    finally:
-        out.close()

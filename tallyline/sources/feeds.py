@@ -140,6 +140,8 @@ def write_csv_files(df: DataFrame, file_col: str, header: list[str], order: list
         .option("header", "false")
         .option("emptyValue", "")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(staging)
     )
