@@ -115,3 +115,20 @@ def _write(df: DataFrame, root: str, name: str, action: str, partition_by: list[
     writer.parquet(target)
     commit(df.sparkSession, target, action)
     return target
+
+
+def append_once(df: DataFrame, root: str, name: str, token: str) -> str:
+    """Append ``df`` to ``name`` unless a part tagged ``token`` is already committed.
+
+    Streaming sinks pass their micro-batch id, so a batch replayed after a
+    restart is not added twice. Returns the committed part of ``token``.
+    """
+    spark = df.sparkSession
+    tag = f"t-{token}-"
+    for p in table_parts(spark, root, name):
+        if p.rsplit("/", 1)[-1].startswith(tag):
+            return p
+    target = f"{root.rstrip('/')}/{name}/{tag}{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+    commit(spark, target, "append")
+    return target
