@@ -36,12 +36,28 @@ def _unquote(field: Column) -> Column:
     return F.when(field.rlike(r'^".*"$'), F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
+def feed_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The CSV files of a delivery folder: plain ``*.csv`` files and the parts of ``*.csv`` folders."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/"))
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    paths: list[str] = []
+    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(base, "*.csv")) or []:
+        if status.isFile():
+            paths.append(status.getPath().toString())
+        else:
+            parts = fs.globStatus(jvm.org.apache.hadoop.fs.Path(status.getPath(), "part-*")) or []
+            paths.extend(p.getPath().toString() for p in parts if p.isFile())
+    return sorted(paths)
+
+
 def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every physical line of every CSV file in ``folder``: file_name, line_no, text, received_at."""
-    base = folder.rstrip("/")
+    paths = feed_paths(spark, folder)
+    if not paths:
+        return spark.createDataFrame([], "file_name string, line_no bigint, text string, received_at timestamp_ntz")
     raw = (
-        spark.read.option("recursiveFileLookup", "false")
-        .text([f"{base}/*.csv", f"{base}/*.csv/part-*"])
+        spark.read.text(paths)
         .select(
             F.col("value").alias("text"),
             F.col("_metadata.file_path").alias("_path"),
@@ -186,5 +202,25 @@ def write_reports(ledger_text: DataFrame, bank_text: DataFrame, bank_reports: li
 
 
 def read_csv_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read back one written CSV "file" (a folder of ordered parts) as typed-as-text rows with a header."""
-    return spark.read.option("header", "true").option("escape", '"').csv(f"{path.rstrip('/')}/part-*")
+    """Read back one written CSV "file" (a folder of ordered parts): text columns named by its header, in order."""
+    base = path.rstrip("/")
+    header = spark.read.text(f"{base}/{HEADER_PART}").first()[0]
+    names = header.split(",")
+    schema = ", ".join(f"`{n}` string" for n in names)
+    data = [p for p in feed_paths_in(spark, base) if not p.endswith(HEADER_PART)]
+    if not data:
+        return spark.createDataFrame([], schema)
+    rows = (
+        spark.read.schema(schema).option("header", "false").option("escape", '"').csv(data)
+        .withColumn("_path", F.col("_metadata.file_path"))
+        .withColumn("_pos", F.monotonically_increasing_id())
+    )
+    return rows.orderBy("_path", "_pos").drop("_path", "_pos")
+
+
+def feed_paths_in(spark: SparkSession, folder: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(p.getPath().toString() for p in (fs.globStatus(jvm.org.apache.hadoop.fs.Path(base, "part-*")) or [])
+                  if p.isFile())
