@@ -83,6 +83,9 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], rank_col: s
                 hot_rows: int = DEFAULT_HOT_ROWS, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
     """``df`` plus ``rank_col`` = 1, 2, ... within each group of ``keys`` in ``order`` (a total order)."""
     if not keys:
+        # One group: a single ordered task is fine while it is small, else spread it by range.
+        if df.count() < hot_rows:
+            return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
         return range_rank(df, [], order, rank_col)
     window = Window.partitionBy(*keys).orderBy(*order)
     hot = hot_keys(df, keys, hot_rows, max_hot_keys)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,20 +102,22 @@ def import_delivery(delivery: Delivery, stores: Stores, state_root: str) -> Impo
     Only the new rows are written; the stores read before stay untouched.
     """
     spark = delivery.feed_files.sparkSession
-    led = V.type_ledger_lines(delivery.ledger_lines)
-    st = V.type_statement_lines(delivery.statement_lines)
-    rejected = checkpointed(V.reject_bad_files(led, st))
+    # Typed lines feed the rejects, the loads, the outcomes and the quarantine:
+    # parse them once per run.
+    led = V.type_ledger_lines(delivery.ledger_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    st = V.type_statement_lines(delivery.statement_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    rejected = V.reject_bad_files(led, st)
     quarantine = V.quarantine_bad_lines(led, st)
     batch = I.run_batch(delivery.feed_files)
 
     new_led = checkpointed(I.new_ledger_rows(led, rejected, stores.ledger))
     new_st = checkpointed(I.new_statement_rows(st, rejected, stores.statements, batch or ""))
-    outcomes = checkpointed(I.file_outcomes(delivery.feed_files, led, st, rejected, new_led, new_st))
 
     state.append(new_led.select(*I.LEDGER_COLUMNS), state_root, "ledger_store")
     state.append(new_st.select(*I.STATEMENT_COLUMNS), state_root, "statement_store")
     state.append(rejected, state_root, "rejected_files")
     state.append(quarantine, state_root, "quarantine")
+    outcomes = I.file_outcomes(delivery.feed_files, led, st, rejected, new_led, new_st)
     next_stores = Stores(
         state.read_table(spark, state_root, "ledger_store"),
         state.read_table(spark, state_root, "statement_store"),
