@@ -93,7 +93,7 @@ def to_bank_statements(spark: SparkSession, folder: str) -> DataFrame:
     return G.to_bank_statements(G.generate_ledger(spark, GENERATOR_END, _active_banks(t), SEED), SEED)
 
 
-def _write_feeds(rows: DataFrame, out_root: str) -> str:
+def write_feeds(rows: DataFrame, out_root: str) -> str:
     """Write feed rows as CSV files: one system file and one per bank, in a new committed version."""
     spark = rows.sparkSession
     system, bank = G.feed_text(rows)
@@ -113,7 +113,7 @@ def export_feeds(spark: SparkSession, folder: str) -> DataFrame:
     batch = M.latest_batch(t.ledger_store)
     rows = checkpointed(G.export_rows(t.ledger_store.where(F.col("batch") == batch),
                                       t.statement_store.where(F.col("batch") == batch), FEED_STAMP))
-    _write_feeds(rows, work_path(spark, "exports"))
+    write_feeds(rows, work_path(spark, "exports"))
     return rows
 
 
@@ -132,7 +132,7 @@ def generate_sample_feeds(spark: SparkSession, folder: str) -> DataFrame:
     t = open_tables(spark, folder)
     ledger = G.generate_ledger(spark, GENERATOR_END, _active_banks(t), SEED)
     rows = checkpointed(G.sample_feeds(ledger, SEED, FEED_STAMP, SAMPLE_ROWS))
-    _write_feeds(rows, work_path(spark, "samples"))
+    write_feeds(rows, work_path(spark, "samples"))
     return rows
 
 
