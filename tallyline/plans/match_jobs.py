@@ -425,3 +425,20 @@ RECONCILE_EVERY_BATCH_SQL = (
     "processed - coalesce(matched, 0) AS total_unmatched, amount_all, amount_matched, "
     "CAST(amount_all - amount_matched AS DECIMAL(22,2)) AS total_discrepancy FROM s LEFT JOIN p USING (batch)"
 )
+
+
+def _write_reports_sql() -> str:
+    fmt_ts = "coalesce(strftime(transaction_time, '%Y-%m-%d %H:%M:%S.%f'), '')"
+    return (
+        "SELECT 'missing_system_trx.csv' AS report, report_order + 1 AS line_no, "
+        "[coalesce(trx_id, ''), coalesce(CAST(amount AS VARCHAR), ''), coalesce(type, ''), " + fmt_ts + ", "
+        "coalesce(batch, '')] AS fields FROM (" + UNMATCHED_LEDGER_SQL + ") "
+        "UNION ALL SELECT 'missing_bank_trx_' || lower(bank) || '.csv', report_order + 1, "
+        "[coalesce(statement_id, ''), coalesce(CAST(amount AS VARCHAR), ''), coalesce(type, ''), "
+        "coalesce(bank, ''), coalesce(strftime(date, '%Y-%m-%d'), ''), coalesce(batch, '')] FROM ("
+        + UNMATCHED_STATEMENTS_SQL + ")"
+    )
+
+
+# Data lines of the written reports, fields as text.
+WRITE_REPORTS_SQL = _write_reports_sql()
