@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators import validate as V
+from tallyline.session import checkpointed
 from tallyline.sources.tables import Tables, tables
 
 # Close period of the stored tables, both ends inclusive.
@@ -34,9 +35,9 @@ def typed_lines(t: Tables) -> tuple[DataFrame, DataFrame]:
     return V.type_ledger_lines(t.ledger_lines), V.type_statement_lines(t.statement_lines)
 
 
-def rejected_files(t: Tables) -> DataFrame:
-    led, st = typed_lines(t)
-    return V.reject_bad_files(led, st)
+def rejected_files(led: DataFrame, st: DataFrame) -> DataFrame:
+    """The reject list (one row per bad file), materialised once so every branch of a job reuses it."""
+    return checkpointed(V.reject_bad_files(led, st))
 
 
 PLAIN_DECIMAL_RE = r"[+-]?[0-9]+(\.[0-9]+)?"

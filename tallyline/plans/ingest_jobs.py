@@ -19,6 +19,7 @@ from tallyline.plans.common import (
     RUN_BATCH_SQL,
     STATEMENT_TYPED_SQL,
     open_tables,
+    rejected_files,
     typed_lines,
 )
 from tallyline.plans.state import publish
@@ -99,7 +100,7 @@ FROM feed_files f WHERE f.folder = 'bank_trx'
 def normalize_statement_amounts(spark: SparkSession, folder: str) -> DataFrame:
     t = open_tables(spark, folder)
     led, st = typed_lines(t)
-    acc = V.accepted(st, V.reject_bad_files(led, st))
+    acc = V.accepted(st, rejected_files(led, st))
     return I.normalize_statement_amounts(acc).select(
         "file_name", "line_no", "statement_id", "bank", "amount_signed", "amount", "type")
 
@@ -115,7 +116,7 @@ def load_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """New ledger store, published as a new version beside (never over) the one read."""
     t = open_tables(spark, folder)
     led, st = typed_lines(t)
-    store = I.load_ledger(led, V.reject_bad_files(led, st), t.ledger_store)
+    store = I.load_ledger(led, rejected_files(led, st), t.ledger_store)
     return spark.read.parquet(publish(store, work_path(spark, "stores"), "ledger_store"))
 
 
@@ -133,7 +134,7 @@ def load_statements(spark: SparkSession, folder: str) -> DataFrame:
     t = open_tables(spark, folder)
     led, st = typed_lines(t)
     batch = I.run_batch(t.feed_files)
-    store = I.load_statements(st, V.reject_bad_files(led, st), t.statement_store, batch)
+    store = I.load_statements(st, rejected_files(led, st), t.statement_store, batch)
     return spark.read.parquet(publish(store, work_path(spark, "stores"), "statement_store"))
 
 
@@ -150,7 +151,7 @@ LOAD_STATEMENTS_SQL = (
 def superseded_lines(spark: SparkSession, folder: str) -> DataFrame:
     t = open_tables(spark, folder)
     led, st = typed_lines(t)
-    return I.superseded_lines(led, st, V.reject_bad_files(led, st), t.ledger_store, t.statement_store)
+    return I.superseded_lines(led, st, rejected_files(led, st), t.ledger_store, t.statement_store)
 
 
 SUPERSEDED_LINES_SQL = (
@@ -188,7 +189,7 @@ SUPERSEDED_LINES_SQL = (
 def missing_bank_feeds(spark: SparkSession, folder: str) -> DataFrame:
     t = open_tables(spark, folder)
     led, st = typed_lines(t)
-    return I.missing_bank_feeds(t.bank_directory, t.feed_files, V.reject_bad_files(led, st))
+    return I.missing_bank_feeds(t.bank_directory, t.feed_files, rejected_files(led, st))
 
 
 MISSING_BANK_FEEDS_SQL = (
@@ -201,7 +202,7 @@ MISSING_BANK_FEEDS_SQL = (
 def feed_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     t = open_tables(spark, folder)
     led, st = typed_lines(t)
-    return I.feed_file_inventory(t.feed_files, led, st, V.reject_bad_files(led, st))
+    return I.feed_file_inventory(t.feed_files, led, st, rejected_files(led, st))
 
 
 FEED_FILE_INVENTORY_SQL = (
@@ -326,7 +327,7 @@ def import_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per-file outcome without publishing anything (used by the import job)."""
     t = open_tables(spark, folder)
     led, st = typed_lines(t)
-    rejected = V.reject_bad_files(led, st)
+    rejected = rejected_files(led, st)
     batch = I.run_batch(t.feed_files)
     new_led = I.new_ledger_rows(led, rejected, t.ledger_store)
     new_st = I.new_statement_rows(st, rejected, t.statement_store, batch)

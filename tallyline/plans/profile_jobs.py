@@ -13,7 +13,7 @@ from tallyline.operators import matching as M
 from tallyline.operators import sampling as S
 from tallyline.operators import sketches as K
 from tallyline.operators import validate as V
-from tallyline.plans.common import open_tables, typed_lines
+from tallyline.plans.common import open_tables, rejected_files, typed_lines
 from tallyline.plans.state import commit, new_version
 from tallyline.session import checkpointed, work_path
 from tallyline.sources.feeds import write_csv_files
@@ -144,7 +144,7 @@ def late_arrival_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = open_tables(spark, folder)
     led, st = typed_lines(t)
-    acc = V.accepted(st, V.reject_bad_files(led, st))
+    acc = V.accepted(st, rejected_files(led, st))
     files = acc.groupBy("file_name").agg(F.max("received_at").alias("received_at"), F.max("date").alias("_max"))
     earlier = Window.orderBy("received_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
     marks = files.select("file_name", F.date_sub(F.max("_max").over(earlier), WATERMARK_DELAY_DAYS).alias("watermark"))
