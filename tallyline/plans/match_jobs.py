@@ -442,3 +442,18 @@ def _write_reports_sql() -> str:
 
 # Data lines of the written reports, fields as text.
 WRITE_REPORTS_SQL = _write_reports_sql()
+
+
+def unmatched_by_bank_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bank and statement date: bank lines of the latest batch that this month's matching leaves unpaired."""
+    t = open_tables(spark, folder)
+    _, led, st = _period_run(t)
+    return R.unmatched_by_bank_day(st, M.match_one_to_one(led, st))
+
+
+UNMATCHED_BY_BANK_DAY_SQL = (
+    "SELECT bank, date, count(*) AS unmatched_lines, count(CASE WHEN type = 'DEBIT' THEN 1 END) AS debit_lines, "
+    "count(CASE WHEN type = 'CREDIT' THEN 1 END) AS credit_lines, "
+    "CAST(sum(amount) AS DECIMAL(22,2)) AS unmatched_amount FROM (" + SCOPED_STATEMENTS_SQL + ") "
+    "WHERE statement_id NOT IN (SELECT statement_id FROM (" + SCOPED_PAIRS_SQL + ")) GROUP BY bank, date"
+)

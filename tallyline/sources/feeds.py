@@ -224,3 +224,13 @@ def feed_paths_in(spark: SparkSession, folder: str) -> list[str]:
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sorted(p.getPath().toString() for p in (fs.globStatus(jvm.org.apache.hadoop.fs.Path(base, "part-*")) or [])
                   if p.isFile())
+
+
+def read_system_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every system CSV file in ``folder`` (trxid, amount, type, transactiontime as text)."""
+    return read_feed_folder(spark, folder, SYSTEM_FOLDER)[0]
+
+
+def read_bank_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every bank CSV file in ``folder``, all banks in one scan (uniqueidentifier, amount, date)."""
+    return read_feed_folder(spark, folder, BANK_FOLDER)[0]
