@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.lookup import rows_with_keys
 from tallyline.schemas import CREDIT, DEBIT
 
 
 def _in_store(rows: DataFrame, store: DataFrame, key: str, store_key: str) -> DataFrame:
-    stored = store.select(F.col(store_key).alias(key), F.lit(True).alias("_in"))
+    hits = rows_with_keys(store.select(F.col(store_key).alias(key)), rows, key)
+    stored = hits.select(key, F.lit(True).alias("_in"))
     return rows.join(stored, key, "left").withColumn("in_store", F.coalesce("_in", F.lit(False))).drop("_in")
 
 

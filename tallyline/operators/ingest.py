@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions import parsing as P
+from tallyline.operators.lookup import rows_with_keys, without_stored
 from tallyline.operators.validate import accepted
 from tallyline.schemas import BANK_FOLDER, SYSTEM_FOLDER
 
@@ -86,7 +87,7 @@ def new_ledger_rows(ledger_typed: DataFrame, rejected: DataFrame, store: DataFra
     """
     acc = accepted(ledger_typed.where(F.col("line_ok")), rejected)
     first = first_ledger_lines(acc)
-    return first.join(store.select("trx_id"), "trx_id", "left_anti")
+    return without_stored(first, store, "trx_id")
 
 
 def load_ledger(ledger_typed: DataFrame, rejected: DataFrame, store: DataFrame) -> DataFrame:
@@ -115,9 +116,7 @@ def new_statement_rows(statement_typed: DataFrame, rejected: DataFrame, store: D
     """Rows to append to the statement store; every new line takes the run batch."""
     acc = normalize_statement_amounts(accepted(statement_typed.where(F.col("line_ok")), rejected))
     first = first_statement_lines(acc)
-    return first.join(store.select("statement_id"), "statement_id", "left_anti").withColumn(
-        "batch", F.lit(batch)
-    )
+    return without_stored(first, store, "statement_id").withColumn("batch", F.lit(batch))
 
 
 def load_statements(statement_typed: DataFrame, rejected: DataFrame, store: DataFrame, batch: str) -> DataFrame:
@@ -136,7 +135,8 @@ def superseded_lines(
     """Accepted lines that first-wins loading drops, with who won and whether the content agrees."""
 
     def side(acc: DataFrame, first: DataFrame, store: DataFrame, key: str, values: list[str], name: str) -> DataFrame:
-        stored = store.select(key, *[F.col(v).alias(f"s_{v}") for v in values]).withColumn("_stored", F.lit(True))
+        hits = rows_with_keys(store.select(key, *values), acc, key)
+        stored = hits.select(key, *[F.col(v).alias(f"s_{v}") for v in values]).withColumn("_stored", F.lit(True))
         firsts = first.select(key, F.col("file_name").alias("w_file"), F.col("line_no").alias("w_line"),
                               *[F.col(v).alias(f"w_{v}") for v in values])
         joined = acc.join(firsts, key, "left").join(stored, key, "left")

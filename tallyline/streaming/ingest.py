@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import ingest as I
 from tallyline.operators import validate as V
+from tallyline.operators.lookup import without_stored
 from tallyline.plans import state
 from tallyline.schemas import LEDGER_LINES, STATEMENT_LINES
 
@@ -58,7 +59,7 @@ def new_ledger_rows(lines: DataFrame, store: DataFrame) -> tuple[DataFrame, Data
     first = acc.groupBy("trx_id").agg(F.min(F.struct(
         "received_at", "file_name", "line_no", "amount", "type", "transaction_time")).alias("w"))
     rows = first.select("trx_id", "w.amount", "w.type", "w.transaction_time", F.col("w.file_name").alias("batch"))
-    new = rows.join(store.select("trx_id"), "trx_id", "left_anti")
+    new = without_stored(rows, store, "trx_id")
     return new.select(*I.LEDGER_COLUMNS), rejected, V.quarantine_bad_lines(typed, typed.limit(0))
 
 
@@ -70,7 +71,7 @@ def new_statement_rows(lines: DataFrame, store: DataFrame, batch: str) -> tuple[
     first = acc.groupBy("statement_id").agg(F.min(F.struct(
         "received_at", "file_name", "line_no", "amount", "type", "bank", "date")).alias("w"))
     rows = first.select("statement_id", "w.amount", "w.type", "w.bank", "w.date", F.lit(batch).alias("batch"))
-    new = rows.join(store.select("statement_id"), "statement_id", "left_anti")
+    new = without_stored(rows, store, "statement_id")
     return new.select(*I.STATEMENT_COLUMNS), rejected, V.quarantine_bad_lines(typed.limit(0), typed)
 
 
