@@ -132,3 +132,25 @@ def append_once(df: DataFrame, root: str, name: str, token: str) -> str:
     df.write.mode("errorifexists").parquet(target)
     commit(spark, target, "append")
     return target
+
+
+def committed_part(spark: SparkSession, root: str, name: str, token: str) -> str | None:
+    """The committed part of ``name`` tagged with ``token``, if any."""
+    tag = f"t-{token}-"
+    for p in table_parts(spark, root, name):
+        if p.rsplit("/", 1)[-1].startswith(tag):
+            return p
+    return None
+
+
+def publish_once(df: DataFrame, root: str, name: str, token: str) -> str:
+    """Replace ``name`` by ``df`` unless the current version is already the one tagged ``token``."""
+    spark = df.sparkSession
+    parts = table_parts(spark, root, name)
+    tag = f"t-{token}-"
+    if parts and parts[-1].rsplit("/", 1)[-1].startswith(tag):
+        return parts[-1]
+    target = f"{root.rstrip('/')}/{name}/{tag}{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+    commit(spark, target, "replace")
+    return target

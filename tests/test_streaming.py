@@ -7,7 +7,10 @@ import os
 import tempfile
 import time
 
+from decimal import Decimal
+
 from tallyline.operators import matching as M
+from tallyline.operators import reports as R
 from tallyline.plans import state
 from tallyline.schemas import LEDGER_LINES, LEDGER_STORE, MATCH_STORE, STATEMENT_LINES, STATEMENT_STORE
 from tallyline.streaming import arrivals, ingest, match
@@ -64,6 +67,16 @@ def test_stream_match_revises_pairs(spark, scratch):
     assert [(r.trx_id, r.statement_id) for r in pairs.collect()] == [("S1", "b-1")]
     final = match.final_summary(log).first()
     assert (final.total_processed, final.total_matched) == (2, 1)
+    assert (final.amount_all, final.amount_matched, final.total_discrepancy) == (
+        Decimal("20.00"), Decimal("10.00"), Decimal("10.00"))
+    recount = R.reconciliation_summary(
+        M.scope_ledger(state.read_table(spark, root, "ledger_store"), "200.csv", "2024-11-01", "2024-11-30"),
+        pairs).first()
+    assert tuple(recount) == tuple(final)
+    # Running again with nothing new changes nothing.
+    pairs_again, log_again = match.stream_match(spark, led_in, st_in, root, "200.csv", "2024-11-01", "2024-11-30")
+    assert tuple(match.final_summary(log_again).first()) == tuple(final)
+    assert log_again.count() == log.count()
     stores_pairs = M.match_one_to_one(state.read_table(spark, root, "ledger_store"),
                                       state.read_table(spark, root, "statement_store"))
     assert {tuple(r) for r in stores_pairs.select(*M.PAIR_COLUMNS).collect()} == {
