@@ -2,8 +2,10 @@
 
 State lives in committed tables under a state folder (see
 :mod:`tallyline.plans.state`): ``ledger_store`` and ``statement_store`` grow
-by appended deltas of new rows only, ``match_map`` is replaced as a whole,
-and ``rejected_files`` / ``quarantine`` get one delta per run. Reports are
+by appended deltas of new rows only, ``match_map`` receives one change per
+run (the trx_ids it drops and the pairs it adds), and ``rejected_files`` /
+``quarantine`` get one delta per run. No run rewrites what earlier runs
+stored; :func:`tallyline.plans.state.compact` folds deltas when wanted. Reports are
 written under a reports folder, one committed version per run.
 
 Every step is idempotent: loading a delivery again adds no rows, matching
@@ -137,9 +139,10 @@ def match_and_report(stores: Stores, batch: str, start, end, state_root: str,
     led = M.scope_ledger(stores.ledger, batch, start, end)
     st = M.scope_statements(stores.statements, batch, start, end)
     pairs = checkpointed(M.match_one_to_one(led, st))
-    new_map = MM.upsert_match_map(stores.match_map, pairs, scope=led)
-    map_path = state.publish(new_map, state_root, "match_map")
-    committed_map = spark.read.parquet(map_path)
+    # Only the change is committed: the in-scope and newly paired trx_ids leave the map, the pairs enter.
+    dropped = led.select("trx_id").unionByName(pairs.select("trx_id")).distinct()
+    state.append_delta(pairs.select(*MM.MAP_COLUMNS), dropped, state_root, "match_map")
+    committed_map = state.read_table(spark, state_root, "match_map")
 
     unmatched_led = checkpointed(R.unmatched_ledger(led, committed_map))
     unmatched_st = checkpointed(R.unmatched_statements(st, committed_map))

@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MARKER = "_commit-"
 
@@ -46,23 +47,76 @@ def _read_marker(spark: SparkSession, path: str) -> tuple[str, str]:
     return action, data
 
 
-def table_parts(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Data folders that make up the committed table, oldest first."""
+def _replay(spark: SparkSession, root: str, name: str) -> list[tuple[str, str]]:
+    """The committed parts of ``name`` in order: ("data", path) and ("removed", path) entries."""
     folder = f"{root.rstrip('/')}/{name}"
-    parts: list[str] = []
+    parts: list[tuple[str, str]] = []
     for m in _markers(spark, folder):
         action, data = _read_marker(spark, f"{folder}/{m}")
-        parts = [data] if action == "replace" else parts + [data]
-    return [p if ("/" in p or ":" in p) else f"{folder}/{p}" for p in parts]
+        path = data if ("/" in data or ":" in data) else f"{folder}/{data}"
+        if action == "replace":
+            parts = [("data", path)]
+        elif action == "append":
+            parts.append(("data", path))
+        else:
+            # The removals of a delta apply to what was committed before it, not to its own rows.
+            parts += [("removed", f"{path}/removed"), ("data", f"{path}/added")]
+    return parts
+
+
+def table_parts(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Data folders that make up the committed table, oldest first."""
+    return [p for kind, p in _replay(spark, root, name) if kind == "data"]
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
-    """The committed table, or None when nothing was committed yet."""
-    parts = table_parts(spark, root, name)
+    """The committed table, or None when nothing was committed yet.
+
+    Rows of a part are dropped when a later delta removed their key; the
+    removed keys are broadcast when few (see :mod:`tallyline.operators.lookup`).
+    """
+    from tallyline.operators.lookup import MAX_BROADCAST_KEYS
+
+    parts = _replay(spark, root, name)
     if not parts:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*parts)
+    if all(kind == "data" for kind, _ in parts):
+        return reader.parquet(*[p for _, p in parts])
+    frames = []
+    for i, (kind, path) in enumerate(parts):
+        if kind != "data":
+            continue
+        df = reader.parquet(path)
+        later = [p for k, p in parts[i + 1:] if k == "removed"]
+        if later:
+            removed = spark.read.parquet(*later)
+            key = removed.columns[0]
+            removed = removed.distinct()
+            small = removed.count() <= MAX_BROADCAST_KEYS
+            df = df.join(F.broadcast(removed) if small else removed, key, "left_anti")
+        frames.append(df)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def append_delta(added: DataFrame, removed_keys: DataFrame, root: str, name: str) -> str:
+    """Commit a change: rows whose key is in ``removed_keys`` disappear, then ``added`` rows appear.
+
+    Only the change is written, never the whole table.
+    """
+    target = new_version(root, name)
+    added.write.mode("errorifexists").parquet(f"{target}/added")
+    removed_keys.write.mode("errorifexists").parquet(f"{target}/removed")
+    commit(added.sparkSession, target, "delta")
+    return target
+
+
+def compact(spark: SparkSession, root: str, name: str) -> str:
+    """Fold all committed parts and deltas of ``name`` into one new version."""
+    return publish(read_table(spark, root, name), root, name)
 
 
 def _commit(spark: SparkSession, folder: str, action: str, data: str) -> None:

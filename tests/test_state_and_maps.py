@@ -71,3 +71,18 @@ def test_first_line_wins_and_reload_is_idempotent(spark):
         rejected, store, spark.createDataFrame([], "statement_id string, amount decimal(12,2), type string, "
                                                    "bank string, date date, batch string")).collect()}
     assert sup == {("2.csv", 2): ("line", False), ("1.csv", 4): ("line", False), ("2.csv", 3): ("store", False)}
+
+
+def test_deltas_and_compaction(spark, scratch):
+    root = str(scratch)
+    schema = "trx_id string, statement_id string"
+    state.publish(spark.createDataFrame([("S1", "b1"), ("S2", "b2"), ("S3", "b3")], schema), root, "m")
+    state.append_delta(spark.createDataFrame([("S2", "b9"), ("S4", "b4")], schema),
+                       spark.createDataFrame([("S1",), ("S2",)], "trx_id string"), root, "m")
+    state.append_delta(spark.createDataFrame([("S1", "b7")], schema),
+                       spark.createDataFrame([("S1",), ("S4",)], "trx_id string"), root, "m")
+    want = {("S1", "b7"), ("S2", "b9"), ("S3", "b3")}
+    assert {tuple(r) for r in state.read_table(spark, root, "m").collect()} == want
+    state.compact(spark, root, "m")
+    assert len(state.table_parts(spark, root, "m")) == 1
+    assert {tuple(r) for r in state.read_table(spark, root, "m").collect()} == want
