@@ -211,51 +211,61 @@ def unpaired(ledger: DataFrame, statements: DataFrame, pairs: DataFrame) -> tupl
 
 
 def amount_discrepancy_pairs(ledger: DataFrame, statements: DataFrame, pairs: DataFrame,
-                             max_difference: str = "1000.00", max_lag_days: int = 1) -> DataFrame:
+                             max_difference: str = "1000.00", max_lag_days: int = 1,
+                             hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Unpaired ledger rows and bank lines that look like the same transaction with another amount.
 
     Candidates share batch and direction; the bank date is the ledger date or
     up to ``max_lag_days`` later, and the amounts differ by a non-zero amount
     of at most ``max_difference``. Each ledger row proposes its nearest bank
-    line in amount (found with a sorted window, never all pairs of a day), and
-    each bank line keeps the closest proposal, so the result is one-to-one.
+    line in amount and each bank line keeps the closest proposal (then the
+    smallest trx_id), so the result is one-to-one.
+
+    Neighbours are found without sorting a whole day in one task: all rows of
+    a (batch, type, date) group are numbered in amount order (position r),
+    and each side on its own (position j for ledger rows); a ledger row then
+    has exactly r - j bank lines before it, so its neighbours are bank
+    positions r - j and r - j + 1, found with two equi-joins.
     Columns: trx_id, statement_id, batch, type, ledger_date, bank_date,
     ledger_amount, bank_amount, abs_difference.
     """
     led, bank = unpaired(ledger, statements, pairs)
-    lk = ledger_keyed(led)
-    bk = bank_keyed(bank)
-    limit = F.lit(max_difference).cast("decimal(12,2)")
+    group = ["batch", "type", "date"]
+    lk = ledger_keyed(led).select(*group, "amount", F.lit(LEDGER_SIDE).alias("_side"), F.col("trx_id").alias("_id"),
+                                  F.lit(None).cast("date").alias("_bank_date"))
     shifted = [
-        bk.select("batch", "type", F.date_sub("date", lag).alias("date"), "amount", "statement_id",
-                  F.col("date").alias("bank_date"))
+        bank_keyed(bank).select("batch", "type", F.date_sub("date", lag).alias("date"), "amount",
+                                F.lit(BANK_SIDE).alias("_side"), F.col("statement_id").alias("_id"),
+                                F.col("date").alias("_bank_date"))
         for lag in range(max_lag_days + 1)
     ]
-    banks = reduce_union(shifted).select(
-        "batch", "type", "date", "amount", F.lit(BANK_SIDE).alias("_side"),
-        F.struct(F.col("amount").alias("a"), F.col("statement_id").alias("id"), F.col("bank_date").alias("d")).alias("_b"),
-        F.lit(None).cast("string").alias("_id"),
-    )
-    ledgers = lk.select("batch", "type", "date", "amount", F.lit(LEDGER_SIDE).alias("_side"),
-                        F.lit(None).cast(banks.schema["_b"].dataType).alias("_b"), F.col("trx_id").alias("_id"))
-    rows = ledgers.unionByName(banks)
-    w = Window.partitionBy("batch", "type", "date").orderBy("amount", "_side", "_b.id", "_id")
-    below = F.last("_b", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    above = F.first("_b", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
-    near = rows.select("*", below.alias("_lo"), above.alias("_hi")).where(F.col("_side") == LEDGER_SIDE)
-    d_lo = F.col("amount") - F.col("_lo.a")
-    d_hi = F.col("_hi.a") - F.col("amount")
-    pick = F.when(F.col("_hi").isNull() | (d_lo.isNotNull() & (d_lo <= d_hi)), F.col("_lo")).otherwise(F.col("_hi"))
-    proposals = near.select("_id", "batch", "type", "date", "amount", pick.alias("_p")).where(F.col("_p").isNotNull())
-    proposals = proposals.select(
-        F.col("_id").alias("trx_id"), F.col("_p.id").alias("statement_id"), "batch", "type",
-        F.col("date").alias("ledger_date"), F.col("_p.d").alias("bank_date"),
-        F.col("amount").alias("ledger_amount"), F.col("_p.a").alias("bank_amount"),
-        F.abs(F.col("amount") - F.col("_p.a")).cast("decimal(12,2)").alias("abs_difference"),
-    ).where((F.col("abs_difference") > 0) & (F.col("abs_difference") <= limit))
-    best = proposals.groupBy("statement_id").agg(
-        F.min(F.struct("abs_difference", "trx_id")).alias("_w")
-    ).select("statement_id", F.col("_w.trx_id").alias("trx_id"))
+    rows = lk.unionByName(reduce_union(shifted))
+    order = [F.col("amount").asc(), F.col("_side").asc(), F.col("_id").asc()]
+    ranked = rank_within(rows, group, order, "_r", hot_rows=hot_rows)
+    ranked = rank_within(ranked, [*group, "_side"], order, "_j", hot_rows=hot_rows)
+    ledgers = ranked.where(F.col("_side") == LEDGER_SIDE).withColumn("_before", F.col("_r") - F.col("_j"))
+    banks = ranked.where(F.col("_side") == BANK_SIDE).select(
+        *group, F.col("_j").alias("_k"), F.col("_id").alias("statement_id"), F.col("amount").alias("bank_amount"),
+        F.col("_bank_date").alias("bank_date"))
+    below = ledgers.join(banks, [*[ledgers[c] == banks[c] for c in group], banks["_k"] == ledgers["_before"]])
+    above = ledgers.join(banks, [*[ledgers[c] == banks[c] for c in group], banks["_k"] == ledgers["_before"] + 1])
+
+    def proposal(df: DataFrame) -> DataFrame:
+        return df.select(
+            ledgers["_id"].alias("trx_id"), "statement_id", ledgers["batch"], ledgers["type"],
+            ledgers["date"].alias("ledger_date"), "bank_date", ledgers["amount"].alias("ledger_amount"),
+            "bank_amount", F.abs(ledgers["amount"] - F.col("bank_amount")).cast("decimal(12,2)").alias("abs_difference"))
+
+    both = proposal(below).unionByName(proposal(above))
+    nearest = both.groupBy("trx_id").agg(
+        F.min(F.struct("abs_difference", "bank_amount", "statement_id")).alias("_w"))
+    best_for_ledger = both.join(
+        nearest.select("trx_id", F.col("_w.statement_id").alias("statement_id")), ["trx_id", "statement_id"],
+        "left_semi")
+    limit = F.lit(max_difference).cast("decimal(12,2)")
+    proposals = best_for_ledger.where((F.col("abs_difference") > 0) & (F.col("abs_difference") <= limit))
+    best = proposals.groupBy("statement_id").agg(F.min(F.struct("abs_difference", "trx_id")).alias("_w")).select(
+        "statement_id", F.col("_w.trx_id").alias("trx_id"))
     return proposals.join(best, ["statement_id", "trx_id"], "left_semi")
 
 

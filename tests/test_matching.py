@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,3 +106,47 @@ def test_null_key_rows_never_pair(spark):
         [("B1", None, "DEBIT", "X", None, "b")],
         "statement_id string, amount decimal(12,2), type string, bank string, date date, batch string")
     assert M.match_one_to_one(led, st).count() == 0
+
+
+def brute_discrepancy_pairs(ledger_rows, statement_rows, paired, tol=Decimal("1000.00"), lag=1):
+    """The near-miss rule restated with plain Python over small inputs."""
+    led = [r for r in ledger_rows if r.trx_id not in paired[0] and None not in (r.batch, r.transaction_time, r.type,
+                                                                                   r.amount)]
+    bank = [r for r in statement_rows if r.statement_id not in paired[1] and None not in (r.batch, r.date, r.type,
+                                                                                            r.amount)]
+    groups = defaultdict(list)
+    for r in led:
+        groups[(r.batch, r.type, r.transaction_time.date())].append((r.amount, 0, r.trx_id, None))
+    for r in bank:
+        for d in range(lag + 1):
+            groups[(r.batch, r.type, r.date - dt.timedelta(days=d))].append((r.amount, 1, r.statement_id, r.date))
+    proposals = []
+    for key, rows in groups.items():
+        rows.sort()
+        for i, (amount, side, ident, _) in enumerate(rows):
+            if side != 0:
+                continue
+            below = next((rows[k] for k in range(i - 1, -1, -1) if rows[k][1] == 1), None)
+            above = next((rows[k] for k in range(i + 1, len(rows)) if rows[k][1] == 1), None)
+            options = [(abs(amount - b[0]), b[0], b[2]) for b in (below, above) if b is not None]
+            if options:
+                diff, _, sid = min(options)
+                if 0 < diff <= tol:
+                    proposals.append((sid, diff, ident))
+    best = {}
+    for sid, diff, tid in proposals:
+        if sid not in best or (diff, tid) < best[sid]:
+            best[sid] = (diff, tid)
+    return {(tid, sid) for sid, (diff, tid) in best.items()}
+
+
+def test_discrepancy_pairs_match_brute_force(stores):
+    led, st = stores
+    pairs = M.match_one_to_one(led, st).cache()
+    paired = ({r.trx_id for r in pairs.collect()}, {r.statement_id for r in pairs.collect()})
+    want = brute_discrepancy_pairs(led.collect(), st.collect(), paired)
+    got = M.amount_discrepancy_pairs(led, st, pairs)
+    assert {(r.trx_id, r.statement_id) for r in got.collect()} == want
+    split = M.amount_discrepancy_pairs(led, st, pairs, hot_rows=50)
+    assert {(r.trx_id, r.statement_id) for r in split.collect()} == want
+    assert len(want) > 0
