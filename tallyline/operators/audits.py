@@ -52,15 +52,16 @@ def id_bank_pool(statement_typed: DataFrame, statement_store: DataFrame) -> Data
 def cross_bank_id_collisions(statement_typed: DataFrame, statement_store: DataFrame) -> DataFrame:
     """References used by two or more banks, with the bank codes sorted.
 
-    Distinct (id, bank) pairs are formed first, so each collision collects
-    one entry per bank, never one per line.
+    One aggregation on the id: the set of banks combines map-side and holds
+    at most one entry per bank, so a reference repeated on millions of lines
+    still ships one small set per task.
     """
-    pairs = id_bank_pool(statement_typed, statement_store).where(F.col("bank").isNotNull()).distinct()
+    pool = id_bank_pool(statement_typed, statement_store).where(F.col("bank").isNotNull())
     return (
-        pairs.groupBy("statement_id")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sort_array(F.collect_list("bank")).alias("banks"))
-        .where(F.col("_n") > 1)
-        .select("statement_id", "banks")
+        pool.groupBy("statement_id")
+        .agg(F.collect_set("bank").alias("_banks"))
+        .where(F.size("_banks") > 1)
+        .select("statement_id", F.sort_array("_banks").alias("banks"))
     )
 
 
