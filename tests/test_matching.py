@@ -150,3 +150,20 @@ def test_discrepancy_pairs_match_brute_force(stores):
     split = M.amount_discrepancy_pairs(led, st, pairs, hot_rows=50)
     assert {(r.trx_id, r.statement_id) for r in split.collect()} == want
     assert len(want) > 0
+
+
+def test_totals_do_not_overflow_and_stay_null_without_pairs(spark):
+    from tallyline.operators.reports import reconciliation_summary
+
+    # Made-up ledger rows whose sum does not fit decimal(12,2).
+    led = spark.createDataFrame(
+        [("T1", Decimal("6000000000.00"), "CREDIT", dt.datetime(2024, 11, 1, 9), "b"),
+         ("T2", Decimal("6000000000.00"), "CREDIT", dt.datetime(2024, 11, 1, 10), "b")],
+        "trx_id string, amount decimal(12,2), type string, transaction_time timestamp_ntz, batch string")
+    st = spark.createDataFrame(
+        [("B1", Decimal("1.00"), "CREDIT", "X", dt.date(2024, 11, 1), "b")],
+        "statement_id string, amount decimal(12,2), type string, bank string, date date, batch string")
+    row = reconciliation_summary(led, M.match_one_to_one(led, st)).first()
+    assert (row.total_processed, row.total_matched, row.total_unmatched) == (2, 0, 2)
+    assert row.amount_all == Decimal("12000000000.00")
+    assert row.amount_matched is None and row.total_discrepancy is None
