@@ -10,7 +10,6 @@ shuffle join is used, so the result never depends on the size.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 def rows_with_keys(table: DataFrame, keys: DataFrame, key: str, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Rows of ``table`` whose ``key`` occurs in ``keys`` (a DataFrame with a ``key`` column)."""
-    wanted = keys.select(key).where(F.col(key).isNotNull()).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
     if wanted.count() <= limit:
         return table.join(F.broadcast(wanted), key, "left_semi")
     return table.join(wanted, key, "left_semi")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyline.operators.ranking import (
     DEFAULT_HOT_ROWS,
     DEFAULT_MAX_HOT_KEYS,
-    _null_safe_join,
+    null_safe_join,
     hot_keys,
     range_rank,
     rank_within,
@@ -130,8 +130,8 @@ def match_one_to_one(ledger: DataFrame, statements: DataFrame, hot_rows: int = D
 
     if hot is None:
         return cold_pairs(both)
-    cold = _null_safe_join(both, hot, MATCH_KEY, "left_anti")
-    warm = _null_safe_join(both, hot, MATCH_KEY, "left_semi")
+    cold = null_safe_join(both, hot, MATCH_KEY, "left_anti")
+    warm = null_safe_join(both, hot, MATCH_KEY, "left_semi")
     warm_ranked = range_rank(warm, [*MATCH_KEY, "_side"], [F.col("_id").asc()], "_rank")
     return cold_pairs(cold).unionByName(_pair_ranked(warm_ranked))
 

@@ -29,7 +29,7 @@ DEFAULT_HOT_ROWS = 2_000_000
 DEFAULT_MAX_HOT_KEYS = 10_000
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
     if not cols:
         raise ValueError("join needs at least one column")
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
@@ -73,7 +73,7 @@ def range_rank(df: DataFrame, keys: list[str], order: list[Column], rank_col: st
     )
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = runs.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    ranked = _null_safe_join(positioned, offsets, ["_pid", *keys], "inner")
+    ranked = null_safe_join(positioned, offsets, ["_pid", *keys], "inner")
     return ranked.withColumn(
         rank_col, (F.col("_pos") - F.col("_first") + 1 + F.col("_before")).cast("bigint")
     ).drop("_pid", "_pos", "_first", "_before")
@@ -91,8 +91,8 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], rank_col: s
     hot = hot_keys(df, keys, hot_rows, max_hot_keys)
     if hot is None:
         return df.withColumn(rank_col, F.row_number().over(window).cast("bigint"))
-    cold = _null_safe_join(df, hot, keys, "left_anti")
-    warm = _null_safe_join(df, hot, keys, "left_semi")
+    cold = null_safe_join(df, hot, keys, "left_anti")
+    warm = null_safe_join(df, hot, keys, "left_semi")
     return cold.withColumn(rank_col, F.row_number().over(window).cast("bigint")).unionByName(
         range_rank(warm, keys, order, rank_col)
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.ranking import _null_safe_join
+from tallyline.operators.ranking import null_safe_join
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -27,7 +27,7 @@ def distinct_per_group(pool: DataFrame, group: str, value: str) -> DataFrame:
     est = rows.groupBy(group).agg(F.approx_count_distinct(value, rsd=DISTINCT_RSD).alias("_est"))
     small = est.where(F.col("_est") < EXACT_BELOW).select(group)
     exact = (
-        _null_safe_join(rows.select(group, value), small, [group], "left_semi")
+        null_safe_join(rows.select(group, value), small, [group], "left_semi")
         .distinct()
         .groupBy(group)
         .agg(F.count(F.lit(1)).alias("_exact"))
@@ -69,6 +69,6 @@ def heavy_hitters(rows: DataFrame, cols: list[str], share: float = 0.01, sample_
     sampled = max(1, int(total * fraction))
     candidates = sample.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(
         F.col("_n") >= F.lit(max(1.0, share * sampled / 2.0))).select(*cols)
-    exact = _null_safe_join(rows.select(*cols), candidates, cols, "left_semi").groupBy(*cols).agg(
+    exact = null_safe_join(rows.select(*cols), candidates, cols, "left_semi").groupBy(*cols).agg(
         F.count(F.lit(1)).alias("rows"))
     return exact.where(F.col("rows") >= F.lit(share * total)).select(*cols, F.col("rows").cast("bigint"))

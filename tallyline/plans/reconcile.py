@@ -117,9 +117,14 @@ def import_delivery(delivery: Delivery, stores: Stores, state_root: str) -> Impo
 
     state.append(new_led.select(*I.LEDGER_COLUMNS), state_root, "ledger_store")
     state.append(new_st.select(*I.STATEMENT_COLUMNS), state_root, "statement_store")
-    state.append(rejected, state_root, "rejected_files")
-    state.append(quarantine, state_root, "quarantine")
-    outcomes = I.file_outcomes(delivery.feed_files, led, st, rejected, new_led, new_st)
+    rejected_part = state.append(rejected, state_root, "rejected_files")
+    quarantine_part = state.append(quarantine, state_root, "quarantine")
+    outcomes = checkpointed(I.file_outcomes(delivery.feed_files, led, st, rejected, new_led, new_st))
+    # This run's rejects, read back from what was committed, so the typed lines can be released.
+    rejected = spark.read.parquet(rejected_part)
+    quarantine = spark.read.parquet(quarantine_part)
+    led.unpersist()
+    st.unpersist()
     next_stores = Stores(
         state.read_table(spark, state_root, "ledger_store"),
         state.read_table(spark, state_root, "statement_store"),
