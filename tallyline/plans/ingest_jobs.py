@@ -27,6 +27,7 @@ from tallyline.session import work_path
 
 
 def read_ledger_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered system line typed by position (amount, direction, zone-less time), flagged when the loader must not accept it."""
     return V.read_ledger_csv(open_tables(spark, folder).ledger_lines)
 
 
@@ -37,6 +38,7 @@ READ_LEDGER_CSV_SQL = (
 
 
 def read_statement_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered bank line of all banks typed by position (signed amount, date), flagged when the loader must not accept it."""
     return V.read_statement_csv(open_tables(spark, folder).statement_lines)
 
 
@@ -47,6 +49,7 @@ READ_STATEMENT_CSV_SQL = (
 
 
 def reject_bad_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered files that must not load at all: how many bad lines each has and where the first one is."""
     led, st = typed_lines(open_tables(spark, folder))
     return V.reject_bad_files(led, st)
 
@@ -74,6 +77,7 @@ QUARANTINE_BAD_LINES_SQL = (
 
 
 def assign_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The run batch linking both sides (the last system file by name) and the number of files per side."""
     return I.assign_batch(open_tables(spark, folder).feed_files)
 
 
@@ -86,6 +90,7 @@ FROM feed_files
 
 
 def derive_bank_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Bank code of every bank file from its name, and whether the bank directory knows it."""
     t = open_tables(spark, folder)
     return I.derive_bank_code(t.feed_files, t.bank_directory)
 
@@ -98,6 +103,7 @@ FROM feed_files f WHERE f.folder = 'bank_trx'
 
 
 def normalize_statement_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted bank lines with their signed amount split into a magnitude and a direction."""
     t = open_tables(spark, folder)
     led, st = typed_lines(t)
     acc = V.accepted(st, rejected_files(led, st))
@@ -149,6 +155,7 @@ LOAD_STATEMENTS_SQL = (
 
 
 def superseded_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted lines that first-wins loading drops, who won (the store or an earlier line) and whether contents agree."""
     t = open_tables(spark, folder)
     led, st = typed_lines(t)
     return I.superseded_lines(led, st, rejected_files(led, st), t.ledger_store, t.statement_store)
@@ -187,6 +194,7 @@ SUPERSEDED_LINES_SQL = (
 
 
 def missing_bank_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Active banks of the directory that sent no accepted statement file in the delivery."""
     t = open_tables(spark, folder)
     led, st = typed_lines(t)
     return I.missing_bank_feeds(t.bank_directory, t.feed_files, rejected_files(led, st))
@@ -200,6 +208,7 @@ MISSING_BANK_FEEDS_SQL = (
 
 
 def feed_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per delivered file: side, bank, lines, distinct ids, date span and whether it loads."""
     t = open_tables(spark, folder)
     led, st = typed_lines(t)
     return I.feed_file_inventory(t.feed_files, led, st, rejected_files(led, st))
@@ -217,6 +226,7 @@ FEED_FILE_INVENTORY_SQL = (
 
 
 def header_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered files whose header line differs from the expected one (a warning; fields bind by position)."""
     return V.header_mismatches(open_tables(spark, folder).feed_files)
 
 
@@ -228,6 +238,7 @@ WHERE header_line IS DISTINCT FROM CASE folder WHEN 'system_trx' THEN 'trxid,amo
 
 
 def rounding_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered amounts with more than two decimals whose value changes when rounded on load."""
     t = open_tables(spark, folder)
     return V.rounding_changes(t.ledger_lines, t.statement_lines)
 
@@ -246,6 +257,7 @@ WHERE regexp_full_match(amount, '[+-]?[0-9]+\\.[0-9]{3,}')
 
 
 def type_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct direction text on the ledger side, its count, and whether it can ever match."""
     t = open_tables(spark, folder)
     return A.type_value_counts(t.ledger_lines, t.ledger_store)
 
@@ -258,6 +270,7 @@ SELECT source, type, count(*) AS rows, coalesce(type IN ('DEBIT', 'CREDIT'), fal
 
 
 def duplicate_ledger_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction ids on two or more delivered system lines, with how far their contents disagree."""
     t = open_tables(spark, folder)
     led, _ = typed_lines(t)
     return A.duplicate_ledger_ids(led, t.ledger_store)
@@ -272,6 +285,7 @@ DUPLICATE_LEDGER_IDS_SQL = (
 
 
 def duplicate_statement_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Bank references on two or more delivered bank lines, within or across banks."""
     t = open_tables(spark, folder)
     _, st = typed_lines(t)
     return A.duplicate_statement_ids(st, t.statement_store)
@@ -286,6 +300,7 @@ DUPLICATE_STATEMENT_IDS_SQL = (
 
 
 def cross_bank_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Bank references used by two or more banks, which the global key merges so one bank loses its line."""
     t = open_tables(spark, folder)
     _, st = typed_lines(t)
     return A.cross_bank_id_collisions(st, t.statement_store)
@@ -300,6 +315,7 @@ CROSS_BANK_ID_COLLISIONS_SQL = (
 
 
 def late_ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """System lines whose file arrived more than a week after the transaction date."""
     led, _ = typed_lines(open_tables(spark, folder))
     return A.late_ledger_lines(led, LATE_DAYS)
 
@@ -313,6 +329,7 @@ LATE_LEDGER_LINES_SQL = (
 
 
 def late_statement_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Bank lines whose file arrived more than a week after the statement date."""
     _, st = typed_lines(open_tables(spark, folder))
     return A.late_statement_lines(st, LATE_DAYS)
 

@@ -32,6 +32,7 @@ def _latest(t) -> str:
 
 
 def scope_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest batch's ledger rows transacted in the second week of the close, both ends inclusive."""
     t = open_tables(spark, folder)
     return M.scope_ledger(t.ledger_store, _latest(t), WEEK_START, WEEK_END)
 
@@ -43,6 +44,7 @@ SCOPE_LEDGER_SQL = (
 
 
 def scope_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest batch's bank lines of one bank dated in the second week of the close."""
     t = open_tables(spark, folder)
     return M.scope_statements(t.statement_store, _latest(t), WEEK_START, WEEK_END, WEEK_BANK)
 
@@ -54,6 +56,7 @@ SCOPE_STATEMENTS_SQL = (
 
 
 def match_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (ledger row, bank line) pair that shares a match key: the full candidate set, for audits."""
     t = open_tables(spark, folder)
     return M.match_candidates(t.ledger_store, t.statement_store)
 
@@ -66,6 +69,7 @@ FROM ledger_store l JOIN statement_store b
 
 
 def candidate_counts_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per match key on each side, the candidate pairs m x n and the one-to-one pairs min(m, n)."""
     t = open_tables(spark, folder)
     return M.candidate_counts_per_key(t.ledger_store, t.statement_store)
 
@@ -86,6 +90,7 @@ CANDIDATE_COUNTS_PER_KEY_SQL = CANDIDATE_COUNTS_SQL
 
 
 def rank_ties(spark: SparkSession, folder: str) -> DataFrame:
+    """Every keyed row numbered within its side and key by id: the tie-break that decides who pairs with whom."""
     t = open_tables(spark, folder)
     return M.rank_ties(t.ledger_store, t.statement_store)
 
@@ -102,6 +107,7 @@ FROM statement_store WHERE batch IS NOT NULL AND date IS NOT NULL AND type IS NO
 
 
 def match_one_to_one(spark: SparkSession, folder: str) -> DataFrame:
+    """One-to-one pairs of stored ledger rows and bank lines over all batches, ties broken by id."""
     t = open_tables(spark, folder)
     return M.match_one_to_one(t.ledger_store, t.statement_store)
 
@@ -110,6 +116,7 @@ MATCH_ONE_TO_ONE_SQL = PAIRS_SQL
 
 
 def hot_match_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty match keys with the most candidate pairs, which dominate the cost of naive matching."""
     t = open_tables(spark, folder)
     return M.hot_match_keys(M.candidate_counts_per_key(t.ledger_store, t.statement_store))
 
@@ -122,6 +129,7 @@ HOT_MATCH_KEYS_SQL = (
 
 
 def unmatchable_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored ledger rows no bank line can ever match, with the first reason that applies."""
     return M.unmatchable_ledger_rows(open_tables(spark, folder).ledger_store)
 
 
@@ -139,6 +147,7 @@ SELECT trx_id, batch, reason FROM (
 
 
 def amount_discrepancy_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Unpaired ledger rows and bank lines that look like one transaction with another amount, one-to-one."""
     t = open_tables(spark, folder)
     pairs = M.match_one_to_one(t.ledger_store, t.statement_store)
     return M.amount_discrepancy_pairs(t.ledger_store, t.statement_store, pairs)
@@ -152,6 +161,7 @@ def _period_run(t):
 
 
 def reconciliation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The six headline totals of the month-end reconciliation of the latest stored batch."""
     t = open_tables(spark, folder)
     _, led, st = _period_run(t)
     return R.reconciliation_summary(led, M.match_one_to_one(led, st))
@@ -180,6 +190,7 @@ RECONCILIATION_SUMMARY_SQL = (
 
 
 def unmatched_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """In-scope ledger rows of the latest batch that the stored map does not pair, in report order."""
     t = open_tables(spark, folder)
     _, led, _ = _period_run(t)
     return R.unmatched_ledger(led, t.match_store)
@@ -193,6 +204,7 @@ UNMATCHED_LEDGER_SQL = (
 
 
 def unmatched_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """In-scope bank lines of the latest batch that no stored pair claims, per bank in report order."""
     t = open_tables(spark, folder)
     _, _, st = _period_run(t)
     return R.unmatched_statements(st, t.match_store)
@@ -219,6 +231,7 @@ def write_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per batch and transaction date over every stored batch, for daily sign-off."""
     t = open_tables(spark, folder)
     return R.summary_by_day(t.ledger_store, M.match_one_to_one(t.ledger_store, t.statement_store))
 
@@ -236,6 +249,7 @@ SUMMARY_BY_DAY_SQL = (
 
 
 def summary_by_bank(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched and unmatched bank lines and amounts per batch and bank."""
     t = open_tables(spark, folder)
     return R.summary_by_bank(t.statement_store, M.match_one_to_one(t.ledger_store, t.statement_store))
 
@@ -250,6 +264,7 @@ SUMMARY_BY_BANK_SQL = (
 
 
 def unmatched_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """Unpaired rows on both sides grouped by age in days at the close of the month."""
     t = open_tables(spark, folder)
     pairs = M.match_one_to_one(t.ledger_store, t.statement_store)
     return R.unmatched_aging(t.ledger_store, t.statement_store, pairs, PERIOD_END)
@@ -268,6 +283,7 @@ UNMATCHED_AGING_SQL = (
 
 
 def daily_flow_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger and bank money per day and direction, a cross-check independent of pairing."""
     t = open_tables(spark, folder)
     return R.daily_flow_comparison(t.ledger_store, t.statement_store)
 
@@ -286,6 +302,7 @@ FROM l FULL JOIN b ON l.date = b.date AND l.type = b.type
 
 
 def batch_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows on each side and the dates they cover, per stored batch."""
     t = open_tables(spark, folder)
     return R.batch_inventory(t.ledger_store, t.statement_store)
 
@@ -339,6 +356,7 @@ UPSERT_MATCH_MAP_SCOPED_SQL = (
 
 
 def map_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What a scoped upsert of the latest batch's pairs changes in the stored map, per trx_id."""
     t = open_tables(spark, folder)
     return MM.map_changes(t.match_store, _scoped_map(t))
 
@@ -354,6 +372,7 @@ MAP_CHANGES_SQL = (
 
 
 def map_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bank lines claimed by more than one ledger row in the stored map, the trace of stale pairs."""
     return MM.map_conflicts(open_tables(spark, folder).match_store)
 
 
@@ -364,6 +383,7 @@ WHERE statement_id IS NOT NULL GROUP BY statement_id HAVING count(*) > 1
 
 
 def orphan_map_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored pairs that point at a ledger row or bank line which no store holds."""
     t = open_tables(spark, folder)
     return MM.orphan_map_pairs(t.match_store, t.ledger_store, t.statement_store)
 
@@ -377,6 +397,7 @@ SELECT trx_id, statement_id, CASE WHEN l AND s THEN 'both' WHEN l THEN 'ledger'
 
 
 def map_key_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored pairs whose two sides no longer agree on batch, date, direction or amount."""
     t = open_tables(spark, folder)
     return MM.map_key_mismatches(t.match_store, t.ledger_store, t.statement_store)
 
@@ -394,6 +415,7 @@ SELECT trx_id, statement_id, differs FROM (
 
 
 def map_coverage_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each stored batch's ledger rows that the stored map pairs."""
     t = open_tables(spark, folder)
     return MM.map_coverage_by_batch(t.ledger_store, t.match_store)
 

@@ -48,6 +48,7 @@ SELECT bank, count(DISTINCT statement_id) AS distinct_ids FROM (
 
 
 def amount_quantiles_by_bank(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of stored bank amounts per bank and direction."""
     return K.amount_quantiles(open_tables(spark, folder).statement_store, ["bank", "type"])
 
 
