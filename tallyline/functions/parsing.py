@@ -97,3 +97,12 @@ def bank_code(file_name: Column) -> Column:
 def direction(signed_amount: Column) -> Column:
     """DEBIT for a negative signed amount, CREDIT otherwise (zero and NULL included)."""
     return F.when(signed_amount < 0, F.lit("DEBIT")).otherwise(F.lit("CREDIT"))
+
+
+def timestamp_ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a naive ``datetime``.
+
+    Built from its text, so neither the Python process's zone nor the
+    session zone can move it.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.parsing import timestamp_ntz_literal
 from tallyline.operators.sampling import sample_exact
 from tallyline.schemas import MONEY
 
@@ -47,7 +48,7 @@ def generate_ledger(spark: SparkSession, end: dt.datetime, banks: list[str], see
     step_us = step // dt.timedelta(microseconds=1)
     ticks = spark.range(0, n, 1, partitions) if partitions else spark.range(0, n)
     tick = F.col("id")
-    time = F.timestamp_add("MICROSECOND", tick * F.lit(step_us), F.lit(start).cast("timestamp_ntz"))
+    time = F.timestamp_add("MICROSECOND", tick * F.lit(step_us), timestamp_ntz_literal(start))
     bank_list = F.array(*[F.lit(b) for b in banks])
     rows = ticks.select(
         uuid_text(seed, tick, "trx").alias("trx_id"),

@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.functions.parsing import timestamp_ntz_literal
 from tallyline.operators.ranking import (
     DEFAULT_HOT_ROWS,
     DEFAULT_MAX_HOT_KEYS,
@@ -59,7 +60,7 @@ def scope_ledger(ledger_store: DataFrame, batch: str | None, start, end) -> Data
     lo = dt.datetime.combine(as_date(start), dt.time())
     hi = dt.datetime.combine(as_date(end) + dt.timedelta(days=1), dt.time())
     t = F.col("transaction_time")
-    cond = (t >= F.lit(lo).cast("timestamp_ntz")) & (t < F.lit(hi).cast("timestamp_ntz"))
+    cond = (t >= timestamp_ntz_literal(lo)) & (t < timestamp_ntz_literal(hi))
     if batch is not None:
         cond = (F.col("batch") == F.lit(batch)) & cond
     return ledger_store.where(cond)

@@ -167,3 +167,29 @@ def test_totals_do_not_overflow_and_stay_null_without_pairs(spark):
     assert (row.total_processed, row.total_matched, row.total_unmatched) == (2, 0, 2)
     assert row.amount_all == Decimal("12000000000.00")
     assert row.amount_matched is None and row.total_discrepancy is None
+
+
+def test_scope_and_generator_ignore_the_session_zone(spark):
+    from tallyline.operators import generate as G
+
+    # Made-up rows at the edges of a one-day range.
+    led = spark.createDataFrame(
+        [("T1", Decimal("1.00"), "DEBIT", dt.datetime(2024, 11, 1, 0, 0), "b"),
+         ("T2", Decimal("1.00"), "DEBIT", dt.datetime(2024, 11, 1, 23, 59, 59, 999999), "b"),
+         ("T3", Decimal("1.00"), "DEBIT", dt.datetime(2024, 11, 2, 0, 0), "b"),
+         ("T4", Decimal("1.00"), "DEBIT", dt.datetime(2024, 10, 31, 23, 59, 59), "b")],
+        "trx_id string, amount decimal(12,2), type string, transaction_time timestamp_ntz, batch string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Jakarta", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = sorted(r.trx_id for r in M.scope_ledger(led, "b", "2024-11-01", "2024/11/01").collect())
+            assert got == ["T1", "T2"], zone
+            first = G.generate_ledger(spark, dt.datetime(2026, 10, 31), ["A"], 1, span=dt.timedelta(seconds=3)).agg(
+                F.min("transaction_time")).first()[0]
+            assert first is None or first >= dt.datetime(2026, 10, 30, 23, 59, 57), zone
+            times = {r[0] for r in G.generate_ledger(spark, dt.datetime(2026, 10, 31), ["A"], 1,
+                                                     span=dt.timedelta(seconds=3)).select("transaction_time").collect()}
+            assert times <= {dt.datetime(2026, 10, 30, 23, 59, 57 + i) for i in range(3)} | {dt.datetime(2026, 10, 31)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
