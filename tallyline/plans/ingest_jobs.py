@@ -22,6 +22,7 @@ from tallyline.plans.common import (
     rejected_files,
     typed_lines,
 )
+from tallyline.plans import state
 from tallyline.plans.state import publish
 from tallyline.session import work_path
 
@@ -118,12 +119,25 @@ NORMALIZE_STATEMENT_AMOUNTS_SQL = (
 )
 
 
+def _store_root(spark: SparkSession, folder: str, name: str) -> str:
+    """A fresh state folder whose table ``name`` starts as the folder's stored table (referenced, not copied)."""
+    root = work_path(spark, "stores")
+    state.adopt(spark, root, name, f"{folder.rstrip('/')}/{name}.parquet")
+    return root
+
+
 def load_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """New ledger store, published as a new version beside (never over) the one read."""
+    """The new ledger store: the stored rows plus the first accepted line of every new id.
+
+    Only the new rows are written, as a committed addition beside the store
+    that was read; the result is read back from the committed table.
+    """
     t = open_tables(spark, folder)
     led, st = typed_lines(t)
-    store = I.load_ledger(led, rejected_files(led, st), t.ledger_store)
-    return spark.read.parquet(publish(store, work_path(spark, "stores"), "ledger_store"))
+    root = _store_root(spark, folder, "ledger_store")
+    new = I.new_ledger_rows(led, rejected_files(led, st), t.ledger_store).select(*I.LEDGER_COLUMNS)
+    state.append(new, root, "ledger_store")
+    return state.read_table(spark, root, "ledger_store")
 
 
 LOAD_LEDGER_SQL = (
@@ -136,12 +150,14 @@ LOAD_LEDGER_SQL = (
 
 
 def load_statements(spark: SparkSession, folder: str) -> DataFrame:
-    """New statement store; every newly loaded line takes the run batch."""
+    """The new statement store; every newly loaded line takes the run batch. Only new rows are written."""
     t = open_tables(spark, folder)
     led, st = typed_lines(t)
     batch = I.run_batch(t.feed_files)
-    store = I.load_statements(st, rejected_files(led, st), t.statement_store, batch)
-    return spark.read.parquet(publish(store, work_path(spark, "stores"), "statement_store"))
+    root = _store_root(spark, folder, "statement_store")
+    new = I.new_statement_rows(st, rejected_files(led, st), t.statement_store, batch).select(*I.STATEMENT_COLUMNS)
+    state.append(new, root, "statement_store")
+    return state.read_table(spark, root, "statement_store")
 
 
 LOAD_STATEMENTS_SQL = (

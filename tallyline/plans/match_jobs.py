@@ -22,7 +22,8 @@ from tallyline.plans.common import (
     WEEK_START,
     open_tables,
 )
-from tallyline.plans.state import commit, new_version, publish
+from tallyline.plans import state
+from tallyline.plans.state import commit, new_version
 from tallyline.session import checkpointed, work_path
 from tallyline.sources.feeds import write_reports as write_report_files
 
@@ -320,12 +321,28 @@ def _run_pairs(t):
     return led, M.match_one_to_one(led, st)
 
 
+def _map_root(spark: SparkSession, folder: str) -> str:
+    """A fresh state folder whose map starts as the folder's stored map (referenced, not copied)."""
+    root = work_path(spark, "maps")
+    state.adopt(spark, root, "match_map", f"{folder.rstrip('/')}/match_store.parquet")
+    return root
+
+
+def _commit_map_change(spark: SparkSession, folder: str, pairs: DataFrame, dropped: DataFrame) -> DataFrame:
+    root = _map_root(spark, folder)
+    state.append_delta(pairs.select(*MM.MAP_COLUMNS), dropped.select("trx_id").distinct(), root, "match_map")
+    return state.read_table(spark, root, "match_map")
+
+
 def upsert_match_map(spark: SparkSession, folder: str) -> DataFrame:
-    """Plain upsert of the latest batch's pairs, published as a new map version."""
+    """Plain upsert of the latest batch's pairs: new ids added, known ids take the new bank id, the rest kept.
+
+    The change is committed beside the stored map (never over it) and the
+    new map is read back.
+    """
     t = open_tables(spark, folder)
-    pairs = M.match_one_to_one(t.ledger_store, t.statement_store).where(F.col("batch") == _latest(t))
-    new_map = MM.upsert_match_map(t.match_store, pairs)
-    return spark.read.parquet(publish(new_map, work_path(spark, "maps"), "match_map"))
+    pairs = checkpointed(M.match_one_to_one(t.ledger_store, t.statement_store).where(F.col("batch") == _latest(t)))
+    return _commit_map_change(spark, folder, pairs, pairs)
 
 
 BATCH_PAIRS_SQL = "SELECT * FROM (" + PAIRS_SQL + ") WHERE batch = (" + LATEST_BATCH_SQL + ")"
@@ -343,9 +360,15 @@ def _scoped_map(t):
 
 
 def upsert_match_map_scoped(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert after dropping stored pairs of in-scope ledger rows, published as a new map version."""
+    """Upsert after dropping the stored pairs of in-scope ledger rows, so displaced matches do not linger.
+
+    Only the change (dropped ids and new pairs) is committed beside the stored map.
+    """
     t = open_tables(spark, folder)
-    return spark.read.parquet(publish(_scoped_map(t), work_path(spark, "maps"), "match_map"))
+    batch = _latest(t)
+    scope = M.scope_ledger(t.ledger_store, batch, PERIOD_START, PERIOD_END)
+    pairs = checkpointed(M.match_one_to_one(t.ledger_store, t.statement_store).where(F.col("batch") == batch))
+    return _commit_map_change(spark, folder, pairs, scope.select("trx_id").unionByName(pairs.select("trx_id")))
 
 
 UPSERT_MATCH_MAP_SCOPED_SQL = (
