@@ -356,14 +356,3 @@ LATE_STATEMENT_LINES_SQL = (
 )
 
 
-def import_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-file outcome without publishing anything (used by the import job)."""
-    t = open_tables(spark, folder)
-    led, st = typed_lines(t)
-    rejected = rejected_files(led, st)
-    batch = I.run_batch(t.feed_files)
-    new_led = I.new_ledger_rows(led, rejected, t.ledger_store)
-    new_st = I.new_statement_rows(st, rejected, t.statement_store, batch)
-    return I.file_outcomes(t.feed_files, led, st, rejected, new_led, new_st)
-
-

@@ -316,11 +316,6 @@ FROM (SELECT batch, 'l' AS s, CAST(transaction_time AS DATE) AS d FROM ledger_st
 """
 
 
-def _run_pairs(t):
-    _, led, st = _period_run(t)
-    return led, M.match_one_to_one(led, st)
-
-
 def _map_root(spark: SparkSession, folder: str) -> str:
     """A fresh state folder whose map starts as the folder's stored map (referenced, not copied)."""
     root = work_path(spark, "maps")

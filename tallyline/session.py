@@ -8,7 +8,6 @@ that lack it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,10 +66,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain Python can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

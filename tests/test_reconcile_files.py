@@ -131,3 +131,14 @@ def test_crlf_and_blank_lines_load(spark, scratch):
     assert [(r.line_no, r.trxid, r.transactiontime, r.n_fields) for r in rows] == [
         (2, "A1", "2024-11-01 10:00:00", 4), (4, "A2", "2024-11-01 11:00:00+07", 4)]
     assert files_df.first().header_line == "trxid,amount,type,transactiontime"
+
+
+def test_named_folder_readers(spark, scratch):
+    system = write_files(scratch / "system", SYSTEM_FILES)
+    bank = write_files(scratch / "bank", BANK_FILES)
+    led = feeds.read_system_csv(spark, str(system))
+    st = feeds.read_bank_csv(spark, str(bank))
+    assert led.count() == 14 and st.count() == 14
+    assert {r.file_name for r in st.select("file_name").distinct().collect()} == set(BANK_FILES)
+    s08 = led.where(F.col("trxid") == "S08").first()
+    assert (s08.file_name, s08.line_no, s08.amount, s08.n_fields) == ("200.csv", 10, "10.005", 4)
