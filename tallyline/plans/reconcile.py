@@ -184,6 +184,6 @@ def reconcile(delivery: Delivery, stores: Stores, start, end, state_root: str,
 def reconcile_folders(spark: SparkSession, system_dir: str, bank_dir: str, start, end, state_root: str,
                       reports_root: str, batch: str | None = None) -> RunResult:
     """Run a reconciliation from CSV delivery folders against the stores under ``state_root``."""
-    ledger_lines, statement_lines, feed_files = feeds.read_delivery(spark, system_dir, bank_dir)
-    delivery = Delivery(checkpointed(ledger_lines), checkpointed(statement_lines), checkpointed(feed_files))
+    ledger_lines, statement_lines, feed_files = feeds.read_delivery(spark, system_dir, bank_dir, materialize=True)
+    delivery = Delivery(ledger_lines, statement_lines, feed_files)
     return reconcile(delivery, load_state(spark, state_root), start, end, state_root, reports_root, batch)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.parsing import blank_to_null
 from tallyline.operators.ranking import rank_within
 from tallyline.schemas import BANK_FOLDER, SYSTEM_FOLDER
+from tallyline.session import checkpointed
 
 # A comma outside double quotes.
 FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -107,16 +108,24 @@ def feed_files_from_raw(raw: DataFrame, folder_kind: str) -> DataFrame:
              F.coalesce("header_line", F.lit("")).alias("header_line"))
 
 
-def read_feed_folder(spark: SparkSession, folder: str, folder_kind: str) -> tuple[DataFrame, DataFrame]:
-    """(lines, files) of one delivery folder; ``folder_kind`` is 'system_trx' or 'bank_trx'."""
+def read_feed_folder(spark: SparkSession, folder: str, folder_kind: str,
+                     materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(lines, files) of one delivery folder; ``folder_kind`` is 'system_trx' or 'bank_trx'.
+
+    Both come from one scan of the folder. With ``materialize`` the numbered
+    lines are checkpointed once, so later actions never rescan the files.
+    """
     raw = read_raw_lines(spark, folder)
+    if materialize:
+        raw = checkpointed(raw)
     return lines_from_raw(raw, folder_kind), feed_files_from_raw(raw, folder_kind)
 
 
-def read_delivery(spark: SparkSession, system_dir: str, bank_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(ledger_lines, statement_lines, feed_files) of a delivery."""
-    led, led_files = read_feed_folder(spark, system_dir, SYSTEM_FOLDER)
-    st, st_files = read_feed_folder(spark, bank_dir, BANK_FOLDER)
+def read_delivery(spark: SparkSession, system_dir: str, bank_dir: str,
+                  materialize: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(ledger_lines, statement_lines, feed_files) of a delivery, one scan per side."""
+    led, led_files = read_feed_folder(spark, system_dir, SYSTEM_FOLDER, materialize)
+    st, st_files = read_feed_folder(spark, bank_dir, BANK_FOLDER, materialize)
     return led, st, led_files.unionByName(st_files)
 
 
