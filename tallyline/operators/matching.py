@@ -131,9 +131,10 @@ def match_one_to_one(ledger: DataFrame, statements: DataFrame, hot_rows: int = D
 
     if hot is None:
         return cold_pairs(both)
-    cold = null_safe_join(both, hot, MATCH_KEY, "left_anti")
-    warm = null_safe_join(both, hot, MATCH_KEY, "left_semi")
-    warm_ranked = range_rank(warm, [*MATCH_KEY, "_side"], [F.col("_id").asc()], "_rank")
+    cold = null_safe_join(both, hot.keys, MATCH_KEY, "left_anti")
+    warm = null_safe_join(both, hot.keys, MATCH_KEY, "left_semi")
+    warm_ranked = range_rank(warm, [*MATCH_KEY, "_side"], [F.col("_id").asc()], "_rank",
+                             hot.partitions(both.sparkSession))
     return cold_pairs(cold).unionByName(_pair_ranked(warm_ranked))
 
 

@@ -27,6 +27,8 @@ from tallyline.session import checkpointed
 DEFAULT_HOT_ROWS = 2_000_000
 # At most this many hot groups are split; the rest still rank exactly in one task.
 DEFAULT_MAX_HOT_KEYS = 10_000
+# Rows per task when hot groups are spread by range.
+ROWS_PER_TASK = 1_000_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
@@ -41,14 +43,31 @@ def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str)
     return joined.drop(*[f"_r_{c}" for c in cols])
 
 
-def hot_keys(df: DataFrame, keys: list[str], hot_rows: int, max_hot_keys: int) -> DataFrame | None:
+def spread_partitions(spark, rows: int) -> int:
+    """Tasks to spread ``rows`` over: about ``ROWS_PER_TASK`` each, at least the shuffle partitions."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+
+
+class HotKeys:
+    """The hot groups of a DataFrame (a small local DataFrame) and how many rows they hold."""
+
+    def __init__(self, keys: DataFrame, rows: int):
+        self.keys = keys
+        self.rows = rows
+
+    def partitions(self, spark) -> int:
+        return spread_partitions(spark, self.rows)
+
+
+def hot_keys(df: DataFrame, keys: list[str], hot_rows: int, max_hot_keys: int) -> HotKeys | None:
     """The groups of ``df`` with at least ``hot_rows`` rows, largest first, or None when there are none."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     rows = counts.where(F.col("_n") >= hot_rows).orderBy(F.desc("_n")).limit(max_hot_keys).collect()
     if not rows:
         return None
     schema = df.select(*keys).schema
-    return df.sparkSession.createDataFrame([tuple(r[k] for k in keys) for r in rows], schema)
+    local = df.sparkSession.createDataFrame([tuple(r[k] for k in keys) for r in rows], schema)
+    return HotKeys(local, sum(r["_n"] for r in rows))
 
 
 def range_rank(df: DataFrame, keys: list[str], order: list[Column], rank_col: str,
@@ -84,15 +103,16 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], rank_col: s
     """``df`` plus ``rank_col`` = 1, 2, ... within each group of ``keys`` in ``order`` (a total order)."""
     if not keys:
         # One group: a single ordered task is fine while it is small, else spread it by range.
-        if df.count() < hot_rows:
+        total = df.count()
+        if total < hot_rows:
             return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-        return range_rank(df, [], order, rank_col)
+        return range_rank(df, [], order, rank_col, spread_partitions(df.sparkSession, total))
     window = Window.partitionBy(*keys).orderBy(*order)
     hot = hot_keys(df, keys, hot_rows, max_hot_keys)
     if hot is None:
         return df.withColumn(rank_col, F.row_number().over(window).cast("bigint"))
-    cold = null_safe_join(df, hot, keys, "left_anti")
-    warm = null_safe_join(df, hot, keys, "left_semi")
+    cold = null_safe_join(df, hot.keys, keys, "left_anti")
+    warm = null_safe_join(df, hot.keys, keys, "left_semi")
     return cold.withColumn(rank_col, F.row_number().over(window).cast("bigint")).unionByName(
-        range_rank(warm, keys, order, rank_col)
+        range_rank(warm, keys, order, rank_col, hot.partitions(df.sparkSession))
     )
