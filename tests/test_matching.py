@@ -86,6 +86,8 @@ def test_rank_within_hot_and_cold_agree(spark):
     assert ("small", "a", 1) in plain and ("k", "id039", 40) in plain
     glob = ranking.rank_within(df.where(F.col("g") == "k"), [], [F.col("id").desc()], "n").collect()
     assert sorted((r.n, r.id) for r in glob)[0] == (1, "id039")
+    spread = ranking.rank_within(df.where(F.col("g") == "k"), [], [F.col("id").desc()], "n", hot_rows=5).collect()
+    assert sorted((r.n, r.id) for r in spread) == sorted((r.n, r.id) for r in glob)
 
 
 def test_plan_has_one_exchange_and_no_python(spark, tables_root):
