@@ -40,3 +40,10 @@ class Tables:
 
 def tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
+
+
+def register_views(spark: SparkSession, folder: str) -> list[str]:
+    """Register every table of ``folder`` as a temporary view, so it can be queried with ``spark.sql``."""
+    for name in TABLES:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+    return list(TABLES)
