@@ -102,16 +102,32 @@ def summary_by_day(ledger_store: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def summary_by_bank(statement_store: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Matched and unmatched bank lines and amounts per (batch, bank)."""
-    paired = pairs.select("statement_id", F.lit(True).alias("_paired"))
-    rows = statement_store.join(paired, "statement_id", "left")
-    is_paired = F.coalesce("_paired", F.lit(False))
-    return rows.groupBy("batch", "bank").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(is_paired, F.lit(1))).alias("matched_lines"),
-        F.count(F.when(~is_paired, F.lit(1))).alias("unmatched_lines"),
-        _total(F.col("amount")).alias("amount_lines"),
-        _total(F.when(~is_paired, F.col("amount"))).alias("amount_unmatched"),
+    """Matched and unmatched bank lines and amounts per (batch, bank).
+
+    No join: every pair carries its line's batch, bank and amount, so the
+    stored lines and the pairs are tagged, unioned and aggregated once; the
+    unpaired figures are the differences. Paired lines always have an
+    amount, so the count of unpaired amounts tells when that sum is NULL.
+    """
+    money = "decimal(12,2)"
+    lines = statement_store.select("batch", "bank", F.lit(1).alias("_l"), F.col("amount").alias("_a"),
+                                   F.lit(0).alias("_m"), F.lit(None).cast(money).alias("_am"))
+    paired = pairs.select("batch", "bank", F.lit(0).alias("_l"), F.lit(None).cast(money).alias("_a"),
+                          F.lit(1).alias("_m"), F.col("amount").alias("_am"))
+    out = lines.unionByName(paired).groupBy("batch", "bank").agg(
+        F.sum("_l").cast("bigint").alias("lines"),
+        F.sum("_m").cast("bigint").alias("matched_lines"),
+        F.count("_a").alias("_amounts"),
+        _total(F.col("_a")).alias("amount_lines"),
+        F.coalesce(_total(F.col("_am")), F.lit(0).cast(TOTAL)).alias("_matched_amount"),
+    )
+    unpaired_amounts = F.col("_amounts") - F.col("matched_lines")
+    return out.where(F.col("lines") > 0).select(
+        "batch", "bank", "lines", "matched_lines",
+        (F.col("lines") - F.col("matched_lines")).alias("unmatched_lines"),
+        "amount_lines",
+        F.when(unpaired_amounts > 0, F.col("amount_lines") - F.col("_matched_amount")).cast(TOTAL)
+        .alias("amount_unmatched"),
     )
 
 
@@ -126,16 +142,36 @@ def _bucket(age: Column) -> Column:
 
 
 def unmatched_aging(ledger_store: DataFrame, statement_store: DataFrame, pairs: DataFrame, as_of) -> DataFrame:
-    """Unpaired rows on both sides grouped by age in days at ``as_of``."""
-    as_of = F.lit(as_date(as_of))
-    led = ledger_store.join(pairs.select("trx_id"), "trx_id", "left_anti").select(
-        F.lit("ledger").alias("side"), F.lit(None).cast("string").alias("bank"),
-        F.to_date("transaction_time").alias("d"), "amount")
-    bank = statement_store.join(pairs.select("statement_id"), "statement_id", "left_anti").select(
-        F.lit("bank").alias("side"), "bank", F.col("date").alias("d"), "amount")
-    both = led.unionByName(bank).withColumn("bucket", _bucket(F.datediff(as_of, F.col("d"))))
-    return both.groupBy("side", "bank", "bucket").agg(
-        F.count(F.lit(1)).alias("items"), _total(F.col("amount")).alias("amount")
+    """Unpaired rows on both sides grouped by age in days at ``as_of``.
+
+    No join: stored rows count +1 and pairs count -1 on each side in the
+    bucket of their date (a pair's date is both sides' date), so each
+    bucket's remainder is what is left unpaired.
+    """
+    money = "decimal(12,2)"
+    no_bank = F.lit(None).cast("string")
+    rows = [
+        ledger_store.select(F.lit("ledger").alias("side"), no_bank.alias("bank"),
+                            F.to_date("transaction_time").alias("d"), "amount", F.lit(1).alias("_s")),
+        statement_store.select(F.lit("bank").alias("side"), "bank", F.col("date").alias("d"), "amount",
+                               F.lit(1).alias("_s")),
+        pairs.select(F.lit("ledger").alias("side"), no_bank.alias("bank"), F.col("date").alias("d"), "amount",
+                     F.lit(-1).alias("_s")),
+        pairs.select(F.lit("bank").alias("side"), "bank", F.col("date").alias("d"), "amount", F.lit(-1).alias("_s")),
+    ]
+    both = rows[0]
+    for r in rows[1:]:
+        both = both.unionByName(r)
+    both = both.withColumn("bucket", _bucket(F.datediff(F.lit(as_date(as_of)), F.col("d"))))
+    signed = (F.col("amount").cast(TOTAL) * F.col("_s")).cast(TOTAL)
+    out = both.groupBy("side", "bank", "bucket").agg(
+        F.sum("_s").cast("bigint").alias("items"),
+        F.sum(F.when(F.col("amount").isNotNull(), F.col("_s"))).alias("_amounts"),
+        F.sum(signed).cast(TOTAL).alias("_amount"),
+    )
+    return out.where(F.col("items") > 0).select(
+        "side", "bank", "bucket", "items",
+        F.when(F.col("_amounts") > 0, F.col("_amount")).cast(TOTAL).alias("amount"),
     )
 
 
