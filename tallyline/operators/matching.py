@@ -30,6 +30,7 @@ from tallyline.operators.ranking import (
     rank_within,
 )
 from tallyline.schemas import CREDIT, DEBIT
+from tallyline.session import checkpointed
 
 MATCH_KEY = ["batch", "date", "type", "amount"]
 PAIR_COLUMNS = ["trx_id", "statement_id", "amount", "type", "bank", "date", "transaction_time", "batch"]
@@ -106,36 +107,67 @@ def _sides(ledger: DataFrame, statements: DataFrame) -> DataFrame:
 
 
 def _pair_ranked(ranked: DataFrame) -> DataFrame:
+    """One row per (key, position): the ledger and bank row at that position, either may be missing."""
     led = F.col("_side") == LEDGER_SIDE
-    pairs = ranked.groupBy(*MATCH_KEY, "_rank").agg(
+    return ranked.groupBy(*MATCH_KEY, "_rank").agg(
         F.max(F.when(led, F.col("_id"))).alias("trx_id"),
         F.max(F.when(~led, F.col("_id"))).alias("statement_id"),
         F.max(F.when(led, F.col("_ts"))).alias("transaction_time"),
         F.max(F.when(~led, F.col("_bank"))).alias("bank"),
     )
-    return pairs.where(F.col("trx_id").isNotNull() & F.col("statement_id").isNotNull()).select(*PAIR_COLUMNS)
 
 
-def match_one_to_one(ledger: DataFrame, statements: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,
-                     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """One row per pair (trx_id, statement_id, amount, type, bank, date, transaction_time, batch)."""
+def _positions(ledger: DataFrame, statements: DataFrame, hot_rows: int, max_hot_keys: int) -> DataFrame:
     both = _sides(ledger, statements)
     hot = hot_keys(both, MATCH_KEY, hot_rows, max_hot_keys)
     by_id = Window.partitionBy(*MATCH_KEY, "_side").orderBy("_id")
 
-    def cold_pairs(rows: DataFrame) -> DataFrame:
+    def cold_positions(rows: DataFrame) -> DataFrame:
         # Hash-partition once on K; the window (K, side) and the grouping (K, rank)
         # both accept that partitioning, so no further exchange is planned.
         ranked = rows.repartition(*MATCH_KEY).withColumn("_rank", F.row_number().over(by_id))
         return _pair_ranked(ranked)
 
     if hot is None:
-        return cold_pairs(both)
+        return cold_positions(both)
     cold = null_safe_join(both, hot.keys, MATCH_KEY, "left_anti")
     warm = null_safe_join(both, hot.keys, MATCH_KEY, "left_semi")
     warm_ranked = range_rank(warm, [*MATCH_KEY, "_side"], [F.col("_id").asc()], "_rank",
                              hot.partitions(both.sparkSession))
-    return cold_pairs(cold).unionByName(_pair_ranked(warm_ranked))
+    return cold_positions(cold).unionByName(_pair_ranked(warm_ranked))
+
+
+def _paired(positions: DataFrame) -> DataFrame:
+    return positions.where(F.col("trx_id").isNotNull() & F.col("statement_id").isNotNull()).select(*PAIR_COLUMNS)
+
+
+def match_one_to_one(ledger: DataFrame, statements: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,
+                     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+    """One row per pair (trx_id, statement_id, amount, type, bank, date, transaction_time, batch)."""
+    return _paired(_positions(ledger, statements, hot_rows, max_hot_keys))
+
+
+def match_with_leftovers(ledger: DataFrame, statements: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,
+                         max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(pairs, unpaired ledger rows, unpaired bank lines) from one matching pass.
+
+    The positions that hold only one side are the leftovers, so no store is
+    anti-joined against the pairs; rows with a NULL key part are leftovers
+    too. The positions are materialised once and feed all three results.
+    Leftovers keep the store columns.
+    """
+    positions = checkpointed(_positions(ledger, statements, hot_rows, max_hot_keys))
+    pairs = _paired(positions)
+    ledger_left = positions.where(F.col("statement_id").isNull()).select(
+        "trx_id", "amount", "type", "transaction_time", "batch").unionByName(
+        ledger.select("trx_id", "amount", "type", "transaction_time", "batch").where(
+            F.col("amount").isNull() | F.col("type").isNull() | F.col("transaction_time").isNull()
+            | F.col("batch").isNull()))
+    bank_left = positions.where(F.col("trx_id").isNull()).select(
+        "statement_id", "amount", "type", "bank", "date", "batch").unionByName(
+        statements.select("statement_id", "amount", "type", "bank", "date", "batch").where(
+            F.col("amount").isNull() | F.col("type").isNull() | F.col("date").isNull() | F.col("batch").isNull()))
+    return pairs, ledger_left, bank_left
 
 
 def rank_ties(ledger: DataFrame, statements: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
@@ -232,6 +264,13 @@ def amount_discrepancy_pairs(ledger: DataFrame, statements: DataFrame, pairs: Da
     ledger_amount, bank_amount, abs_difference.
     """
     led, bank = unpaired(ledger, statements, pairs)
+    return near_miss_pairs(led, bank, max_difference, max_lag_days, hot_rows)
+
+
+def near_miss_pairs(ledger_left: DataFrame, bank_left: DataFrame, max_difference: str = "1000.00",
+                    max_lag_days: int = 1, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """The near-miss rule of :func:`amount_discrepancy_pairs` over rows already known to be unpaired."""
+    led, bank = ledger_left, bank_left
     group = ["batch", "type", "date"]
     lk = ledger_keyed(led).select(*group, "amount", F.lit(LEDGER_SIDE).alias("_side"), F.col("trx_id").alias("_id"),
                                   F.lit(None).cast("date").alias("_bank_date"))

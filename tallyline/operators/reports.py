@@ -257,10 +257,9 @@ def report_lines(unmatched_ledger_rows: DataFrame, unmatched_bank_rows: DataFram
         lines(bank_report_text(unmatched_bank_rows), BANK_REPORT_FIELDS))
 
 
-def unmatched_by_bank_day(scoped_statements: DataFrame, pairs: DataFrame) -> DataFrame:
-    """In-scope bank lines left unpaired by this run, counted and summed per bank and statement date."""
-    rows = scoped_statements.join(pairs.select("statement_id"), "statement_id", "left_anti")
-    return rows.groupBy("bank", "date").agg(
+def unmatched_by_bank_day(unpaired_statements: DataFrame) -> DataFrame:
+    """Bank lines left unpaired by a run, counted and summed per bank and statement date."""
+    return unpaired_statements.groupBy("bank", "date").agg(
         F.count(F.lit(1)).alias("unmatched_lines"),
         F.count(F.when(F.col("type") == DEBIT, F.lit(1))).alias("debit_lines"),
         F.count(F.when(F.col("type") == CREDIT, F.lit(1))).alias("credit_lines"),

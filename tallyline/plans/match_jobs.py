@@ -150,8 +150,8 @@ SELECT trx_id, batch, reason FROM (
 def amount_discrepancy_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Unpaired ledger rows and bank lines that look like one transaction with another amount, one-to-one."""
     t = open_tables(spark, folder)
-    pairs = M.match_one_to_one(t.ledger_store, t.statement_store)
-    return M.amount_discrepancy_pairs(t.ledger_store, t.statement_store, pairs)
+    _, ledger_left, bank_left = M.match_with_leftovers(t.ledger_store, t.statement_store)
+    return M.near_miss_pairs(ledger_left, bank_left)
 
 
 def _period_run(t):
@@ -488,7 +488,8 @@ def unmatched_by_bank_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per bank and statement date: bank lines of the latest batch that this month's matching leaves unpaired."""
     t = open_tables(spark, folder)
     _, led, st = _period_run(t)
-    return R.unmatched_by_bank_day(st, M.match_one_to_one(led, st))
+    _, _, bank_left = M.match_with_leftovers(led, st)
+    return R.unmatched_by_bank_day(bank_left)
 
 
 UNMATCHED_BY_BANK_DAY_SQL = (

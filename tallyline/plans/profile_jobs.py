@@ -71,8 +71,7 @@ def sample_exact(spark: SparkSession, folder: str) -> DataFrame:
 def audit_sample_per_bank(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded sample of 25 unpaired bank lines per bank, over all batches."""
     t = open_tables(spark, folder)
-    pairs = M.match_one_to_one(t.ledger_store, t.statement_store)
-    _, unpaired = M.unpaired(t.ledger_store, t.statement_store, pairs)
+    _, _, unpaired = M.match_with_leftovers(t.ledger_store, t.statement_store)
     picked = S.sample_per_group(unpaired, "bank", AUDIT_ROWS_PER_BANK, SEED, "statement_id")
     return picked.select("bank", "statement_id", "amount", "type", "date", "batch")
 

@@ -195,3 +195,15 @@ def test_scope_and_generator_ignore_the_session_zone(spark):
             assert times <= {dt.datetime(2026, 10, 30, 23, 59, 57 + i) for i in range(3)} | {dt.datetime(2026, 10, 31)}
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_leftovers_equal_anti_joins(stores):
+    led, st = stores
+    pairs, led_left, bank_left = M.match_with_leftovers(led, st)
+    plain_pairs = M.match_one_to_one(led, st)
+    assert {tuple(r) for r in pairs.collect()} == {tuple(r) for r in plain_pairs.collect()}
+    want_led, want_bank = M.unpaired(led, st, plain_pairs)
+    assert sorted(led_left.collect()) == sorted(want_led.select(*led_left.columns).collect())
+    assert sorted(bank_left.collect(), key=str) == sorted(want_bank.select(*bank_left.columns).collect(), key=str)
+    near = {(r.trx_id, r.statement_id) for r in M.near_miss_pairs(led_left, bank_left).collect()}
+    assert near == {(r.trx_id, r.statement_id) for r in M.amount_discrepancy_pairs(led, st, plain_pairs).collect()}
