@@ -26,6 +26,9 @@ def rows_with_keys(table: DataFrame, keys: DataFrame, key: str, limit: int = MAX
 
 
 def without_stored(rows: DataFrame, store: DataFrame, key: str, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """``rows`` whose ``key`` is not in ``store``; the store is probed, not shuffled, when ``rows`` is small."""
-    hits = rows_with_keys(store.select(key), rows, key, limit)
+    """``rows`` whose ``key`` is not in ``store``; the store is probed, not shuffled, when ``rows`` is small.
+
+    NULL keys in ``store`` match nothing, so they never hide a row.
+    """
+    hits = rows_with_keys(store.select(key), rows, key, limit).distinct()
     return rows.join(hits, key, "left_anti")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.lookup import without_stored
 from tallyline.operators.matching import as_date
 from tallyline.operators.ranking import DEFAULT_HOT_ROWS, rank_within
 from tallyline.schemas import CREDIT, DEBIT, TOTAL
@@ -66,7 +67,7 @@ def reconciliation_summary(scoped_ledger: DataFrame, pairs: DataFrame, by: list[
 
 def unmatched_ledger(scoped_ledger: DataFrame, match_map: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """In-scope ledger rows absent from the map, numbered by time, amount (NULLs last), id."""
-    rows = scoped_ledger.join(match_map.select("trx_id").where(F.col("trx_id").isNotNull()), "trx_id", "left_anti")
+    rows = without_stored(scoped_ledger, match_map, "trx_id")
     order = [F.col("transaction_time").asc_nulls_first(), F.col("amount").asc_nulls_last(), F.col("trx_id").asc()]
     ranked = rank_within(rows, [], order, "report_order", hot_rows=hot_rows)
     return ranked.select("report_order", "trx_id", "amount", "type", "transaction_time", "batch")
@@ -75,8 +76,7 @@ def unmatched_ledger(scoped_ledger: DataFrame, match_map: DataFrame, hot_rows: i
 def unmatched_statements(scoped_statements: DataFrame, match_map: DataFrame,
                          hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """In-scope bank lines no map row points at, numbered per bank by date, amount (NULLs last), id."""
-    claimed = match_map.select("statement_id").where(F.col("statement_id").isNotNull()).distinct()
-    rows = scoped_statements.join(claimed, "statement_id", "left_anti")
+    rows = without_stored(scoped_statements, match_map, "statement_id")
     order = [F.col("date").asc_nulls_first(), F.col("amount").asc_nulls_last(), F.col("statement_id").asc()]
     ranked = rank_within(rows, ["bank"], order, "report_order", hot_rows=hot_rows)
     return ranked.select("bank", "report_order", "statement_id", "amount", "type", "date", "batch")

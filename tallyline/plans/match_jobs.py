@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyline.operators import matching as M
 from tallyline.operators import matchmap as MM
 from tallyline.operators import reports as R
+from tallyline.operators.lookup import rows_with_keys
 from tallyline.plans.common import (
     LATEST_BATCH_SQL,
     PAIRS_SQL,
@@ -347,13 +348,6 @@ UPSERT_MATCH_MAP_SQL = (
 )
 
 
-def _scoped_map(t):
-    batch = _latest(t)
-    scope = M.scope_ledger(t.ledger_store, batch, PERIOD_START, PERIOD_END)
-    pairs = M.match_one_to_one(t.ledger_store, t.statement_store).where(F.col("batch") == batch)
-    return MM.upsert_match_map(t.match_store, pairs, scope=scope)
-
-
 def upsert_match_map_scoped(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert after dropping the stored pairs of in-scope ledger rows, so displaced matches do not linger.
 
@@ -374,9 +368,18 @@ UPSERT_MATCH_MAP_SCOPED_SQL = (
 
 
 def map_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """What a scoped upsert of the latest batch's pairs changes in the stored map, per trx_id."""
+    """What a scoped upsert of the latest batch's pairs changes in the stored map, per trx_id.
+
+    Only the run's in-scope and newly paired trx_ids can change, so just
+    their stored pairs are looked up (probing the map, not shuffling it).
+    """
     t = open_tables(spark, folder)
-    return MM.map_changes(t.match_store, _scoped_map(t))
+    batch = _latest(t)
+    scope = M.scope_ledger(t.ledger_store, batch, PERIOD_START, PERIOD_END)
+    pairs = checkpointed(M.match_one_to_one(t.ledger_store, t.statement_store).where(F.col("batch") == batch))
+    touched = scope.select("trx_id").unionByName(pairs.select("trx_id"))
+    old = rows_with_keys(t.match_store, touched, "trx_id")
+    return MM.map_changes(old, MM.upsert_match_map(old, pairs, scope=scope))
 
 
 MAP_CHANGES_SQL = (
