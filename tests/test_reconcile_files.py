@@ -142,3 +142,15 @@ def test_named_folder_readers(spark, scratch):
     assert {r.file_name for r in st.select("file_name").distinct().collect()} == set(BANK_FILES)
     s08 = led.where(F.col("trxid") == "S08").first()
     assert (s08.file_name, s08.line_no, s08.amount, s08.n_fields) == ("200.csv", 10, "10.005", 4)
+
+
+def test_quoted_fields(spark, scratch):
+    # Made-up ids with a comma and a quote inside quoted fields.
+    files = {"700.csv": 'trxid,amount,type,transactiontime\n'
+                        '"T,1",5.00,DEBIT,2024-11-01 10:00:00\n'
+                        '"T""2",6.00,"CREDIT",2024-11-01 11:00:00\n'
+                        'T3,7.00,DEBIT\n'}
+    folder = write_files(scratch / "quoted", files)
+    rows = sorted(feeds.read_system_csv(spark, str(folder)).collect(), key=lambda r: r.line_no)
+    assert [(r.trxid, r.type, r.n_fields) for r in rows] == [("T,1", "DEBIT", 4), ('T"2', "CREDIT", 4),
+                                                             ("T3", "DEBIT", 3)]
