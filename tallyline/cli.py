@@ -3,6 +3,7 @@
     python -m tallyline.cli reconcile --system-dir DIR --bank-dir DIR --from 2024-11-01 --to 2024/11/02 \\
         --state-dir DIR --reports-dir DIR [--batch NAME]
     python -m tallyline.cli generate-sample --out-dir DIR --banks ARKA,BELVA [--seed N] [--end ...] [--stamp ...]
+    python -m tallyline.cli compact --state-dir DIR [--table match_map]
 
 All four reconcile inputs are required. Dates are YYYY-MM-DD or YYYY/MM/DD.
 The state folder keeps the stores and the match map between runs; it and
@@ -21,6 +22,7 @@ from pyspark.sql import SparkSession
 from tallyline.operators import generate as G
 from tallyline.operators.matching import as_date
 from tallyline.plans import reconcile as RC
+from tallyline.plans import state
 from tallyline.plans.profile_jobs import write_feeds
 from tallyline.session import checkpointed, ensure_checkpoint_dir
 
@@ -50,6 +52,9 @@ def parser() -> argparse.ArgumentParser:
     g.add_argument("--end", default=None, help="last tick, YYYY-MM-DD HH:MM:SS (default: now, UTC)")
     g.add_argument("--stamp", default=None, help="file name stamp (default: unix seconds of the end)")
     g.add_argument("--rows", type=int, default=10_000)
+    c = sub.add_parser("compact", help="fold a state table's committed changes into one version")
+    c.add_argument("--state-dir", required=True)
+    c.add_argument("--table", default="match_map")
     return p
 
 
@@ -68,6 +73,9 @@ def main(argv: list[str] | None = None) -> int:
                                                              for k, v in summary.items()},
                           "rejected_files": rejected, "reports": result.reports_path}, default=str))
         return 0
+    if args.command == "compact":
+        print(state.compact(spark, args.state_dir, args.table))
+        return 0
     end = dt.datetime.fromisoformat(args.end) if args.end else dt.datetime.now(dt.timezone.utc).replace(
         tzinfo=None, microsecond=0)
     stamp = args.stamp or str(int(end.replace(tzinfo=dt.timezone.utc).timestamp()))

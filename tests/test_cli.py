@@ -28,3 +28,8 @@ def test_required(missing):
 def test_bad_date_is_refused():
     with pytest.raises(SystemExit):
         parser().parse_args(BASE + ["--from", "01-11-2024", "--to", "2024-11-02"])
+
+
+def test_compact_arguments():
+    args = parser().parse_args(["compact", "--state-dir", "s"])
+    assert (args.command, args.state_dir, args.table) == ("compact", "s", "match_map")
