@@ -39,7 +39,8 @@ def approx_distinct_ids_by_bank(spark: SparkSession, folder: str) -> DataFrame:
     return K.distinct_per_group(pool, "bank", "statement_id")
 
 
-APPROX_DISTINCT_IDS_BY_BANK_SQL = """
+# Exact distinct references per bank, which the estimate must approach.
+EXACT_DISTINCT_IDS_BY_BANK_SQL = """
 SELECT bank, count(DISTINCT statement_id) AS distinct_ids FROM (
     SELECT statement_id, bank FROM statement_store
     UNION ALL SELECT uniqueidentifier, upper(split_part(file_name, '_', 1)) FROM statement_lines

@@ -116,3 +116,13 @@ def _import_sql() -> str:
 
 # Outcome of every delivered file.
 IMPORT_FEEDS_SQL = _import_sql()
+
+
+def _match_and_report_sql() -> str:
+    from tallyline.plans.match_jobs import RECONCILIATION_SUMMARY_SQL
+
+    return RECONCILIATION_SUMMARY_SQL
+
+
+# Matching alone gives the same totals as the summary of the latest stored batch.
+MATCH_AND_REPORT_SQL = _match_and_report_sql()
