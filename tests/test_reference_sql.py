@@ -83,3 +83,39 @@ def test_distinct_estimates_within_tolerance(spark, folder, duck):
             assert got[bank] == n
         else:
             assert abs(got[bank] - n) <= 0.05 * n
+
+
+def test_quantiles_ranks_on_the_tables(spark, folder, duck):
+    from tallyline.plans import profile_jobs
+
+    got = profile_jobs.amount_quantiles_by_bank(spark, folder).collect()
+    assert got
+    for r in got:
+        values = [v for (v,) in duck.sql(
+            f"SELECT amount FROM statement_store WHERE bank = '{r.bank}' AND type = '{r.type}' "
+            "AND amount IS NOT NULL ORDER BY amount").fetchall()]
+        assert r.n == len(values)
+        for q, v in ((0.5, r.q50), (0.9, r.q90), (0.99, r.q99)):
+            positions = [i + 1 for i, x in enumerate(values) if x == v]
+            assert positions and min(abs(p / len(values) - q) for p in positions) <= 0.01 + 1 / len(values)
+
+
+def test_samples_on_the_tables(spark, folder, duck):
+    from tallyline.plans import profile_jobs
+
+    sample = profile_jobs.sample_exact(spark, folder)
+    rows = sample.collect()
+    stored = duck.sql("SELECT count(*) FROM ledger_store").fetchall()[0][0]
+    assert len(rows) == min(10_000, stored) == len({r.trx_id for r in rows})
+    assert sorted(profile_jobs.sample_exact(spark, folder).collect()) == sorted(rows)
+    audit = profile_jobs.audit_sample_per_bank(spark, folder).collect()
+    from tallyline.plans.common import PAIRS_SQL
+
+    population = dict(duck.sql(
+        "SELECT bank, count(*) FROM statement_store WHERE statement_id NOT IN (SELECT statement_id FROM ("
+        + PAIRS_SQL + ")) GROUP BY bank").fetchall())
+    per_bank: dict[str, int] = {}
+    for r in audit:
+        per_bank[r.bank] = per_bank.get(r.bank, 0) + 1
+    assert per_bank == {b: min(25, n) for b, n in population.items()}
+    assert len({r.statement_id for r in audit}) == len(audit)
