@@ -119,3 +119,33 @@ def test_samples_on_the_tables(spark, folder, duck):
         per_bank[r.bank] = per_bank.get(r.bank, 0) + 1
     assert per_bank == {b: min(25, n) for b, n in population.items()}
     assert len({r.statement_id for r in audit}) == len(audit)
+
+
+def test_generator_jobs_on_the_tables(spark, folder, duck):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tallyline.plans import profile_jobs
+
+    active = {b for (b,) in duck.sql("SELECT bank_code FROM bank_directory WHERE active").fetchall()}
+    led = profile_jobs.generate_ledger(spark, folder)
+    stats = led.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("transaction_time").alias("times"),
+                    F.countDistinct("trx_id").alias("ids"), F.min("transaction_time").alias("lo"),
+                    F.max("transaction_time").alias("hi"),
+                    F.sum(F.when((F.col("amount") % 1000 != 0) | (F.col("amount") <= 0), 1).otherwise(0)).alias("bad"),
+                    F.collect_set("bank").alias("banks")).first()
+    assert stats.n == stats.times == stats.ids
+    assert 604_801 * 0.99 < stats.n <= 604_801 and stats.bad == 0
+    assert stats.lo >= dt.datetime(2026, 10, 24) and stats.hi <= dt.datetime(2026, 10, 31)
+    assert set(stats.banks) == active
+    st = profile_jobs.to_bank_statements(spark, folder)
+    a = led.select(F.to_date("transaction_time").alias("d"), "amount", "type", "bank")
+    b = st.select(F.col("date").alias("d"), F.abs("amount").alias("amount"),
+                  F.when(F.col("amount") < 0, "DEBIT").otherwise("CREDIT").alias("type"), "bank")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    feeds = profile_jobs.generate_sample_feeds(spark, folder)
+    per_side = {r.system: r.n for r in feeds.groupBy((~F.col("file_name").contains("_")).alias("system")).agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    assert per_side == {True: 10_000, False: 10_000}
+    assert feeds.select("id").distinct().count() == 20_000
