@@ -67,9 +67,13 @@ def reconciliation_summary(scoped_ledger: DataFrame, pairs: DataFrame, by: list[
 
 def unmatched_ledger(scoped_ledger: DataFrame, match_map: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """In-scope ledger rows absent from the map, numbered by time, amount (NULLs last), id."""
-    rows = without_stored(scoped_ledger, match_map, "trx_id")
+    return ledger_report(without_stored(scoped_ledger, match_map, "trx_id"), hot_rows)
+
+
+def ledger_report(unmatched_rows: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Unmatched ledger rows numbered in report order: time, amount (NULLs last), id."""
     order = [F.col("transaction_time").asc_nulls_first(), F.col("amount").asc_nulls_last(), F.col("trx_id").asc()]
-    ranked = rank_within(rows, [], order, "report_order", hot_rows=hot_rows)
+    ranked = rank_within(unmatched_rows, [], order, "report_order", hot_rows=hot_rows)
     return ranked.select("report_order", "trx_id", "amount", "type", "transaction_time", "batch")
 
 

@@ -143,13 +143,16 @@ def match_and_report(stores: Stores, batch: str, start, end, state_root: str,
     spark = stores.ledger.sparkSession
     led = M.scope_ledger(stores.ledger, batch, start, end)
     st = M.scope_statements(stores.statements, batch, start, end)
-    pairs = checkpointed(M.match_one_to_one(led, st))
+    pairs, led_left, _ = M.match_with_leftovers(led, st)
     # Only the change is committed: the in-scope and newly paired trx_ids leave the map, the pairs enter.
     dropped = led.select("trx_id").unionByName(pairs.select("trx_id")).distinct()
     state.append_delta(pairs.select(*MM.MAP_COLUMNS), dropped, state_root, "match_map")
     committed_map = state.read_table(spark, state_root, "match_map")
 
-    unmatched_led = checkpointed(R.unmatched_ledger(led, committed_map))
+    # After the scoped upsert an in-scope ledger row is in the map exactly when this run paired it,
+    # so its report is this run's ledger leftovers. Bank lines still need the map: stale pairs of
+    # other batches may claim them.
+    unmatched_led = checkpointed(R.ledger_report(led_left))
     unmatched_st = checkpointed(R.unmatched_statements(st, committed_map))
     reports_path = None
     if reports_root is not None:
