@@ -315,3 +315,11 @@ def reduce_union(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def discrepancy_totals(near_miss: DataFrame) -> DataFrame:
+    """Per batch: near-miss pairs and the sum of their absolute amount differences."""
+    return near_miss.groupBy("batch").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.sum(F.col("abs_difference").cast("decimal(22,2)")).cast("decimal(22,2)").alias("abs_difference"),
+    )

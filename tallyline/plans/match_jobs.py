@@ -155,6 +155,13 @@ def amount_discrepancy_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return M.near_miss_pairs(ledger_left, bank_left)
 
 
+def amount_discrepancy_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored batch: near-miss pairs of unpaired rows and the sum of their absolute differences."""
+    t = open_tables(spark, folder)
+    _, ledger_left, bank_left = M.match_with_leftovers(t.ledger_store, t.statement_store)
+    return M.discrepancy_totals(M.near_miss_pairs(ledger_left, bank_left))
+
+
 def _period_run(t):
     batch = _latest(t)
     led = M.scope_ledger(t.ledger_store, batch, PERIOD_START, PERIOD_END)

@@ -207,3 +207,18 @@ def test_leftovers_equal_anti_joins(stores):
     assert sorted(bank_left.collect(), key=str) == sorted(want_bank.select(*bank_left.columns).collect(), key=str)
     near = {(r.trx_id, r.statement_id) for r in M.near_miss_pairs(led_left, bank_left).collect()}
     assert near == {(r.trx_id, r.statement_id) for r in M.amount_discrepancy_pairs(led, st, plain_pairs).collect()}
+
+
+def test_discrepancy_totals_match_brute_force(stores):
+    led, st = stores
+    pairs = M.match_one_to_one(led, st).cache()
+    paired = ({r.trx_id for r in pairs.collect()}, {r.statement_id for r in pairs.collect()})
+    brute = brute_discrepancy_pairs(led.collect(), st.collect(), paired)
+    near = M.amount_discrepancy_pairs(led, st, pairs).cache()
+    assert {(r.trx_id, r.statement_id) for r in near.collect()} == brute
+    totals = {r.batch: (r.pairs, r.abs_difference) for r in M.discrepancy_totals(near).collect()}
+    want: dict[str, tuple[int, Decimal]] = {}
+    for r in near.collect():
+        n, s = want.get(r.batch, (0, Decimal("0")))
+        want[r.batch] = (n + 1, s + r.abs_difference)
+    assert totals == want
