@@ -16,7 +16,7 @@ from tallyline.operators import ingest as I
 from tallyline.operators import validate as V
 from tallyline.plans import state
 from tallyline.schemas import TOTAL
-from tallyline.streaming.ingest import line_stream, run_stream
+from tallyline.streaming.ingest import held, line_stream, run_stream
 
 WINDOW = "1 hour"
 
@@ -45,7 +45,8 @@ def combine(partials: DataFrame) -> DataFrame:
 def stream_arrival_counts(spark: SparkSession, source: str, state_root: str, files_per_batch: int = 1) -> DataFrame:
     """Run the stream over every file available at ``source``; returns the counts so far."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state.append_once(hourly_partials(batch), state_root, "arrival_partials", str(batch_id))
+        with held(batch) as lines:
+            state.append_once(hourly_partials(lines), state_root, "arrival_partials", str(batch_id))
 
     run_stream(line_stream(spark, source, "bank", files_per_batch), handle,
                f"{state_root.rstrip('/')}/_streams/arrivals", "arrivals")

@@ -16,6 +16,9 @@ restart from the stream checkpoint neither loses nor repeats a file.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +93,16 @@ def ingest_batch(lines: DataFrame, side: str, state_root: str, token: str, run_b
     return spark.read.parquet(part)
 
 
+@contextmanager
+def held(df: DataFrame):
+    """Keep a micro-batch in memory (spilling to disk) while a handler acts on it several times."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                name: str) -> None:
     """Run ``handler`` over every micro-batch now available, then stop."""
@@ -113,7 +126,8 @@ def stream_ingest(spark: SparkSession, source: str, side: str, state_root: str,
     :func:`tallyline.plans.reconcile.adopt_stores`).
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, side, state_root, str(batch_id), run_batch)
+        with held(batch) as lines:
+            ingest_batch(lines, side, state_root, str(batch_id), run_batch)
 
     run_stream(line_stream(spark, source, side, files_per_batch), handle,
                f"{state_root.rstrip('/')}/_streams/ingest_{side}", f"ingest_{side}")
