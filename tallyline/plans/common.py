@@ -5,7 +5,7 @@ reconciles the whole month, and the narrow scope jobs look at its second
 week for one bank. Every job reads the tables of the folder it is given.
 
 The ``*_SQL`` fragments restate the parsing rules in plain SQL (DuckDB
-dialect) for the reference queries beside each job.
+dialect) for the SQL restatements beside each job, which the tests compare with the jobs.
 """
 
 from __future__ import annotations
