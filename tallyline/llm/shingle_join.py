@@ -51,7 +51,7 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     Letters A-Z are lower-cased and words are split at ASCII white space. A text with fewer words
     than a shingle has its whole sequence of words as its only shingle.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "").cast(pa.large_string())))
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
     flat, ends = split.flatten(), split.offsets.to_numpy() - split.offsets[0].as_py()
     coded = flat.dictionary_encode()
     hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False).astype(object), categorize=False)
