@@ -80,8 +80,8 @@ def unpacked(data: bytes) -> np.ndarray:
 
 
 def parity_bitmap(tokens: np.ndarray) -> bytes:
-    """Bit i is set if an odd number of hashes leave i modulo the size, about four bits a token."""
-    size = max(64, 1 << (4 * len(tokens) - 1).bit_length()) if len(tokens) else 64
+    """Bit i is set if an odd number of hashes leave i modulo the size, one or two bits a token."""
+    size = max(64, 1 << (len(tokens) - 1).bit_length()) if len(tokens) else 64
     counts = np.bincount((tokens & np.uint64(size - 1)).astype(np.int64), minlength=size)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
