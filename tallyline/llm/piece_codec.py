@@ -31,7 +31,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 #: Words that a task remembers; the memory is emptied when it is full.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 class PieceCodec:

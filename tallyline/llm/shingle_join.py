@@ -143,15 +143,17 @@ def build_sets(documents: DataFrame, words: int = WORDS) -> DataFrame:
 def frequent_shingles(sets: DataFrame) -> np.ndarray:
     """The class of frequent shingles, sorted; at most MOST_FREQUENT of them.
 
-    Each task counts its own documents and reports what it met three times or more. Any class gives
+    Each task counts some thousand documents at a time and reports what it met three times or more. Any class gives
     the same links: it only decides which entries are used to find them.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, counts = np.unique(unpacked(b"".join(batch.column("tokens").to_pylist())), return_counts=True)
-            often = counts >= 3
-            yield pa.RecordBatch.from_arrays([pa.array(tokens[often].astype(np.int64)), pa.array(counts[often])], ["token", "n"])
+            for start in range(0, batch.num_rows, 4 * ROWS_AT_A_TIME):
+                part = batch.column("tokens").slice(start, 4 * ROWS_AT_A_TIME).to_pylist()
+                tokens, counts = np.unique(unpacked(b"".join(part)), return_counts=True)
+                often = counts >= 3
+                yield pa.RecordBatch.from_arrays([pa.array(tokens[often].astype(np.int64)), pa.array(counts[often])], ["token", "n"])
 
     least = max(LEAST_FREQUENT, int(FREQUENT_SHARE * sets.count()))
     found = (
