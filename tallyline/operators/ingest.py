@@ -167,7 +167,7 @@ def superseded_lines(
 
 def accepted_bank_files(feed_files: DataFrame, rejected: DataFrame) -> DataFrame:
     return feed_files.where(F.col("folder") == BANK_FOLDER).join(
-        F.broadcast(rejected.select("file_name")), "file_name", "left_anti"
+        rejected.select("file_name"), "file_name", "left_anti"
     )
 
 
@@ -197,7 +197,7 @@ def feed_file_inventory(
     rejects = rejected.select("file_name", F.lit(False).alias("_ok"))
     return (
         feed_files.join(per_file, "file_name", "left")
-        .join(F.broadcast(rejects), "file_name", "left")
+        .join(rejects, "file_name", "left")
         .select(
             "file_name",
             "folder",
@@ -233,7 +233,7 @@ def file_outcomes(
     return (
         feed_files.join(per_file, "file_name", "left")
         .join(loaded, "file_name", "left")
-        .join(F.broadcast(rejects), "file_name", "left")
+        .join(rejects, "file_name", "left")
         .select(
             "file_name",
             "folder",

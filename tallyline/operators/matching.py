@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from tallyline.functions.parsing import timestamp_ntz_literal
 from tallyline.operators.ranking import (
     DEFAULT_HOT_ROWS,
-    DEFAULT_MAX_HOT_KEYS,
     null_safe_join,
     hot_keys,
     range_rank,
@@ -117,9 +116,9 @@ def _pair_ranked(ranked: DataFrame) -> DataFrame:
     )
 
 
-def _positions(ledger: DataFrame, statements: DataFrame, hot_rows: int, max_hot_keys: int) -> DataFrame:
+def _positions(ledger: DataFrame, statements: DataFrame, hot_rows: int) -> DataFrame:
     both = _sides(ledger, statements)
-    hot = hot_keys(both, MATCH_KEY, hot_rows, max_hot_keys)
+    hot = hot_keys(both, MATCH_KEY, hot_rows)
     by_id = Window.partitionBy(*MATCH_KEY, "_side").orderBy("_id")
 
     def cold_positions(rows: DataFrame) -> DataFrame:
@@ -141,14 +140,12 @@ def _paired(positions: DataFrame) -> DataFrame:
     return positions.where(F.col("trx_id").isNotNull() & F.col("statement_id").isNotNull()).select(*PAIR_COLUMNS)
 
 
-def match_one_to_one(ledger: DataFrame, statements: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,
-                     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+def match_one_to_one(ledger: DataFrame, statements: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """One row per pair (trx_id, statement_id, amount, type, bank, date, transaction_time, batch)."""
-    return _paired(_positions(ledger, statements, hot_rows, max_hot_keys))
+    return _paired(_positions(ledger, statements, hot_rows))
 
 
-def match_with_leftovers(ledger: DataFrame, statements: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,
-                         max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> tuple[DataFrame, DataFrame, DataFrame]:
+def match_with_leftovers(ledger: DataFrame, statements: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(pairs, unpaired ledger rows, unpaired bank lines) from one matching pass.
 
     The positions that hold only one side are the leftovers, so no store is
@@ -156,7 +153,7 @@ def match_with_leftovers(ledger: DataFrame, statements: DataFrame, hot_rows: int
     too. The positions are materialised once and feed all three results.
     Leftovers keep the store columns.
     """
-    positions = checkpointed(_positions(ledger, statements, hot_rows, max_hot_keys))
+    positions = checkpointed(_positions(ledger, statements, hot_rows))
     pairs = _paired(positions)
     ledger_left = positions.where(F.col("statement_id").isNull()).select(
         "trx_id", "amount", "type", "transaction_time", "batch").unionByName(
@@ -251,15 +248,13 @@ def amount_discrepancy_pairs(ledger: DataFrame, statements: DataFrame, pairs: Da
 
     Candidates share batch and direction; the bank date is the ledger date or
     up to ``max_lag_days`` later, and the amounts differ by a non-zero amount
-    of at most ``max_difference``. Each ledger row proposes its nearest bank
-    line in amount and each bank line keeps the closest proposal (then the
-    smallest trx_id), so the result is one-to-one.
-
-    Neighbours are found without sorting a whole day in one task: all rows of
-    a (batch, type, date) group are numbered in amount order (position r),
-    and each side on its own (position j for ledger rows); a ledger row then
-    has exactly r - j bank lines before it, so its neighbours are bank
-    positions r - j and r - j + 1, found with two equi-joins.
+    of at most ``max_difference``. Pairing goes in rounds over what is still
+    unpaired, until a round adds nothing. In a round, every ledger row asks for
+    the bank lines of one day and amount: the nearest amount there is (then the
+    smaller amount, then the earlier day). The lines of that day and amount go
+    to the closest askers, then by trx_id, one line each by statement_id. Rows
+    with equal amounts are thus paired in one round however many they are.
+
     Columns: trx_id, statement_id, batch, type, ledger_date, bank_date,
     ledger_amount, bank_amount, abs_difference.
     """
@@ -270,44 +265,54 @@ def amount_discrepancy_pairs(ledger: DataFrame, statements: DataFrame, pairs: Da
 def near_miss_pairs(ledger_left: DataFrame, bank_left: DataFrame, max_difference: str = "1000.00",
                     max_lag_days: int = 1, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """The near-miss rule of :func:`amount_discrepancy_pairs` over rows already known to be unpaired."""
-    led, bank = ledger_left, bank_left
-    group = ["batch", "type", "date"]
-    lk = ledger_keyed(led).select(*group, "amount", F.lit(LEDGER_SIDE).alias("_side"), F.col("trx_id").alias("_id"),
-                                  F.lit(None).cast("date").alias("_bank_date"))
-    shifted = [
-        bank_keyed(bank).select("batch", "type", F.date_sub("date", lag).alias("date"), "amount",
-                                F.lit(BANK_SIDE).alias("_side"), F.col("statement_id").alias("_id"),
-                                F.col("date").alias("_bank_date"))
+    led = checkpointed(ledger_keyed(ledger_left).select(*MATCH_KEY, "trx_id"))
+    bank = checkpointed(bank_keyed(bank_left).select(*MATCH_KEY, "statement_id"))
+    rounds = []
+    while True:
+        found = checkpointed(near_miss_round(led, bank, max_difference, max_lag_days, hot_rows))
+        rounds.append(found)
+        if found.isEmpty():
+            return reduce_union(rounds)
+        led = checkpointed(led.join(found.select("trx_id"), "trx_id", "left_anti"))
+        bank = checkpointed(bank.join(found.select("statement_id"), "statement_id", "left_anti"))
+
+
+def near_miss_round(led: DataFrame, bank: DataFrame, max_difference: str, max_lag_days: int,
+                    hot_rows: int) -> DataFrame:
+    """One round of near-miss pairing.
+
+    The nearest amounts are found among the distinct amounts of a day, so
+    hot amounts weigh no more than others there.
+    """
+    day = ["batch", "type", "date"]
+    asked = led.select(*day, "amount", F.lit(LEDGER_SIDE).alias("_side"), F.lit(None).cast("date").alias("_day")).distinct()
+    offered = reduce_union([
+        bank.select("batch", "type", F.date_sub("date", lag).alias("date"), "amount", F.lit(BANK_SIDE).alias("_side"),
+                    F.col("date").alias("_day"))
         for lag in range(max_lag_days + 1)
-    ]
-    rows = lk.unionByName(reduce_union(shifted))
-    order = [F.col("amount").asc(), F.col("_side").asc(), F.col("_id").asc()]
-    ranked = rank_within(rows, group, order, "_r", hot_rows=hot_rows)
-    ranked = rank_within(ranked, [*group, "_side"], order, "_j", hot_rows=hot_rows)
-    ledgers = ranked.where(F.col("_side") == LEDGER_SIDE).withColumn("_before", F.col("_r") - F.col("_j"))
-    banks = ranked.where(F.col("_side") == BANK_SIDE).select(
-        *group, F.col("_j").alias("_k"), F.col("_id").alias("statement_id"), F.col("amount").alias("bank_amount"),
-        F.col("_bank_date").alias("bank_date"))
-    below = ledgers.join(banks, [*[ledgers[c] == banks[c] for c in group], banks["_k"] == ledgers["_before"]])
-    above = ledgers.join(banks, [*[ledgers[c] == banks[c] for c in group], banks["_k"] == ledgers["_before"] + 1])
-
-    def proposal(df: DataFrame) -> DataFrame:
-        return df.select(
-            ledgers["_id"].alias("trx_id"), "statement_id", ledgers["batch"], ledgers["type"],
-            ledgers["date"].alias("ledger_date"), "bank_date", ledgers["amount"].alias("ledger_amount"),
-            "bank_amount", F.abs(ledgers["amount"] - F.col("bank_amount")).cast("decimal(12,2)").alias("abs_difference"))
-
-    both = proposal(below).unionByName(proposal(above))
-    nearest = both.groupBy("trx_id").agg(
-        F.min(F.struct("abs_difference", "bank_amount", "statement_id")).alias("_w"))
-    best_for_ledger = both.join(
-        nearest.select("trx_id", F.col("_w.statement_id").alias("statement_id")), ["trx_id", "statement_id"],
-        "left_semi")
-    limit = F.lit(max_difference).cast("decimal(12,2)")
-    proposals = best_for_ledger.where((F.col("abs_difference") > 0) & (F.col("abs_difference") <= limit))
-    best = proposals.groupBy("statement_id").agg(F.min(F.struct("abs_difference", "trx_id")).alias("_w")).select(
-        "statement_id", F.col("_w.trx_id").alias("trx_id"))
-    return proposals.join(best, ["statement_id", "trx_id"], "left_semi")
+    ]).groupBy(*day, "amount", "_side").agg(F.min("_day").alias("_day"))
+    line = F.when(F.col("_side") == BANK_SIDE, F.struct(F.col("amount").alias("amount"), F.col("_day").alias("day")))
+    # A ledger amount sorts before an equal bank amount both ways, so only different ones come before it.
+    seen = lambda order: F.last(line, ignorenulls=True).over(
+        Window.partitionBy(*day).orderBy(order, "_side").rowsBetween(Window.unboundedPreceding, -1))
+    near = asked.unionByName(offered).withColumns({"_below": seen(F.asc("amount")), "_above": seen(F.desc("amount"))})
+    option = lambda c: F.when(F.col(c).isNotNull(), F.struct(
+        F.abs(F.col("amount") - F.col(c)["amount"]).alias("difference"), F.col(c)["amount"].alias("amount"),
+        F.col(c)["day"].alias("day")))
+    nearest = near.where(F.col("_side") == LEDGER_SIDE).select(
+        *day, "amount", F.least(option("_below"), option("_above")).alias("_to"))
+    proposals = led.join(nearest.where(F.col("_to.difference") <= F.lit(max_difference).cast("decimal(12,2)")),
+                         [*day, "amount"]).select(
+        "trx_id", "batch", "type", F.col("date").alias("ledger_date"), F.col("_to.day").alias("bank_date"),
+        F.col("amount").alias("ledger_amount"), F.col("_to.amount").alias("bank_amount"),
+        F.col("_to.difference").cast("decimal(12,2)").alias("abs_difference"))
+    target = ["batch", "type", "bank_date", "bank_amount"]
+    lines = bank.select("batch", "type", F.col("date").alias("bank_date"), F.col("amount").alias("bank_amount"), "statement_id")
+    askers = rank_within(proposals, target, [F.asc("abs_difference"), F.asc("trx_id")], "_rank", hot_rows=hot_rows)
+    places = rank_within(lines, target, [F.asc("statement_id")], "_rank", hot_rows=hot_rows)
+    return askers.join(places, [*target, "_rank"]).select(
+        "trx_id", "statement_id", "batch", "type", "ledger_date", "bank_date", "ledger_amount", "bank_amount",
+        "abs_difference")
 
 
 def reduce_union(frames: list[DataFrame]) -> DataFrame:

@@ -10,8 +10,8 @@ data in one task. Here the groups are split in two:
   run of the group locally, and a small table of per-task counts (at most
   one row per task and hot group) gives every run its offset.
 
-The hot-group list is bounded by ``max_hot_keys`` and is broadcast; the
-per-task count table is bounded by tasks + hot groups and is broadcast too.
+Hot groups are kept as a table and never collected. How it and the per-task
+counts are joined is left to adaptive execution, which knows their sizes.
 """
 
 from __future__ import annotations
@@ -25,8 +25,6 @@ from tallyline.session import checkpointed
 
 # Groups with at least this many rows are split across tasks.
 DEFAULT_HOT_ROWS = 2_000_000
-# At most this many hot groups are split; the rest still rank exactly in one task.
-DEFAULT_MAX_HOT_KEYS = 10_000
 # Rows per task when hot groups are spread by range.
 ROWS_PER_TASK = 1_000_000
 
@@ -37,7 +35,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str)
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
                            *[c for c in right.columns if c not in cols])
     cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols])
-    joined = left.join(F.broadcast(renamed), cond, how)
+    joined = left.join(renamed, cond, how)
     if how in ("left_semi", "left_anti"):
         return joined
     return joined.drop(*[f"_r_{c}" for c in cols])
@@ -49,7 +47,7 @@ def spread_partitions(spark, rows: int) -> int:
 
 
 class HotKeys:
-    """The hot groups of a DataFrame (a small local DataFrame) and how many rows they hold."""
+    """The hot groups of a DataFrame (one row each) and how many rows they hold."""
 
     def __init__(self, keys: DataFrame, rows: int):
         self.keys = keys
@@ -59,15 +57,12 @@ class HotKeys:
         return spread_partitions(spark, self.rows)
 
 
-def hot_keys(df: DataFrame, keys: list[str], hot_rows: int, max_hot_keys: int) -> HotKeys | None:
-    """The groups of ``df`` with at least ``hot_rows`` rows, largest first, or None when there are none."""
+def hot_keys(df: DataFrame, keys: list[str], hot_rows: int) -> HotKeys | None:
+    """All groups of ``df`` with at least ``hot_rows`` rows, or None when there are none."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    rows = counts.where(F.col("_n") >= hot_rows).orderBy(F.desc("_n")).limit(max_hot_keys).collect()
-    if not rows:
-        return None
-    schema = df.select(*keys).schema
-    local = df.sparkSession.createDataFrame([tuple(r[k] for k in keys) for r in rows], schema)
-    return HotKeys(local, sum(r["_n"] for r in rows))
+    hot = checkpointed(counts.where(F.col("_n") >= hot_rows))
+    rows = hot.agg(F.sum("_n")).first()[0]
+    return HotKeys(hot.select(*keys), rows) if rows else None
 
 
 def range_rank(df: DataFrame, keys: list[str], order: list[Column], rank_col: str,
@@ -99,7 +94,7 @@ def range_rank(df: DataFrame, keys: list[str], order: list[Column], rank_col: st
 
 
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], rank_col: str = "rank",
-                hot_rows: int = DEFAULT_HOT_ROWS, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+                hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """``df`` plus ``rank_col`` = 1, 2, ... within each group of ``keys`` in ``order`` (a total order)."""
     if not keys:
         # One group: a single ordered task is fine while it is small, else spread it by range.
@@ -108,7 +103,7 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], rank_col: s
             return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
         return range_rank(df, [], order, rank_col, spread_partitions(df.sparkSession, total))
     window = Window.partitionBy(*keys).orderBy(*order)
-    hot = hot_keys(df, keys, hot_rows, max_hot_keys)
+    hot = hot_keys(df, keys, hot_rows)
     if hot is None:
         return df.withColumn(rank_col, F.row_number().over(window).cast("bigint"))
     cold = null_safe_join(df, hot.keys, keys, "left_anti")

@@ -51,24 +51,11 @@ def amount_quantiles(rows: DataFrame, by: list[str], accuracy: int = 10_000) ->
                       *[F.col("_q")[i].cast(money).alias(name) for i, name in enumerate(["q50", "q90", "q99"])])
 
 
-def heavy_hitters(rows: DataFrame, cols: list[str], share: float = 0.01, sample_rows: int = 200_000,
-                  seed: int = 17) -> DataFrame:
+def heavy_hitters(rows: DataFrame, cols: list[str], share: float = 0.01) -> DataFrame:
     """Values of ``cols`` (NULL included) holding at least ``share`` of all rows, with exact counts.
 
-    Candidates come from a seeded sample of about ``sample_rows`` rows: any
-    value seen in at least half of ``share`` of the sample. There are at most
-    2 / share of them, so they are broadcast and counted exactly in a
-    second pass; only candidates whose exact count reaches the share are
-    returned.
+    One aggregation over all rows; it combines map-side, so a frequent value
+    costs one shuffled row per task.
     """
-    total = rows.count()
-    if total == 0:
-        return rows.select(*cols).limit(0).withColumn("rows", F.lit(0).cast("bigint"))
-    fraction = min(1.0, sample_rows / total)
-    sample = rows.select(*cols) if fraction >= 1.0 else rows.select(*cols).sample(False, fraction, seed)
-    sampled = max(1, int(total * fraction))
-    candidates = sample.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(
-        F.col("_n") >= F.lit(max(1.0, share * sampled / 2.0))).select(*cols)
-    exact = null_safe_join(rows.select(*cols), candidates, cols, "left_semi").groupBy(*cols).agg(
-        F.count(F.lit(1)).alias("rows"))
-    return exact.where(F.col("rows") >= F.lit(share * total)).select(*cols, F.col("rows").cast("bigint"))
+    counts = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.where(F.col("rows") >= F.lit(share * rows.count())).select(*cols, F.col("rows").cast("bigint"))

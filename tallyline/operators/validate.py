@@ -102,10 +102,10 @@ def reject_bad_files(ledger_typed: DataFrame, statement_typed: DataFrame) -> Dat
 def accepted(typed: DataFrame, rejected: DataFrame) -> DataFrame:
     """Lines of files without a bad line.
 
-    The reject list has one row per file, so it is broadcast and the lines
-    are never shuffled for this step.
+    The reject list has one row per bad file; adaptive execution broadcasts
+    it while it is small.
     """
-    return typed.join(F.broadcast(rejected.select("file_name")), "file_name", "left_anti")
+    return typed.join(rejected.select("file_name"), "file_name", "left_anti")
 
 
 def quarantine_bad_lines(ledger_typed: DataFrame, statement_typed: DataFrame) -> DataFrame:

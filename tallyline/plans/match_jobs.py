@@ -337,6 +337,12 @@ def _commit_map_change(spark: SparkSession, folder: str, pairs: DataFrame, dropp
     return state.read_table(spark, root, "match_map")
 
 
+def _batch_pairs(t, batch: str) -> DataFrame:
+    """One-to-one pairs of a batch; both stores are filtered before they are matched."""
+    own = F.col("batch") == batch
+    return checkpointed(M.match_one_to_one(t.ledger_store.where(own), t.statement_store.where(own)))
+
+
 def upsert_match_map(spark: SparkSession, folder: str) -> DataFrame:
     """Plain upsert of the latest batch's pairs: new ids added, known ids take the new bank id, the rest kept.
 
@@ -344,7 +350,7 @@ def upsert_match_map(spark: SparkSession, folder: str) -> DataFrame:
     new map is read back.
     """
     t = open_tables(spark, folder)
-    pairs = checkpointed(M.match_one_to_one(t.ledger_store, t.statement_store).where(F.col("batch") == _latest(t)))
+    pairs = _batch_pairs(t, _latest(t))
     return _commit_map_change(spark, folder, pairs, pairs)
 
 
@@ -363,7 +369,7 @@ def upsert_match_map_scoped(spark: SparkSession, folder: str) -> DataFrame:
     t = open_tables(spark, folder)
     batch = _latest(t)
     scope = M.scope_ledger(t.ledger_store, batch, PERIOD_START, PERIOD_END)
-    pairs = checkpointed(M.match_one_to_one(t.ledger_store, t.statement_store).where(F.col("batch") == batch))
+    pairs = _batch_pairs(t, batch)
     return _commit_map_change(spark, folder, pairs, scope.select("trx_id").unionByName(pairs.select("trx_id")))
 
 
@@ -383,7 +389,7 @@ def map_changes(spark: SparkSession, folder: str) -> DataFrame:
     t = open_tables(spark, folder)
     batch = _latest(t)
     scope = M.scope_ledger(t.ledger_store, batch, PERIOD_START, PERIOD_END)
-    pairs = checkpointed(M.match_one_to_one(t.ledger_store, t.statement_store).where(F.col("batch") == batch))
+    pairs = _batch_pairs(t, batch)
     touched = scope.select("trx_id").unionByName(pairs.select("trx_id"))
     old = rows_with_keys(t.match_store, touched, "trx_id")
     return MM.map_changes(old, MM.upsert_match_map(old, pairs, scope=scope))

@@ -149,7 +149,7 @@ def late_arrival_watermark(spark: SparkSession, folder: str) -> DataFrame:
     files = acc.groupBy("file_name").agg(F.max("received_at").alias("received_at"), F.max("date").alias("_max"))
     earlier = Window.orderBy("received_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
     marks = files.select("file_name", F.date_sub(F.max("_max").over(earlier), WATERMARK_DELAY_DAYS).alias("watermark"))
-    late = acc.join(F.broadcast(marks), "file_name").where(F.col("date") < F.col("watermark"))
+    late = acc.join(marks, "file_name").where(F.col("date") < F.col("watermark"))
     return late.select("file_name", "line_no", "statement_id", "date", "watermark",
                        F.datediff("watermark", "date").cast("int").alias("lag_days"))
 

@@ -117,12 +117,14 @@ def import_delivery(delivery: Delivery, stores: Stores, state_root: str) -> Impo
 
     state.append(new_led.select(*I.LEDGER_COLUMNS), state_root, "ledger_store")
     state.append(new_st.select(*I.STATEMENT_COLUMNS), state_root, "statement_store")
-    rejected_part = state.append(rejected, state_root, "rejected_files")
-    quarantine_part = state.append(quarantine, state_root, "quarantine")
+    # A delivery that is imported again replaces what was recorded of its files.
+    files = delivery.feed_files.select("file_name").distinct()
+    rejected_part = state.append_delta(rejected, files, state_root, "rejected_files")
+    quarantine_part = state.append_delta(quarantine, files, state_root, "quarantine")
     outcomes = checkpointed(I.file_outcomes(delivery.feed_files, led, st, rejected, new_led, new_st))
     # This run's rejects, read back from what was committed, so the typed lines can be released.
-    rejected = spark.read.parquet(rejected_part)
-    quarantine = spark.read.parquet(quarantine_part)
+    rejected = spark.read.parquet(f"{rejected_part}/added")
+    quarantine = spark.read.parquet(f"{quarantine_part}/added")
     led.unpersist()
     st.unpersist()
     next_stores = Stores(

@@ -118,6 +118,14 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
         raise RuntimeError(str(query.exception()))
 
 
+def batch_token(spark: SparkSession, batch_id: int) -> str:
+    """A name for a micro-batch that no other stream on the same state uses.
+
+    Spark keeps a stream's id in its checkpoint, so a replayed micro-batch has the same name.
+    """
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
 def stream_ingest(spark: SparkSession, source: str, side: str, state_root: str, run_batch: str | None = None,
                   files_per_batch: int = 1) -> DataFrame:
     """Load every file available at ``source`` into the store of ``side``; returns the committed store.
@@ -127,7 +135,7 @@ def stream_ingest(spark: SparkSession, source: str, side: str, state_root: str,
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         with held(batch) as lines:
-            ingest_batch(lines, side, state_root, str(batch_id), run_batch)
+            ingest_batch(lines, side, state_root, batch_token(spark, batch_id), run_batch)
 
     run_stream(line_stream(spark, source, side, files_per_batch), handle,
                f"{state_root.rstrip('/')}/_streams/ingest_{side}", f"ingest_{side}")

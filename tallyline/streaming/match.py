@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyline.operators import matching as M
 from tallyline.plans import state
 from tallyline.schemas import SUMMARY
-from tallyline.streaming.ingest import held, ingest_batch, line_stream, run_stream
+from tallyline.streaming.ingest import batch_token, held, ingest_batch, line_stream, run_stream
 
 COMMON = ["file_name", "line_no", "f1", "f2", "f3", "f4", "n_fields", "received_at"]
 
@@ -162,7 +162,7 @@ def stream_match(spark: SparkSession, ledger_source: str, bank_source: str, stat
     def handle(micro: DataFrame, batch_id: int) -> None:
         with held(micro) as lines:
             led_lines, st_lines = _split(lines)
-            token = str(batch_id)
+            token = batch_token(spark, batch_id)
             new_led = ingest_batch(led_lines, "ledger", state_root, token, batch)
             new_st = ingest_batch(st_lines, "bank", state_root, token, batch)
         added, removed = refresh_pairs(spark, state_root, batch, new_led, new_st, token)

@@ -28,10 +28,3 @@ def tables_root() -> Path:
 @pytest.fixture()
 def scratch() -> Path:
     return Path(tempfile.mkdtemp(prefix="tallyline-test-"))
-
-
-def write_files(folder: Path, files: dict[str, str]) -> Path:
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, text in files.items():
-        (folder / name).write_text(text)
-    return folder

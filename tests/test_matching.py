@@ -116,30 +116,52 @@ def brute_discrepancy_pairs(ledger_rows, statement_rows, paired, tol=Decimal("10
                                                                                    r.amount)]
     bank = [r for r in statement_rows if r.statement_id not in paired[1] and None not in (r.batch, r.date, r.type,
                                                                                             r.amount)]
-    groups = defaultdict(list)
-    for r in led:
-        groups[(r.batch, r.type, r.transaction_time.date())].append((r.amount, 0, r.trx_id, None))
-    for r in bank:
-        for d in range(lag + 1):
-            groups[(r.batch, r.type, r.date - dt.timedelta(days=d))].append((r.amount, 1, r.statement_id, r.date))
-    proposals = []
-    for key, rows in groups.items():
-        rows.sort()
-        for i, (amount, side, ident, _) in enumerate(rows):
-            if side != 0:
-                continue
-            below = next((rows[k] for k in range(i - 1, -1, -1) if rows[k][1] == 1), None)
-            above = next((rows[k] for k in range(i + 1, len(rows)) if rows[k][1] == 1), None)
-            options = [(abs(amount - b[0]), b[0], b[2]) for b in (below, above) if b is not None]
-            if options:
-                diff, _, sid = min(options)
-                if 0 < diff <= tol:
-                    proposals.append((sid, diff, ident))
-    best = {}
-    for sid, diff, tid in proposals:
-        if sid not in best or (diff, tid) < best[sid]:
-            best[sid] = (diff, tid)
-    return {(tid, sid) for sid, (diff, tid) in best.items()}
+    found = set()
+    while True:
+        asking, offers = defaultdict(list), defaultdict(list)
+        for b in bank:
+            offers[b.batch, b.type, b.date, b.amount].append(b.statement_id)
+        amounts = defaultdict(list)
+        for batch, kind, day, amount in offers:
+            amounts[batch, kind, day].append(amount)
+        for r in led:
+            days = [r.transaction_time.date() + dt.timedelta(days=d) for d in range(lag + 1)]
+            options = [(abs(r.amount - a), a, day) for day in days for a in amounts[r.batch, r.type, day] if a != r.amount]
+            if options and min(options)[0] <= tol:
+                diff, amount, day = min(options)
+                asking[r.batch, r.type, day, amount].append((diff, r.trx_id))
+        new = set()
+        for key, askers in asking.items():
+            new |= {(trx_id, line) for (_, trx_id), line in zip(sorted(askers), sorted(offers[key]))}
+        if not new:
+            return found
+        found |= new
+        led = [r for r in led if r.trx_id not in {t for t, _ in new}]
+        bank = [b for b in bank if b.statement_id not in {s for _, s in new}]
+
+
+def near_miss_case(spark, ledger, bank):
+    """Made-up unpaired rows of one day: ids and amounts of either side."""
+    led = spark.createDataFrame(
+        [(i, Decimal(a), "CREDIT", dt.datetime(2024, 11, 1, 9), "b") for i, a in ledger],
+        "trx_id string, amount decimal(12,2), type string, transaction_time timestamp_ntz, batch string")
+    st = spark.createDataFrame(
+        [(i, Decimal(a), "CREDIT", "X", dt.date(2024, 11, 1), "b") for i, a in bank],
+        "statement_id string, amount decimal(12,2), type string, bank string, date date, batch string")
+    return {(r.trx_id, r.statement_id) for r in M.near_miss_pairs(led, st).collect()}
+
+
+def test_tied_near_misses_all_pair(spark):
+    ledger = [(f"T{i}", "100000.00") for i in range(5)]
+    assert near_miss_case(spark, ledger, [(f"B{i}", "100000.01") for i in range(5)]) == {
+        ("T0", "B0"), ("T1", "B1"), ("T2", "B2"), ("T3", "B3"), ("T4", "B4")}
+
+
+def test_left_over_near_misses_take_the_next_amount(spark):
+    # Made-up amounts: two lines one cent off, one line five off, and one too far away.
+    ledger = [(f"T{i}", "500.00") for i in range(4)]
+    bank = [("B0", "500.01"), ("B1", "500.01"), ("B2", "505.00"), ("B3", "9000.00")]
+    assert near_miss_case(spark, ledger, bank) == {("T0", "B0"), ("T1", "B1"), ("T2", "B2")}
 
 
 def test_discrepancy_pairs_match_brute_force(stores):

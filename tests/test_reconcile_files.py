@@ -11,7 +11,6 @@ from tallyline.plans import reconcile as RC
 from tallyline.plans import state
 from tallyline.sources import feeds
 
-from conftest import write_files
 from delivery_cases import (
     BANK_FILES,
     END,
@@ -21,6 +20,7 @@ from delivery_cases import (
     EXPECTED_UNMATCHED_LEDGER,
     START,
     SYSTEM_FILES,
+    write_files,
 )
 
 
@@ -88,7 +88,11 @@ def test_rerun_changes_nothing(spark, scratch):
     first, root = _run(spark, scratch)
     before = sorted(RC.load_state(spark, root).ledger.collect())
     map_before = sorted(first.match_map.collect())
+    others = ("statement_store", "rejected_files", "quarantine")
+    others_before = {name: sorted(state.read_table(spark, root, name).collect(), key=str) for name in others}
     again, _ = _run(spark, scratch, state_root=root)
+    for name in others:
+        assert sorted(state.read_table(spark, root, name).collect(), key=str) == others_before[name], name
     assert _summary_tuple(again.summary.first()) == EXPECTED_SUMMARY
     assert sorted(RC.load_state(spark, root).ledger.collect()) == before
     assert sorted(again.match_map.collect()) == map_before

@@ -53,6 +53,19 @@ def test_ledger_stream_with_restart(spark, scratch):
     assert again.count() == 3
 
 
+def test_two_streams_on_one_state_lose_nothing(spark, scratch):
+    first, second, bank, root = (str(scratch / x) for x in ("first", "second", "bank", "state"))
+    _empty_stores(spark, root)
+    at = dt.datetime(2024, 11, 5)
+    # Made-up deliveries: either stream's first micro-batch has the same number.
+    _drop_file(spark, [("1.csv", 2, "A", "1.00", "DEBIT", "2024-11-01 10:00:00", 4, at)], LEDGER_LINES, first, "a")
+    _drop_file(spark, [("2.csv", 2, "B", "2.00", "DEBIT", "2024-11-01 10:00:00", 4, at)], LEDGER_LINES, second, "b")
+    _drop_file(spark, [("bca_1.csv", 2, "b-1", "-2.00", "2024-11-01", 3, at)], STATEMENT_LINES, bank, "1")
+    ingest.stream_ingest(spark, first, "ledger", root)
+    match.stream_match(spark, second, bank, root, "2.csv", "2024-11-01", "2024-11-30")
+    assert sorted(r.trx_id for r in state.read_table(spark, root, "ledger_store").collect()) == ["A", "B"]
+
+
 def test_stream_match_revises_pairs(spark, scratch):
     led_in, st_in, root = str(scratch / "led"), str(scratch / "st"), str(scratch / "state")
     _empty_stores(spark, root)
