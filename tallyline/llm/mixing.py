@@ -31,16 +31,27 @@ MOST_STEPS = 60
 TOLERANCE = 1e-3
 
 
-def labelled_domains(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Text and domain of the documents with a quality label; of conflicting labels the poorer one counts."""
+def labelled_domains(documents: DataFrame, labels: DataFrame, per_domain: int) -> DataFrame:
+    """Text and domain of about ``per_domain`` documents with a quality label, per domain.
+
+    Of conflicting labels the poorer one counts. Labels are picked by a hash of their ids before they
+    meet the documents, so they are few enough to broadcast and no text is shuffled.
+    """
     domain = F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
-    named = labels.select("doc_id", domain.alias("domain")).where("domain is not null").groupBy("doc_id").agg(F.max("domain").alias("domain"))
-    return documents.select("doc_id", "text").join(named, "doc_id")
+    named = labels.select("doc_id", domain.alias("domain")).where("domain is not null and doc_id is not null")
+    named = named.groupBy("doc_id").agg(F.max("domain").alias("domain"))
+    sizes = {r["domain"]: r["count"] for r in named.groupBy("domain").count().collect()}
+    share = F.lit(0.0)
+    for name, size in sizes.items():
+        share = F.when(F.col("domain") == name, per_domain / size).otherwise(share)
+    picked = named.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    return documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
 
 def fit_domains(documents: DataFrame, labels: DataFrame, per_domain: int = DOCUMENTS_PER_DOMAIN) -> gb.GramModel | None:
     """Learn the domains from a bounded number of labelled documents each."""
-    return gb.fit(labelled_domains(documents, labels), "domain", "text", per_domain, len(TARGET_SHARES), "doc_id")
+    taught = labelled_domains(documents, labels, per_domain)
+    return gb.fit(taught, "domain", "text", per_domain, len(TARGET_SHARES), "doc_id")
 
 
 def memberships(texts: list[str | None], model: gb.GramModel) -> np.ndarray:

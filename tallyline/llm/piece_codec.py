@@ -17,6 +17,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from pathlib import Path
 
@@ -168,25 +169,35 @@ class PieceCodec:
 
 @lru_cache(maxsize=2)
 def codec(model: bytes) -> PieceCodec:
-    """The codec of a model file's content, kept with its memory for the tasks of one process."""
+    """The codec of a model file's content, kept for the tasks of one process."""
     return PieceCodec(model)
 
 
+@contextmanager
+def task_codec(model: bytes) -> Iterator[PieceCodec]:
+    """The codec for one task, which leaves no remembered words to the process when it ends."""
+    own = codec(model)
+    try:
+        yield own
+    finally:
+        own.words.clear()
+
+
 def with_piece_ids(documents: DataFrame, model: bytes) -> DataFrame:
     """One row per document: doc_id, ids (decimal, joined by spaces, the end id last), n_tokens and
     the text decoded from the ids. A null text counts as empty and has the end id only."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(model)
-        for batch in batches:
-            for row in range(0, batch.num_rows, 500):
-                part = batch.slice(row, 500)
-                ids = [own.encode(text or "") for text in part.column("text").to_pylist()]
-                texts = [own.decode(i).decode("utf-8", "replace") for i in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(ids), pa.array([i.count(" ") + 1 for i in ids]), pa.array(texts)],
-                    ["doc_id", "ids", "n_tokens", "decoded"],
-                )
+        with task_codec(model) as own:
+            for batch in batches:
+                for row in range(0, batch.num_rows, 500):
+                    part = batch.slice(row, 500)
+                    ids = [own.encode(text or "") for text in part.column("text").to_pylist()]
+                    texts = [own.decode(i).decode("utf-8", "replace") for i in ids]
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("doc_id"), pa.array(ids), pa.array([i.count(" ") + 1 for i in ids]), pa.array(texts)],
+                        ["doc_id", "ids", "n_tokens", "decoded"],
+                    )
 
     return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids string, n_tokens long, decoded string")
 
@@ -198,18 +209,18 @@ def piece_digests(documents: DataFrame, model: bytes) -> DataFrame:
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(model)
-        for batch in batches:
-            counts, of_ids, of_texts = [], [], []
-            for text in batch.column("text"):
-                ids = own.encode(text.as_py() or "")
-                counts.append(ids.count(" ") + 1)
-                of_ids.append(hashlib.sha256(ids.encode()).hexdigest())
-                of_texts.append(hashlib.sha256(own.decode(ids)).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string())],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
+        with task_codec(model) as own:
+            for batch in batches:
+                counts, of_ids, of_texts = [], [], []
+                for text in batch.column("text"):
+                    ids = own.encode(text.as_py() or "")
+                    counts.append(ids.count(" ") + 1)
+                    of_ids.append(hashlib.sha256(ids.encode()).hexdigest())
+                    of_texts.append(hashlib.sha256(own.decode(ids)).hexdigest())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string())],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+                )
 
     return documents.select("doc_id", "text").mapInArrow(
         digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"

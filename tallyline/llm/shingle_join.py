@@ -175,21 +175,20 @@ def shared_entries(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataF
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in batches:
-            entries, ids, sizes = [np.zeros(0, np.uint64)], [], []
-            for set_id, n, tokens in zip(*(batch.column(c).to_pylist() for c in ("set_id", "n", "tokens"))):
-                if set_id not in done:
-                    done.add(set_id)
-                    entries.append(index_entries(unpacked(tokens), known.value, percent))
-                    ids.append(set_id)
-                    sizes.append(n)
-            lengths = [len(e) for e in entries[1:]]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate(entries).view(np.int64)),
-                    pa.array(np.repeat(np.array(ids, np.int64), lengths)), pa.array(np.repeat(np.array(sizes, np.int64), lengths)),
-                ],
-                ["entry", "set_id", "n"],
-            )
+            for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
+                part = batch.slice(start, ROWS_AT_A_TIME)
+                entries, ids, sizes = [np.zeros(0, np.uint64)], [], []
+                for set_id, n, tokens in zip(*(part.column(c).to_pylist() for c in ("set_id", "n", "tokens"))):
+                    if set_id not in done:
+                        done.add(set_id)
+                        entries.append(index_entries(unpacked(tokens), known.value, percent))
+                        ids.append(set_id)
+                        sizes.append(n)
+                lengths = [len(e) for e in entries[1:]]
+                columns = [np.repeat(np.array(x, np.int64), lengths) for x in (ids, sizes)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (np.concatenate(entries).view(np.int64), *columns)], ["entry", "set_id", "n"]
+                )
 
     rows = sets.select("set_id", "n", "tokens").mapInArrow(emit, "entry long, set_id long, n long")
     salt = F.when(F.col("entry") < 0, F.pmod("set_id", F.lit(SALTS))).otherwise(0)
