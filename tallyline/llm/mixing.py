@@ -21,23 +21,23 @@ from tallyline.llm import gram_bayes as gb
 from tallyline.llm.tables import read_table, stored
 
 #: Share of the tokens that the mix should have from each domain.
-TARGET_SHARES = {"good": 0.95, "poor": 0.05}
+TARGET_SHARES = {"good": 0.85, "poor": 0.05, "toxic": 0.10}
 #: The domain of which the mix takes all there is; the other targets follow from it.
 WHOLE_DOMAIN = "good"
 DOCUMENTS_PER_DOMAIN = 5000
 #: Independent n-grams that one document counts for, so that long documents stay soft members.
-EVIDENCE = 25.0
+EVIDENCE = 300.0
 MOST_STEPS = 60
 TOLERANCE = 1e-3
 
 
 def labelled_domains(documents: DataFrame, labels: DataFrame, per_domain: int) -> DataFrame:
-    """Text and domain of about ``per_domain`` documents with a quality label, per domain.
+    """Text and domain of about ``per_domain`` labelled documents per domain: toxic, else good or poor.
 
-    Of conflicting labels the poorer one counts. Labels are picked by a hash of their ids before they
+    Of conflicting labels the worse one counts. Labels are picked by a hash of their ids before they
     meet the documents, so they are few enough to broadcast and no text is shuffled.
     """
-    domain = F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
     named = labels.select("doc_id", domain.alias("domain")).where("domain is not null and doc_id is not null")
     named = named.groupBy("doc_id").agg(F.max("domain").alias("domain"))
     sizes = {r["domain"]: r["count"] for r in named.groupBy("domain").count().collect()}
@@ -152,7 +152,7 @@ def mix(documents: DataFrame, labels: DataFrame, shares: dict[str, float] = TARG
 
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Rate of every document in a mix of good text with little poor text.
+    """Rate of every document in a mix of good text with little poor or toxic text.
 
     Returns doc_id, n_tokens, one probability per domain (``membership``), and the fitted rate. A null
     text has no tokens and the average membership.
