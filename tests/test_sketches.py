@@ -34,6 +34,5 @@ def test_heavy_hitters_exact_counts(spark):
                                       F.lit(None).cast("decimal(12,2)").alias("amount"))
     rare = spark.range(0, 4000).select(F.lit("DEBIT").alias("type"), F.col("id").cast("decimal(12,2)").alias("amount"))
     rows = hot.unionByName(nulls).unionByName(rare)
-    got = {(r.type, r.amount): r.rows for r in K.heavy_hitters(rows, ["type", "amount"], share=0.005,
-                                                                sample_rows=2000).collect()}
+    got = {(r.type, r.amount): r.rows for r in K.heavy_hitters(rows, ["type", "amount"], share=0.005).collect()}
     assert got == {("CREDIT", Decimal("100000.00")): 300, (None, None): 40}
