@@ -94,7 +94,7 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
             key = removed.columns[0]
             removed = removed.distinct()
             small = removed.count() <= MAX_BROADCAST_KEYS
-            df = df.join(F.broadcast(removed) if small else removed, key, "left_anti")
+            df = df.join(F.broadcast(removed) if small else removed, key, "left_anti").select(*df.columns)
         frames.append(df)
     out = frames[0]
     for f in frames[1:]:
