@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.parsing import timestamp_ntz_literal
@@ -219,10 +219,10 @@ def hot_match_keys(counts: DataFrame, top: int = 20) -> DataFrame:
     )
 
 
-def unmatchable_ledger_rows(ledger_store: DataFrame) -> DataFrame:
-    """Ledger rows no bank line can ever match, with the first reason that applies."""
+def unmatchable_reason() -> Column:
+    """The first reason why no bank line can ever match a ledger row, or NULL."""
     amount, kind, t = F.col("amount"), F.col("type"), F.col("transaction_time")
-    reason = (
+    return (
         F.when(amount.isNull(), F.lit("null_amount"))
         .when(kind.isNull(), F.lit("null_type"))
         .when(~kind.isin(DEBIT, CREDIT), F.lit("noncanonical_type"))
@@ -230,7 +230,54 @@ def unmatchable_ledger_rows(ledger_store: DataFrame) -> DataFrame:
         .when((amount == 0) & (kind == DEBIT), F.lit("zero_debit"))
         .when(t.isNull(), F.lit("null_time"))
     )
-    return ledger_store.select("trx_id", "batch", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def unmatchable_ledger_rows(ledger_store: DataFrame) -> DataFrame:
+    """Ledger rows no bank line can ever match, with the first reason that applies."""
+    return ledger_store.select("trx_id", "batch", unmatchable_reason().alias("reason")).where(F.col("reason").isNotNull())
+
+
+def carry_over_pairs(ledger_left: DataFrame, bank_left: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Pairs among rows that their own batches left open, whichever batches they came with.
+
+    The rule is that of :func:`match_one_to_one` on date, direction and amount
+    alone. Columns: trx_id, statement_id, date, type, amount, bank,
+    ledger_batch, statement_batch.
+    """
+    any_batch = F.lit("")
+    pairs = match_one_to_one(ledger_left.withColumn("batch", any_batch), bank_left.withColumn("batch", any_batch), hot_rows)
+    return (
+        pairs.drop("batch")
+        .join(ledger_left.select("trx_id", F.col("batch").alias("ledger_batch")), "trx_id")
+        .join(bank_left.select("statement_id", F.col("batch").alias("statement_batch")), "statement_id")
+        .select("trx_id", "statement_id", "date", "type", "amount", "bank", "ledger_batch", "statement_batch")
+    )
+
+
+def explain_exceptions(ledger_left: DataFrame, bank_left: DataFrame) -> DataFrame:
+    """Why every unpaired row is open: one row each, with the first status that applies.
+
+    ``other_run``: it pairs with a row of another batch. ``amount``: it pairs
+    with a near miss among what is then left. ``error``: it can never match.
+    ``missing``: none of these. The first two name the partner and the absolute
+    difference of the amounts.
+    """
+    carried = checkpointed(carry_over_pairs(ledger_left, bank_left))
+    near = near_miss_pairs(*unpaired(ledger_left, bank_left, carried))
+    found = carried.select("trx_id", "statement_id", F.lit("other_run").alias("status"),
+                           F.lit(0).cast("decimal(12,2)").alias("difference")).unionByName(
+        near.select("trx_id", "statement_id", F.lit("amount").alias("status"), F.col("abs_difference").alias("difference")))
+
+    def explained(rows: DataFrame, side: str, key: str, partner: str, bank: Column, error: Column) -> DataFrame:
+        return rows.join(found, key, "left").select(
+            F.lit(side).alias("side"), F.col(key).alias("id"), "batch", bank.alias("bank"), "amount",
+            F.coalesce("status", F.when(error, "error").otherwise("missing")).alias("status"),
+            F.col(partner).alias("counterpart_id"), "difference")
+
+    return explained(ledger_left, "ledger", "trx_id", "statement_id", F.lit(None).cast("string"),
+                     unmatchable_reason().isNotNull()).unionByName(
+        explained(bank_left, "bank", "statement_id", "trx_id", F.col("bank"),
+                  F.col("amount").isNull() | F.col("date").isNull()))
 
 
 def unpaired(ledger: DataFrame, statements: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:

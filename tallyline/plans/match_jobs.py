@@ -22,10 +22,10 @@ from tallyline.plans.common import (
     WEEK_END,
     WEEK_START,
     open_tables,
+    pairs_sql,
 )
 from tallyline.plans import state
-from tallyline.plans.state import commit, new_version
-from tallyline.session import checkpointed, work_path
+from tallyline.session import checkpointed, output_path, work_path
 from tallyline.sources.feeds import write_reports as write_report_files
 
 
@@ -233,9 +233,8 @@ def write_reports(spark: SparkSession, folder: str) -> DataFrame:
     led_rows = checkpointed(R.unmatched_ledger(led, t.match_store))
     bank_rows = checkpointed(R.unmatched_statements(st, t.match_store))
     banks = [r[0] for r in st.select(R.bank_report_name(F.col("bank"))).distinct().collect()]
-    target = new_version(work_path(spark, "reports"), "reports")
-    write_report_files(R.ledger_report_text(led_rows), R.bank_report_text(bank_rows), banks, target)
-    commit(spark, target)
+    write_report_files(R.ledger_report_text(led_rows), R.bank_report_text(bank_rows), banks,
+                       output_path(spark, "reports"))
     return R.report_lines(led_rows, bank_rows)
 
 
@@ -380,6 +379,37 @@ UPSERT_MATCH_MAP_SCOPED_SQL = (
 )
 
 
+def carry_over_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger rows left open by their own run, paired with bank lines that another run loaded.
+
+    The pairs also enter the stored match map, in place of stored pairs of the same trx_id.
+    """
+    t = open_tables(spark, folder)
+    _, ledger_left, bank_left = M.match_with_leftovers(t.ledger_store, t.statement_store)
+    pairs = checkpointed(M.carry_over_pairs(ledger_left, bank_left))
+    _commit_map_change(spark, folder, pairs, pairs)
+    return pairs
+
+
+CARRY_OVER_MATCH_SQL = (
+    "WITH p AS (" + PAIRS_SQL + "), "
+    "l AS (SELECT trx_id, amount, type, transaction_time, '' AS batch FROM ledger_store "
+    "  WHERE trx_id NOT IN (SELECT trx_id FROM p)), "
+    "b AS (SELECT statement_id, amount, type, bank, date, '' AS batch FROM statement_store "
+    "  WHERE statement_id NOT IN (SELECT statement_id FROM p)), "
+    "c AS (" + pairs_sql("l", "b") + ") "
+    "SELECT c.trx_id, c.statement_id, c.date, c.type, c.amount, c.bank, ls.batch AS ledger_batch, "
+    "ss.batch AS statement_batch FROM c JOIN ledger_store ls USING (trx_id) JOIN statement_store ss USING (statement_id)"
+)
+
+
+def explain_exceptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Why every unpaired stored row is open: another run, another amount, an error, or truly missing."""
+    t = open_tables(spark, folder)
+    _, ledger_left, bank_left = M.match_with_leftovers(t.ledger_store, t.statement_store)
+    return M.explain_exceptions(ledger_left, bank_left)
+
+
 def map_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What a scoped upsert of the latest batch's pairs changes in the stored map, per trx_id.
 

@@ -14,8 +14,7 @@ from tallyline.operators import sampling as S
 from tallyline.operators import sketches as K
 from tallyline.operators import validate as V
 from tallyline.plans.common import open_tables, rejected_files, typed_lines
-from tallyline.plans.state import commit, new_version
-from tallyline.session import checkpointed, work_path
+from tallyline.session import checkpointed, output_path
 from tallyline.sources.feeds import write_csv_files
 
 # Seed of the sampling and generator jobs.
@@ -95,16 +94,17 @@ def to_bank_statements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_feeds(rows: DataFrame, out_root: str) -> str:
-    """Write feed rows as CSV files: one system file and one per bank, in a new committed version."""
-    spark = rows.sparkSession
+    """Write feed rows as CSV files: one in ``system_trx`` and one per bank in ``bank_trx`` below ``out_root``.
+
+    They replace the files written there before. Returns the folder, from which a reconciliation can start.
+    """
     system, bank = G.feed_text(rows)
-    target = new_version(out_root, "feeds")
+    target = out_root.rstrip("/")
     names = [r[0] for r in rows.select("file_name").distinct().collect()]
     write_csv_files(system, "file_name", ["trxid", "amount", "type", "transactiontime"], [F.col("id")],
                     f"{target}/system_trx", [n for n in names if "_" not in n])
     write_csv_files(bank, "file_name", ["uniqueidentifier", "amount", "date"], [F.col("id")],
                     f"{target}/bank_trx", [n for n in names if "_" in n])
-    commit(spark, target)
     return target
 
 
@@ -114,7 +114,7 @@ def export_feeds(spark: SparkSession, folder: str) -> DataFrame:
     batch = M.latest_batch(t.ledger_store)
     rows = checkpointed(G.export_rows(t.ledger_store.where(F.col("batch") == batch),
                                       t.statement_store.where(F.col("batch") == batch), FEED_STAMP))
-    write_feeds(rows, work_path(spark, "exports"))
+    write_feeds(rows, output_path(spark, "exports"))
     return rows
 
 
@@ -133,7 +133,7 @@ def generate_sample_feeds(spark: SparkSession, folder: str) -> DataFrame:
     t = open_tables(spark, folder)
     ledger = G.generate_ledger(spark, GENERATOR_END, _active_banks(t), SEED)
     rows = checkpointed(G.sample_feeds(ledger, SEED, FEED_STAMP, SAMPLE_ROWS))
-    write_feeds(rows, work_path(spark, "samples"))
+    write_feeds(rows, output_path(spark, "samples"))
     return rows
 
 

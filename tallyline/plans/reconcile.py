@@ -6,7 +6,7 @@ by appended deltas of new rows only, ``match_map`` receives one change per
 run (the trx_ids it drops and the pairs it adds), and ``rejected_files`` /
 ``quarantine`` get one delta per run. No run rewrites what earlier runs
 stored; :func:`tallyline.plans.state.compact` folds deltas when wanted. Reports are
-written under a reports folder, one committed version per run.
+written under their names in the reports folder and replace earlier ones.
 
 Every step is idempotent: loading a delivery again adds no rows, matching
 is recomputed from the stores, and the map upsert drops the in-scope pairs
@@ -159,10 +159,9 @@ def match_and_report(stores: Stores, batch: str, start, end, state_root: str,
     reports_path = None
     if reports_root is not None:
         banks = [r[0] for r in st.select(R.bank_report_name(F.col("bank"))).distinct().collect()]
-        reports_path = state.new_version(reports_root, "reports")
+        reports_path = reports_root.rstrip("/")
         feeds.write_reports(R.ledger_report_text(unmatched_led), R.bank_report_text(unmatched_st), banks,
                             reports_path)
-        state.commit(spark, reports_path)
     summary = R.reconciliation_summary(led, pairs)
     empty_rejects = spark.createDataFrame([], "file_name string, folder string, bad_lines bigint, first_bad_line bigint")
     return RunResult(summary, committed_map, pairs, unmatched_led, unmatched_st, empty_rejects,

@@ -72,45 +72,54 @@ def table_parts(spark: SparkSession, root: str, name: str) -> list[str]:
 def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
     """The committed table, or None when nothing was committed yet.
 
-    Rows of a part are dropped when a later delta removed their key; the
-    removed keys are broadcast when few (see :mod:`tallyline.operators.lookup`).
+    Rows of a part are dropped when a later delta removed their key. The
+    removals are first reduced to the last one of every key, so however many
+    deltas there are, the rows meet them in one join.
     """
-    from tallyline.operators.lookup import MAX_BROADCAST_KEYS
-
     parts = _replay(spark, root, name)
     if not parts:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    if all(kind == "data" for kind, _ in parts):
-        return reader.parquet(*[p for _, p in parts])
-    frames = []
-    for i, (kind, path) in enumerate(parts):
-        if kind != "data":
-            continue
-        df = reader.parquet(path)
-        later = [p for k, p in parts[i + 1:] if k == "removed"]
-        if later:
-            removed = spark.read.parquet(*later)
-            key = removed.columns[0]
-            removed = removed.distinct()
-            small = removed.count() <= MAX_BROADCAST_KEYS
-            df = df.join(F.broadcast(removed) if small else removed, key, "left_anti").select(*df.columns)
-        frames.append(df)
+    removals = [i for i, (kind, _) in enumerate(parts) if kind == "removed"]
+    last = removals[-1] if removals else -1
+    settled = [p for kind, p in parts[last + 1:] if kind == "data"]
+    out = reader.parquet(*settled) if settled else None
+    open_parts = [(i, p) for i, (kind, p) in enumerate(parts[:last + 1]) if kind == "data"]
+    if open_parts:
+        rows = _numbered(reader, open_parts)
+        removed = _numbered(spark.read, [(i, parts[i][1]) for i in removals])
+        key = removed.columns[0]
+        removed = removed.groupBy(key).agg(F.max("_part").alias("_removed"))
+        kept = rows.join(removed, key, "left").where(F.col("_removed").isNull() | (F.col("_removed") < F.col("_part")))
+        kept = kept.select(*[c for c in rows.columns if c != "_part"])
+        out = kept if out is None else kept.unionByName(out)
+    return out
+
+
+def _numbered(reader, parts: list[tuple[int, str]]) -> DataFrame:
+    """The rows of several parts, each with the place of its part in the table's history as ``_part``."""
+    frames = [reader.parquet(path).withColumn("_part", F.lit(i)) for i, path in parts]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
 
 
-def append_delta(added: DataFrame, removed_keys: DataFrame, root: str, name: str) -> str:
-    """Commit a change: rows whose key is in ``removed_keys`` disappear, then ``added`` rows appear.
+def append_delta(added: DataFrame, removed: DataFrame, root: str, name: str, token: str | None = None) -> str:
+    """Commit a change: rows whose key is in ``removed`` disappear, then ``added`` rows appear.
 
-    Only the change is written, never the whole table.
+    The key is the first column of ``removed``. Only the change is written,
+    never the whole table. With a ``token`` the change is committed once,
+    like :func:`append_once`. Returns its folder, which holds both tables.
     """
-    target = new_version(root, name)
+    spark = added.sparkSession
+    done = committed_part(spark, root, name, token) if token else None
+    if done:
+        return done
+    target = _tagged(root, name, token) if token else new_version(root, name)
     added.write.mode("errorifexists").parquet(f"{target}/added")
-    removed_keys.write.mode("errorifexists").parquet(f"{target}/removed")
-    commit(added.sparkSession, target, "delta")
+    removed.write.mode("errorifexists").parquet(f"{target}/removed")
+    commit(spark, target, "delta")
     return target
 
 
@@ -171,6 +180,10 @@ def _write(df: DataFrame, root: str, name: str, action: str, partition_by: list[
     return target
 
 
+def _tagged(root: str, name: str, token: str) -> str:
+    return f"{root.rstrip('/')}/{name}/t-{token}-{uuid.uuid4().hex}"
+
+
 def append_once(df: DataFrame, root: str, name: str, token: str) -> str:
     """Append ``df`` to ``name`` unless a part tagged ``token`` is already committed.
 
@@ -178,33 +191,20 @@ def append_once(df: DataFrame, root: str, name: str, token: str) -> str:
     restart is not added twice. Returns the committed part of ``token``.
     """
     spark = df.sparkSession
-    tag = f"t-{token}-"
-    for p in table_parts(spark, root, name):
-        if p.rsplit("/", 1)[-1].startswith(tag):
-            return p
-    target = f"{root.rstrip('/')}/{name}/{tag}{uuid.uuid4().hex}"
+    done = committed_part(spark, root, name, token)
+    if done:
+        return done
+    target = _tagged(root, name, token)
     df.write.mode("errorifexists").parquet(target)
     commit(spark, target, "append")
     return target
 
 
 def committed_part(spark: SparkSession, root: str, name: str, token: str) -> str | None:
-    """The committed part of ``name`` tagged with ``token``, if any."""
-    tag = f"t-{token}-"
-    for p in table_parts(spark, root, name):
-        if p.rsplit("/", 1)[-1].startswith(tag):
-            return p
+    """The part of ``name`` that was committed under ``token``, if any, also when it was folded since."""
+    folder = f"{root.rstrip('/')}/{name}"
+    for marker in reversed(_markers(spark, folder)):
+        data = _read_marker(spark, f"{folder}/{marker}")[1]
+        if data.startswith(f"t-{token}-"):
+            return f"{folder}/{data}"
     return None
-
-
-def publish_once(df: DataFrame, root: str, name: str, token: str) -> str:
-    """Replace ``name`` by ``df`` unless the current version is already the one tagged ``token``."""
-    spark = df.sparkSession
-    parts = table_parts(spark, root, name)
-    tag = f"t-{token}-"
-    if parts and parts[-1].rsplit("/", 1)[-1].startswith(tag):
-        return parts[-1]
-    target = f"{root.rstrip('/')}/{name}/{tag}{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(target)
-    commit(spark, target, "replace")
-    return target

@@ -56,6 +56,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "tallyline", *parts, uuid.uuid4().hex])
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """The folder under the shared checkpoint folder where jobs leave the files called ``name``, the same each time."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/tallyline/output/{name}"
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder and cut its lineage.
 

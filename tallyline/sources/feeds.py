@@ -11,14 +11,20 @@ and never checked. Spark ignores files whose names start with ``_`` or
 ``.``.
 
 Writing. A written "file" with an exact name (``missing_system_trx.csv``,
-``<bank>_<stamp>.csv`` ...) is a folder of that name whose parts,
-concatenated in name order, form the CSV file: a header-only first part,
-then the data parts in order. No single task or the driver ever holds the
-whole file. :func:`read_feed_folder` reads such folders back as one file.
+``<bank>_<stamp>.csv`` ...) is a folder of that name in the folder the
+caller names. Every part in it starts with the header line, so any CSV
+reader that takes a folder gets all rows with its usual header setting; the
+first part holds only the header, so a file without rows has one too. No
+single task or the driver ever holds the whole file. Earlier files in the
+folder make way for the new ones: they are moved to its ``_earlier`` folder,
+which readers skip. :func:`read_feed_folder` reads such folders back as one
+file.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,21 +58,41 @@ def feed_paths(spark: SparkSession, folder: str) -> list[str]:
     return sorted(paths)
 
 
+def _is_part(path: str) -> bool:
+    """True for a part of a multi-part file."""
+    folder, name = path.rsplit("/", 2)[-2:]
+    return folder.endswith(".csv") and name.startswith("part-")
+
+
+def _lines_below_header(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of CSV parts as they stand, without the header line that each part starts with."""
+    return (
+        spark.read.schema("value string")
+        .option("header", "true").option("sep", "\u0001").option("quote", "")
+        .csv(paths)
+    )
+
+
 def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every physical line of every CSV file in ``folder``: file_name, line_no, text, received_at."""
     paths = feed_paths(spark, folder)
     if not paths:
         return spark.createDataFrame([], "file_name string, line_no bigint, text string, received_at timestamp_ntz")
-    raw = (
-        spark.read.text(paths)
-        .select(
+    later_parts = [p for p in paths if _is_part(p) and not p.endswith(HEADER_PART)]
+    whole = [p for p in paths if p not in set(later_parts)]
+    frames = [spark.read.text(whole)] if whole else []
+    if later_parts:
+        frames.append(_lines_below_header(spark, later_parts))
+    raw = None
+    for lines in frames:
+        placed = lines.select(
             F.col("value").alias("text"),
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_pos"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("_mtime"),
         )
-    )
+        raw = placed if raw is None else raw.unionByName(placed)
     # A part of a multi-part file belongs to the folder it sits in.
     parent = F.regexp_extract("_path", r"/([^/]+\.csv)/part-[^/]*$", 1)
     own = F.regexp_extract("_path", r"([^/]+)$", 1)
@@ -144,25 +170,17 @@ def _write_small_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def write_csv_files(df: DataFrame, file_col: str, header: list[str], order: list[Column], out_dir: str,
-                    file_names: list[str] | None = None) -> None:
-    """Write the rows of ``df`` as one CSV "file" per value of ``file_col``, named by that value.
-
-    ``df`` holds the text fields named as ``header`` (NULL is written as an
-    empty field). Rows are range-partitioned on (file, order) so part files
-    follow the order; each file gets a header-only first part. Names in
-    ``file_names`` get a file even when they have no rows.
-    """
+def _stage_csv_files(df: DataFrame, file_col: str, header: list[str], order: list[Column], staging: str,
+                     file_names: list[str]) -> dict[str, str]:
+    """Write one CSV "file" per value of ``file_col`` below ``staging``; returns where each name lies."""
     spark = df.sparkSession
-    base = out_dir.rstrip("/")
-    staging = f"{base}/_staging"
     (
         df.repartitionByRange(F.col(file_col), *order)
         .sortWithinPartitions(F.col(file_col), *order)
         .select(file_col, *header)
         .write.mode("errorifexists")
         .partitionBy(file_col)
-        .option("header", "false")
+        .option("header", "true")
         .option("emptyValue", "")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
@@ -171,24 +189,58 @@ def write_csv_files(df: DataFrame, file_col: str, header: list[str], order: list
         .csv(staging)
     )
     jvm, fs, jstaging = _hadoop(spark, staging)
-    written = {}
+    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    staged = {}
     for status in fs.listStatus(jstaging):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(f"{file_col}="):
-            unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
-            decoded = unescape(name[len(file_col) + 1:])
-            written[decoded] = status.getPath()
-    for name in sorted(set(written) | set(file_names or [])):
-        target = jvm.org.apache.hadoop.fs.Path(f"{base}/{name}")
-        if name in written:
-            fs.rename(written[name], target)
-        else:
-            fs.mkdirs(target)
-        _write_small_file(spark, f"{base}/{name}/{HEADER_PART}", ",".join(header) + "\n")
+            staged[unescape(name[len(file_col) + 1:])] = status.getPath().toString()
+    for i, name in enumerate(sorted(set(file_names) - set(staged))):
+        staged[name] = f"{staging}/no-rows-{i}"
+    for path in staged.values():
+        _write_small_file(spark, f"{path}/{HEADER_PART}", ",".join(header) + "\n")
+    return staged
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    _, fs, jsource = _hadoop(spark, source)
+    _, _, jtarget = _hadoop(spark, target)
+    fs.mkdirs(jtarget.getParent())
+    if not fs.rename(jsource, jtarget):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def _put_in_place(spark: SparkSession, staged: dict[str, str], out_dir: str) -> None:
+    """Move staged files to their names in ``out_dir``, after moving earlier written files out of the way.
+
+    Plain files in the folder were not written here and stay, unless a new file needs their name.
+    """
+    _, fs, jbase = _hadoop(spark, out_dir)
+    earlier = f"{out_dir}/_earlier/{uuid.uuid4().hex}"
+    for status in fs.listStatus(jbase):
+        name = status.getPath().getName()
+        if name in staged or (status.isDirectory() and name.endswith(".csv")):
+            _move(spark, f"{out_dir}/{name}", f"{earlier}/{name}")
+    for name, path in sorted(staged.items()):
+        _move(spark, path, f"{out_dir}/{name}")
+
+
+def write_csv_files(df: DataFrame, file_col: str, header: list[str], order: list[Column], out_dir: str,
+                    file_names: list[str] | None = None) -> None:
+    """Write the rows of ``df`` as one CSV "file" per value of ``file_col``, named by that value.
+
+    ``df`` holds the text fields named as ``header`` (NULL is written as an
+    empty field). Rows are range-partitioned on (file, order) so part files
+    follow the order. Names in ``file_names`` get a file even when they have
+    no rows. The files replace those written to ``out_dir`` before.
+    """
+    base = out_dir.rstrip("/")
+    staging = f"{base}/_staging-{uuid.uuid4().hex}"
+    _put_in_place(df.sparkSession, _stage_csv_files(df, file_col, header, order, staging, file_names or []), base)
 
 
 def write_reports(ledger_text: DataFrame, bank_text: DataFrame, bank_reports: list[str], out_dir: str) -> None:
-    """Write the unmatched-ledger report and one report per bank into ``out_dir``.
+    """Write the unmatched-ledger report and one report per bank into ``out_dir``, replacing earlier ones.
 
     ``ledger_text`` and ``bank_text`` come from
     :func:`tallyline.operators.reports.ledger_report_text` and
@@ -198,16 +250,14 @@ def write_reports(ledger_text: DataFrame, bank_text: DataFrame, bank_reports: li
     """
     from tallyline.operators.reports import BANK_REPORT_FIELDS, LEDGER_REPORT, LEDGER_REPORT_FIELDS
 
+    base = out_dir.rstrip("/")
+    staging = f"{base}/_staging-{uuid.uuid4().hex}"
     order = [F.col("report_order").asc()]
-    write_csv_files(ledger_text, "report", [c for c, _ in LEDGER_REPORT_FIELDS], order, out_dir, [LEDGER_REPORT])
-    write_csv_files(bank_text, "report", [c for c, _ in BANK_REPORT_FIELDS], order, out_dir + "/_bank",
-                    bank_reports)
-    spark = ledger_text.sparkSession
-    jvm, fs, jbank = _hadoop(spark, out_dir.rstrip("/") + "/_bank")
-    for status in fs.listStatus(jbank):
-        name = status.getPath().getName()
-        if status.isDirectory() and not name.startswith("_"):
-            fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{name}"))
+    staged = _stage_csv_files(ledger_text, "report", [c for c, _ in LEDGER_REPORT_FIELDS], order,
+                              f"{staging}/ledger", [LEDGER_REPORT])
+    staged |= _stage_csv_files(bank_text, "report", [c for c, _ in BANK_REPORT_FIELDS], order,
+                               f"{staging}/banks", bank_reports)
+    _put_in_place(ledger_text.sparkSession, staged, base)
 
 
 def read_csv_file(spark: SparkSession, path: str) -> DataFrame:
@@ -220,7 +270,7 @@ def read_csv_file(spark: SparkSession, path: str) -> DataFrame:
     if not data:
         return spark.createDataFrame([], schema)
     rows = (
-        spark.read.schema(schema).option("header", "false").option("escape", '"').csv(data)
+        spark.read.schema(schema).option("header", "true").option("escape", '"').csv(data)
         .withColumn("_path", F.col("_metadata.file_path"))
         .withColumn("_pos", F.monotonically_increasing_id())
     )

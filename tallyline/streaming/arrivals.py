@@ -1,6 +1,6 @@
 """Bank lines and money arriving per hour and bank, from a stream of delivered bank lines.
 
-Event time is the arrival time of the file. Each micro-batch (whole files)
+Event time is the arrival time of the file. Each micro-batch (whole delivery files)
 drops rejected files, normalises amounts and aggregates into tumbling
 one-hour windows; the per-batch partial sums are committed once per batch
 id and the result is their sum, so a replayed batch is never counted twice
@@ -16,7 +16,7 @@ from tallyline.operators import ingest as I
 from tallyline.operators import validate as V
 from tallyline.plans import state
 from tallyline.schemas import TOTAL
-from tallyline.streaming.ingest import held, line_stream, run_stream
+from tallyline.streaming.ingest import batch_token, held, line_stream, run_stream
 
 WINDOW = "1 hour"
 
@@ -42,11 +42,11 @@ def combine(partials: DataFrame) -> DataFrame:
     )
 
 
-def stream_arrival_counts(spark: SparkSession, source: str, state_root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_arrival_counts(spark: SparkSession, source: str, state_root: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the stream over every file available at ``source``; returns the counts so far."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         with held(batch) as lines:
-            state.append_once(hourly_partials(lines), state_root, "arrival_partials", str(batch_id))
+            state.append_once(hourly_partials(lines), state_root, "arrival_partials", batch_token(spark, batch_id))
 
     run_stream(line_stream(spark, source, "bank", files_per_batch), handle,
                f"{state_root.rstrip('/')}/_streams/arrivals", "arrivals")

@@ -1,8 +1,11 @@
 """Continuous loading of delivered lines with Structured Streaming.
 
-Lines are read from a folder of Parquet files with a file stream source;
-each micro-batch holds whole files (a delivery file is written as one
-Parquet file). The ``foreachBatch`` sink applies the batch operators to the
+Lines are read from a folder of Parquet files with a file stream source.
+A delivery file is judged as a whole, and its lines may lie in any number
+of Parquet files, so a run takes everything that has arrived as one
+micro-batch: all lines of a delivery file must be in the folder when the run
+starts. Where every Parquet file holds whole delivery files, a run may take
+a few at a time (``files_per_batch``). The ``foreachBatch`` sink applies the batch operators to the
 micro-batch:
 
 * files with a bad line are rejected whole and quarantined as they arrive;
@@ -45,13 +48,12 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def line_stream(spark: SparkSession, path: str, side: str, files_per_batch: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, path: str, side: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of delivered lines from Parquet files at ``path`` (a folder, a glob or a single file)."""
-    return (
-        spark.readStream.schema(SIDES[side]["schema"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(stream_path(spark, path))
-    )
+    reader = spark.readStream.schema(SIDES[side]["schema"])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(stream_path(spark, path))
 
 
 def new_ledger_rows(lines: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -127,7 +129,7 @@ def batch_token(spark: SparkSession, batch_id: int) -> str:
 
 
 def stream_ingest(spark: SparkSession, source: str, side: str, state_root: str, run_batch: str | None = None,
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int | None = None) -> DataFrame:
     """Load every file available at ``source`` into the store of ``side``; returns the committed store.
 
     The store must already exist under ``state_root`` (see

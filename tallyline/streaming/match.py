@@ -4,9 +4,9 @@ Both line streams feed one query. Each micro-batch is loaded first-wins
 into the stores (see :mod:`tallyline.streaming.ingest`); then only the
 match keys touched by the rows it added are paired again, so earlier pairs
 of those keys may be revised (a later line with a smaller id takes a pair)
-while all other pairs stay as they are. After every micro-batch the pairs
-table is replaced and one row of running totals is appended to the summary
-log; the last row equals the batch summary over the final stores.
+while all other pairs stay as they are. Every micro-batch commits only the
+pairs it removed and added, and appends one row of running totals to the
+summary log; the last row equals the batch summary over the final stores.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from tallyline.plans import state
 from tallyline.schemas import SUMMARY
 from tallyline.streaming.ingest import batch_token, held, ingest_batch, line_stream, run_stream
 
+# Changes after which the pairs table is folded into one version, so reading it stays cheap.
+FOLD_AFTER = 50
+
 COMMON = ["file_name", "line_no", "f1", "f2", "f3", "f4", "n_fields", "received_at"]
 
 
@@ -56,32 +59,27 @@ def refresh_pairs(spark: SparkSession, state_root: str, batch: str, new_ledger:
                   new_statements: DataFrame, token: str) -> tuple[DataFrame, DataFrame]:
     """Re-pair the keys touched by newly stored rows and keep every other pair.
 
-    Returns (pairs added for the touched keys, pairs they replaced). Each
-    step is committed under ``token`` and reused when the micro-batch is
-    replayed, so a restart never applies a change twice.
+    Returns (pairs added for the touched keys, pairs they replaced). Both are
+    one commit under ``token``, reused when the micro-batch is replayed, so a
+    restart never applies a change twice.
     """
-    added_part = state.committed_part(spark, state_root, "pairs_added", token)
-    removed_part = state.committed_part(spark, state_root, "pairs_removed", token)
-    touched = (
-        M.ledger_keyed(new_ledger).where(F.col("batch") == batch).select(*M.MATCH_KEY)
-        .unionByName(M.bank_keyed(new_statements).where(F.col("batch") == batch).select(*M.MATCH_KEY))
-        .distinct()
-    )
-    old = current_pairs(spark, state_root, batch)
-    if added_part is None or removed_part is None:
+    change = state.committed_part(spark, state_root, "pairs", token)
+    if change is None:
+        touched = (
+            M.ledger_keyed(new_ledger).where(F.col("batch") == batch).select(*M.MATCH_KEY)
+            .unionByName(M.bank_keyed(new_statements).where(F.col("batch") == batch).select(*M.MATCH_KEY))
+            .distinct()
+        )
+        old = current_pairs(spark, state_root, batch)
         led = M.ledger_keyed(state.read_table(spark, state_root, "ledger_store").where(F.col("batch") == batch))
         st = M.bank_keyed(state.read_table(spark, state_root, "statement_store").where(F.col("batch") == batch))
         fresh = M.match_one_to_one(led.join(touched, M.MATCH_KEY, "left_semi").drop("date"),
                                    st.join(touched, M.MATCH_KEY, "left_semi")).select(*M.PAIR_COLUMNS)
         replaced = old.join(touched, M.MATCH_KEY, "left_semi").select(*M.PAIR_COLUMNS)
-        added_part = state.append_once(fresh, state_root, "pairs_added", token)
-        removed_part = state.append_once(replaced, state_root, "pairs_removed", token)
-    added, removed = spark.read.parquet(added_part), spark.read.parquet(removed_part)
-    kept = old.join(touched, M.MATCH_KEY, "left_anti").select(*M.PAIR_COLUMNS)
-    parts = state.table_parts(spark, state_root, "pairs")
-    if not parts[-1].rsplit("/", 1)[-1].startswith(f"t-{token}-"):
-        state.publish_once(kept.unionByName(added), state_root, "pairs", token)
-    return added, removed
+        change = state.append_delta(fresh, replaced, state_root, "pairs", token)
+        if len(state.table_parts(spark, state_root, "pairs")) > FOLD_AFTER:
+            state.compact(spark, state_root, "pairs")
+    return spark.read.parquet(f"{change}/added"), spark.read.parquet(f"{change}/removed")
 
 
 # Running totals carry how many in-scope ledger amounts are non-NULL, so a sum can stay NULL.
@@ -141,7 +139,7 @@ def summary_from_log(log: DataFrame) -> DataFrame:
 
 
 def stream_match(spark: SparkSession, ledger_source: str, bank_source: str, state_root: str, batch: str,
-                 start, end, files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
+                 start, end, files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Stream both sides into the stores under ``state_root``; returns (pairs, summary log).
 
     The stores must exist under ``state_root`` before the first run. The

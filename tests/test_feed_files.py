@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import generate as G
 from tallyline.operators import validate as V
-from tallyline.plans import state
 from tallyline.plans.profile_jobs import write_feeds
 from tallyline.schemas import LEDGER_STORE, STATEMENT_STORE
 from tallyline.sources import feeds
@@ -29,7 +28,7 @@ def test_export_round_trip(spark, scratch):
     ], STATEMENT_STORE)
     rows = G.export_rows(ledger, statements, "1793404800").cache()
     target = write_feeds(rows, str(scratch / "out"))
-    assert state.table_parts(spark, str(scratch / "out"), "feeds") == [target]
+    assert target == str(scratch / "out")
 
     led_lines, led_files = feeds.read_feed_folder(spark, f"{target}/system_trx", "system_trx")
     st_lines, st_files = feeds.read_feed_folder(spark, f"{target}/bank_trx", "bank_trx")
@@ -47,3 +46,32 @@ def test_export_round_trip(spark, scratch):
     want_st = {(r.file_name, r.id, r.amount, r.date) for r in rows.where(F.col("file_name").contains("_")).collect()}
     assert back_st == want_st
     assert sorted(r.line_no for r in led.collect()) == [2, 3, 4]
+
+
+def test_written_files_replace_earlier_ones_and_suit_plain_readers(spark, scratch):
+    out = str(scratch / "reports")
+
+    def write(names, n):
+        name = F.when(F.col("id") % 2 == 0, names[0]).otherwise(names[1])
+        rows = spark.range(n).select(name.alias("f"), F.format_string("%04d", "id").alias("id"),
+                                     F.lit(None).cast("string").alias("note"))
+        feeds.write_csv_files(rows.repartition(4), "f", ["id", "note"], [F.col("id")], out, ["empty.csv"])
+
+    (scratch / "reports").mkdir()
+    (scratch / "reports" / "own.csv").write_text("id,note\nkept,\n")
+    write(["a.csv", "b.csv"], 600)
+    # Small ranges would otherwise be merged into one part.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write(["a.csv", "c.csv"], 400)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(p.name for p in (scratch / "reports").glob("*.csv")) == ["a.csv", "c.csv", "empty.csv", "own.csv"]
+    parts = [p for p in (scratch / "reports" / "a.csv").glob("part-*")]
+    assert len(parts) > 2 and all(p.read_text().startswith("id,note\n") for p in parts)
+    plain = spark.read.option("header", "true").csv(f"{out}/a.csv")
+    assert sorted(r.id for r in plain.collect()) == [f"{i:04d}" for i in range(0, 400, 2)]
+    assert spark.read.option("header", "true").csv(f"{out}/empty.csv").count() == 0
+    raw = feeds.read_raw_lines(spark, out).where("file_name = 'a.csv'").orderBy("line_no").collect()
+    assert [(r.line_no, r.text) for r in raw[:3]] == [(1, "id,note"), (2, "0000,"), (3, "0002,")]
+    assert len(raw) == 201

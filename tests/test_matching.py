@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import matching as M
 from tallyline.operators import ranking
+from tallyline.schemas import LEDGER_STORE, STATEMENT_STORE
 from tallyline.sources.tables import tables
 
 
@@ -244,3 +245,29 @@ def test_discrepancy_totals_match_brute_force(stores):
         n, s = want.get(r.batch, (0, Decimal("0")))
         want[r.batch] = (n + 1, s + r.abs_difference)
     assert totals == want
+
+
+def test_open_rows_are_explained(spark):
+    day = dt.date(2026, 10, 5)
+    noon = dt.datetime(2026, 10, 5, 12)
+    # Made-up leftovers of two runs; every id says what becomes of the row.
+    ledger = spark.createDataFrame([
+        ("late", Decimal("10.00"), "DEBIT", noon, "1.csv"), ("near", Decimal("50.00"), "CREDIT", noon, "1.csv"),
+        ("odd", Decimal("-1.00"), "CREDIT", noon, "1.csv"), ("lone", Decimal("7000.00"), "DEBIT", noon, "2.csv"),
+    ], LEDGER_STORE)
+    bank = spark.createDataFrame([
+        ("b-late", Decimal("10.00"), "DEBIT", "ARKA", day, "2.csv"),
+        ("b-near", Decimal("50.01"), "CREDIT", "ARKA", day, "1.csv"),
+        ("b-odd", None, "CREDIT", "ARKA", day, "1.csv"), ("b-lone", Decimal("3.00"), "DEBIT", "ARKA", day, "2.csv"),
+    ], STATEMENT_STORE)
+    carried = M.carry_over_pairs(ledger, bank).collect()
+    assert [(r.trx_id, r.statement_id, r.ledger_batch, r.statement_batch) for r in carried] == [
+        ("late", "b-late", "1.csv", "2.csv")]
+    got = {r.id: (r.status, r.counterpart_id, r.difference) for r in M.explain_exceptions(ledger, bank).collect()}
+    zero, cent = Decimal("0.00"), Decimal("0.01")
+    assert got == {
+        "late": ("other_run", "b-late", zero), "b-late": ("other_run", "late", zero),
+        "near": ("amount", "b-near", cent), "b-near": ("amount", "near", cent),
+        "odd": ("error", None, None), "b-odd": ("error", None, None),
+        "lone": ("missing", None, None), "b-lone": ("missing", None, None),
+    }

@@ -28,6 +28,37 @@ def test_uncommitted_write_is_invisible(spark, scratch):
     assert sorted(r.x for r in state.read_table(spark, root, "t").collect()) == [1, 3]
 
 
+def test_changes_meet_the_rows_in_one_join(spark, scratch):
+    root = str(scratch)
+
+    def table(*rows):
+        return spark.createDataFrame(rows, "id string, x int")
+
+    state.publish(table(("a", 1), ("b", 1), ("c", 1)), root, "t")
+    joins = []
+    for n in range(2, 6):
+        # Every change replaces one row, removes one that an earlier change added, and adds a new one.
+        state.append_delta(table(("a", n), (f"n{n}", n)), table(("a", 0), (f"n{n - 1}", 0)).select("id"), root, "t")
+        plan = state.read_table(spark, root, "t")._jdf.queryExecution().optimizedPlan().toString()
+        joins.append(plan.count("Join "))
+    assert joins == [1, 1, 1, 1]
+    want = {("a", 5), ("b", 1), ("c", 1), ("n5", 5)}
+    assert {tuple(r) for r in state.read_table(spark, root, "t").collect()} == want
+    state.compact(spark, root, "t")
+    assert {tuple(r) for r in state.read_table(spark, root, "t").collect()} == want
+
+
+def test_folded_parts_are_not_committed_again(spark, scratch):
+    root = str(scratch)
+    df = spark.createDataFrame([("a", 1)], "id string, x int")
+    part = state.append_once(df, root, "t", "stream-0")
+    change = state.append_delta(df, df, root, "t", "stream-1")
+    state.compact(spark, root, "t")
+    assert state.append_once(df, root, "t", "stream-0") == part
+    assert state.append_delta(df, df, root, "t", "stream-1") == change
+    assert state.read_table(spark, root, "t").count() == 1
+
+
 def test_upsert_plain_and_scoped(spark):
     old = spark.createDataFrame([("S1", "b1"), ("S2", "b2"), ("S3", "b3"), ("X9", "b9")], "trx_id string, statement_id string")
     pairs = spark.createDataFrame([("S1", "b7"), ("S4", "b2")], "trx_id string, statement_id string")

@@ -53,6 +53,25 @@ def test_ledger_stream_with_restart(spark, scratch):
     assert again.count() == 3
 
 
+def test_delivery_files_spread_over_parts(spark, scratch):
+    one, many = str(scratch / "one"), str(scratch / "many")
+    early, late = dt.datetime(2024, 11, 5, 1), dt.datetime(2024, 11, 5, 2)
+    # Made-up delivery: a file with a bad line, and an id repeated in a file that arrived earlier.
+    lines = [("bca_2.csv", 2, "x", "-5.00", "2024-11-01", 3, late), ("bni_1.csv", 2, "bad", "1.00", "2024-11-01", 3, late),
+             ("bca_1.csv", 2, "x", "7.00", "2024-11-02", 3, early), ("bni_1.csv", 3, "worse", "oops", "2024-11-01", 3, late)]
+    _drop_file(spark, lines, STATEMENT_LINES, one, "all")
+    for i, line in enumerate(lines):
+        _drop_file(spark, [line], STATEMENT_LINES, many, str(i))
+    stores, counts = [], []
+    for source in (one, many):
+        root = f"{source}-state"
+        _empty_stores(spark, root)
+        stores.append([tuple(r) for r in ingest.stream_ingest(spark, source, "bank", root, "1.csv").collect()])
+        counts.append(sorted(tuple(r) for r in arrivals.stream_arrival_counts(spark, source, root).collect()))
+    assert stores[0] == stores[1] == [("x", Decimal("7.00"), "CREDIT", "BCA", dt.date(2024, 11, 2), "1.csv")]
+    assert counts[0] == counts[1] and sum(r[2] for r in counts[0]) == 2
+
+
 def test_two_streams_on_one_state_lose_nothing(spark, scratch):
     first, second, bank, root = (str(scratch / x) for x in ("first", "second", "bank", "state"))
     _empty_stores(spark, root)
@@ -78,6 +97,9 @@ def test_stream_match_revises_pairs(spark, scratch):
     _drop_file(spark, [("200.csv", 3, "S1", "10.00", "DEBIT", "2024-11-01 11:00:00", 4, at)], LEDGER_LINES, led_in, "2")
     pairs, log = match.stream_match(spark, led_in, st_in, root, "200.csv", "2024-11-01", "2024-11-30")
     assert [(r.trx_id, r.statement_id) for r in pairs.collect()] == [("S1", "b-1")]
+    changes = sorted((scratch / "state" / "pairs").glob("t-*"), key=lambda p: p.stat().st_mtime)
+    assert [r.trx_id for r in spark.read.parquet(f"{changes[-1]}/removed").collect()] == ["S5"]
+    assert [r.trx_id for r in spark.read.parquet(f"{changes[-1]}/added").collect()] == ["S1"]
     final = match.final_summary(log).first()
     assert (final.total_processed, final.total_matched) == (2, 1)
     assert (final.amount_all, final.amount_matched, final.total_discrepancy) == (
