@@ -6,7 +6,11 @@ import re
 from dataclasses import dataclass, field
 from html import unescape
 
-TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*)>""")
+SPACE, OTHER = r"[ \t\n\f\r]", r"[^ \t\n\f\r/>]"
+#: Quotes delimit a value only directly after "="; anywhere else they are ordinary characters, as in browsers.
+VALUE = rf"""(?:"[^"]*+"|'[^']*+'|(?!["']){OTHER}[^ \t\n\f\r>]*+|/[^ \t\n\f\r>]*+|(?=>))"""
+ATTRIBUTE = rf"{OTHER}[^ \t\n\f\r/>=]*+(?:{SPACE}*+={SPACE}*+{VALUE}|(?!{SPACE}*+=))"
+TAG = re.compile(rf"<(/?)([a-zA-Z]{OTHER}*+)((?:{SPACE}++|/|{ATTRIBUTE})*+)>")
 OPENING = re.compile(r"<(?=[a-zA-Z/!?])")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 

@@ -6,6 +6,7 @@ import itertools
 import random
 
 from tallyline.llm import main_text, warc
+from tallyline.llm.html_blocks import page_blocks
 
 PAGE = """<!DOCTYPE html><html><head><title>T &amp; U</title><script>var a = "</p>";</script></head>
 <body class="has-sidebar"><header><h1>Site</h1></header><div id="cookie-notice">We use cookies on all our pages. Accept them now.</div>
@@ -24,6 +25,11 @@ def test_main_text_of_pages(spark):
     assert len(rows) == 8 and rows[1].text == rows[2].text == "" and rows[3].text == odd[2]
 
 
+def test_stray_quotes_in_tags_lose_no_text():
+    for tag in ['<div class="a"">', "<p title=don't>", '<p "a>', '<p a=x"y>', '<p a="x>y"b>', "<p a = '>' / c=/>", '<p a==">', "<p a= >"]:
+        assert [b.text for b in page_blocks(f'{tag}One.</p><p id="x">Two.</p>')] == ["One.", "Two."], tag
+
+
 def test_cut_costs_no_more_than_any_labelling():
     pick = random.Random(2)
     for _ in range(60):
