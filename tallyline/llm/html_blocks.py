@@ -22,7 +22,16 @@ BREAKING = set(
     "tfoot th thead tr ul".split()
 )
 #: Elements that a start tag of the same kind closes.
-UNNESTED = {"p", "li", "dt", "dd", "tr", "td", "th", "option", "h1", "h2", "h3", "h4", "h5", "h6"}
+UNNESTED = {"p", "option", "h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements that a start tag closes with all that is open in them, and those beyond which it closes nothing.
+CELLS, SECTIONS, PASSED = {"td", "th"}, {"tbody", "thead", "tfoot"}, {"address", "div", "p"}
+IMPLIED_ENDS = {
+    "li": ({"li"}, BREAKING - PASSED - {"li"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, BREAKING - PASSED - {"dt", "dd"})),
+    **dict.fromkeys(CELLS, (CELLS, {"table"})),
+    "tr": (CELLS | {"tr"}, {"table"}),
+    **dict.fromkeys(SECTIONS, (CELLS | {"tr"} | SECTIONS, {"table"})),
+}
 EMPTY = {"hr", "br", "img", "input", "meta", "link", "wbr", "source", "area", "base", "col", "embed", "track"}
 
 
@@ -31,7 +40,6 @@ class Element:
     name: str
     words: frozenset[str]
     parent: Element | None
-    depth: int
 
 
 @dataclass(slots=True)
@@ -43,7 +51,7 @@ class Block:
 
 @dataclass(slots=True)
 class _Reader:
-    element: Element = field(default_factory=lambda: Element("", frozenset(), None, 0))
+    element: Element = field(default_factory=lambda: Element("", frozenset(), None))
     blocks: list[Block] = field(default_factory=list)
     pieces: list[str] = field(default_factory=list)
     links: int = 0
@@ -67,10 +75,17 @@ class _Reader:
         self.end_block()
         if name in UNNESTED and self.element.name == name or self.element.name == "p":
             self.element = self.element.parent
+        if name in IMPLIED_ENDS:
+            ended, limits = IMPLIED_ENDS[name]
+            found = self.element
+            while found.parent is not None and found.name not in limits:
+                if found.name in ended:
+                    self.element = found.parent
+                found = found.parent
         if name not in EMPTY:
             names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower() if attributes else ""
             words = frozenset(names.split()) | frozenset(re.split(r"[\s_-]+", names)) if names else frozenset()
-            self.element = Element(name, words, self.element, self.element.depth + 1)
+            self.element = Element(name, words, self.element)
 
     def close(self, name: str) -> None:
         self.end_block()

@@ -31,23 +31,25 @@ IN_BOILERPLATE, IN_CONTENT, LINKED, LONG, SENTENCE, BASE = -9.0, 5.0, -4.0, 1.5,
 NEXT_TO, SAME_PARENT = 0.4, 0.8
 
 
-def _place(element: Element | None, known: dict[int, float]) -> float:
-    """Log odds that an element's place gives its text: any boilerplate around it outweighs content."""
-    if element is None or not element.name:
-        return 0.0
-    found = known.get(id(element))
-    if found is None:
-        above = _place(element.parent, known) if element.depth < 200 else 0.0
-        names = element.words | {element.name}
-        if names & BOILERPLATE and element.name not in ("html", "body", "article", "main") or element.words & {"comment", "comments"}:
-            found = IN_BOILERPLATE
-        elif element.name == "header" and above <= 0:
-            found = IN_BOILERPLATE  # the page's header; an article's own header holds its title
-        elif above >= 0 and names & CONTENT:
-            found = IN_CONTENT
-        else:
-            found = above
-        known[id(element)] = found
+def _own_place(element: Element, above: float) -> float:
+    """Log odds that an element's place gives its text, from those of its parent's place."""
+    names = element.words | {element.name}
+    if names & BOILERPLATE and element.name not in ("html", "body", "article", "main") or element.words & {"comment", "comments"}:
+        return IN_BOILERPLATE
+    if element.name == "header" and above <= 0:
+        return IN_BOILERPLATE  # the page's header; an article's own header holds its title
+    return IN_CONTENT if above >= 0 and names & CONTENT else above
+
+
+def _place(element: Element, known: dict[int, float]) -> float:
+    """The same from all elements around it, at any depth: any boilerplate around it outweighs content."""
+    inside = []
+    while element.parent is not None and id(element) not in known:
+        inside.append(element)
+        element = element.parent
+    found = known.get(id(element), 0.0)
+    for element in reversed(inside):
+        found = known[id(element)] = _own_place(element, found)
     return found
 
 

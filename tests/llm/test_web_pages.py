@@ -30,6 +30,33 @@ def test_stray_quotes_in_tags_lose_no_text():
         assert [b.text for b in page_blocks(f'{tag}One.</p><p id="x">Two.</p>')] == ["One.", "Two."], tag
 
 
+def test_place_counts_at_any_depth():
+    deep = "<div>" * 5000
+    sentence = "This is a long sentence, as people write them below an article that they have read to its end."
+    assert main_text.main_text(f"<article><p>{sentence}</article><section class=comments>{deep}<p>{sentence} Not me.") == sentence
+    rows = "".join(f"<tr><td>a{i}<td>b{i}" for i in range(300))
+    assert main_text.main_text(f"<article><table>{rows}</table></article>").split("\n\n") == [f"{x}{i}" for i in range(300) for x in "ab"]
+
+
+def test_start_tags_end_what_html_implies():
+    def places(html):
+        found = []
+        for block in page_blocks(html):
+            element, names = block.element, []
+            while element.parent is not None:
+                names.append(element.name)
+                element = element.parent
+            found.append(" ".join(reversed(names)))
+        return found
+
+    assert places("<dl><dt>a<dd>b<p>c<dt>d<dd><dl><dt>e</dl>f") == ["dl dt", "dl dd", "dl dd p", "dl dt", "dl dd dl dt", "dl dd"]
+    assert places("<table><thead><tr><th>a<td>b<tbody><tr><td>c<tr><td><table><tr><td>d</table>e<td><div>f<tr><td>g") == [
+        "table thead tr th", "table thead tr td", "table tbody tr td", "table tbody tr td table tr td", "table tbody tr td",
+        "table tbody tr td div", "table tbody tr td",
+    ]
+    assert places("<ul><li><div>a<li>b<ul><li>c</ul><li>d") == ["ul li div", "ul li", "ul li ul li", "ul li"]
+
+
 def test_cut_costs_no_more_than_any_labelling():
     pick = random.Random(2)
     for _ in range(60):
