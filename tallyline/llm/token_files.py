@@ -43,12 +43,14 @@ class WordMemory:
     """A byte-level BPE tokenizer that remembers the ids of words.
 
     Pre-tokenization never joins a space to a character before it other than white space, so texts
-    are cut there and each word is tokenized once.
+    are cut there and each word is tokenized once. Texts that hold one of the tokenizer's added tokens,
+    which have ids of their own and rules for the white space around them, are left to the library.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values() if t.content]
+        self.added = re.compile("|".join(added)) if added else None
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
@@ -68,6 +70,8 @@ class WordMemory:
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
+        if self.added and self.added.search(text):
+            return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
         words = re.split(r"(?<=\S) ", text) if re.search(r"\s ", text) else text.split(" ")
         for memory in (self.words, self.parts):
             if len(memory) >= REMEMBERED:

@@ -27,14 +27,14 @@ def test_pieces_equal_the_library(make_documents, odd_texts, tokenizer_dir):
 def test_token_files_read_back_in_order(make_documents, odd_texts, tokenizer_dir):
     definition = (Path(tokenizer_dir) / token_files.TOKENIZER_FILE).read_text()
     library = Tokenizer.from_str(definition)
-    library.encode_special_tokens = True
-    docs = make_documents([(100 - i, t) for i, t in enumerate(odd_texts)] + [(None, "no id")])
+    texts = [*odd_texts, "a<|endoftext|>b", " <|endoftext|> <|endoftext|>  two words <|endoftext", "<|endoftext|>"]
+    docs = make_documents([(100 - i, t) for i, t in enumerate(texts)] + [(None, "no id")])
     target = work_path(docs.sparkSession, "token-file-test")
     dictionary = token_files.train_dictionary(docs, definition)
     files = token_files.write_token_files(docs, target, definition, dictionary)
     rows = token_files.read_token_files(files, target, dictionary).orderBy("start").collect()
     start = 0
-    for r, (doc_id, text) in zip(rows, [(None, "no id"), *sorted((100 - i, t) for i, t in enumerate(odd_texts))], strict=True):
+    for r, (doc_id, text) in zip(rows, [(None, "no id"), *sorted((100 - i, t) for i, t in enumerate(texts))], strict=True):
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], dtype="<u4")
         assert (r.doc_id, r.start, r.n_tokens, r.ids_crc32) == (doc_id, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
