@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 import itertools
 import random
+import zlib
+
+import pytest
+import zstandard
 
 from tallyline.llm import main_text, warc
 from tallyline.llm.html_blocks import page_blocks
@@ -88,3 +93,22 @@ def test_derived_records_refer_to_their_response(spark):
         assert headers["warc-block-digest"] == warc.digest(block) and int(headers["content-length"]) == len(block)
     facts = warc.split_record(bytes(rows["metadata"].record))[1].decode()
     assert "outlink: http://example.org/x?a=1&b\r\n" in facts and "title: T & U\r\n" in facts
+
+
+@pytest.mark.parametrize("coding, encode", [
+    ("gzip", gzip.compress), ("gzip", lambda b: gzip.compress(b[:300]) + gzip.compress(b[300:])), ("deflate", zlib.compress),
+    ("deflate", lambda b: zlib.compress(b)[2:-4]), ("zstd", zstandard.compress), ("gzip", bytes), ("br", bytes),
+    ("deflate, gzip", lambda b: gzip.compress(zlib.compress(b))),
+])
+def test_encoded_answers_are_read_and_their_headers_kept(coding, encode):
+    encoded = encode(PAGE.encode())
+    chunked = b"".join(b"%x;x=1\r\n%s\r\n" % (len(c), c) for c in (encoded[:100], encoded[100:])) + b"0\r\n\r\n"
+    head = f"HTTP/1.1 200 OK\r\nContent-Encoding: {coding}\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\n"
+    ids = [("WARC-Type", "response"), ("WARC-Record-ID", "<urn:uuid:1>"), ("WARC-IP-Address", "192.0.2.1"), ("WARC-Target-URI", "http://example.org/")]
+    plain = warc.derive(warc.make_record(ids, b"HTTP/1.1 200 OK\r\n\r\n" + PAGE.encode()))
+    for http in (head.encode() + b"\r\n" + encoded, head.encode() + b"Transfer-Encoding: chunked\r\n\r\n" + chunked):
+        metadata, conversion = warc.derive(warc.make_record(ids, http))
+        assert conversion["block_digest"] == plain[1]["block_digest"] and metadata["source_payload_digest"] == warc.digest(encoded)
+        facts = warc.split_record(metadata["record"])[1].decode().split("\r\n")
+        assert {"title: T & U", "outlink: http://example.org/x?a=1&b", "source-WARC-IP-Address: 192.0.2.1", "http-status-line: HTTP/1.1 200 OK",
+                f"http-Content-Encoding: {coding}", "http-Set-Cookie: a=1", "http-Set-Cookie: b=2"} <= set(facts)
