@@ -312,16 +312,20 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
 
 
 def keep_one_per_group(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """The documents, with all their columns, less those similar to a document with a smaller id.
+    """The documents, with all their columns, less all but one row of each group of similar ones.
 
-    Of rows that repeat the kept id, one stays. Documents without an id stay if they are alone.
+    The row with the smallest id stays, and one without an id only if no row of its group has one.
+    Rows are told apart by a stored number of their own, since ids may be missing or repeated.
     """
-    groups = similar_groups(documents, words, percent)
-    others = groups.where("doc_id <> component_id or (doc_id is null and component_id is not null)").select("doc_id").distinct()
-    columns = documents.columns
-    kept = documents.join(others.withColumnRenamed("doc_id", "_other"), F.col("doc_id").eqNullSafe(F.col("_other")), "left_anti")
-    with_id = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return with_id.unionByName(kept.where("doc_id is null")).select(*columns)
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent)
+    ids = rows.select("_row", F.col("doc_id").alias("id"))
+    members = checkpointed(
+        groups.where("n_shingles > 0").join(ids, F.col("doc_id") == F.col("_row")).select("component_id", "id", "_row")
+    )
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row")).alias("first")).select("first._row")
+    others = members.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(others, "_row", "left_anti").select(*documents.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,6 +66,15 @@ def test_one_document_of_each_group_stays(make_documents):
     assert shingle_join.keep_one_per_group(docs.limit(0)).count() == 0
 
 
+def test_near_copies_are_dropped_by_row_and_not_by_id(make_documents):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (None, a + " more"), (None, "clean text without an id"), (None, b), (None, b + " more"), (4, c), (4, "other text, same id"), (None, None)]
+    kept = shingle_join.keep_one_per_group(make_documents(rows), 5, 80).collect()
+    found = [(r.doc_id, r.text) for r in kept]
+    assert len(found) == 6 and {rows[0], rows[2], rows[5], rows[6], rows[7]} < set(found)
+    assert len({rows[3], rows[4]} & set(found)) == 1
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (200, 201), (201, 200)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
