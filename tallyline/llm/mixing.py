@@ -121,12 +121,9 @@ def fit_rates(members: DataFrame, labels: tuple[str, ...], shares: dict[str, flo
     return steps
 
 
-def copies(rates: np.ndarray, doc_ids: pa.Array) -> np.ndarray:
-    """Whole copies of each document: its rate rounded up or down by a fixed draw of its id."""
-    ids = np.asarray(doc_ids.fill_null(-1), dtype=np.int64).astype(np.uint64)
-    mixed = (ids + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return np.floor(rates + (mixed >> np.uint64(11)) / float(1 << 53)).astype(np.int64)
+def copies(rates: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whole copies of each document: its rate rounded up or down by a fixed draw from its 64-bit hash."""
+    return np.floor(rates + (hashes.view(np.uint64) >> np.uint64(11)) / float(1 << 53)).astype(np.int64)
 
 
 def mix(documents: DataFrame, labels: DataFrame, shares: dict[str, float] = TARGET_SHARES, whole: str = WHOLE_DOMAIN) -> DataFrame:
@@ -138,7 +135,7 @@ def mix(documents: DataFrame, labels: DataFrame, shares: dict[str, float] = TARG
     if model is None:
         return documents
     steps = fit_rates(stored(with_memberships(documents, model), "memberships"), model.labels, shares, whole)
-    text, doc_id = (documents.columns.index(c) for c in ("text", "doc_id"))
+    text, width = documents.columns.index("text"), len(documents.columns)
 
     def repeat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,9 +143,11 @@ def mix(documents: DataFrame, labels: DataFrame, shares: dict[str, float] = TARG
             rates = np.ones(batch.num_rows)
             for step in steps:
                 rates = np.maximum(0.0, rates - probable @ step)
-            yield batch.take(pa.array(np.repeat(np.arange(batch.num_rows), copies(rates, batch.column(doc_id)))))
+            taken = np.repeat(np.arange(batch.num_rows), copies(rates, batch.column(width).to_numpy()))
+            yield batch.select(range(width)).take(pa.array(taken))
 
-    return documents.mapInArrow(repeat, documents.schema)
+    # The text is hashed too, so that rows without an id or with a repeated one get draws of their own.
+    return documents.select("*", F.xxhash64("doc_id", "text").alias("_hash")).mapInArrow(repeat, documents.schema)
 
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,3 +79,12 @@ def test_mixing_meets_its_targets(spark, make_documents):
     mixed = mixing.mix(docs, labels, {"good": 0.9, "poor": 0.1})
     assert mixed.columns == docs.columns and 0 < mixed.count() < docs.count()
     assert mixing.mix(docs, labels.limit(0)).count() == docs.count()
+
+
+def test_rows_without_an_id_are_drawn_one_by_one(spark, make_documents):
+    texts = [words("aa" if i % 3 else "bb", 40 + i % 7, i) for i in range(300)]
+    labels = spark.createDataFrame([(i, int(i % 3 > 0), None) for i in range(300)], "doc_id long, quality int, toxic int")
+    for doc_id in (None, 500):
+        docs = make_documents([*enumerate(texts), *((doc_id, words("bb", 40, 1000 + i)) for i in range(200))])
+        kept = mixing.mix(docs, labels, {"good": 0.7, "poor": 0.3}).where(F.col("doc_id").eqNullSafe(F.lit(doc_id))).count()
+        assert 20 < kept < 180
