@@ -88,11 +88,11 @@ def rate(membership: Column, steps: list[np.ndarray]) -> Column:
 def targets(available: np.ndarray, labels: tuple[str, ...], shares: dict[str, float], whole: str) -> np.ndarray:
     """Target tokens per domain: all that ``whole`` has, and the others in proportion.
 
-    A domain that has less than its share gives what it has, so no document needs repeating for it.
+    A domain that has less than its share keeps its target: rates above one then repeat its documents.
     """
     wanted = np.array([shares.get(name, 0.0) for name in labels])
     base = labels.index(whole) if whole in labels else int(available.argmax())
-    return np.minimum(available, wanted * available[base] / wanted[base]) if wanted[base] else available * wanted
+    return wanted * available[base] / wanted[base] if wanted[base] else available * wanted
 
 
 def fit_rates(members: DataFrame, labels: tuple[str, ...], shares: dict[str, float], whole: str) -> list[np.ndarray]:

@@ -81,6 +81,19 @@ def test_mixing_meets_its_targets(spark, make_documents):
     assert mixing.mix(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_scarce_domains_reach_their_share(spark, make_documents):
+    docs = make_documents([(i, words("aa" if i % 20 else "bb", 40 + i % 7, i)) for i in range(400)])
+    labels = spark.createDataFrame([(i, int(i % 20 > 0), None) for i in range(400)], "doc_id long, quality int, toxic int")
+    model = mixing.fit_domains(docs, labels)
+    members = mixing.with_memberships(docs, model).cache()
+    steps = mixing.fit_rates(members, model.labels, {"good": 0.8, "poor": 0.2}, "good")
+    rows = members.select("n_tokens", "membership", mixing.rate(F.col("membership"), steps).alias("rate")).collect()
+    totals = dict(zip(model.labels, sum(r.n_tokens * r.rate * np.array(r.membership) for r in rows)))
+    assert abs(totals["poor"] / sum(totals.values()) - 0.2) < 0.01
+    mixed = mixing.mix(docs, labels, {"good": 0.8, "poor": 0.2})
+    assert mixed.where("doc_id % 20 = 0").count() > 60
+
+
 def test_rows_without_an_id_are_drawn_one_by_one(spark, make_documents):
     texts = [words("aa" if i % 3 else "bb", 40 + i % 7, i) for i in range(300)]
     labels = spark.createDataFrame([(i, int(i % 3 > 0), None) for i in range(300)], "doc_id long, quality int, toxic int")
