@@ -2,11 +2,13 @@
 
 The index holds one entry for every occurrence of a benchmark word in the corpus: text, place and word. A
 phrase is found by intersecting the lists of its words, each shifted by the word's place in the phrase: the
-list of its rarest word gives the possible starts, the list of the second rarest leaves few of them, and
-the lists of all others confirm the rest. Frequent words are thus only looked up where a phrase may really
+list of its rarest word gives the possible starts, the lists of the next two leave few of them, and the
+lists of all others confirm the rest. Frequent words are thus only looked up where a phrase may really
 stand. Loose matches need no order: the rarest words of an item within a short stretch of text.
 
-Everything is built of joins and aggregations, so no list and no text is ever gathered.
+Everything is built of joins and aggregations, so no list and no text is ever gathered. The small tables
+that select index entries are written first: Spark then knows their size, and as long as that is below its
+broadcast threshold, the index is only scanned and never shuffled whole.
 """
 
 from __future__ import annotations
@@ -68,10 +70,11 @@ def exact_matches(index: DataFrame, counts: DataFrame, phrases: DataFrame) -> Da
     first = ranked.select("phrase", "length", F.get("lists", F.lit(0)).alias("list")).select("phrase", "length", "list.shift", "list.word")
     starts = index.join(first, "word").select("text", (F.col("place") - F.col("shift")).alias("start"), "phrase", "length", "n_words")
     starts = starts.where((F.col("start") >= 1) & (F.col("start") + F.col("length") - 1 <= F.col("n_words"))).drop("n_words")
-    second = ranked.select("phrase", F.slice("lists", 2, 1).alias("lists"))
-    rest = ranked.select("phrase", F.slice("lists", F.lit(3), F.size("lists")).alias("lists"))
-    likely = stored(_intersected(starts, index, second), "likely-matches")
-    return stored(_intersected(likely, index.join(likely.select("text").distinct(), "text", "left_semi"), rest), "matches")
+    for nth in (2, 3):
+        starts = stored(_intersected(starts, index, ranked.select("phrase", F.slice("lists", nth, 1).alias("lists"))), "likely-matches")
+    likely = stored(starts.select("text").distinct(), "likely-texts")
+    rest = ranked.select("phrase", F.slice("lists", F.lit(4), F.size("lists")).alias("lists"))
+    return stored(_intersected(starts, index.join(likely, "text", "left_semi"), rest), "matches")
 
 
 def _intersected(starts: DataFrame, index: DataFrame, lists: DataFrame) -> DataFrame:
@@ -79,7 +82,7 @@ def _intersected(starts: DataFrame, index: DataFrame, lists: DataFrame) -> DataF
     known = ["text", "start", "phrase", "length"]
     wanted = lists.select("phrase", F.size("lists").alias("n"), F.explode_outer("lists").alias("list"))
     asked = starts.join(wanted, "phrase").select(*known, "n", (F.col("start") + F.col("list.shift")).alias("place"), F.col("list.word").alias("word"))
-    entries = index.join(wanted.select("list.word").distinct(), "word", "left_semi").select("text", "place", "word")
+    entries = index.join(stored(wanted.select("list.word").distinct(), "looked-up"), "word", "left_semi").select("text", "place", "word")
     met = asked.where("n > 0").join(entries, ["text", "place", "word"]).groupBy(*known, "n").count().where("count = n")
     return asked.where("n = 0").select(*known).union(met.select(*known))
 
@@ -93,6 +96,7 @@ def near_matches(index: DataFrame, counts: DataFrame, phrases: DataFrame, n: int
     by_count = Window.partitionBy("item").orderBy("count", "word")
     rarest = item_words.join(counts, "word").withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= n)
     rarest = rarest.withColumn("known", F.count("*").over(Window.partitionBy("item"))).where(F.col("known") == n).select("item", "word")
+    rarest = stored(rarest, "rarest-words")
     stretch = Window.partitionBy("text", "item").orderBy("place").rangeBetween(0, span - 1)
     together = index.join(rarest, "word").select("text", "item", F.size(F.collect_set("word").over(stretch)).alias("met"))
     return together.where(F.col("met") == n).select("text", "item").distinct()
