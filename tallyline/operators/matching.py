@@ -35,6 +35,8 @@ MATCH_KEY = ["batch", "date", "type", "amount"]
 PAIR_COLUMNS = ["trx_id", "statement_id", "amount", "type", "bank", "date", "transaction_time", "batch"]
 LEDGER_SIDE = 0
 BANK_SIDE = 1
+# Parts that the ledger rows of a hot key are dealt over when all its candidates are listed.
+CANDIDATE_PIECES = 64
 
 
 def as_date(value: str | dt.date) -> dt.date:
@@ -179,14 +181,24 @@ def rank_ties(ledger: DataFrame, statements: DataFrame, hot_rows: int = DEFAULT_
     )
 
 
-def match_candidates(ledger: DataFrame, statements: DataFrame) -> DataFrame:
+def match_candidates(ledger: DataFrame, statements: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,
+                     pieces: int = CANDIDATE_PIECES) -> DataFrame:
     """Every (ledger row, bank line) pair with equal K: m x n rows per key, for audits.
 
-    A plain equi-join; adaptive execution splits skewed key partitions.
+    The ledger rows of a key with ``hot_rows`` or more rows are dealt over
+    ``pieces`` parts, each of which meets all bank lines of the key, so that no
+    task makes all pairs of a hot key.
     """
     lk = ledger_keyed(ledger).select("trx_id", "transaction_time", *MATCH_KEY)
     bk = bank_keyed(statements).select("statement_id", "bank", *MATCH_KEY)
-    return lk.join(bk, MATCH_KEY, "inner").select(*PAIR_COLUMNS)
+    hot = hot_keys(lk.select(*MATCH_KEY).unionByName(bk.select(*MATCH_KEY)), MATCH_KEY, hot_rows)
+    if hot is not None:
+        known = hot.keys.withColumn("_hot", F.lit(True))
+        deal = lambda rows, piece: rows.join(known, MATCH_KEY, "left").withColumn("_piece", F.when(F.col("_hot"), piece)).drop("_hot")
+        lk = deal(lk, F.pmod(F.xxhash64("trx_id"), F.lit(pieces)).cast("int")).fillna(0, "_piece")
+        every = F.sequence(F.lit(0), F.lit(pieces - 1))
+        bk = deal(bk, every).withColumn("_piece", F.explode(F.coalesce("_piece", F.array(F.lit(0)))))
+    return lk.join(bk, [*MATCH_KEY, *(["_piece"] if hot is not None else [])], "inner").select(*PAIR_COLUMNS)
 
 
 def candidate_counts_per_key(ledger: DataFrame, statements: DataFrame) -> DataFrame:
@@ -293,14 +305,11 @@ def amount_discrepancy_pairs(ledger: DataFrame, statements: DataFrame, pairs: Da
                              hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Unpaired ledger rows and bank lines that look like the same transaction with another amount.
 
-    Candidates share batch and direction; the bank date is the ledger date or
-    up to ``max_lag_days`` later, and the amounts differ by a non-zero amount
-    of at most ``max_difference``. Pairing goes in rounds over what is still
-    unpaired, until a round adds nothing. In a round, every ledger row asks for
-    the bank lines of one day and amount: the nearest amount there is (then the
-    smaller amount, then the earlier day). The lines of that day and amount go
-    to the closest askers, then by trx_id, one line each by statement_id. Rows
-    with equal amounts are thus paired in one round however many they are.
+    Candidates share batch and direction, and their amounts differ by at most
+    ``max_difference``. Lines dated like the ledger row go first, then those of
+    each later day up to ``max_lag_days``. :func:`nearest_amounts` pairs a day's
+    rows with the least total difference. A later line with the very same
+    amount is a late posting, not a discrepancy; both rows are then left out.
 
     Columns: trx_id, statement_id, batch, type, ledger_date, bank_date,
     ledger_amount, bank_amount, abs_difference.
@@ -314,52 +323,59 @@ def near_miss_pairs(ledger_left: DataFrame, bank_left: DataFrame, max_difference
     """The near-miss rule of :func:`amount_discrepancy_pairs` over rows already known to be unpaired."""
     led = checkpointed(ledger_keyed(ledger_left).select(*MATCH_KEY, "trx_id"))
     bank = checkpointed(bank_keyed(bank_left).select(*MATCH_KEY, "statement_id"))
-    rounds = []
-    while True:
-        found = checkpointed(near_miss_round(led, bank, max_difference, max_lag_days, hot_rows))
-        rounds.append(found)
-        if found.isEmpty():
-            return reduce_union(rounds)
-        led = checkpointed(led.join(found.select("trx_id"), "trx_id", "left_anti"))
-        bank = checkpointed(bank.join(found.select("statement_id"), "statement_id", "left_anti"))
-
-
-def near_miss_round(led: DataFrame, bank: DataFrame, max_difference: str, max_lag_days: int,
-                    hot_rows: int) -> DataFrame:
-    """One round of near-miss pairing.
-
-    The nearest amounts are found among the distinct amounts of a day, so
-    hot amounts weigh no more than others there.
+    found = []
+    for lag in range(max_lag_days + 1):
+        found.append(checkpointed(nearest_amounts(led, bank.withColumn("date", F.date_sub("date", lag)), max_difference, hot_rows)
+                                  .withColumn("bank_date", F.date_add("ledger_date", lag))))
+        led, bank = unpaired(led, bank, found[-1])
+    return reduce_union(found).where(F.col("abs_difference") > 0).select(
+        "trx_id", "statement_id", "batch", "type", "ledger_date", "bank_date", "ledger_amount", "bank_amount", "abs_difference")
+
+
+def nearest_amounts(led: DataFrame, bank: DataFrame, max_difference: str, hot_rows: int) -> DataFrame:
+    """Pair ledger rows and bank lines of the same batch, direction and date with the least total difference.
+
+    All rows of a day are sorted by amount and read like brackets. A balance
+    rises by one at a ledger row and falls by one at a bank line. The rows that
+    cross the same level come from alternating sides, and only they need to be
+    compared: everything between two of them evens out. Runs of neighbours on a
+    level that are at most ``max_difference`` apart are paired off two by two; a
+    run of odd length leaves out the row whose absence costs least. No two rows
+    left over could still pair. The balance follows from row numbers, and a
+    level has at most one row per amount, so no step grows with a large group.
     """
     day = ["batch", "type", "date"]
-    asked = led.select(*day, "amount", F.lit(LEDGER_SIDE).alias("_side"), F.lit(None).cast("date").alias("_day")).distinct()
-    offered = reduce_union([
-        bank.select("batch", "type", F.date_sub("date", lag).alias("date"), "amount", F.lit(BANK_SIDE).alias("_side"),
-                    F.col("date").alias("_day"))
-        for lag in range(max_lag_days + 1)
-    ]).groupBy(*day, "amount", "_side").agg(F.min("_day").alias("_day"))
-    line = F.when(F.col("_side") == BANK_SIDE, F.struct(F.col("amount").alias("amount"), F.col("_day").alias("day")))
-    # A ledger amount sorts before an equal bank amount both ways, so only different ones come before it.
-    seen = lambda order: F.last(line, ignorenulls=True).over(
-        Window.partitionBy(*day).orderBy(order, "_side").rowsBetween(Window.unboundedPreceding, -1))
-    near = asked.unionByName(offered).withColumns({"_below": seen(F.asc("amount")), "_above": seen(F.desc("amount"))})
-    option = lambda c: F.when(F.col(c).isNotNull(), F.struct(
-        F.abs(F.col("amount") - F.col(c)["amount"]).alias("difference"), F.col(c)["amount"].alias("amount"),
-        F.col(c)["day"].alias("day")))
-    nearest = near.where(F.col("_side") == LEDGER_SIDE).select(
-        *day, "amount", F.least(option("_below"), option("_above")).alias("_to"))
-    proposals = led.join(nearest.where(F.col("_to.difference") <= F.lit(max_difference).cast("decimal(12,2)")),
-                         [*day, "amount"]).select(
-        "trx_id", "batch", "type", F.col("date").alias("ledger_date"), F.col("_to.day").alias("bank_date"),
-        F.col("amount").alias("ledger_amount"), F.col("_to.amount").alias("bank_amount"),
-        F.col("_to.difference").cast("decimal(12,2)").alias("abs_difference"))
-    target = ["batch", "type", "bank_date", "bank_amount"]
-    lines = bank.select("batch", "type", F.col("date").alias("bank_date"), F.col("amount").alias("bank_amount"), "statement_id")
-    askers = rank_within(proposals, target, [F.asc("abs_difference"), F.asc("trx_id")], "_rank", hot_rows=hot_rows)
-    places = rank_within(lines, target, [F.asc("statement_id")], "_rank", hot_rows=hot_rows)
-    return askers.join(places, [*target, "_rank"]).select(
-        "trx_id", "statement_id", "batch", "type", "ledger_date", "bank_date", "ledger_amount", "bank_amount",
-        "abs_difference")
+    text = F.lit(None).cast("string")
+    both = led.select(*day, "amount", F.lit(LEDGER_SIDE).alias("_side"), F.col("trx_id").alias("_led"), text.alias("_bank")).unionByName(
+        bank.select(*day, "amount", F.lit(BANK_SIDE).alias("_side"), text.alias("_led"), F.col("statement_id").alias("_bank")))
+    # With equal amounts the smallest ids lie innermost, so they pair first.
+    order = [F.asc("amount"), F.asc("_side"), F.desc("_led"), F.asc("_bank")]
+    placed = rank_within(rank_within(both, day, order, "_place", hot_rows=hot_rows), [*day, "_side"], order, "_nth", hot_rows=hot_rows)
+    balance = 2 * F.col("_nth") - F.col("_place")
+    level = [*day, "_level"]
+    placed = placed.withColumn("_level", F.when(F.col("_side") == LEDGER_SIDE, balance).otherwise(1 - balance))
+
+    on_level = Window.partitionBy(*level).orderBy("_place")
+    gap = F.col("amount") - F.lag("amount").over(on_level)
+    far = F.coalesce(gap > F.lit(max_difference).cast("decimal(12,2)"), F.lit(True))
+    runs = placed.withColumns({"_gap": gap, "_far": far}).withColumn(
+        "_run", F.count(F.when(F.col("_far"), 1)).over(on_level.rowsBetween(Window.unboundedPreceding, 0)))
+
+    run = Window.partitionBy(*level, "_run")
+    in_run, even = run.orderBy("_place"), F.col("_i") % 2 == 0
+    runs = runs.withColumn("_i", F.row_number().over(in_run)).withColumn("_n", F.count("*").over(run))
+    # Leaving out row i keeps the gaps 1-2, 3-4, ... before it, in place of 2-3, 4-5, ...
+    cost = F.sum(F.when(F.col("_i") == 1, 0).when(even, F.col("_gap")).otherwise(-F.col("_gap"))).over(
+        in_run.rowsBetween(Window.unboundedPreceding, 0))
+    left_out = F.min(F.when(~even & (F.col("_n") % 2 == 1), F.struct("_cost", "_i"))).over(run)["_i"]
+    runs = runs.withColumn("_cost", cost).withColumn("_out", left_out).where(~F.col("_i").eqNullSafe(F.col("_out")))
+    couple = F.floor((F.col("_i") - F.when(F.col("_i") > F.col("_out"), 0).otherwise(1)) / 2)
+    of = lambda side, c: F.max(F.when(F.col("_side") == side, F.col(c)))
+    return runs.groupBy(*level, "_run", couple.alias("_couple")).agg(
+        F.max("_led").alias("trx_id"), F.max("_bank").alias("statement_id"),
+        of(LEDGER_SIDE, "amount").alias("ledger_amount"), of(BANK_SIDE, "amount").alias("bank_amount")).select(
+        "trx_id", "statement_id", "batch", "type", F.col("date").alias("ledger_date"), "ledger_amount", "bank_amount",
+        F.abs(F.col("ledger_amount") - F.col("bank_amount")).cast("decimal(12,2)").alias("abs_difference"))
 
 
 def reduce_union(frames: list[DataFrame]) -> DataFrame:

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.matching import carry_over_pairs, match_with_leftovers, unpaired
+from tallyline.session import checkpointed
+
 MAP_COLUMNS = ["trx_id", "statement_id"]
 
 
@@ -27,8 +30,31 @@ def upsert_match_map(existing: DataFrame, pairs: DataFrame, scope: DataFrame | N
     return old.unionByName(new)
 
 
-def map_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """What changed between two maps: 'added', 'removed' or 'changed' per trx_id."""
+def holding_pairs(match_map: DataFrame, ledger_store: DataFrame, statement_store: DataFrame) -> DataFrame:
+    """Stored pairs whose rows both exist and agree on date, direction and amount, one per bank line.
+
+    Where several ledger rows claim a line, the smallest trx_id keeps it. Batches may differ.
+    """
+    led = ledger_store.select("trx_id", F.to_date("transaction_time").alias("date"), "type", "amount")
+    bank = statement_store.select("statement_id", F.col("date").alias("_date"), F.col("type").alias("_type"), F.col("amount").alias("_amount"))
+    agree = (F.col("date") == F.col("_date")) & (F.col("type") == F.col("_type")) & (F.col("amount") == F.col("_amount"))
+    valid = match_map.select(*MAP_COLUMNS).join(led, "trx_id").join(bank, "statement_id").where(agree)
+    return valid.groupBy("statement_id").agg(F.min("trx_id").alias("trx_id")).select(*MAP_COLUMNS)
+
+
+def repair_match_map(match_map: DataFrame, ledger_store: DataFrame, statement_store: DataFrame) -> DataFrame:
+    """The map with its holding pairs, and new pairs among all other rows: within batches first, then across them.
+
+    Repairing the result again gives the same map.
+    """
+    kept = checkpointed(holding_pairs(match_map, ledger_store, statement_store))
+    pairs, ledger_left, bank_left = match_with_leftovers(*unpaired(ledger_store, statement_store, kept))
+    carried = carry_over_pairs(ledger_left, bank_left)
+    return kept.unionByName(pairs.select(*MAP_COLUMNS)).unionByName(carried.select(*MAP_COLUMNS))
+
+
+def map_changes(old: DataFrame, new: DataFrame, with_kept: bool = False) -> DataFrame:
+    """What changed between two maps: 'added', 'removed' or 'changed' per trx_id, and 'kept' if asked for."""
     o = old.select("trx_id", F.col("statement_id").alias("old_statement_id"), F.lit(True).alias("_o"))
     n = new.select("trx_id", F.col("statement_id").alias("new_statement_id"), F.lit(True).alias("_n"))
     both = o.join(n, "trx_id", "full_outer")
@@ -36,6 +62,7 @@ def map_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         F.when(F.col("_o").isNull(), F.lit("added"))
         .when(F.col("_n").isNull(), F.lit("removed"))
         .when(~F.col("old_statement_id").eqNullSafe(F.col("new_statement_id")), F.lit("changed"))
+        .when(F.lit(with_kept), F.lit("kept"))
     )
     return both.select("trx_id", change.alias("change"), "old_statement_id", "new_statement_id").where(
         F.col("change").isNotNull()

@@ -16,6 +16,7 @@ from tallyline.operators.lookup import without_stored
 from tallyline.operators.matching import as_date
 from tallyline.operators.ranking import DEFAULT_HOT_ROWS, rank_within
 from tallyline.schemas import CREDIT, DEBIT, TOTAL
+from tallyline.sources.feeds import csv_records
 
 
 def _total(col: Column) -> Column:
@@ -240,9 +241,13 @@ def ledger_report_text(unmatched_ledger_rows: DataFrame) -> DataFrame:
 
 
 def bank_report_text(unmatched_bank_rows: DataFrame) -> DataFrame:
-    """(report, report_order, text fields...) of the per-bank unmatched reports."""
+    """(report, report_order, text fields...) of the per-bank unmatched reports.
+
+    Banks whose codes differ only in case share a file, so the order is that of the whole file.
+    """
+    place = F.struct("date", F.col("amount").isNull(), "amount", "statement_id")
     return unmatched_bank_rows.select(
-        bank_report_name(F.col("bank")).alias("report"), "report_order",
+        bank_report_name(F.col("bank")).alias("report"), place.alias("report_order"),
         *[_text(F.col(c), k).alias(c) for c, k in BANK_REPORT_FIELDS])
 
 
@@ -254,11 +259,22 @@ def report_lines(unmatched_ledger_rows: DataFrame, unmatched_bank_rows: DataFram
     """
     def lines(text: DataFrame, fields) -> DataFrame:
         return text.select(
-            "report", (F.col("report_order") + 1).cast("bigint").alias("line_no"),
+            "report", F.col("line_no").cast("bigint"),
             F.array(*[F.coalesce(F.col(c), F.lit("")) for c, _ in fields]).alias("fields"))
 
-    return lines(ledger_report_text(unmatched_ledger_rows), LEDGER_REPORT_FIELDS).unionByName(
-        lines(bank_report_text(unmatched_bank_rows), BANK_REPORT_FIELDS))
+    bank = rank_within(bank_report_text(unmatched_bank_rows), ["report"], [F.asc("report_order")], "_place")
+    return lines(ledger_report_text(unmatched_ledger_rows).withColumn("line_no", F.col("report_order") + 1), LEDGER_REPORT_FIELDS).unionByName(
+        lines(bank.withColumn("line_no", F.col("_place") + 1), BANK_REPORT_FIELDS))
+
+
+def report_records(unmatched_ledger_rows: DataFrame, unmatched_bank_rows: DataFrame, bank_reports: list[str]) -> DataFrame:
+    """Every record of every report file as it is written: (report, line_no, record); record 1 is the header."""
+    def records(text: DataFrame, fields, names: list[str]) -> DataFrame:
+        rows = csv_records(text, "report", [c for c, _ in fields], "report_order", names)
+        return rank_within(rows, ["report"], [F.asc("is_data"), F.asc("_order")], "line_no").select("report", "line_no", "record")
+
+    return records(ledger_report_text(unmatched_ledger_rows), LEDGER_REPORT_FIELDS, [LEDGER_REPORT]).unionByName(
+        records(bank_report_text(unmatched_bank_rows), BANK_REPORT_FIELDS, bank_reports))
 
 
 def unmatched_by_bank_day(unpaired_statements: DataFrame) -> DataFrame:
@@ -269,3 +285,20 @@ def unmatched_by_bank_day(unpaired_statements: DataFrame) -> DataFrame:
         F.count(F.when(F.col("type") == CREDIT, F.lit(1))).alias("credit_lines"),
         _total(F.col("amount")).alias("unmatched_amount"),
     )
+
+
+def closing_totals(ledger: DataFrame, statements: DataFrame, pairs: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """Rows, money and differences per (side, bank, status): 'matched' for paired rows, else the status of the exception.
+
+    ``ledger`` and ``statements`` are the rows that count; ``exceptions`` comes
+    from :func:`tallyline.operators.matching.explain_exceptions`.
+    """
+    def side(rows: DataFrame, name: str, key: str, bank: Column) -> DataFrame:
+        found = pairs.select(F.col(key).alias("id"), F.lit("matched").alias("status"), F.lit(0).cast(TOTAL).alias("difference")).unionByName(
+            exceptions.where(F.col("side") == name).select("id", "status", F.col("difference").cast(TOTAL).alias("difference")))
+        return rows.select(F.col(key).alias("id"), bank.alias("bank"), "amount").join(found, "id").groupBy("bank", "status").agg(
+            F.count(F.lit(1)).alias("items"), _total(F.col("amount")).alias("amount"), _total(F.col("difference")).alias("difference")
+        ).select(F.lit(name).alias("side"), "bank", "status", "items", "amount", "difference")
+
+    return side(ledger, "ledger", "trx_id", F.lit(None).cast("string")).unionByName(
+        side(statements, "bank", "statement_id", F.col("bank")))

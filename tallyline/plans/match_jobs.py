@@ -226,18 +226,28 @@ UNMATCHED_STATEMENTS_SQL = (
 )
 
 
-def write_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the unmatched reports as CSV and return the data lines written."""
+def _reports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Write the unmatched reports; returns their ledger rows, bank rows and the names of the bank files."""
     t = open_tables(spark, folder)
     _, led, st = _period_run(t)
     led_rows = checkpointed(R.unmatched_ledger(led, t.match_store))
     bank_rows = checkpointed(R.unmatched_statements(st, t.match_store))
     banks = [r[0] for r in st.select(R.bank_report_name(F.col("bank"))).distinct().collect()]
-    write_report_files(R.ledger_report_text(led_rows), R.bank_report_text(bank_rows), banks,
-                       output_path(spark, "reports"))
+    write_report_files(R.ledger_report_text(led_rows), R.bank_report_text(bank_rows), banks, output_path(spark, "reports"))
+    return led_rows, bank_rows, banks
+
+
+def write_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the unmatched reports as CSV and return the data lines written."""
+    led_rows, bank_rows, _ = _reports(spark, folder)
     return R.report_lines(led_rows, bank_rows)
 
 
+def write_reports_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the unmatched reports as CSV and return every record as its file holds it, header included."""
+    return R.report_records(*_reports(spark, folder))
+
+
 def summary_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Totals per batch and transaction date over every stored batch, for daily sign-off."""
     t = open_tables(spark, folder)
@@ -435,6 +445,38 @@ MAP_CHANGES_SQL = (
 )
 
 
+def repair_match_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the stored pairs that still hold, drop the rest, pair the rows this frees; what became of every trx_id.
+
+    Only the change is committed beside the stored map, under one marker.
+    """
+    t = open_tables(spark, folder)
+    repaired = MM.repair_match_map(t.match_store, t.ledger_store, t.statement_store)
+    changes = checkpointed(MM.map_changes(t.match_store, repaired, with_kept=True))
+    changed = changes.where(F.col("change") != "kept")
+    new = changed.where(F.col("change") != "removed").select("trx_id", F.col("new_statement_id").alias("statement_id"))
+    _commit_map_change(spark, folder, new, changed)
+    return changes
+
+
+REPAIR_MATCH_MAP_SQL = (
+    "WITH v AS (SELECT m.trx_id, m.statement_id, row_number() OVER (PARTITION BY m.statement_id ORDER BY m.trx_id) AS r "
+    "  FROM match_store m JOIN ledger_store l ON l.trx_id = m.trx_id JOIN statement_store s ON s.statement_id = m.statement_id "
+    "  AND s.date = CAST(l.transaction_time AS DATE) AND s.type = l.type AND s.amount = l.amount), "
+    "k AS (SELECT trx_id, statement_id FROM v WHERE r = 1), "
+    "l1 AS (SELECT * FROM ledger_store WHERE trx_id NOT IN (SELECT trx_id FROM k)), "
+    "s1 AS (SELECT * FROM statement_store WHERE statement_id NOT IN (SELECT statement_id FROM k)), "
+    "p1 AS (" + pairs_sql("l1", "s1") + "), "
+    "l2 AS (SELECT * REPLACE ('' AS batch) FROM l1 WHERE trx_id NOT IN (SELECT trx_id FROM p1)), "
+    "s2 AS (SELECT * REPLACE ('' AS batch) FROM s1 WHERE statement_id NOT IN (SELECT statement_id FROM p1)), "
+    "p2 AS (" + pairs_sql("l2", "s2") + "), "
+    "n AS (FROM k UNION ALL SELECT trx_id, statement_id FROM p1 UNION ALL SELECT trx_id, statement_id FROM p2) "
+    "SELECT coalesce(o.trx_id, n.trx_id) AS trx_id, CASE WHEN o.trx_id IS NULL THEN 'added' WHEN n.trx_id IS NULL THEN 'removed' "
+    "  WHEN o.statement_id = n.statement_id THEN 'kept' ELSE 'changed' END AS change, "
+    "  o.statement_id AS old_statement_id, n.statement_id AS new_statement_id FROM match_store o FULL JOIN n ON o.trx_id = n.trx_id"
+)
+
+
 def map_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Bank lines claimed by more than one ledger row in the stored map, the trace of stale pairs."""
     return MM.map_conflicts(open_tables(spark, folder).match_store)
@@ -530,6 +572,29 @@ def _write_reports_sql() -> str:
 WRITE_REPORTS_SQL = _write_reports_sql()
 
 
+def _write_reports_files_sql() -> str:
+    """Records of the written reports: a header for the ledger and for every bank in scope, then the data."""
+    def record(fields: list[str]) -> str:
+        quoted = "'\"' || replace({0}, '\"', '\"\"') || '\"'"
+        one = "CASE WHEN {0} IS NULL THEN '' WHEN {0} = '' OR regexp_matches({0}, '[,\"\\r\\n]') THEN " + quoted + " ELSE {0} END"
+        return " || ',' || ".join(one.format(f) for f in fields)
+
+    money = "CAST(amount AS VARCHAR)"
+    ledger = record(["trx_id", money, "type", "strftime(transaction_time, '%Y-%m-%d %H:%M:%S.%f')", "batch"])
+    bank = record(["statement_id", money, "type", "bank", "strftime(date, '%Y-%m-%d')", "batch"])
+    name = "'missing_bank_trx_' || lower(bank) || '.csv'"
+    return (
+        "SELECT 'missing_system_trx.csv' AS report, CAST(1 AS BIGINT) AS line_no, 'trx_id,amount,type,transaction_time,batch' AS record "
+        "UNION ALL SELECT 'missing_system_trx.csv', report_order + 1, " + ledger + " FROM (" + UNMATCHED_LEDGER_SQL + ") "
+        "UNION ALL SELECT DISTINCT " + name + ", 1, 'statement_id,amount,type,bank,date,batch' FROM (" + SCOPED_STATEMENTS_SQL + ") "
+        "UNION ALL SELECT " + name + ", 1 + row_number() OVER (PARTITION BY lower(bank) ORDER BY date, amount NULLS LAST, statement_id), "
+        + bank + " FROM (" + UNMATCHED_STATEMENTS_SQL + ")"
+    )
+
+
+WRITE_REPORTS_FILES_SQL = _write_reports_files_sql()
+
+
 def unmatched_by_bank_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per bank and statement date: bank lines of the latest batch that this month's matching leaves unpaired."""
     t = open_tables(spark, folder)

@@ -101,9 +101,9 @@ def write_feeds(rows: DataFrame, out_root: str) -> str:
     system, bank = G.feed_text(rows)
     target = out_root.rstrip("/")
     names = [r[0] for r in rows.select("file_name").distinct().collect()]
-    write_csv_files(system, "file_name", ["trxid", "amount", "type", "transactiontime"], [F.col("id")],
+    write_csv_files(system, "file_name", ["trxid", "amount", "type", "transactiontime"], "id",
                     f"{target}/system_trx", [n for n in names if "_" not in n])
-    write_csv_files(bank, "file_name", ["uniqueidentifier", "amount", "date"], [F.col("id")],
+    write_csv_files(bank, "file_name", ["uniqueidentifier", "amount", "date"], "id",
                     f"{target}/bank_trx", [n for n in names if "_" in n])
     return target
 
@@ -128,11 +128,15 @@ FROM statement_store WHERE batch = (SELECT max(batch) FROM ledger_store)
 """
 
 
+def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows of two independent samples of the generated ledger, one for the system and one for the banks."""
+    ledger = G.generate_ledger(spark, GENERATOR_END, _active_banks(open_tables(spark, folder)), SEED)
+    return checkpointed(G.sample_feeds(ledger, SEED, FEED_STAMP, SAMPLE_ROWS))
+
+
 def generate_sample_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded sample feeds: 10,000 ledger ticks as a system file and 10,000 independent ticks as bank files."""
-    t = open_tables(spark, folder)
-    ledger = G.generate_ledger(spark, GENERATOR_END, _active_banks(t), SEED)
-    rows = checkpointed(G.sample_feeds(ledger, SEED, FEED_STAMP, SAMPLE_ROWS))
+    rows = sample_rows(spark, folder)
     write_feeds(rows, output_path(spark, "samples"))
     return rows
 

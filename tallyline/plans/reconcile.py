@@ -168,6 +168,36 @@ def match_and_report(stores: Stores, batch: str, start, end, state_root: str,
                      empty_rejects, empty_rejects, batch, reports_path)
 
 
+@dataclass(frozen=True)
+class Close:
+    totals: DataFrame
+    exceptions: DataFrame
+    match_map: DataFrame
+    rejected: DataFrame
+
+
+def close_period(delivery: Delivery, stores: Stores, start, end, state_root: str) -> Close:
+    """Close a period over all runs: import the delivery, match all that is stored, explain what stays open.
+
+    Rows pair within their batch first, then with rows that another run loaded.
+    Both kinds of pairs become the match map, and ``exceptions`` is committed as
+    a table with the status and counterpart of every row that its own run left
+    open. The totals count the rows dated in [start, end]. Another close with
+    the same delivery leaves the same tables.
+    """
+    imported = import_delivery(delivery, stores, state_root)
+    ledger, statements = imported.stores.ledger, imported.stores.statements
+    spark = ledger.sparkSession
+    pairs, ledger_left, bank_left = M.match_with_leftovers(ledger, statements)
+    state.publish(M.explain_exceptions(ledger_left, bank_left), state_root, "exceptions")
+    exceptions = state.read_table(spark, state_root, "exceptions")
+    carried = exceptions.where((F.col("side") == "ledger") & (F.col("status") == "other_run"))
+    state.publish(pairs.select(*MM.MAP_COLUMNS).unionByName(
+        carried.select(F.col("id").alias("trx_id"), F.col("counterpart_id").alias("statement_id"))), state_root, "match_map")
+    totals = R.closing_totals(M.scope_ledger(ledger, None, start, end), M.scope_statements(statements, None, start, end), pairs, exceptions)
+    return Close(totals, exceptions, state.read_table(spark, state_root, "match_map"), imported.rejected)
+
+
 def reconcile(delivery: Delivery, stores: Stores, start, end, state_root: str,
               reports_root: str | None = None, batch: str | None = None) -> RunResult:
     """The whole run: import the delivery, then match and report the run batch.

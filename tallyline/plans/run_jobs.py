@@ -1,4 +1,4 @@
-"""The end-to-end runs over a folder of tables: full run, ingest only, matching only, restart.
+"""The end-to-end runs over a folder of tables: full run, ingest only, matching only, restart, month-end close.
 
 Each job starts a fresh state folder under the session's checkpoint folder
 whose stores begin as the folder's stored tables (referenced, not copied),
@@ -7,12 +7,19 @@ and commits everything it writes there.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyline.operators import ingest as I
 from tallyline.operators import matching as M
+from tallyline.operators import validate as V
+from tallyline.plans import profile_jobs as PJ
 from tallyline.plans import reconcile as RC
 from tallyline.plans.common import PERIOD_END, PERIOD_START, open_tables
-from tallyline.session import work_path
+from tallyline.session import output_path, work_path
+from tallyline.sources import feeds
 
 
 def _start(spark: SparkSession, folder: str) -> tuple[str, RC.Delivery]:
@@ -56,6 +63,37 @@ def reconcile_restart(spark: SparkSession, folder: str) -> DataFrame:
     return rerun.match_map
 
 
+def close_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the newest delivery, match everything stored, and total October's rows by what became of them.
+
+    Stores, rejects, the match map and a table of all exceptions are committed under one state folder.
+    """
+    root, delivery = _start(spark, folder)
+    return RC.close_period(delivery, RC.load_state(spark, root), PERIOD_START, PERIOD_END, root).totals
+
+
+def sample_and_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate sample feeds, write them as CSV files and reconcile from those; every line with its partner.
+
+    The run starts from empty stores, covers the generated week, and writes its reports.
+    """
+    rows = PJ.sample_rows(spark, folder)
+    feeds_root = PJ.write_feeds(rows, output_path(spark, "walkthrough"))
+    folders = f"{feeds_root}/system_trx", f"{feeds_root}/bank_trx"
+    result = RC.reconcile_folders(spark, *folders, PJ.GENERATOR_END.date() - dt.timedelta(days=7), PJ.GENERATOR_END.date(),
+                                  work_path(spark, "walkthrough-state"), output_path(spark, "walkthrough-reports"))
+    ledger_lines, statement_lines, _ = feeds.read_delivery(spark, *folders)
+    ledger = V.type_ledger_lines(ledger_lines).select(
+        F.lit("ledger").alias("side"), "file_name", F.col("trx_id").alias("id"), F.lit(None).cast("string").alias("bank"), "amount", "type",
+        F.to_date("transaction_time").alias("date"))
+    bank = I.normalize_statement_amounts(V.type_statement_lines(statement_lines)).select(
+        F.lit("bank").alias("side"), "file_name", F.col("statement_id").alias("id"), "bank", "amount", "type", "date")
+    partner = lambda side, key, other: result.pairs.select(F.lit(side).alias("side"), F.col(key).alias("id"), F.col(other).alias("paired_id"))
+    partners = partner("ledger", "trx_id", "statement_id").unionByName(partner("bank", "statement_id", "trx_id"))
+    return ledger.unionByName(bank).join(partners, ["side", "id"], "left").select(
+        "side", "file_name", "id", "bank", "amount", "type", "date", "paired_id")
+
+
 def _load_sql() -> tuple[str, str]:
     from tallyline.plans.ingest_jobs import LOAD_LEDGER_SQL, LOAD_STATEMENTS_SQL
 

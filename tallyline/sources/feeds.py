@@ -10,15 +10,11 @@ trailing carriage return are accepted. The header (line 1) is kept apart
 and never checked. Spark ignores files whose names start with ``_`` or
 ``.``.
 
-Writing. A written "file" with an exact name (``missing_system_trx.csv``,
-``<bank>_<stamp>.csv`` ...) is a folder of that name in the folder the
-caller names. Every part in it starts with the header line, so any CSV
-reader that takes a folder gets all rows with its usual header setting; the
-first part holds only the header, so a file without rows has one too. No
-single task or the driver ever holds the whole file. Earlier files in the
-folder make way for the new ones: they are moved to its ``_earlier`` folder,
-which readers skip. :func:`read_feed_folder` reads such folders back as one
-file.
+Writing. Every file has the exact name it is given and one header line. One
+task writes one file: its rows are sorted, spilling to disk if need be, and
+streamed out, so memory does not grow with the file. New files are complete
+before they take the place of those written to the folder before, which are
+moved to its ``_earlier`` folder, where readers do not look.
 """
 
 from __future__ import annotations
@@ -33,9 +29,10 @@ from tallyline.operators.ranking import rank_within
 from tallyline.schemas import BANK_FOLDER, SYSTEM_FOLDER
 from tallyline.session import checkpointed
 
-# A comma outside double quotes.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-HEADER_PART = "part-0-header.csv"
+# Stands for the commas that separate fields. Unicode reserves it, so no text holds it.
+SEPARATOR = "\uffff"
+# Names of the files that were written to a folder last.
+WRITTEN = "_written_files"
 
 
 def _unquote(field: Column) -> Column:
@@ -44,33 +41,10 @@ def _unquote(field: Column) -> Column:
 
 
 def feed_paths(spark: SparkSession, folder: str) -> list[str]:
-    """The CSV files of a delivery folder: plain ``*.csv`` files and the parts of ``*.csv`` folders."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/"))
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    paths: list[str] = []
-    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(base, "*.csv")) or []:
-        if status.isFile():
-            paths.append(status.getPath().toString())
-        else:
-            parts = fs.globStatus(jvm.org.apache.hadoop.fs.Path(status.getPath(), "part-*")) or []
-            paths.extend(p.getPath().toString() for p in parts if p.isFile())
-    return sorted(paths)
-
-
-def _is_part(path: str) -> bool:
-    """True for a part of a multi-part file."""
-    folder, name = path.rsplit("/", 2)[-2:]
-    return folder.endswith(".csv") and name.startswith("part-")
-
-
-def _lines_below_header(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The lines of CSV parts as they stand, without the header line that each part starts with."""
-    return (
-        spark.read.schema("value string")
-        .option("header", "true").option("sep", "\u0001").option("quote", "")
-        .csv(paths)
-    )
+    """The ``*.csv`` files of a delivery folder."""
+    jvm, fs, base = _hadoop(spark, folder.rstrip("/"))
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(base, "*.csv")) or []
+    return sorted(status.getPath().toString() for status in found if status.isFile())
 
 
 def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,34 +52,28 @@ def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     paths = feed_paths(spark, folder)
     if not paths:
         return spark.createDataFrame([], "file_name string, line_no bigint, text string, received_at timestamp_ntz")
-    later_parts = [p for p in paths if _is_part(p) and not p.endswith(HEADER_PART)]
-    whole = [p for p in paths if p not in set(later_parts)]
-    frames = [spark.read.text(whole)] if whole else []
-    if later_parts:
-        frames.append(_lines_below_header(spark, later_parts))
-    raw = None
-    for lines in frames:
-        placed = lines.select(
-            F.col("value").alias("text"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_pos"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("_mtime"),
-        )
-        raw = placed if raw is None else raw.unionByName(placed)
-    # A part of a multi-part file belongs to the folder it sits in.
-    parent = F.regexp_extract("_path", r"/([^/]+\.csv)/part-[^/]*$", 1)
-    own = F.regexp_extract("_path", r"([^/]+)$", 1)
-    name = F.url_decode(F.regexp_replace(F.when(parent != "", parent).otherwise(own), r"\+", "%2B"))
+    raw = spark.read.text(paths).select(
+        F.col("value").alias("text"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("_mtime"),
+    )
+    name = F.url_decode(F.regexp_replace(F.regexp_extract("_path", r"([^/]+)$", 1), r"\+", "%2B"))
     named = raw.withColumn("file_name", name)
-    ranked = rank_within(named, ["file_name"], [F.col("_path").asc(), F.col("_block").asc(), F.col("_pos").asc()],
-                         "line_no")
+    ranked = rank_within(named, ["file_name"], [F.col("_block").asc(), F.col("_pos").asc()], "line_no")
     return ranked.select("file_name", "line_no", F.regexp_replace("text", "\r$", "").alias("text"),
                          F.col("_mtime").alias("received_at"))
 
 
 def _fields(text: Column) -> Column:
-    return F.split(text, FIELD_SPLIT, -1)
+    """The fields of a line, quotes included.
+
+    The line is cut at its quotes. Every other piece lies outside of them, and only commas there
+    separate fields. Time grows with the length of the line, whatever it holds.
+    """
+    pieces = F.transform(F.split(text, '"', -1), lambda piece, i: F.when(i % 2 == 0, F.translate(piece, ",", SEPARATOR)).otherwise(piece))
+    return F.when(text.contains('"'), F.split(F.array_join(pieces, '"'), SEPARATOR, -1)).otherwise(F.split(text, ",", -1))
 
 
 def _field(fields: Column, i: int) -> Column:
@@ -163,42 +131,57 @@ def _hadoop(spark: SparkSession, path: str):
 
 def _write_small_file(spark: SparkSession, path: str, text: str) -> None:
     _, fs, jpath = _hadoop(spark, path)
-    out = fs.create(jpath, False)
+    out = fs.create(jpath, True)
     try:
         out.write(bytearray(text, "utf-8"))
     finally:
         out.close()
 
 
-def _stage_csv_files(df: DataFrame, file_col: str, header: list[str], order: list[Column], staging: str,
+def _read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a file, or nothing when there is none."""
+    jvm, fs, jpath = _hadoop(spark, path)
+    if not fs.exists(jpath):
+        return ""
+    stream = fs.open(jpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def csv_record(fields: list[str]) -> Column:
+    """One CSV record of text columns: NULL is an empty field, empty text is "", and quotes stand only where needed."""
+    def field(name: str) -> Column:
+        c = F.col(name)
+        quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(c.isNull(), "").when((c == "") | c.rlike('[,"\r\n]'), quoted).otherwise(c)
+
+    return F.concat_ws(",", *[field(name) for name in fields])
+
+
+def csv_records(df: DataFrame, file_col: str, header: list[str], order: str, file_names: list[str]) -> DataFrame:
+    """The records of every file: (file_col, is_data, order, record), with one header for each name."""
+    data = df.select(file_col, F.lit(True).alias("is_data"), F.col(order).alias("_order"), csv_record(header).alias("record"))
+    names = df.sparkSession.createDataFrame([(n,) for n in file_names], f"`{file_col}` string").union(df.select(file_col)).distinct()
+    heads = names.select(file_col, F.lit(False).alias("is_data"), F.lit(None).cast(df.schema[order].dataType).alias("_order"),
+                         F.lit(",".join(header)).alias("record"))
+    return heads.unionByName(data)
+
+
+def _stage_csv_files(df: DataFrame, file_col: str, header: list[str], order: str, staging: str,
                      file_names: list[str]) -> dict[str, str]:
-    """Write one CSV "file" per value of ``file_col`` below ``staging``; returns where each name lies."""
+    """Write one CSV file per value of ``file_col`` below ``staging``; returns where each name lies."""
     spark = df.sparkSession
-    (
-        df.repartitionByRange(F.col(file_col), *order)
-        .sortWithinPartitions(F.col(file_col), *order)
-        .select(file_col, *header)
-        .write.mode("errorifexists")
-        .partitionBy(file_col)
-        .option("header", "true")
-        .option("emptyValue", "")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .csv(staging)
-    )
+    records = csv_records(df, file_col, header, order, file_names)
+    sorted_files = records.repartition(file_col).sortWithinPartitions(file_col, "is_data", "_order")
+    sorted_files.select(file_col, "record").write.mode("errorifexists").partitionBy(file_col).text(staging)
     jvm, fs, jstaging = _hadoop(spark, staging)
     unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
     staged = {}
-    for status in fs.listStatus(jstaging):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{file_col}="):
-            staged[unescape(name[len(file_col) + 1:])] = status.getPath().toString()
-    for i, name in enumerate(sorted(set(file_names) - set(staged))):
-        staged[name] = f"{staging}/no-rows-{i}"
-    for path in staged.values():
-        _write_small_file(spark, f"{path}/{HEADER_PART}", ",".join(header) + "\n")
+    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(jstaging, f"{file_col}=*/part-*")):
+        folder = status.getPath().getParent().getName()
+        staged[unescape(folder[len(file_col) + 1:])] = status.getPath().toString()
     return staged
 
 
@@ -211,28 +194,29 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def _put_in_place(spark: SparkSession, staged: dict[str, str], out_dir: str) -> None:
-    """Move staged files to their names in ``out_dir``, after moving earlier written files out of the way.
+    """Move staged files to their names in ``out_dir``, after moving the files written there before out of the way.
 
-    Plain files in the folder were not written here and stay, unless a new file needs their name.
+    Other files in the folder stay, unless a new file needs their name.
     """
-    _, fs, jbase = _hadoop(spark, out_dir)
+    jvm, fs, jbase = _hadoop(spark, out_dir)
+    before = set(_read_small_file(spark, f"{out_dir}/{WRITTEN}").splitlines())
+    _write_small_file(spark, f"{out_dir}/{WRITTEN}", "\n".join(sorted(before | set(staged))))
     earlier = f"{out_dir}/_earlier/{uuid.uuid4().hex}"
-    for status in fs.listStatus(jbase):
-        name = status.getPath().getName()
-        if name in staged or (status.isDirectory() and name.endswith(".csv")):
+    for name in sorted(before | set(staged)):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(jbase, name)):
             _move(spark, f"{out_dir}/{name}", f"{earlier}/{name}")
     for name, path in sorted(staged.items()):
         _move(spark, path, f"{out_dir}/{name}")
+    _write_small_file(spark, f"{out_dir}/{WRITTEN}", "\n".join(sorted(staged)))
 
 
-def write_csv_files(df: DataFrame, file_col: str, header: list[str], order: list[Column], out_dir: str,
+def write_csv_files(df: DataFrame, file_col: str, header: list[str], order: str, out_dir: str,
                     file_names: list[str] | None = None) -> None:
-    """Write the rows of ``df`` as one CSV "file" per value of ``file_col``, named by that value.
+    """Write the rows of ``df`` as one CSV file per value of ``file_col``, named by that value.
 
-    ``df`` holds the text fields named as ``header`` (NULL is written as an
-    empty field). Rows are range-partitioned on (file, order) so part files
-    follow the order. Names in ``file_names`` get a file even when they have
-    no rows. The files replace those written to ``out_dir`` before.
+    ``df`` holds the text fields named as ``header`` and the column ``order`` that its rows are
+    sorted by. Names in ``file_names`` get a file even when they have no rows. The files replace
+    those written to ``out_dir`` before.
     """
     base = out_dir.rstrip("/")
     staging = f"{base}/_staging-{uuid.uuid4().hex}"
@@ -252,37 +236,17 @@ def write_reports(ledger_text: DataFrame, bank_text: DataFrame, bank_reports: li
 
     base = out_dir.rstrip("/")
     staging = f"{base}/_staging-{uuid.uuid4().hex}"
-    order = [F.col("report_order").asc()]
-    staged = _stage_csv_files(ledger_text, "report", [c for c, _ in LEDGER_REPORT_FIELDS], order,
+    staged = _stage_csv_files(ledger_text, "report", [c for c, _ in LEDGER_REPORT_FIELDS], "report_order",
                               f"{staging}/ledger", [LEDGER_REPORT])
-    staged |= _stage_csv_files(bank_text, "report", [c for c, _ in BANK_REPORT_FIELDS], order,
+    staged |= _stage_csv_files(bank_text, "report", [c for c, _ in BANK_REPORT_FIELDS], "report_order",
                                f"{staging}/banks", bank_reports)
     _put_in_place(ledger_text.sparkSession, staged, base)
 
 
 def read_csv_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read back one written CSV "file" (a folder of ordered parts): text columns named by its header, in order."""
-    base = path.rstrip("/")
-    header = spark.read.text(f"{base}/{HEADER_PART}").first()[0]
-    names = header.split(",")
-    schema = ", ".join(f"`{n}` string" for n in names)
-    data = [p for p in feed_paths_in(spark, base) if not p.endswith(HEADER_PART)]
-    if not data:
-        return spark.createDataFrame([], schema)
-    rows = (
-        spark.read.schema(schema).option("header", "true").option("escape", '"').csv(data)
-        .withColumn("_path", F.col("_metadata.file_path"))
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    return rows.orderBy("_path", "_pos").drop("_path", "_pos")
-
-
-def feed_paths_in(spark: SparkSession, folder: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(p.getPath().toString() for p in (fs.globStatus(jvm.org.apache.hadoop.fs.Path(base, "part-*")) or [])
-                  if p.isFile())
+    """Read back one written CSV file in order, as text columns named by its header."""
+    rows = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").option("inferSchema", "false").csv(path)
+    return rows.withColumn("_pos", F.monotonically_increasing_id()).orderBy("_pos").drop("_pos")
 
 
 def read_system_csv(spark: SparkSession, folder: str) -> DataFrame:

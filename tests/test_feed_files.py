@@ -55,23 +55,37 @@ def test_written_files_replace_earlier_ones_and_suit_plain_readers(spark, scratc
         name = F.when(F.col("id") % 2 == 0, names[0]).otherwise(names[1])
         rows = spark.range(n).select(name.alias("f"), F.format_string("%04d", "id").alias("id"),
                                      F.lit(None).cast("string").alias("note"))
-        feeds.write_csv_files(rows.repartition(4), "f", ["id", "note"], [F.col("id")], out, ["empty.csv"])
+        feeds.write_csv_files(rows.repartition(4), "f", ["id", "note"], "id", out, ["empty.csv"])
 
     (scratch / "reports").mkdir()
     (scratch / "reports" / "own.csv").write_text("id,note\nkept,\n")
     write(["a.csv", "b.csv"], 600)
-    # Small ranges would otherwise be merged into one part.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        write(["a.csv", "c.csv"], 400)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    write(["a.csv", "c.csv"], 400)
     assert sorted(p.name for p in (scratch / "reports").glob("*.csv")) == ["a.csv", "c.csv", "empty.csv", "own.csv"]
-    parts = [p for p in (scratch / "reports" / "a.csv").glob("part-*")]
-    assert len(parts) > 2 and all(p.read_text().startswith("id,note\n") for p in parts)
+    assert (scratch / "reports" / "a.csv").read_text() == "id,note\n" + "".join(f"{i:04d},\n" for i in range(0, 400, 2))
+    assert (scratch / "reports" / "empty.csv").read_text() == "id,note\n"
     plain = spark.read.option("header", "true").csv(f"{out}/a.csv")
     assert sorted(r.id for r in plain.collect()) == [f"{i:04d}" for i in range(0, 400, 2)]
     assert spark.read.option("header", "true").csv(f"{out}/empty.csv").count() == 0
     raw = feeds.read_raw_lines(spark, out).where("file_name = 'a.csv'").orderBy("line_no").collect()
     assert [(r.line_no, r.text) for r in raw[:3]] == [(1, "id,note"), (2, "0000,"), (3, "0002,")]
     assert len(raw) == 201
+
+
+def test_records_are_quoted_only_where_needed(spark, scratch):
+    # Made-up values that need care in CSV.
+    values = [None, "", " a ", 'say "x"', "a,b", "two\nlines", "cr\r", "é'"]
+    rows = spark.createDataFrame([("q.csv", i, v, "z") for i, v in enumerate(values)], "f string, n int, a string, b string")
+    feeds.write_csv_files(rows, "f", ["a", "b"], "n", str(scratch / "quoted"))
+    want = ["a,b", ",z", '"",z', " a ,z", '"say ""x""",z', '"a,b",z', '"two\nlines",z', '"cr\r",z', "é',z"]
+    assert (scratch / "quoted" / "q.csv").read_bytes().decode() == "".join(r + "\n" for r in want)
+
+
+def test_line_with_very_many_quoted_fields_only_rejects_its_file(spark, scratch):
+    # A made-up broken line; the file beside it is fine.
+    folder = scratch / "many"
+    folder.mkdir()
+    (folder / "1.csv").write_text("h\n" + ",".join(['"a,b"'] * 100_000) + "\n")
+    (folder / "2.csv").write_text('h\n"T,1",5.00,DEBIT,2024-11-01 10:00:00\n')
+    typed = V.type_ledger_lines(feeds.read_system_csv(spark, str(folder))).collect()
+    assert {(r.file_name, r.trx_id, r.reason) for r in typed} == {("1.csv", "a,b", "field_count"), ("2.csv", "T,1", None)}

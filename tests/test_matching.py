@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import defaultdict
 from decimal import Decimal
 
@@ -112,36 +113,38 @@ def test_null_key_rows_never_pair(spark):
 
 
 def brute_discrepancy_pairs(ledger_rows, statement_rows, paired, tol=Decimal("1000.00"), lag=1):
-    """The near-miss rule restated with plain Python over small inputs."""
-    led = [r for r in ledger_rows if r.trx_id not in paired[0] and None not in (r.batch, r.transaction_time, r.type,
-                                                                                   r.amount)]
-    bank = [r for r in statement_rows if r.statement_id not in paired[1] and None not in (r.batch, r.date, r.type,
-                                                                                            r.amount)]
-    found = set()
-    while True:
-        asking, offers = defaultdict(list), defaultdict(list)
-        for b in bank:
-            offers[b.batch, b.type, b.date, b.amount].append(b.statement_id)
-        amounts = defaultdict(list)
-        for batch, kind, day, amount in offers:
-            amounts[batch, kind, day].append(amount)
-        for r in led:
-            days = [r.transaction_time.date() + dt.timedelta(days=d) for d in range(lag + 1)]
-            options = [(abs(r.amount - a), a, day) for day in days for a in amounts[r.batch, r.type, day] if a != r.amount]
-            if options and min(options)[0] <= tol:
-                diff, amount, day = min(options)
-                asking[r.batch, r.type, day, amount].append((diff, r.trx_id))
-        new = set()
-        for key, askers in asking.items():
-            new |= {(trx_id, line) for (_, trx_id), line in zip(sorted(askers), sorted(offers[key]))}
-        if not new:
-            return found
-        found |= new
-        led = [r for r in led if r.trx_id not in {t for t, _ in new}]
-        bank = [b for b in bank if b.statement_id not in {s for _, s in new}]
-
-
-def near_miss_case(spark, ledger, bank):
+    """The near-miss rule in plain Python: walk up the amounts of a day and keep the rows of every level."""
+    led = [r for r in ledger_rows if r.trx_id not in paired[0] and None not in (r.transaction_time, r.amount, r.type, r.batch)]
+    bank = [r for r in statement_rows if r.statement_id not in paired[1] and None not in (r.date, r.amount, r.type, r.batch)]
+    out = set()
+    for days in range(lag + 1):
+        groups = {}
+        for r in sorted(led, key=lambda r: r.trx_id, reverse=True):
+            groups.setdefault((r.batch, r.type, r.transaction_time.date()), []).append((r.amount, 0, r.trx_id))
+        for r in sorted(bank, key=lambda r: r.statement_id):
+            groups.setdefault((r.batch, r.type, r.date - dt.timedelta(days=days)), []).append((r.amount, 1, r.statement_id))
+        found = []
+        for rows in groups.values():
+            levels, balance = {}, 0
+            for row in sorted(rows, key=lambda r: r[:2]):
+                balance += row[1] == 0
+                levels.setdefault(balance, []).append(row)
+                balance -= row[1] == 1
+            for level in levels.values():
+                while level:
+                    n = next((i for i in range(1, len(level)) if level[i][0] - level[i - 1][0] > tol), len(level))
+                    run, level = level[:n], level[n:]
+                    if n % 2:
+                        total = lambda rows: sum(b[0] - a[0] for a, b in zip(rows[::2], rows[1::2]))
+                        run = min((run[:i] + run[i + 1:] for i in range(0, n, 2)), key=total)
+                    found += [sorted(two, key=lambda r: r[1]) for two in zip(run[::2], run[1::2])]
+        out |= {(a[2], b[2]) for a, b in found if a[0] != b[0]}
+        led = [r for r in led if r.trx_id not in {a[2] for a, _ in found}]
+        bank = [r for r in bank if r.statement_id not in {b[2] for _, b in found}]
+    return out
+
+
+def amount_rows(spark, ledger, bank):
     """Made-up unpaired rows of one day: ids and amounts of either side."""
     led = spark.createDataFrame(
         [(i, Decimal(a), "CREDIT", dt.datetime(2024, 11, 1, 9), "b") for i, a in ledger],
@@ -149,7 +152,11 @@ def near_miss_case(spark, ledger, bank):
     st = spark.createDataFrame(
         [(i, Decimal(a), "CREDIT", "X", dt.date(2024, 11, 1), "b") for i, a in bank],
         "statement_id string, amount decimal(12,2), type string, bank string, date date, batch string")
-    return {(r.trx_id, r.statement_id) for r in M.near_miss_pairs(led, st).collect()}
+    return led, st
+
+
+def near_miss_case(spark, ledger, bank):
+    return {(r.trx_id, r.statement_id) for r in M.near_miss_pairs(*amount_rows(spark, ledger, bank)).collect()}
 
 
 def test_tied_near_misses_all_pair(spark):
@@ -165,6 +172,47 @@ def test_left_over_near_misses_take_the_next_amount(spark):
     assert near_miss_case(spark, ledger, bank) == {("T0", "B0"), ("T1", "B1"), ("T2", "B2")}
 
 
+def least_total_difference(ledger, bank):
+    """Least sum of differences when the shorter of two amount lists is paired whole, by trying all splits."""
+    few, many = sorted([sorted(ledger), sorted(bank)], key=len)
+    best = [0] * (len(many) + 1)
+    for i, a in enumerate(few):
+        row = [float("inf")] * (len(many) + 1)
+        for j in range(i, len(many)):
+            row[j + 1] = min(row[j], best[j] + abs(a - many[j]))
+        best = row
+    return best[-1]
+
+
+def test_near_misses_have_the_least_total_difference(spark):
+    """Made-up amounts; a thousand rows a side that do not overlap are paired as fast as any others."""
+    pick = random.Random(4)
+    some = lambda n: [Decimal(pick.randrange(50000)) / 100 for _ in range(n)]
+    for ledger, bank in [(some(60), some(25)), (some(10), some(90)), (some(40), some(40)),
+                         ([Decimal(100) + Decimal(i) / 10 for i in range(1000)], [Decimal(500) + Decimal(i) / 10 for i in range(1000)])]:
+        bank = [b for b in bank if b not in set(ledger)]
+        led, st = amount_rows(spark, [(f"T{i}", a) for i, a in enumerate(ledger)], [(f"B{i}", b) for i, b in enumerate(bank)])
+        found = M.near_miss_pairs(led, st).collect()
+        assert len({r.trx_id for r in found}) == len({r.statement_id for r in found}) == len(found) == min(len(ledger), len(bank))
+        assert sum(r.abs_difference for r in found) == least_total_difference(ledger, bank)
+
+
+def test_no_two_rows_left_over_could_pair(stores):
+    led, st = stores
+    _, led_left, bank_left = M.match_with_leftovers(led, st)
+    pairs = M.near_miss_pairs(led_left, bank_left, max_lag_days=0).cache()
+    led_left, bank_left = M.unpaired(led_left, bank_left, pairs)
+    near = led_left.alias("l").join(bank_left.alias("b"), F.expr(
+        "l.batch = b.batch AND l.type = b.type AND to_date(l.transaction_time) = b.date AND abs(l.amount - b.amount) <= 1000"))
+    assert near.isEmpty()
+
+
+def test_candidates_of_hot_keys_are_dealt_out(stores):
+    led, st = stores
+    plain, dealt = M.match_candidates(led, st), M.match_candidates(led, st, hot_rows=20, pieces=3)
+    assert plain.exceptAll(dealt).isEmpty() and dealt.exceptAll(plain).isEmpty()
+
+
 def test_discrepancy_pairs_match_brute_force(stores):
     led, st = stores
     pairs = M.match_one_to_one(led, st).cache()

@@ -77,8 +77,8 @@ def test_reports_written_as_csv(spark, scratch):
     bri = feeds.read_csv_file(spark, f"{result.reports_path}/missing_bank_trx_bri.csv").collect()
     assert [r.statement_id for r in bri] == ["bri-3", "bri-2"]
     for bank in ("bca", "bni", "bri"):
-        parts = list((scratch / "reports" / f"missing_bank_trx_{bank}.csv").glob("part-*"))
-        assert parts and all(p.read_text().startswith("statement_id,amount,type,bank,date,batch\n") for p in parts)
+        text = (scratch / "reports" / f"missing_bank_trx_{bank}.csv").read_text()
+        assert text.startswith("statement_id,amount,type,bank,date,batch\n") and text.count("statement_id") == 1
 
 
 def test_rerun_changes_nothing(spark, scratch):
