@@ -98,11 +98,13 @@ def posteriors(texts: list[str], model: GramModel, evidence: float | None = None
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def fit(labelled: DataFrame, label: str, text: str, per_label: int, max_labels: int, order_by: str) -> GramModel | None:
+def fit(labelled: DataFrame, label: str, text: str, per_label: int, max_labels: int, order_by: str,
+        counts: dict[str, int] | None = None) -> GramModel | None:
     """Fit the model on about ``per_label`` documents of each of the ``max_labels`` commonest labels.
 
     Rows without a label or text teach nothing. Rows are picked by a hash of ``order_by``, so the
-    same table always gives the same model. Returns None where there is nothing to learn from.
+    same table always gives the same model. Where ``labelled`` is itself a sample, ``counts`` tells how
+    many documents of each label there are in all, which decides the priors. Returns None where there is nothing to learn from.
     """
     usable = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
     sizes = (
@@ -144,7 +146,8 @@ def fit(labelled: DataFrame, label: str, text: str, per_label: int, max_labels:
     grams = np.zeros((len(labels), 1 << BUCKET_BITS))
     grams[totals["label"], totals["bucket"]] = totals["n"]
     grams += 0.5
-    documents = np.array([next(r["count"] for r in sizes if r["label"] == x) for x in labels], dtype=float)
+    counts = counts or {r["label"]: r["count"] for r in sizes}
+    documents = np.array([counts[x] for x in labels], dtype=float)
     return GramModel(
         labels,
         np.log(documents / documents.sum()),

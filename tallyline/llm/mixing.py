@@ -10,6 +10,7 @@ numbers each.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +32,10 @@ MOST_STEPS = 60
 TOLERANCE = 1e-3
 
 
-def labelled_domains(documents: DataFrame, labels: DataFrame, per_domain: int) -> DataFrame:
-    """Text and domain of about ``per_domain`` labelled documents per domain: toxic, else good or poor.
+def labelled_domains(documents: DataFrame, labels: DataFrame, per_domain: int) -> tuple[DataFrame, dict[str, int]]:
+    """Text and domain of about ``per_domain`` labelled documents per domain, and the labels of each domain in all.
+
+    A labelled document is toxic, else good or poor.
 
     Of conflicting labels the worse one counts. Labels are picked by a hash of their ids before they
     meet the documents, so they are few enough to broadcast and no text is shuffled.
@@ -45,13 +48,13 @@ def labelled_domains(documents: DataFrame, labels: DataFrame, per_domain: int) -
     for name, size in sizes.items():
         share = F.when(F.col("domain") == name, per_domain / size).otherwise(share)
     picked = named.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    return documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    return documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), sizes
 
 
 def fit_domains(documents: DataFrame, labels: DataFrame, per_domain: int = DOCUMENTS_PER_DOMAIN) -> gb.GramModel | None:
     """Learn the domains from a bounded number of labelled documents each."""
-    taught = labelled_domains(documents, labels, per_domain)
-    return gb.fit(taught, "domain", "text", per_domain, len(TARGET_SHARES), "doc_id")
+    taught, sizes = labelled_domains(documents, labels, per_domain)
+    return gb.fit(taught, "domain", "text", per_domain, len(TARGET_SHARES), "doc_id", sizes)
 
 
 def memberships(texts: list[str | None], model: gb.GramModel) -> np.ndarray:
@@ -116,8 +119,10 @@ def fit_rates(members: DataFrame, labels: tuple[str, ...], shares: dict[str, flo
         reached = np.array([x or 0.0 for x in totals])
         goal = targets(reached, labels, shares, whole) if goal is None else goal
         if np.abs(reached - goal).sum() <= TOLERANCE * max(1.0, goal.sum()):
-            break
+            return steps
         steps.append(weights @ (reached - goal))
+    missed = ", ".join(f"{name} {got:.0f} for {want:.0f}" for name, got, want in zip(labels, reached, goal))
+    warnings.warn(f"the mix misses its targets after {MOST_STEPS} steps; tokens by domain: {missed}", stacklevel=2)
     return steps
 
 

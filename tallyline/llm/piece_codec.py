@@ -181,6 +181,7 @@ def task_codec(model: bytes) -> Iterator[PieceCodec]:
         yield own
     finally:
         own.words.clear()
+        own.compatible.clear()
 
 
 def with_piece_ids(documents: DataFrame, model: bytes) -> DataFrame:

@@ -56,12 +56,12 @@ def _share(part: Column, whole: Column) -> Column:
 
 
 def measures(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Add a struct column ``_m`` with the counts and ratios of each text; null texts count as empty.
+    """Each row as a struct ``document``, and the counts and ratios of its text as ``_m``; null texts count as empty.
 
     Repeated three-word windows are found by their 64-bit hashes. Only texts that repeat a window
     have their windows sorted, which brings equal ones together without comparing all pairs.
     """
-    split = documents.withColumn("_text", text_or_empty(text)).withColumns({
+    split = documents.select(F.struct("*").alias("document"), text_or_empty(text).alias("_text")).withColumns({
         "_words": F.filter(F.split("_text", SPACE), lambda w: w != ""),
         "_lines": F.filter(F.split("_text", "\n"), lambda line: line.rlike(WORD)),
     })
@@ -111,7 +111,7 @@ def measures(documents: DataFrame, text: str = "text") -> DataFrame:
         _share(count("n_dup_lines"), count("n_lines")).alias("duplicate_line_share"),
         _share(count("n_bullet_lines"), count("n_lines")).alias("bullet_line_share"),
         _share(count("n_ellipsis_lines"), count("n_lines")).alias("ellipsis_line_share"),
-    )).select(*documents.columns, "_m")
+    )).select("document", "_m")
 
 
 def base_failed(measured: Column) -> Column:
@@ -135,7 +135,7 @@ def judge(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """
     m = F.col("_m")
     return measures(documents.select("doc_id", "text")).select(
-        "doc_id",
+        "document.doc_id",
         *[m[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         base_failed(m).alias("base_failed"),
         (~base_failed(m) & passes(m, rules)).alias("kept"),
@@ -149,7 +149,7 @@ def keep_good(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
     # The optimizer moves filters below projections and would copy the measures into each condition,
     # but not past a column like this row number.
     measured = measures(documents).withColumn("_row", F.monotonically_increasing_id())
-    return measured.where((F.col("_row") >= 0) & ~base_failed(m) & passes(m, rules)).select(*documents.columns)
+    return measured.where((F.col("_row") >= 0) & ~base_failed(m) & passes(m, rules)).select("document.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,23 +100,30 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def index_entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Entries under which a set is indexed: single shingles, or also pairs with the top bit set."""
+def are_frequent(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    if not len(frequent):
+        return np.zeros(len(tokens), dtype=bool)
+    return frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
+
+
+def index_entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Entries under which a set is indexed: single shingles, or also pairs with the top bit set.
+
+    Beside each entry stands how many shingles of the set come before it. If it is the first one
+    that another set has too, that many shingles are not in the other set.
+    """
     n = len(tokens)
     if n < 2:
-        return tokens[:0]  # similar only to an equal set
-    is_frequent = np.zeros(n, dtype=bool)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-        is_frequent = frequent[at] == tokens
+        return tokens[:0], np.zeros(0, np.int64)  # similar only to an equal set
+    is_frequent = are_frequent(tokens, frequent)
     rare = tokens[~is_frequent]
     needed = n - -(-percent * n // 100) + 1
     if len(rare) >= needed:
-        return rare[:needed]
+        return rare[:needed], np.arange(needed)
     most_changes = (100 - percent) * n // percent
     common = tokens[is_frequent][: 2 * (most_changes - len(rare)) + 2]
     pairs = ((common[:-1] * MIX) ^ common[1:]) * MIX | np.uint64(1 << 63)
-    return np.concatenate([rare, pairs])
+    return np.concatenate([rare, pairs]), np.minimum(np.arange(len(rare) + len(pairs)), len(rare))
 
 
 def build_sets(documents: DataFrame, words: int = WORDS) -> DataFrame:
@@ -166,8 +173,11 @@ def frequent_shingles(sets: DataFrame) -> np.ndarray:
 def shared_entries(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
     """Index entries of the different sets, with the first set of the same entry beside each.
 
-    Returns (entry, set_id, n, first_id, first_n). Entries of one rare shingle that hold a single
-    set are left out. Combinations have the sign bit set; they are frequent by nature, so each is
+    The first set is the one with the fewest shingles before the entry: among near copies that is the
+    text they were made from, or the one closest to it, which links most of them.
+
+    Returns (entry, set_id, n, before, first_id, first_n, first_before). Entries of one rare
+    shingle that hold a single set are left out. Combinations have the sign bit set; they are frequent by nature, so each is
     split into SALTS parts with a first set of their own.
     """
     known = sets.sparkSession.sparkContext.broadcast(frequent)
@@ -177,27 +187,30 @@ def shared_entries(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataF
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
                 part = batch.slice(start, ROWS_AT_A_TIME)
-                entries, ids, sizes = [np.zeros(0, np.uint64)], [], []
+                entries, before, ids, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [], []
                 for set_id, n, tokens in zip(*(part.column(c).to_pylist() for c in ("set_id", "n", "tokens"))):
                     if set_id not in done:
                         done.add(set_id)
-                        entries.append(index_entries(unpacked(tokens), known.value, percent))
+                        own, places = index_entries(unpacked(tokens), known.value, percent)
+                        entries.append(own)
+                        before.append(places)
                         ids.append(set_id)
                         sizes.append(n)
                 lengths = [len(e) for e in entries[1:]]
                 columns = [np.repeat(np.array(x, np.int64), lengths) for x in (ids, sizes)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (np.concatenate(entries).view(np.int64), *columns)], ["entry", "set_id", "n"]
+                    [pa.array(x) for x in (np.concatenate(entries).view(np.int64), *columns, np.concatenate(before))],
+                    ["entry", "set_id", "n", "before"],
                 )
 
-    rows = sets.select("set_id", "n", "tokens").mapInArrow(emit, "entry long, set_id long, n long")
+    rows = sets.select("set_id", "n", "tokens").mapInArrow(emit, "entry long, set_id long, n long, before long")
     salt = F.when(F.col("entry") < 0, F.pmod("set_id", F.lit(SALTS))).otherwise(0)
     part = Window.partitionBy("entry", "salt")
-    member = F.struct("set_id", "n")
-    marked = rows.withColumn("salt", salt).withColumns({"low": F.min(member).over(part), "high": F.max("set_id").over(part)})
+    member = F.struct("before", "set_id", "n")
+    marked = rows.withColumn("salt", salt).withColumns({"low": F.min(member).over(part), "high": F.max("set_id").over(part), "least": F.min("set_id").over(part)})
     return stored(
-        marked.where((F.col("low.set_id") < F.col("high")) | (F.col("entry") < 0)).select(
-            "entry", "set_id", "n", F.col("low.set_id").alias("first_id"), F.col("low.n").alias("first_n")
+        marked.where((F.col("least") < F.col("high")) | (F.col("entry") < 0)).select(
+            "entry", "set_id", "n", "before", F.col("low.set_id").alias("first_id"), F.col("low.n").alias("first_n"), F.col("low.before").alias("first_before")
         ),
         "shared-entries",
     )
@@ -210,8 +223,8 @@ def _sized(percent: int, a: str, b: str):
 
 def first_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """Every set of an entry with the entry's first set: (a, b)."""
-    firsts = entries.where("entry < 0").select("entry", F.col("first_id").alias("set_id"), F.col("first_n").alias("n")).distinct()
-    lowest = firsts.groupBy("entry").agg(F.min(F.struct("set_id", "n")).alias("low"))
+    firsts = entries.where("entry < 0").select("entry", F.col("first_id").alias("set_id"), F.col("first_n").alias("n"), F.col("first_before").alias("before")).distinct()
+    lowest = firsts.groupBy("entry").agg(F.min(F.struct("before", "set_id", "n")).alias("low"))
     between = firsts.join(lowest, "entry").select(
         "set_id", "n", F.col("low.set_id").alias("first_id"), F.col("low.n").alias("first_n")
     )
@@ -223,16 +236,21 @@ def first_pairs(entries: DataFrame, percent: int) -> DataFrame:
 
 
 def pairs_between(entries: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share an entry but not yet a component: (a, b)."""
+    """Pairs of sets that share an entry but not yet a component: (a, b).
+
+    Each pair is looked for at the first entry it shares only. There, the shingles before the entry
+    are known to differ, and where too many do, the sets cannot be similar.
+    """
     placed = (
-        entries.select("entry", "set_id", "n").join(components, entries["set_id"] == components["node"], "left")
-        .select("entry", "set_id", "n", F.coalesce("root", "set_id").alias("root"))
+        entries.select("entry", "set_id", "n", "before").join(components, entries["set_id"] == components["node"], "left")
+        .select("entry", "set_id", "n", (F.col("n") - F.col("before")).alias("rest"), F.coalesce("root", "set_id").alias("root"))
     )
     open_entries = placed.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     members = checkpointed(placed.join(open_entries.select("entry"), "entry"))
-    other = members.toDF("entry", "other_id", "other_n", "other_root")
+    other = members.toDF("entry", "other_id", "other_n", "other_rest", "other_root")
+    enough = (100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("n") + F.col("other_n"))
     return (
-        members.join(other, "entry").where((F.col("root") < F.col("other_root")) & _sized(percent, "n", "other_n"))
+        members.join(other, "entry").where((F.col("root") < F.col("other_root")) & enough)
         .select(F.least("set_id", "other_id").alias("a"), F.greatest("set_id", "other_id").alias("b")).distinct()
     )
 
@@ -317,15 +335,15 @@ def keep_one_per_group(documents: DataFrame, words: int = WORDS, percent: int =
     The row with the smallest id stays, and one without an id only if no row of its group has one.
     Rows are told apart by a stored number of their own, since ids may be missing or repeated.
     """
-    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent)
-    ids = rows.select("_row", F.col("doc_id").alias("id"))
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("document")), "numbered-documents")
+    groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "document.text"), words, percent)
+    ids = rows.select("_row", F.col("document.doc_id").alias("id"))
     members = checkpointed(
         groups.where("n_shingles > 0").join(ids, F.col("doc_id") == F.col("_row")).select("component_id", "id", "_row")
     )
     kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row")).alias("first")).select("first._row")
     others = members.select("_row").join(kept, "_row", "left_anti")
-    return rows.join(others, "_row", "left_anti").select(*documents.columns)
+    return rows.join(others, "_row", "left_anti").select("document.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,19 +11,26 @@ import tallyline
 from tallyline.session import work_path
 
 
-def let_tasks_import_package(spark: SparkSession) -> None:
-    """Put this package's folder on the Python path of the session's tasks.
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_PER_BATCH = 1000
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Put this package's folder on the Python path of the session's tasks, and keep batches of texts small.
 
     Sessions on one machine then work from any working folder. A cluster needs the package
-    installed on its executors, where the added path does no harm.
+    installed on its executors, where the added path does no harm. Spark hands Python 10,000 rows at
+    a time unless told otherwise, which for long texts fills the memory on both sides.
     """
+    if int(spark.conf.get(ARROW_ROWS)) > TEXTS_PER_BATCH:
+        spark.conf.set(ARROW_ROWS, str(TEXTS_PER_BATCH))
     root = str(Path(tallyline.__file__).resolve().parent.parent)
     spark.sparkContext.environment.setdefault("PYTHONPATH", root)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a tables folder; any path Spark can read will do."""
-    let_tasks_import_package(spark)
+    prepare_tasks(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -34,14 +34,38 @@ def _squared(vectors: np.ndarray, ids: np.ndarray, points: np.ndarray) -> np.nda
     return found
 
 
-def beam_search(vectors: np.ndarray, graph: np.ndarray, start: int, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and squared distances of the ``beam`` nearest vectors met from ``start``, nearest first."""
+def entry_points(graph: np.ndarray, nodes: np.ndarray, starts: list[int]) -> list[int]:
+    """``starts`` and one more node for every part of the graph that they do not lead to."""
+    seen = np.zeros(len(graph), dtype=bool)
+
+    def visit(node: int) -> None:
+        edge = np.array([node])
+        while len(edge):
+            seen[edge] = True
+            near = np.unique(graph[edge])
+            edge = near[(near >= 0) & ~seen[near]]
+
+    for start in starts:
+        visit(start)
+    found = list(starts)
+    for node in nodes:
+        if not seen[node]:
+            found.append(int(node))
+            visit(node)
+    return found
+
+
+def beam_search(vectors: np.ndarray, graph: np.ndarray, starts: list[int], points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and squared distances of the ``beam`` nearest vectors met from each point's nearest starts, nearest first."""
     count = len(points)
     ids = np.full((count, beam), -1, dtype=np.int64)
-    far = np.full((count, beam), np.inf, dtype=np.float32)
+    far = np.full((count, beam), np.inf)
     done = np.zeros((count, beam), dtype=bool)
-    ids[:, 0] = start
-    far[:, 0] = _squared(vectors, ids[:, :1], points)[:, 0]
+    first = min(len(starts), max(1, beam // 4))
+    entries = np.array(starts)
+    apart = np.stack([((points - vectors[s]) ** 2).sum(axis=1) for s in starts], axis=1)
+    order = np.argsort(apart, axis=1, kind="stable")[:, :first]
+    ids[:, :first], far[:, :first] = entries[order], np.take_along_axis(apart, order, axis=1)
     active = np.arange(count)
     while len(active):
         waiting = ~done[active] & (ids[active] >= 0)
@@ -84,22 +108,26 @@ def robust_prune(
     return chosen
 
 
-def build_graph(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM, relaxation: float = RELAXATION) -> tuple[np.ndarray, int]:
-    """The graph of distinct vectors (a row of out-neighbours each, filled up with -1) and its start."""
+def build_graph(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM, relaxation: float = RELAXATION) -> tuple[np.ndarray, list[int]]:
+    """The graph of distinct vectors (a row of out-neighbours each, filled up with -1) and its starts.
+
+    Far clusters can lose all edges from outside to nearer neighbours. Each such part has a start of its own.
+    """
     count = len(vectors)
     graph = np.full((count, degree), -1, dtype=np.int64)
     centre = vectors.mean(axis=0, keepdims=True)
     start = int(((vectors - centre) ** 2).sum(axis=1).argmin())
     order = np.random.default_rng(0).permutation(count)
     order = np.concatenate([[start], order[order != start]])
-    at = 1
+    at, starts = 1, [start]
     while at < count:
         new = order[at : at + min(at, SEARCH_BATCH)]
-        ids, far = beam_search(vectors, graph, start, vectors[new], beam)
+        ids, far = beam_search(vectors, graph, starts, vectors[new], beam)
         graph[new] = robust_prune(vectors, new, ids, far, degree, relaxation)
         _link_back(vectors, graph, new, degree, relaxation)
         at += len(new)
-    return graph, start
+        starts = entry_points(graph, order[:at], [start])
+    return graph, starts
 
 
 def _link_back(vectors: np.ndarray, graph: np.ndarray, new: np.ndarray, degree: int, relaxation: float) -> None:
@@ -133,14 +161,13 @@ class ShardIndex:
         self.vectors, node = np.unique(vectors[order].astype(np.float64), axis=0, return_inverse=True)
         self.members = np.argsort(node.ravel(), kind="stable")
         self.first = np.concatenate([[0], np.cumsum(np.bincount(node.ravel(), minlength=len(self.vectors)))])
-        self.small = self.vectors.astype(np.float32)
-        self.graph, self.start = build_graph(self.small)
+        self.graph, self.starts = build_graph(self.vectors)
 
     def nearest(self, query_ids: np.ndarray, points: np.ndarray, count: int) -> Iterator[tuple[int, int, float]]:
         """(query, vec_id, distance) of the ``count`` nearest found, other than the query itself."""
         for at in range(0, len(points), SEARCH_BATCH):
             batch = points[at : at + SEARCH_BATCH].astype(np.float64)
-            found, _ = beam_search(self.small, self.graph, self.start, batch.astype(np.float32), max(BEAM, 2 * count))
+            found, _ = beam_search(self.vectors, self.graph, self.starts, batch, max(BEAM, 2 * count))
             for query, point, nodes in zip(query_ids[at : at + SEARCH_BATCH], batch, found):
                 nodes = nodes[nodes >= 0]
                 exact = np.sqrt(((self.vectors[nodes] - point) ** 2).sum(axis=1))

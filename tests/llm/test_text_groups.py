@@ -53,7 +53,7 @@ def test_entries_meet_for_all_similar_sets():
             a = np.sort(pick.choice(universe, n, replace=False))
             b = np.union1d(np.delete(a, pick.integers(0, n, size=n // 12)), pick.choice(universe, n // 12, replace=False))
             if shingle_join.similar(a, b, 85) and not np.array_equal(a, b):
-                x, y = (shingle_join.index_entries(s, frequent, 85) for s in (a, b))
+                x, y = (shingle_join.index_entries(s, frequent, 85)[0] for s in (a, b))
                 assert len(np.intersect1d(x, y)), (n, len(frequent))
                 assert shingle_join.may_be_similar(shingle_join.parity_bitmap(a), shingle_join.parity_bitmap(b), len(a) + len(b), 85)
 
@@ -108,3 +108,26 @@ def test_vector_search_recall_and_odd_vectors(spark):
         assert len(got[query]) == 10 and query not in got[query]
     assert np.mean(hits) >= 0.9 and got[700] == list(range(701, 711))
     assert not any(r.query_id >= 5000 or r.vec_id >= 5000 for r in found)
+
+
+def nearest_recall(spark, values, every):
+    """Share of the true ten nearest that the search finds, by brute force on made-up vectors."""
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(values)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = vector_graph.search(table, table.where(F.col("vec_id") % every == 0)).collect()
+    exact = np.array([v for _, v in rows], dtype=np.float32).astype(np.float64)
+    hits = 0
+    for query in range(0, len(rows), every):
+        apart = np.sqrt(((exact - exact[query]) ** 2).sum(axis=1))
+        apart[query] = np.inf
+        true = {int(i) for i in np.lexsort((np.arange(len(rows)), apart))[:10]}
+        hits += len(true & {r.vec_id for r in found if r.query_id == query})
+    return hits / (10 * len(range(0, len(rows), every)))
+
+
+def test_far_clusters_and_huge_values_are_searched(spark):
+    draw = np.random.default_rng(8)
+    clusters = draw.normal(size=(40, 16)) * 100
+    values = clusters[draw.integers(0, 40, 4000)] + draw.normal(size=(4000, 16))
+    assert nearest_recall(spark, values, 50) >= 0.9
+    assert nearest_recall(spark, draw.normal(size=(300, 4)) * 1e25, 30) >= 0.9
