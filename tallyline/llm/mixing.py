@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm import gram_bayes as gb
-from tallyline.llm.tables import read_table, stored
+from tallyline.llm.tables import read_table, stored, unused_name
 
 #: Share of the tokens that the mix should have from each domain.
 TARGET_SHARES = {"good": 0.85, "poor": 0.05, "toxic": 0.10}
@@ -152,7 +152,7 @@ def mix(documents: DataFrame, labels: DataFrame, shares: dict[str, float] = TARG
             yield batch.select(range(width)).take(pa.array(taken))
 
     # The text is hashed too, so that rows without an id or with a repeated one get draws of their own.
-    return documents.select("*", F.xxhash64("doc_id", "text").alias("_hash")).mapInArrow(repeat, documents.schema)
+    return documents.select("*", F.xxhash64("doc_id", "text").alias(unused_name(documents))).mapInArrow(repeat, documents.schema)
 
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:

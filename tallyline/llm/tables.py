@@ -39,6 +39,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def unused_name(df: DataFrame) -> str:
+    """A column name that ``df`` does not have."""
+    return "_" * (1 + max(map(len, df.columns)))
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the third of documents kept out of training: crc32 of the id as text leaves 1 modulo 3."""
     as_text = F.coalesce(F.col(doc_id).cast("string"), F.lit(""))
