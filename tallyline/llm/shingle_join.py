@@ -38,6 +38,7 @@ LEAST_FREQUENT = 20
 MOST_FREQUENT = 1 << 21
 ROWS_AT_A_TIME = 1000
 TOKEN_BYTES = 6
+COUNTED_AT_A_TIME = 1 << 22
 SALTS = 64
 FILTER_BITS = 1 << 26
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -106,24 +107,25 @@ def are_frequent(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
 
 
-def index_entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def index_entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Entries under which a set is indexed: single shingles, or also pairs with the top bit set.
 
-    Beside each entry stands how many shingles of the set come before it. If it is the first one
-    that another set has too, that many shingles are not in the other set.
+    Beside each entry stands how many single shingles and how many pairs of the set come before it. If
+    it is the first entry that another set has too, the other set has none of these.
     """
     n = len(tokens)
     if n < 2:
-        return tokens[:0], np.zeros(0, np.int64)  # similar only to an equal set
+        return tokens[:0], np.zeros(0, np.int64), np.zeros(0, np.int64)  # similar only to an equal set
     is_frequent = are_frequent(tokens, frequent)
     rare = tokens[~is_frequent]
     needed = n - -(-percent * n // 100) + 1
     if len(rare) >= needed:
-        return rare[:needed], np.arange(needed)
+        return rare[:needed], np.arange(needed), np.zeros(needed, np.int64)
     most_changes = (100 - percent) * n // percent
     common = tokens[is_frequent][: 2 * (most_changes - len(rare)) + 2]
     pairs = ((common[:-1] * MIX) ^ common[1:]) * MIX | np.uint64(1 << 63)
-    return np.concatenate([rare, pairs]), np.minimum(np.arange(len(rare) + len(pairs)), len(rare))
+    places = np.arange(len(rare) + len(pairs))
+    return np.concatenate([rare, pairs]), np.minimum(places, len(rare)), np.maximum(places - len(rare), 0)
 
 
 def build_sets(documents: DataFrame, words: int = WORDS) -> DataFrame:
@@ -150,17 +152,25 @@ def build_sets(documents: DataFrame, words: int = WORDS) -> DataFrame:
 def frequent_shingles(sets: DataFrame) -> np.ndarray:
     """The class of frequent shingles, sorted; at most MOST_FREQUENT of them.
 
-    Each task counts some thousand documents at a time and reports what it met three times or more. Any class gives
+    Each task counts COUNTED_AT_A_TIME shingles at a time and reports what it met more than once. Any class gives
     the same links: it only decides which entries are used to find them.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def repeated(parts: list[bytes]) -> pa.RecordBatch:
+            tokens, counts = np.unique(unpacked(b"".join(parts)), return_counts=True)
+            often = counts > 1
+            return pa.RecordBatch.from_arrays([pa.array(tokens[often].astype(np.int64)), pa.array(counts[often])], ["token", "n"])
+
+        parts, size = [], 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 4 * ROWS_AT_A_TIME):
-                part = batch.column("tokens").slice(start, 4 * ROWS_AT_A_TIME).to_pylist()
-                tokens, counts = np.unique(unpacked(b"".join(part)), return_counts=True)
-                often = counts >= 3
-                yield pa.RecordBatch.from_arrays([pa.array(tokens[often].astype(np.int64)), pa.array(counts[often])], ["token", "n"])
+            for tokens in batch.column("tokens").to_pylist():
+                parts.append(tokens)
+                size += len(tokens)
+                if size >= COUNTED_AT_A_TIME * TOKEN_BYTES:
+                    yield repeated(parts)
+                    parts, size = [], 0
+        yield repeated(parts)
 
     least = max(LEAST_FREQUENT, int(FREQUENT_SHARE * sets.count()))
     found = (
@@ -176,7 +186,7 @@ def shared_entries(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataF
     The first set is the one with the fewest shingles before the entry: among near copies that is the
     text they were made from, or the one closest to it, which links most of them.
 
-    Returns (entry, set_id, n, before, first_id, first_n, first_before). Entries of one rare
+    Returns (entry, set_id, n, before, pairs_before, first_id, first_n, first_before). Entries of one rare
     shingle that hold a single set are left out. Combinations have the sign bit set; they are frequent by nature, so each is
     split into SALTS parts with a first set of their own.
     """
@@ -187,30 +197,29 @@ def shared_entries(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataF
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
                 part = batch.slice(start, ROWS_AT_A_TIME)
-                entries, before, ids, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [], []
+                found, ids, sizes = [index_entries(np.zeros(0, np.uint64), known.value, percent)], [], []
                 for set_id, n, tokens in zip(*(part.column(c).to_pylist() for c in ("set_id", "n", "tokens"))):
                     if set_id not in done:
                         done.add(set_id)
-                        own, places = index_entries(unpacked(tokens), known.value, percent)
-                        entries.append(own)
-                        before.append(places)
+                        found.append(index_entries(unpacked(tokens), known.value, percent))
                         ids.append(set_id)
                         sizes.append(n)
-                lengths = [len(e) for e in entries[1:]]
+                lengths = [len(f[0]) for f in found[1:]]
+                entries, before, pairs_before = (np.concatenate(x) for x in zip(*found))
                 columns = [np.repeat(np.array(x, np.int64), lengths) for x in (ids, sizes)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (np.concatenate(entries).view(np.int64), *columns, np.concatenate(before))],
-                    ["entry", "set_id", "n", "before"],
+                    [pa.array(x) for x in (entries.view(np.int64), *columns, before, pairs_before)],
+                    ["entry", "set_id", "n", "before", "pairs_before"],
                 )
 
-    rows = sets.select("set_id", "n", "tokens").mapInArrow(emit, "entry long, set_id long, n long, before long")
+    rows = sets.select("set_id", "n", "tokens").mapInArrow(emit, "entry long, set_id long, n long, before long, pairs_before long")
     salt = F.when(F.col("entry") < 0, F.pmod("set_id", F.lit(SALTS))).otherwise(0)
     part = Window.partitionBy("entry", "salt")
     member = F.struct("before", "set_id", "n")
     marked = rows.withColumn("salt", salt).withColumns({"low": F.min(member).over(part), "high": F.max("set_id").over(part), "least": F.min("set_id").over(part)})
     return stored(
         marked.where((F.col("least") < F.col("high")) | (F.col("entry") < 0)).select(
-            "entry", "set_id", "n", "before", F.col("low.set_id").alias("first_id"), F.col("low.n").alias("first_n"), F.col("low.before").alias("first_before")
+            "entry", "set_id", "n", "before", "pairs_before", F.col("low.set_id").alias("first_id"), F.col("low.n").alias("first_n"), F.col("low.before").alias("first_before")
         ),
         "shared-entries",
     )
@@ -238,17 +247,21 @@ def first_pairs(entries: DataFrame, percent: int) -> DataFrame:
 def pairs_between(entries: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share an entry but not yet a component: (a, b).
 
-    Each pair is looked for at the first entry it shares only. There, the shingles before the entry
-    are known to differ, and where too many do, the sets cannot be similar.
+    Two similar sets have to meet at the first entry they share. There, all shingles before the entry are
+    known to differ. So do some of the frequent ones, if pairs come before it: one differing shingle
+    spoils two pairs of its own set and one of the other at most. Where too many differ, the sets cannot
+    be similar.
     """
     placed = (
-        entries.select("entry", "set_id", "n", "before").join(components, entries["set_id"] == components["node"], "left")
-        .select("entry", "set_id", "n", (F.col("n") - F.col("before")).alias("rest"), F.coalesce("root", "set_id").alias("root"))
+        entries.select("entry", "set_id", "n", "before", "pairs_before").join(components, entries["set_id"] == components["node"], "left")
+        .select("entry", "set_id", "n", "before", (3 * F.col("before") + F.col("pairs_before")).alias("thirds"), F.coalesce("root", "set_id").alias("root"))
     )
     open_entries = placed.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     members = checkpointed(placed.join(open_entries.select("entry"), "entry"))
-    other = members.toDF("entry", "other_id", "other_n", "other_rest", "other_root")
-    enough = (100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("n") + F.col("other_n"))
+    other = members.toDF("entry", "other_id", "other_n", "other_before", "other_thirds", "other_root")
+    both, rest = F.col("n") + F.col("other_n"), F.least(F.col("n") - F.col("before"), F.col("other_n") - F.col("other_before"))
+    enough = ((100 + percent) * rest >= percent * both) & (
+        (100 + percent) * (F.col("thirds") + F.col("other_thirds")) <= 3 * (100 - percent) * both)
     return (
         members.join(other, "entry").where((F.col("root") < F.col("other_root")) & enough)
         .select(F.least("set_id", "other_id").alias("a"), F.greatest("set_id", "other_id").alias("b")).distinct()
