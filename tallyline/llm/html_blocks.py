@@ -32,9 +32,21 @@ IMPLIED_ENDS = {
     "tr": (CELLS | {"tr"}, {"table"}),
     **dict.fromkeys(SECTIONS, (CELLS | {"tr"} | SECTIONS, {"table"})),
 }
+#: Parts of class names that tell of a state or of something elsewhere on the page, like has-sidebar or comments-open.
+STATES = frozenset("has no not with without is open opened closed enabled disabled on off status".split())
 EMPTY = {"hr", "br", "img", "input", "meta", "link", "wbr", "source", "area", "base", "col", "embed", "track"}
 
 
+def name_words(attributes: str) -> frozenset[str]:
+    """Words of an element's classes, id and role, whole and by their parts, less names that tell of a state."""
+    found = set()
+    for whole in " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower().split():
+        parts = re.split("[_-]+", whole)
+        if not STATES.intersection(parts):
+            found.update((whole, *parts))
+    return frozenset(found)
+
+
 @dataclass(slots=True)
 class Element:
     name: str
@@ -56,9 +68,20 @@ class _Reader:
     pieces: list[str] = field(default_factory=list)
     links: int = 0
     linked_chars: int = 0
+    hidden: str = ""
+    depth: int = 0
+
+    def inline(self, closes: str, name: str, hides: bool) -> None:
+        """Leave out the text of an inline element that hides it, up to its end or that of the block."""
+        if self.hidden:
+            if name == self.hidden:
+                self.depth += -1 if closes else 1
+                self.hidden = name if self.depth else ""
+        elif hides and not closes:
+            self.hidden, self.depth = name, 1
 
     def text(self, raw: str) -> None:
-        if raw:
+        if raw and not self.hidden:
             text = unescape(raw) if "&" in raw else raw
             self.pieces.append(text)
             if self.links:
@@ -70,6 +93,7 @@ class _Reader:
             if text:
                 self.blocks.append(Block(text, self.linked_chars, self.element))
             self.pieces, self.linked_chars = [], 0
+        self.hidden = ""
 
     def open(self, name: str, attributes: str) -> None:
         self.end_block()
@@ -83,9 +107,7 @@ class _Reader:
                     self.element = found.parent
                 found = found.parent
         if name not in EMPTY:
-            names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower() if attributes else ""
-            words = frozenset(names.split()) | frozenset(re.split(r"[\s_-]+", names)) if names else frozenset()
-            self.element = Element(name, words, self.element)
+            self.element = Element(name, name_words(attributes) if attributes else frozenset(), self.element)
 
     def close(self, name: str) -> None:
         self.end_block()
@@ -96,9 +118,11 @@ class _Reader:
             self.element = found.parent
 
 
-def page_blocks(html: str) -> list[Block]:
+def page_blocks(html: str, hides: frozenset[str] = frozenset()) -> list[Block]:
     """The page's text blocks in order, markup removed and white space inside a block made one space.
 
+    Inline elements with one of the names in ``hides``, or with a class of that name, are left out.
+
     A tag that never ends takes the rest of the page with it, as in browsers, and so does a comment.
     """
     page, at, end = _Reader(), 0, len(html)
@@ -129,7 +153,10 @@ def page_blocks(html: str) -> list[Block]:
             page.close(name) if closes else page.open(name, attributes)
         elif name == "br":
             page.text(" ")
-        elif name == "a":
-            page.links = 0 if closes else 1
+        else:
+            if name == "a":
+                page.links = 0 if closes else 1
+            if hides and name not in EMPTY:
+                page.inline(closes, name, name in hides or bool(attributes) and not hides.isdisjoint(name_words(attributes)))
     page.end_block()
     return page.blocks

@@ -25,23 +25,29 @@ BOILERPLATE = frozenset(
     "alert comment comments disqus replies share sharing social related recommended subscribe newsletter signup login search "
     "pagination pager toolbar widget".split()
 )
+#: Names that may also tell what an article is about. They cannot leave a page without any text.
+AMBIGUOUS = frozenset("social related search share sharing notice notices alert form menu widget recommended banner".split())
+#: Names of headers, which hold no main text outside of an article.
+HEADERS = frozenset("header masthead".split())
+#: Inline elements that are left out of the text around them.
+HIDDEN = BOILERPLATE - AMBIGUOUS | {"label"}
 CONTENT = frozenset("article main content post entry story articlebody".split())
 #: Weights of the classifier, in log odds for content.
 IN_BOILERPLATE, IN_CONTENT, LINKED, LONG, SENTENCE, BASE = -9.0, 5.0, -4.0, 1.5, 1.0, -1.0
 NEXT_TO, SAME_PARENT = 0.4, 0.8
 
 
-def _own_place(element: Element, above: float) -> float:
+def _own_place(element: Element, above: float, ignored: frozenset[str]) -> float:
     """Log odds that an element's place gives its text, from those of its parent's place."""
-    names = element.words | {element.name}
+    names = element.words - ignored | {element.name}
     if names & BOILERPLATE and element.name not in ("html", "body", "article", "main") or element.words & {"comment", "comments"}:
         return IN_BOILERPLATE
-    if element.name == "header" and above <= 0:
+    if names & HEADERS and above <= 0 and element.name not in ("html", "body", "article", "main"):
         return IN_BOILERPLATE  # the page's header; an article's own header holds its title
     return IN_CONTENT if above >= 0 and names & CONTENT else above
 
 
-def _place(element: Element, known: dict[int, float]) -> float:
+def _place(element: Element, known: dict[int, float], ignored: frozenset[str]) -> float:
     """The same from all elements around it, at any depth: any boilerplate around it outweighs content."""
     inside = []
     while element.parent is not None and id(element) not in known:
@@ -49,15 +55,15 @@ def _place(element: Element, known: dict[int, float]) -> float:
         element = element.parent
     found = known.get(id(element), 0.0)
     for element in reversed(inside):
-        found = known[id(element)] = _own_place(element, found)
+        found = known[id(element)] = _own_place(element, found, ignored)
     return found
 
 
-def content_odds(blocks: list[Block]) -> list[float]:
-    """The classifier: log odds of each block for being content."""
+def content_odds(blocks: list[Block], ignored: frozenset[str] = frozenset()) -> list[float]:
+    """The classifier: log odds of each block for being content, without regard to ``ignored`` class names."""
     known: dict[int, float] = {}
     return [
-        BASE + _place(b.element, known) + LINKED * b.linked_chars / len(b.text) + LONG * min(1.0, len(b.text) / 100)
+        BASE + _place(b.element, known, ignored) + LINKED * b.linked_chars / len(b.text) + LONG * min(1.0, len(b.text) / 100)
         + SENTENCE * (b.text[-1] in ".!?…\"'”»")
         for b in blocks
     ]
@@ -113,8 +119,12 @@ def minimum_cut(to_source: list[float], to_sink: list[float], edges: list[tuple[
 
 def main_text(html: str | None) -> str:
     """The page's main text: content blocks in page order, separated by an empty line."""
-    blocks = page_blocks(html or "")
-    odds = content_odds(blocks)
+    blocks = page_blocks(html or "", HIDDEN)
+    return _content(blocks, content_odds(blocks)) or _content(blocks, content_odds(blocks, AMBIGUOUS))
+
+
+def _content(blocks: list[Block], odds: list[float]) -> str:
+    """The blocks on the content side of the cheapest cut."""
     edges, last_of = [], {}
     for i, block in enumerate(blocks):
         parent = id(block.element.parent)

@@ -112,3 +112,18 @@ def test_encoded_answers_are_read_and_their_headers_kept(coding, encode):
         facts = warc.split_record(metadata["record"])[1].decode().split("\r\n")
         assert {"title: T & U", "outlink: http://example.org/x?a=1&b", "source-WARC-IP-Address: 192.0.2.1", "http-status-line: HTTP/1.1 200 OK",
                 f"http-Content-Encoding: {coding}", "http-Set-Cookie: a=1", "http-Set-Cookie: b=2"} <= set(facts)
+
+
+def test_class_names_of_wrappers_do_not_empty_a_page():
+    text = "A paragraph that says enough about its subject to be the main text of a page, and ends here."
+    for wrapper in ['body class="single comments-open"', 'article class="post comment-status-open"', 'div class="wrap has-sidebar"',
+                    'div id="content" class="no-sidebar"', 'div class="page-with-menu"', 'section class="social science"']:
+        assert main_text.main_text(f"<{wrapper}><p>{text}</p></{wrapper.split()[0]}>") == text, wrapper
+
+
+def test_furniture_inside_and_around_text_goes():
+    text = "A paragraph that says enough about its subject to be the main text of a page, and ends here."
+    for extra in ["<button>Subscribe now</button>", '<span class="ad">Buy <span>it</span> now!</span>', "<label>Your name</label>"]:
+        assert main_text.main_text(f"<article><p>{text} {extra}</p></article>") == text, extra
+    for extra in ['<div class="header">The Daily Page</div>', '<div id="masthead">News since 1900.</div>', "<button>Menu</button>"]:
+        assert main_text.main_text(f"<body>{extra}<article><p>{text}</p></article></body>") == text, extra
