@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
-import re
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,17 @@ DICTIONARY_DOCUMENTS = 2000
 DICTIONARY_IDS = 2048
 DICTIONARY_BYTES = 64 << 10
 REMEMBERED = 1_000_000
+MARKS = frozenset(",.;:!?")
+
+
+def _byte_letters() -> dict[int, str]:
+    """How byte-level BPE spells each byte: visible Latin-1 characters as they are, the others by letters from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(0x100) if b not in visible]
+    return {b: chr(b) if b in visible else chr(0x100 + hidden.index(b)) for b in range(0x100)}
+
+
+BYTE_LETTERS = _byte_letters()
 
 
 class WordMemory:
@@ -56,15 +68,18 @@ class WordMemory:
 
     def word(self, text: str) -> bytes:
         ids = []
-        if text[:1] == " " and text[1:].isascii() and text[1:].isalpha():
-            parts = ["Ġ" + text[1:]]  # letters stay together, and byte-level BPE writes a space so
+        letters, mark = (text[1:-1], text[-1]) if text[-1:] in MARKS else (text[1:], "")
+        if text[:1] == " " and letters.isalpha():
+            # Letters stay together, a mark after them stands alone, and byte-level BPE writes a space as Ġ.
+            spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+            parts = ["Ġ" + spelled, mark] if mark else ["Ġ" + spelled]
         else:
             parts = [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
         for part in parts:
             known = self.parts.get(part)
             if known is None:
                 found = self.tokenizer.model.tokenize(part)
-                known = self.parts[part] = np.array([t.id for t in found], dtype="<u4").tobytes()
+                known = self.parts[part] = pack(f"<{len(found)}I", *[t.id for t in found])
             ids.append(known)
         return b"".join(ids)
 
@@ -76,13 +91,13 @@ class WordMemory:
         for memory in (self.words, self.parts):
             if len(memory) >= REMEMBERED:
                 memory.clear()
-        known, ids = self.words, [self.word(words[0])]
-        for word in words[1:]:
-            found = known.get(word)
-            if found is None:
-                found = known[word] = self.word(f" {word}")
-            ids.append(found)
-        return b"".join(ids)
+        known, first = self.words, self.word(words.pop(0))
+        ids = list(map(known.get, words))
+        if None in ids:
+            for i in [i for i, found in enumerate(ids) if found is None]:
+                word = words[i]
+                ids[i] = known[word] = known.get(word) or self.word(f" {word}")
+        return first + b"".join(ids)
 
 
 @lru_cache(maxsize=2)
