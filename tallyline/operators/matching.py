@@ -266,6 +266,18 @@ def carry_over_pairs(ledger_left: DataFrame, bank_left: DataFrame, hot_rows: int
     )
 
 
+def next_day_pairs(ledger_left: DataFrame, bank_left: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Pairs of open ledger rows with open bank lines posted one day later, whichever batches they came with.
+
+    Otherwise the rule is that of :func:`match_one_to_one`. Columns: trx_id,
+    statement_id, ledger_date, statement_date, type, amount, bank.
+    """
+    any_batch = F.lit("")
+    earlier = bank_left.withColumn("date", F.date_sub("date", 1)).withColumn("batch", any_batch)
+    return match_one_to_one(ledger_left.withColumn("batch", any_batch), earlier, hot_rows).select(
+        "trx_id", "statement_id", F.col("date").alias("ledger_date"), F.date_add("date", 1).alias("statement_date"), "type", "amount", "bank")
+
+
 def explain_exceptions(ledger_left: DataFrame, bank_left: DataFrame) -> DataFrame:
     """Why every unpaired row is open: one row each, with the first status that applies.
 

@@ -53,6 +53,13 @@ def repair_match_map(match_map: DataFrame, ledger_store: DataFrame, statement_st
     return kept.unionByName(pairs.select(*MAP_COLUMNS)).unionByName(carried.select(*MAP_COLUMNS))
 
 
+def pairs_of(match_map: DataFrame, ledger: DataFrame, statements: DataFrame) -> DataFrame:
+    """The stored pairs with a ledger row of ``ledger`` or a bank line of ``statements``, each once."""
+    hits = [match_map.select(*MAP_COLUMNS).join(side.select(key), key, "left_semi").select(*MAP_COLUMNS)
+            for side, key in ((ledger, "trx_id"), (statements, "statement_id"))]
+    return hits[0].unionByName(hits[1]).distinct()
+
+
 def map_changes(old: DataFrame, new: DataFrame, with_kept: bool = False) -> DataFrame:
     """What changed between two maps: 'added', 'removed' or 'changed' per trx_id, and 'kept' if asked for."""
     o = old.select("trx_id", F.col("statement_id").alias("old_statement_id"), F.lit(True).alias("_o"))

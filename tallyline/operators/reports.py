@@ -9,7 +9,7 @@ global window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.lookup import without_stored
@@ -277,6 +277,40 @@ def report_records(unmatched_ledger_rows: DataFrame, unmatched_bank_rows: DataFr
         records(bank_report_text(unmatched_bank_rows), BANK_REPORT_FIELDS, bank_reports))
 
 
+def roll_forward_open_items(ledger: DataFrame, statements: DataFrame) -> DataFrame:
+    """Open items after each batch, when all rows loaded so far pair one-to-one on date, direction and amount.
+
+    The pairs of a key number the smaller of its two running row counts, so each
+    key adds its new pairs to the batch that brings them and no row is paired. Columns:
+    batch, side, opening, loaded, cleared, closing, closing_amount (NULL when no open row has an amount).
+    """
+    key = ["date", "type", "amount"]
+    led = ledger.select("batch", F.to_date("transaction_time").alias("date"), "type", "amount", F.lit(1).alias("_l"), F.lit(0).alias("_b"))
+    bank = statements.select("batch", "date", "type", "amount", F.lit(0).alias("_l"), F.lit(1).alias("_b"))
+    counts = led.unionByName(bank).groupBy(*key, "batch").agg(F.sum("_l").alias("_l"), F.sum("_b").alias("_b"))
+    by_batch = Window.partitionBy(*key).orderBy("batch")
+    so_far = by_batch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pairable = F.col("date").isNotNull() & F.col("type").isNotNull() & F.col("amount").isNotNull()
+    paired = F.when(pairable, F.least(F.sum("_l").over(so_far), F.sum("_b").over(so_far))).otherwise(0)
+    new = counts.withColumn("_paired", paired).withColumn("_new", F.col("_paired") - F.lag("_paired", 1, 0).over(by_batch))
+    money = lambda n: F.coalesce(F.sum(F.col("amount") * F.col(n)), F.lit(0)).cast("decimal(38,2)")
+    valued = lambda n: F.sum(F.when(F.col("amount").isNotNull(), F.col(n)).otherwise(0))
+    per_batch = new.groupBy("batch").agg(
+        F.sum("_new").alias("cleared"), money("_new").alias("_cleared_money"),
+        F.array(*[F.struct(F.lit(side).alias("side"), F.sum(n).alias("loaded"), money(n).alias("money"), valued(n).alias("valued"))
+                  for side, n in (("ledger", "_l"), ("bank", "_b"))]).alias("_sides"))
+    # One row per batch and side from here on.
+    runs = Window.partitionBy("side").orderBy("batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = lambda expr: F.sum(expr).over(runs)
+    return (
+        per_batch.select("batch", "cleared", "_cleared_money", F.inline("_sides"))
+        .withColumn("closing", total(F.col("loaded") - F.col("cleared")))
+        .withColumn("closing_amount", F.when(total(F.col("valued") - F.col("cleared")) > 0, total(F.col("money") - F.col("_cleared_money"))))
+        .select("batch", "side", (F.col("closing") - F.col("loaded") + F.col("cleared")).alias("opening"), "loaded", "cleared", "closing",
+                F.col("closing_amount").cast("decimal(22,2)").alias("closing_amount"))
+    )
+
+
 def unmatched_by_bank_day(unpaired_statements: DataFrame) -> DataFrame:
     """Bank lines left unpaired by a run, counted and summed per bank and statement date."""
     return unpaired_statements.groupBy("bank", "date").agg(

@@ -413,6 +413,54 @@ CARRY_OVER_MATCH_SQL = (
 )
 
 
+def match_next_day_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger rows open after all runs, paired with bank lines posted a day later, so that nobody chases them as missing.
+
+    The pairs also enter the stored match map, in place of stored pairs of the same trx_id.
+    """
+    t = open_tables(spark, folder)
+    _, ledger_left, bank_left = M.match_with_leftovers(t.ledger_store, t.statement_store)
+    any_batch = F.lit("")
+    _, ledger_open, bank_open = M.match_with_leftovers(ledger_left.withColumn("batch", any_batch), bank_left.withColumn("batch", any_batch))
+    pairs = checkpointed(M.next_day_pairs(ledger_open, bank_open))
+    _commit_map_change(spark, folder, pairs, pairs)
+    return pairs
+
+
+MATCH_NEXT_DAY_POSTINGS_SQL = (
+    "WITH p AS (" + PAIRS_SQL + "), "
+    "l AS (SELECT * REPLACE ('' AS batch) FROM ledger_store WHERE trx_id NOT IN (SELECT trx_id FROM p)), "
+    "b AS (SELECT * REPLACE ('' AS batch) FROM statement_store WHERE statement_id NOT IN (SELECT statement_id FROM p)), "
+    "c AS (" + pairs_sql("l", "b") + "), "
+    "l2 AS (SELECT * FROM l WHERE trx_id NOT IN (SELECT trx_id FROM c)), "
+    "b2 AS (SELECT * REPLACE (date - 1 AS date) FROM b WHERE statement_id NOT IN (SELECT statement_id FROM c)) "
+    "SELECT trx_id, statement_id, date AS ledger_date, date + 1 AS statement_date, type, amount, bank FROM (" + pairs_sql("l2", "b2") + ")"
+)
+
+
+def roll_forward_open_items(spark: SparkSession, folder: str) -> DataFrame:
+    """What each run inherited, loaded, cleared and left open on either side, rolled forward from run to run."""
+    t = open_tables(spark, folder)
+    return R.roll_forward_open_items(t.ledger_store, t.statement_store)
+
+
+ROLL_FORWARD_OPEN_ITEMS_SQL = """
+WITH r AS (SELECT batch, CAST(transaction_time AS DATE) AS d, type, amount, 1 AS l, 0 AS b FROM ledger_store
+           UNION ALL SELECT batch, date, type, amount, 0, 1 FROM statement_store),
+x AS (SELECT DISTINCT batch FROM r),
+k AS (SELECT x.batch, d, type, amount, sum(l) AS l, sum(b) AS b,
+             CASE WHEN d IS NULL OR type IS NULL OR amount IS NULL THEN 0 ELSE least(sum(l), sum(b)) END AS p
+      FROM x JOIN r ON r.batch <= x.batch GROUP BY x.batch, d, type, amount),
+s AS (SELECT batch, 'ledger' AS side, sum(l - p) AS closing, sum(amount * (l - p)) FILTER (l > p) AS money FROM k GROUP BY batch
+      UNION ALL SELECT batch, 'bank', sum(b - p), sum(amount * (b - p)) FILTER (b > p) FROM k GROUP BY batch),
+n AS (SELECT batch, sum(l) AS l, sum(b) AS b FROM r GROUP BY batch),
+o AS (SELECT s.*, coalesce(lag(closing) OVER (PARTITION BY side ORDER BY batch), 0) AS opening,
+             CASE side WHEN 'ledger' THEN l ELSE b END AS loaded FROM s JOIN n USING (batch))
+SELECT batch, side, CAST(opening AS BIGINT) AS opening, CAST(loaded AS BIGINT) AS loaded, CAST(opening + loaded - closing AS BIGINT) AS cleared,
+       CAST(closing AS BIGINT) AS closing, CAST(money AS DECIMAL(22,2)) AS closing_amount FROM o
+"""
+
+
 def explain_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     """Why every unpaired stored row is open: another run, another amount, an error, or truly missing."""
     t = open_tables(spark, folder)

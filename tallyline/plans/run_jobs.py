@@ -72,6 +72,19 @@ def close_period(spark: SparkSession, folder: str) -> DataFrame:
     return RC.close_period(delivery, RC.load_state(spark, root), PERIOD_START, PERIOD_END, root).totals
 
 
+def trace_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """What the month-end run makes of every delivered line: rejected, superseded, out of scope, matched or unmatched."""
+    t = open_tables(spark, folder)
+    return RC.trace_delivery(RC.Delivery(t.ledger_lines, t.statement_lines, t.feed_files),
+                             RC.Stores(t.ledger_store, t.statement_store, t.match_store), PERIOD_START, PERIOD_END)
+
+
+def withdraw_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the latest stored batch back out of the stores and the match map; the rows removed and reopened."""
+    root, _ = _start(spark, folder)
+    return RC.withdraw_batch(spark, root, M.latest_batch(open_tables(spark, folder).ledger_store))
+
+
 def sample_and_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Generate sample feeds, write them as CSV files and reconcile from those; every line with its partner.
 
@@ -114,6 +127,39 @@ def _run_cte() -> str:
     )
 
 
+def _trace_sql() -> str:
+    from tallyline.plans.common import REJECTED_SQL
+    from tallyline.plans.ingest_jobs import SUPERSEDED_LINES_SQL
+
+    return (
+        _run_cte() + ", late AS (" + SUPERSEDED_LINES_SQL + "), bad AS (" + REJECTED_SQL + "), "
+        "d AS (SELECT 'ledger' AS side, file_name, line_no, trxid AS id, trxid IN (SELECT trx_id FROM sl) AS taken FROM ledger_lines "
+        "  UNION ALL SELECT 'bank', file_name, line_no, uniqueidentifier, uniqueidentifier IN (SELECT statement_id FROM ss) FROM statement_lines), "
+        "m AS (SELECT 'ledger' AS side, trx_id AS id, statement_id AS partner FROM p UNION ALL SELECT 'bank', statement_id, trx_id FROM p), "
+        "o AS (SELECT d.*, partner, CASE WHEN file_name IN (FROM bad) THEN 'rejected' "
+        "  WHEN (side, file_name, line_no) IN (SELECT (side, file_name, line_no) FROM late) THEN 'superseded' "
+        "  WHEN NOT taken THEN 'out_of_scope' WHEN partner IS NOT NULL THEN 'matched' ELSE 'unmatched' END AS outcome "
+        "  FROM d LEFT JOIN m USING (side, id)) "
+        "SELECT side, file_name, line_no, id, outcome, CASE outcome WHEN 'matched' THEN partner END AS partner_id FROM o"
+    )
+
+
+# What the full run makes of every delivered line.
+TRACE_DELIVERY_SQL = _trace_sql()
+
+# Rows of the latest batch, and rows of others whose only pairs were with them.
+WITHDRAW_BATCH_SQL = """
+WITH x AS (SELECT max(batch) AS b FROM ledger_store),
+r AS (SELECT 'ledger' AS side, trx_id AS id, batch FROM ledger_store UNION ALL SELECT 'bank', statement_id, batch FROM statement_store),
+gone AS (SELECT side, id FROM r, x WHERE batch = b),
+kept AS (SELECT * FROM match_store m WHERE NOT EXISTS (FROM gone WHERE side = 'ledger' AND id = m.trx_id)
+         AND NOT EXISTS (FROM gone WHERE side = 'bank' AND id = m.statement_id)),
+was AS (SELECT 'ledger' AS side, trx_id AS id FROM match_store UNION SELECT 'bank', statement_id FROM match_store),
+still AS (SELECT 'ledger' AS side, trx_id AS id FROM kept UNION SELECT 'bank', statement_id FROM kept)
+SELECT side, id, batch, 'removed' AS effect FROM r JOIN gone USING (side, id)
+UNION ALL SELECT side, id, batch, 'reopened' FROM r JOIN was USING (side, id) ANTI JOIN still USING (side, id) ANTI JOIN gone USING (side, id)
+"""
+
 # Totals of the full run over the stores after loading the delivery.
 RECONCILE_RUN_SQL = (
     _run_cte()

@@ -10,16 +10,23 @@ publication is one atomic file creation and nothing is ever deleted.
 A stopped run leaves at most an unreferenced data folder, so a restart
 needs no cleanup. Stores grow by appends of only their new rows, so a run
 never rewrites what earlier runs stored. One writer per table at a time.
+
+Changes to several tables can be made as one (:func:`one_run`). Their markers
+name the run and count only once the single file ``<root>/_runs/<run>``
+exists, which is created last.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MARKER = "_commit-"
+RUNS = "_runs"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -36,23 +43,55 @@ def _markers(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jfolder) if s.getPath().getName().startswith(MARKER))
 
 
-def _read_marker(spark: SparkSession, path: str) -> tuple[str, str]:
+def _read_marker(spark: SparkSession, path: str) -> tuple[str, str, str | None]:
+    """What a marker does, with which data folder, and the run it belongs to, if any."""
     jvm, fs, marker = _fs(spark, path)
     stream = fs.open(marker)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         action, data = reader.readLine().strip().split(" ", 1)
+        return action, data, reader.readLine()
     finally:
         stream.close()
-    return action, data
 
 
-def _replay(spark: SparkSession, root: str, name: str) -> list[tuple[str, str]]:
+def _create(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file; fails when it exists."""
+    _, fs, file = _fs(spark, path)
+    out = fs.create(file, False)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+
+
+def finished_runs(spark: SparkSession, root: str) -> frozenset[str]:
+    """The runs under ``root`` whose changes count. Read several tables with the same set to see them at one moment."""
+    _, fs, folder = _fs(spark, f"{root.rstrip('/')}/{RUNS}")
+    return frozenset(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else frozenset()
+
+
+@contextmanager
+def one_run(spark: SparkSession, root: str, run: str | None = None) -> Iterator[str]:
+    """Changes committed with the run id this gives appear together when the block ends, or never if it fails.
+
+    With ``run`` the block joins that run, which ends elsewhere.
+    """
+    current = run or uuid.uuid4().hex
+    yield current
+    if run is None:
+        _create(spark, f"{root.rstrip('/')}/{RUNS}/{current}", "")
+
+
+def _replay(spark: SparkSession, root: str, name: str, runs: frozenset[str] | None = None) -> list[tuple[str, str]]:
     """The committed parts of ``name`` in order: ("data", path) and ("removed", path) entries."""
     folder = f"{root.rstrip('/')}/{name}"
+    runs = finished_runs(spark, root) if runs is None else runs
     parts: list[tuple[str, str]] = []
     for m in _markers(spark, folder):
-        action, data = _read_marker(spark, f"{folder}/{m}")
+        action, data, run = _read_marker(spark, f"{folder}/{m}")
+        if run and run not in runs:
+            continue
         path = data if ("/" in data or ":" in data) else f"{folder}/{data}"
         if action == "replace":
             parts = [("data", path)]
@@ -69,14 +108,16 @@ def table_parts(spark: SparkSession, root: str, name: str) -> list[str]:
     return [p for kind, p in _replay(spark, root, name) if kind == "data"]
 
 
-def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
+def read_table(spark: SparkSession, root: str, name: str, schema=None, runs: frozenset[str] | None = None) -> DataFrame | None:
     """The committed table, or None when nothing was committed yet.
 
+    ``runs`` are the runs whose changes count, all finished ones by default.
+
     Rows of a part are dropped when a later delta removed their key. The
     removals are first reduced to the last one of every key, so however many
     deltas there are, the rows meet them in one join.
     """
-    parts = _replay(spark, root, name)
+    parts = _replay(spark, root, name, runs)
     if not parts:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -105,7 +146,8 @@ def _numbered(reader, parts: list[tuple[int, str]]) -> DataFrame:
     return out
 
 
-def append_delta(added: DataFrame, removed: DataFrame, root: str, name: str, token: str | None = None) -> str:
+def append_delta(added: DataFrame, removed: DataFrame, root: str, name: str, token: str | None = None,
+                 run: str | None = None) -> str:
     """Commit a change: rows whose key is in ``removed`` disappear, then ``added`` rows appear.
 
     The key is the first column of ``removed``. Only the change is written,
@@ -119,7 +161,7 @@ def append_delta(added: DataFrame, removed: DataFrame, root: str, name: str, tok
     target = _tagged(root, name, token) if token else new_version(root, name)
     added.write.mode("errorifexists").parquet(f"{target}/added")
     removed.write.mode("errorifexists").parquet(f"{target}/removed")
-    commit(spark, target, "delta")
+    commit(spark, target, "delta", run)
     return target
 
 
@@ -128,15 +170,10 @@ def compact(spark: SparkSession, root: str, name: str) -> str:
     return publish(read_table(spark, root, name), root, name)
 
 
-def _commit(spark: SparkSession, folder: str, action: str, data: str) -> None:
+def _commit(spark: SparkSession, folder: str, action: str, data: str, run: str | None = None) -> None:
     markers = _markers(spark, folder)
     sequence = int(markers[-1][len(MARKER):]) + 1 if markers else 1
-    _, fs, marker = _fs(spark, f"{folder}/{MARKER}{sequence:012d}")
-    out = fs.create(marker, False)
-    try:
-        out.write(bytearray(f"{action} {data}\n", "utf-8"))
-    finally:
-        out.close()
+    _create(spark, f"{folder}/{MARKER}{sequence:012d}", f"{action} {data}\n{run or ''}\n")
 
 
 def adopt(spark: SparkSession, root: str, name: str, path: str) -> None:
@@ -154,29 +191,29 @@ def new_version(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
 
 
-def commit(spark: SparkSession, version_path: str, action: str = "replace") -> None:
-    """Make a fully written data folder part of the table (``replace`` or ``append``)."""
+def commit(spark: SparkSession, version_path: str, action: str = "replace", run: str | None = None) -> None:
+    """Make a fully written data folder part of the table (``replace`` or ``append``), with ``run`` once that ends."""
     folder, data = version_path.rstrip("/").rsplit("/", 1)
-    _commit(spark, folder, action, data)
+    _commit(spark, folder, action, data, run)
 
 
-def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
+def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None, run: str | None = None) -> str:
     """Replace table ``name`` by ``df``; returns the data folder written."""
-    return _write(df, root, name, "replace", partition_by)
+    return _write(df, root, name, "replace", partition_by, run)
 
 
-def append(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
+def append(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None, run: str | None = None) -> str:
     """Add the rows of ``df`` to table ``name``; returns the data folder written."""
-    return _write(df, root, name, "append", partition_by)
+    return _write(df, root, name, "append", partition_by, run)
 
 
-def _write(df: DataFrame, root: str, name: str, action: str, partition_by: list[str] | None) -> str:
+def _write(df: DataFrame, root: str, name: str, action: str, partition_by: list[str] | None, run: str | None) -> str:
     target = new_version(root, name)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    commit(df.sparkSession, target, action)
+    commit(df.sparkSession, target, action, run)
     return target
 
 
@@ -203,8 +240,9 @@ def append_once(df: DataFrame, root: str, name: str, token: str) -> str:
 def committed_part(spark: SparkSession, root: str, name: str, token: str) -> str | None:
     """The part of ``name`` that was committed under ``token``, if any, also when it was folded since."""
     folder = f"{root.rstrip('/')}/{name}"
+    runs = finished_runs(spark, root)
     for marker in reversed(_markers(spark, folder)):
-        data = _read_marker(spark, f"{folder}/{marker}")[1]
-        if data.startswith(f"t-{token}-"):
+        _, data, run = _read_marker(spark, f"{folder}/{marker}")
+        if data.startswith(f"t-{token}-") and (not run or run in runs):
             return f"{folder}/{data}"
     return None
