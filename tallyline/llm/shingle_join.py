@@ -16,7 +16,7 @@ group of near copies costs one comparison a member and not all its pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -41,9 +41,10 @@ TOKEN_BYTES = 6
 COUNTED_AT_A_TIME = 1 << 22
 SALTS = 64
 FILTER_BITS = 1 << 26
+SKETCH_BITS = 256
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
-SET_SCHEMA = "doc_id long, set_id long, n long, tokens binary, parity binary"
+SET_SCHEMA = "doc_id long, set_id long, n long, tokens binary, parity binary, sketch array<long>"
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -87,6 +88,12 @@ def parity_bitmap(tokens: np.ndarray) -> bytes:
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
 
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """A parity bitmap of SKETCH_BITS bits for sets of any size, as 64-bit integers."""
+    counts = np.bincount((tokens & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def may_be_similar(a: bytes, b: bytes, total: int, percent: int) -> bool:
     """False only if two sets of ``total`` tokens together differ in too many tokens to be similar."""
     x, y = (np.frombuffer(m, dtype=np.uint8) for m in (a, b))
@@ -142,8 +149,9 @@ def build_sets(documents: DataFrame, words: int = WORDS) -> DataFrame:
                     [
                         part.column("doc_id"), pa.array(ids.view(np.int64)), pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(tokens, pa.binary()), pa.array([parity_bitmap(s) for s in sets], pa.binary()),
+                        pa.array([sketch(s) for s in sets], pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "set_id", "n", "tokens", "parity"],
+                    ["doc_id", "set_id", "n", "tokens", "parity", "sketch"],
                 )
 
     return stored(documents.select("doc_id", "text").mapInArrow(build, SET_SCHEMA), "shingle-sets")
@@ -244,26 +252,48 @@ def first_pairs(entries: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def pairs_between(entries: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share an entry but not yet a component: (a, b).
+def open_members(entries: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The sets of entries that hold several components, each with its sketch and its entry before this one.
 
-    Two similar sets have to meet at the first entry they share. There, all shingles before the entry are
-    known to differ. So do some of the frequent ones, if pairs come before it: one differing shingle
-    spoils two pairs of its own set and one of the other at most. Where too many differ, the sets cannot
-    be similar.
+    Sets that could not be similar to any other of the entry, whichever it is, are left out.
     """
     placed = (
         entries.select("entry", "set_id", "n", "before", "pairs_before").join(components, entries["set_id"] == components["node"], "left")
         .select("entry", "set_id", "n", "before", (3 * F.col("before") + F.col("pairs_before")).alias("thirds"), F.coalesce("root", "set_id").alias("root"))
     )
-    open_entries = placed.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    members = checkpointed(placed.join(open_entries.select("entry"), "entry"))
-    other = members.toDF("entry", "other_id", "other_n", "other_before", "other_thirds", "other_root")
+    bounds = placed.groupBy("entry").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.min("thirds").alias("least_thirds"),
+        F.min("n").alias("least_n"), F.max("n").alias("most_n"),
+    ).where("low < high")
+    possible = ((100 + percent) * (F.col("n") - F.col("before")) >= percent * (F.col("n") + F.col("least_n"))) & (
+        (100 + percent) * (F.col("thirds") + F.col("least_thirds")) <= 3 * (100 - percent) * (F.col("n") + F.col("most_n")))
+    members = placed.join(bounds, "entry").where(possible).select(placed.columns)
+    in_order = Window.partitionBy("set_id").orderBy("before", "thirds")
+    return stored(
+        members.repartition("set_id").dropDuplicates(["set_id", "entry"]).withColumn("previous", F.lag("entry").over(in_order))
+        .join(sets.groupBy("set_id").agg(F.first("sketch").alias("sketch")), "set_id"),
+        "open-members",
+    )
+
+
+def pairs_between(entries: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share an entry but not yet a component: (a, b).
+
+    Two similar sets have to meet at the first entry they share. There, all shingles before the entry are
+    known to differ. So do some of the frequent ones, if pairs come before it: one differing shingle
+    spoils two pairs of its own set and one of the other at most. Where too many differ, or the sketches
+    do, the sets cannot be similar. Sets that also share the entry just before have met there.
+    """
+    members = open_members(entries, components, sets, percent)
+    other = members.select(*[F.col(c).alias(f"other_{c}" if c != "entry" else c) for c in members.columns]).withColumnRenamed("other_set_id", "other_id")
     both, rest = F.col("n") + F.col("other_n"), F.least(F.col("n") - F.col("before"), F.col("other_n") - F.col("other_before"))
     enough = ((100 + percent) * rest >= percent * both) & (
         (100 + percent) * (F.col("thirds") + F.col("other_thirds")) <= 3 * (100 - percent) * both)
+    differing = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_BITS // 64))
+    alike = (100 + percent) * differing <= (100 - percent) * both
     return (
-        members.join(other, "entry").where((F.col("root") < F.col("other_root")) & enough)
+        members.join(other, "entry")
+        .where((F.col("root") < F.col("other_root")) & enough & alike & ~F.coalesce(F.col("previous") == F.col("other_previous"), F.lit(False)))
         .select(F.least("set_id", "other_id").alias("a"), F.greatest("set_id", "other_id").alias("b")).distinct()
     )
 
@@ -276,27 +306,34 @@ def _with_sides(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def _marked_only(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Drop most sets that are in no pair before they are shuffled.
+def _id_filter(ids: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test that is true for every id of the only column of ``ids``, and for few others.
 
-    The ids in pairs set bits of a bitmap of fixed size, so the broadcast does not grow with them.
-    Sets that share a bit stay as well and fall out in the join.
+    The ids set bits of a bitmap of fixed size, so the broadcast does not grow with them.
     """
-    bits = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).select(
-        F.pmod("id", F.lit(FILTER_BITS)).cast("long").alias("bit")
-    )
+    bits = ids.toDF("id").select(F.pmod("id", F.lit(FILTER_BITS)).cast("long").alias("bit"))
     words = (
         bits.groupBy(F.shiftright("bit", 6).alias("at"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toPandas()
     )
     bitmap = np.zeros(FILTER_BITS // 64, dtype=np.int64)
     bitmap[words["at"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
-    shared = sets.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))
+    shared = ids.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))
+
+    def is_marked(values: np.ndarray) -> np.ndarray:
+        at = np.mod(values, FILTER_BITS)
+        return (shared.value[at // 64] >> (at % 64).astype(np.uint64)) & np.uint64(1) == 1
+
+    return is_marked
+
+
+def _marked_only(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Drop most sets that are in no pair before they are shuffled; the few others fall out in the join."""
+    is_marked = _id_filter(pairs.select("a").union(pairs.select("b")))
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = np.mod(batch.column("set_id").to_numpy(), FILTER_BITS)
-            yield batch.filter(pa.array((shared.value[at // 64] >> (at % 64).astype(np.uint64)) & np.uint64(1) == 1))
+            yield batch.filter(pa.array(is_marked(batch.column("set_id").to_numpy())))
 
     return sets.select("set_id", "tokens").mapInArrow(select, "set_id long, tokens binary")
 
@@ -316,8 +353,8 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             kept = [similar(unpacked(p), unpacked(q), percent) for p, q in zip(x, y)]
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    sketches = sets.select("set_id", F.struct("n", "parity").alias("sketch"))
-    likely = checkpointed(_with_sides(pairs, sketches, "sketch").mapInArrow(by_bitmap, "a long, b long"))
+    bitmaps = sets.select("set_id", F.struct("n", "parity").alias("bitmap"))
+    likely = checkpointed(_with_sides(pairs, bitmaps, "bitmap").mapInArrow(by_bitmap, "a long, b long"))
     return checkpointed(_with_sides(likely, _marked_only(sets, likely), "tokens").mapInArrow(by_tokens, "a long, b long"))
 
 
@@ -331,7 +368,8 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     sets = build_sets(documents, words)
     entries = shared_entries(sets, frequent_shingles(sets), percent)
     links = verified(first_pairs(entries, percent), sets, percent)
-    more = verified(pairs_between(entries, connected_components(links), percent), sets, percent)
+    joined = connected_components(links)
+    more = verified(pairs_between(entries, joined, sets, percent), sets, percent)
     components = connected_components(links.union(more))
     placed = (
         sets.select("doc_id", "set_id", "n").join(components, sets["set_id"] == components["node"], "left")

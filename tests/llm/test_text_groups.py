@@ -58,6 +58,31 @@ def test_entries_meet_for_all_similar_sets():
                 assert shingle_join.may_be_similar(shingle_join.parity_bitmap(a), shingle_join.parity_bitmap(b), len(a) + len(b), 85)
 
 
+def test_texts_just_too_different_are_rarely_compared(make_documents):
+    """Made-up copies of one text, all more different from each other than the limit allows, beside two similar ones."""
+    pick = random.Random(4)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(80):
+        copy = list(base)
+        for place in pick.sample(range(0, 150, 5), 6):
+            copy[place] = f"new{i}x{place}"
+        rows.append((i, " ".join(copy)))
+    rows.append((80, rows[7][1] + " more"))
+    sets = shingle_join.build_sets(make_documents(rows))
+    entries = shingle_join.shared_entries(sets, shingle_join.frequent_shingles(sets), 85)
+    alone = sets.sparkSession.createDataFrame([], "node long, root long")
+    pairs = {(r.a, r.b) for r in shingle_join.pairs_between(entries, alone, sets, 85).collect()}
+    ids = {r.doc_id: r.set_id for r in sets.collect()}
+    assert tuple(sorted((ids[7], ids[80]))) in pairs
+    assert len(pairs) < 80 * 79 // 2 // 4
+
+
+def test_id_filter_marks_all_ids_and_few_others(spark):
+    is_marked = shingle_join._id_filter(spark.range(-500, 500))
+    assert is_marked(np.arange(-500, 500)).all() and is_marked(np.arange(10**6, 2 * 10**6)).mean() < 0.01
+
+
 def test_one_document_of_each_group_stays(make_documents):
     text = " ".join(f"w{i}" for i in range(60))
     docs = make_documents([(5, text), (3, text), (3, text), (9, text + " more"), (7, "another text of its own"), (8, None)])
