@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.components import connected_components
 from tallyline.llm.tables import read_table, stored
-from tallyline.session import checkpointed
+from tallyline.session import checkpointed, release_shuffles
 
 WORDS = 4
 PERCENT = 85
@@ -367,9 +367,12 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     """
     sets = build_sets(documents, words)
     entries = shared_entries(sets, frequent_shingles(sets), percent)
+    release_shuffles(sets.sparkSession)
     links = verified(first_pairs(entries, percent), sets, percent)
     joined = connected_components(links)
+    release_shuffles(sets.sparkSession)
     more = verified(pairs_between(entries, joined, sets, percent), sets, percent)
+    release_shuffles(sets.sparkSession)
     components = connected_components(links.union(more))
     placed = (
         sets.select("doc_id", "set_id", "n").join(components, sets["set_id"] == components["node"], "left")
@@ -393,8 +396,11 @@ def keep_one_per_group(documents: DataFrame, words: int = WORDS, percent: int =
         groups.where("n_shingles > 0").join(ids, F.col("doc_id") == F.col("_row")).select("component_id", "id", "_row")
     )
     kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row")).alias("first")).select("first._row")
-    others = members.select("_row").join(kept, "_row", "left_anti")
-    return rows.join(others, "_row", "left_anti").select("document.*")
+    others = checkpointed(members.select("_row").join(kept, "_row", "left_anti"))
+    # Most documents stay. Only those that may have to go are shuffled, since texts are large.
+    is_marked = _id_filter(others.select(F.xxhash64("_row")))
+    marked = F.pandas_udf(lambda hashes: pd.Series(is_marked(hashes.to_numpy())), "boolean")(F.xxhash64("_row"))
+    return rows.where(~marked).union(rows.where(marked).join(others, "_row", "left_anti")).select("document.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,6 +91,12 @@ def test_one_document_of_each_group_stays(make_documents):
     assert shingle_join.keep_one_per_group(docs.limit(0)).count() == 0
 
 
+def test_documents_that_surely_stay_are_not_joined(make_documents):
+    kept = shingle_join.keep_one_per_group(make_documents([(1, "a text"), (2, "a text"), (3, "another one")]))
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Union") and plan.count("Join") == 1 and kept.count() == 2
+
+
 def test_near_copies_are_dropped_by_row_and_not_by_id(make_documents):
     a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
     rows = [(1, a), (None, a + " more"), (None, "clean text without an id"), (None, b), (None, b + " more"), (4, c), (4, "other text, same id"), (None, None)]
