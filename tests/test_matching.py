@@ -213,6 +213,21 @@ def test_candidates_of_hot_keys_are_dealt_out(stores):
     assert plain.exceptAll(dealt).isEmpty() and dealt.exceptAll(plain).isEmpty()
 
 
+def test_candidates_of_one_large_key_are_made_by_several_tasks(spark):
+    rows = lambda key: spark.range(2500).selectExpr(
+        f"concat('{key}', id) {key}", "CAST(1 AS DECIMAL(12,2)) amount", "'CREDIT' type", "DATE '2026-10-01' date", "'b' batch", "'ARKA' bank",
+        "TIMESTAMP_NTZ '2026-10-01 09:00:00' transaction_time").localCheckpoint()
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        made = M.match_candidates(rows("trx_id"), rows("statement_id")).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(limit, before)
+    assert sum(r["count"] for r in made) == 2500 * 2500
+    assert max(r["count"] for r in made) < 0.7 * 2500 * 2500
+
+
 def test_discrepancy_pairs_match_brute_force(stores):
     led, st = stores
     pairs = M.match_one_to_one(led, st).cache()
