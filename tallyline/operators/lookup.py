@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 1_000_000
 
 
+def _few_keys(keys: DataFrame, key: str, limit: int) -> tuple[DataFrame, bool]:
+    wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    return wanted, wanted.count() <= limit
+
+
 def rows_with_keys(table: DataFrame, keys: DataFrame, key: str, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Rows of ``table`` whose ``key`` occurs in ``keys`` (a DataFrame with a ``key`` column)."""
-    wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    if wanted.count() <= limit:
-        return table.join(F.broadcast(wanted), key, "left_semi")
-    return table.join(wanted, key, "left_semi")
+    wanted, few = _few_keys(keys, key, limit)
+    return table.join(F.broadcast(wanted) if few else wanted, key, "left_semi")
 
 
 def without_stored(rows: DataFrame, store: DataFrame, key: str, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
@@ -30,5 +33,8 @@ def without_stored(rows: DataFrame, store: DataFrame, key: str, limit: int = MAX
 
     NULL keys in ``store`` match nothing, so they never hide a row.
     """
-    hits = rows_with_keys(store.select(key), rows, key, limit).distinct()
-    return rows.join(hits, key, "left_anti")
+    wanted, few = _few_keys(rows, key, limit)
+    stored = store.select(key)
+    if few:
+        stored = stored.join(F.broadcast(wanted), key, "left_semi").distinct()
+    return rows.join(stored, key, "left_anti")

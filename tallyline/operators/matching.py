@@ -34,6 +34,8 @@ from tallyline.session import checkpointed
 
 MATCH_KEY = ["batch", "date", "type", "amount"]
 PAIR_COLUMNS = ["trx_id", "statement_id", "amount", "type", "bank", "date", "transaction_time", "batch"]
+# The batch that a row came with, where rows of different batches may pair.
+OWN_BATCH = "_own_batch"
 LEDGER_SIDE = 0
 BANK_SIDE = 1
 # When all candidates are listed: rows of a key that one part holds on either side, and pairs that one task makes.
@@ -86,13 +88,17 @@ def scope_statements(statement_store: DataFrame, batch: str | None, start, end,
 def ledger_keyed(ledger: DataFrame) -> DataFrame:
     """Ledger rows with their match date; rows with a NULL key part are dropped."""
     out = ledger.select("trx_id", "amount", "type", "transaction_time", "batch",
-                        F.to_date("transaction_time").alias("date"))
+                        F.to_date("transaction_time").alias("date"), *_own_batch(ledger))
     return out.where(F.col("amount").isNotNull() & F.col("type").isNotNull() & F.col("transaction_time").isNotNull()
                      & F.col("batch").isNotNull())
 
 
+def _own_batch(rows: DataFrame) -> list[str]:
+    return [OWN_BATCH] if OWN_BATCH in rows.columns else []
+
+
 def bank_keyed(statements: DataFrame) -> DataFrame:
-    out = statements.select("statement_id", "amount", "type", "bank", "date", "batch")
+    out = statements.select("statement_id", "amount", "type", "bank", "date", "batch", *_own_batch(statements))
     return out.where(F.col("amount").isNotNull() & F.col("type").isNotNull() & F.col("date").isNotNull()
                      & F.col("batch").isNotNull())
 
@@ -100,11 +106,11 @@ def bank_keyed(statements: DataFrame) -> DataFrame:
 def _sides(ledger: DataFrame, statements: DataFrame) -> DataFrame:
     lk = ledger_keyed(ledger).select(
         *MATCH_KEY, F.lit(LEDGER_SIDE).alias("_side"), F.col("trx_id").alias("_id"),
-        F.col("transaction_time").alias("_ts"), F.lit(None).cast("string").alias("_bank"),
+        F.col("transaction_time").alias("_ts"), F.lit(None).cast("string").alias("_bank"), *_own_batch(ledger),
     )
     bk = bank_keyed(statements).select(
         *MATCH_KEY, F.lit(BANK_SIDE).alias("_side"), F.col("statement_id").alias("_id"),
-        F.lit(None).cast("timestamp_ntz").alias("_ts"), F.col("bank").alias("_bank"),
+        F.lit(None).cast("timestamp_ntz").alias("_ts"), F.col("bank").alias("_bank"), *_own_batch(statements),
     )
     return lk.unionByName(bk)
 
@@ -117,6 +123,8 @@ def _pair_ranked(ranked: DataFrame) -> DataFrame:
         F.max(F.when(~led, F.col("_id"))).alias("statement_id"),
         F.max(F.when(led, F.col("_ts"))).alias("transaction_time"),
         F.max(F.when(~led, F.col("_bank"))).alias("bank"),
+        *[F.max(F.when(side, F.col(own))).alias(name) for own in _own_batch(ranked)
+          for side, name in ((led, "ledger_batch"), (~led, "statement_batch"))],
     )
 
 
@@ -269,6 +277,16 @@ def unmatchable_ledger_rows(ledger_store: DataFrame) -> DataFrame:
     return ledger_store.select("trx_id", "batch", unmatchable_reason().alias("reason")).where(F.col("reason").isNotNull())
 
 
+def _positions_across(ledger_left: DataFrame, bank_left: DataFrame, hot_rows: int) -> DataFrame:
+    any_batch = lambda rows: rows.withColumn(OWN_BATCH, F.col("batch")).withColumn("batch", F.lit(""))
+    return _positions(any_batch(ledger_left), any_batch(bank_left), hot_rows)
+
+
+def _carried(positions: DataFrame) -> DataFrame:
+    return positions.where(F.col("trx_id").isNotNull() & F.col("statement_id").isNotNull()).select(
+        "trx_id", "statement_id", "date", "type", "amount", "bank", "ledger_batch", "statement_batch")
+
+
 def carry_over_pairs(ledger_left: DataFrame, bank_left: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Pairs among rows that their own batches left open, whichever batches they came with.
 
@@ -276,14 +294,22 @@ def carry_over_pairs(ledger_left: DataFrame, bank_left: DataFrame, hot_rows: int
     alone. Columns: trx_id, statement_id, date, type, amount, bank,
     ledger_batch, statement_batch.
     """
-    any_batch = F.lit("")
-    pairs = match_one_to_one(ledger_left.withColumn("batch", any_batch), bank_left.withColumn("batch", any_batch), hot_rows)
-    return (
-        pairs.drop("batch")
-        .join(ledger_left.select("trx_id", F.col("batch").alias("ledger_batch")), "trx_id")
-        .join(bank_left.select("statement_id", F.col("batch").alias("statement_batch")), "statement_id")
-        .select("trx_id", "statement_id", "date", "type", "amount", "bank", "ledger_batch", "statement_batch")
-    )
+    return _carried(_positions_across(ledger_left, bank_left, hot_rows))
+
+
+def carry_over_with_leftovers(ledger_left: DataFrame, bank_left: DataFrame,
+                              hot_rows: int = DEFAULT_HOT_ROWS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(:func:`carry_over_pairs`, ledger rows still open, bank lines still open) from one matching pass."""
+    positions = checkpointed(_positions_across(ledger_left, bank_left, hot_rows))
+    ledger_open = positions.where(F.col("statement_id").isNull()).select(
+        "trx_id", "amount", "type", "transaction_time", F.col("ledger_batch").alias("batch")).unionByName(
+        ledger_left.select("trx_id", "amount", "type", "transaction_time", "batch").where(
+            F.col("amount").isNull() | F.col("type").isNull() | F.col("transaction_time").isNull()))
+    bank_open = positions.where(F.col("trx_id").isNull()).select(
+        "statement_id", "amount", "type", "bank", "date", F.col("statement_batch").alias("batch")).unionByName(
+        bank_left.select("statement_id", "amount", "type", "bank", "date", "batch").where(
+            F.col("amount").isNull() | F.col("type").isNull() | F.col("date").isNull()))
+    return _carried(positions), ledger_open, bank_open
 
 
 def next_day_pairs(ledger_left: DataFrame, bank_left: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
@@ -304,24 +330,30 @@ def explain_exceptions(ledger_left: DataFrame, bank_left: DataFrame) -> DataFram
     ``other_run``: it pairs with a row of another batch. ``amount``: it pairs
     with a near miss among what is then left. ``error``: it can never match.
     ``missing``: none of these. The first two name the partner and the absolute
-    difference of the amounts.
+    difference of the amounts. Columns: side, id, batch, bank, amount, date,
+    status, counterpart_id, difference.
     """
-    carried = checkpointed(carry_over_pairs(ledger_left, bank_left))
-    near = near_miss_pairs(*unpaired(ledger_left, bank_left, carried))
-    found = carried.select("trx_id", "statement_id", F.lit("other_run").alias("status"),
-                           F.lit(0).cast("decimal(12,2)").alias("difference")).unionByName(
-        near.select("trx_id", "statement_id", F.lit("amount").alias("status"), F.col("abs_difference").alias("difference")))
-
-    def explained(rows: DataFrame, side: str, key: str, partner: str, bank: Column, error: Column) -> DataFrame:
-        return rows.join(found, key, "left").select(
-            F.lit(side).alias("side"), F.col(key).alias("id"), "batch", bank.alias("bank"), "amount",
-            F.coalesce("status", F.when(error, "error").otherwise("missing")).alias("status"),
+    carried, ledger_open, bank_open = carry_over_with_leftovers(ledger_left, bank_left)
+    near = near_miss_pairs(ledger_open, bank_open).select("trx_id", "statement_id", F.col("abs_difference").alias("difference"))
+    no_bank = F.lit(None).cast("string")
+
+    def paired(side: str, key: str, partner: str, batch: str, bank: Column) -> DataFrame:
+        return carried.select(
+            F.lit(side).alias("side"), F.col(key).alias("id"), F.col(batch).alias("batch"), bank.alias("bank"), "amount", "date",
+            F.lit("other_run").alias("status"), F.col(partner).alias("counterpart_id"), F.lit(0).cast("decimal(12,2)").alias("difference"))
+
+    def explained(rows: DataFrame, side: str, key: str, partner: str, bank: Column, date: Column, error: Column) -> DataFrame:
+        return rows.join(near, key, "left").select(
+            F.lit(side).alias("side"), F.col(key).alias("id"), "batch", bank.alias("bank"), "amount", date.alias("date"),
+            F.when(F.col(partner).isNotNull(), "amount").when(error, "error").otherwise("missing").alias("status"),
             F.col(partner).alias("counterpart_id"), "difference")
 
-    return explained(ledger_left, "ledger", "trx_id", "statement_id", F.lit(None).cast("string"),
-                     unmatchable_reason().isNotNull()).unionByName(
-        explained(bank_left, "bank", "statement_id", "trx_id", F.col("bank"),
-                  F.col("amount").isNull() | F.col("date").isNull()))
+    return reduce_union([
+        paired("ledger", "trx_id", "statement_id", "ledger_batch", no_bank),
+        paired("bank", "statement_id", "trx_id", "statement_batch", F.col("bank")),
+        explained(ledger_open, "ledger", "trx_id", "statement_id", no_bank, F.to_date("transaction_time"), unmatchable_reason().isNotNull()),
+        explained(bank_open, "bank", "statement_id", "trx_id", F.col("bank"), F.col("date"), F.col("amount").isNull() | F.col("date").isNull()),
+    ])
 
 
 def unpaired(ledger: DataFrame, statements: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -346,15 +378,17 @@ def amount_discrepancy_pairs(ledger: DataFrame, statements: DataFrame, pairs: Da
     Columns: trx_id, statement_id, batch, type, ledger_date, bank_date,
     ledger_amount, bank_amount, abs_difference.
     """
-    led, bank = unpaired(ledger, statements, pairs)
+    led, bank = map(checkpointed, unpaired(ledger, statements, pairs))
     return near_miss_pairs(led, bank, max_difference, max_lag_days, hot_rows)
 
 
 def near_miss_pairs(ledger_left: DataFrame, bank_left: DataFrame, max_difference: str = "1000.00",
                     max_lag_days: int = 1, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """The near-miss rule of :func:`amount_discrepancy_pairs` over rows already known to be unpaired."""
-    led = checkpointed(ledger_keyed(ledger_left).select(*MATCH_KEY, "trx_id"))
-    bank = checkpointed(bank_keyed(bank_left).select(*MATCH_KEY, "statement_id"))
+    """The near-miss rule of :func:`amount_discrepancy_pairs` over rows already known to be unpaired.
+
+    They are read several times, so they should be stored, as those of :func:`match_with_leftovers` are.
+    """
+    led, bank = ledger_keyed(ledger_left).select(*MATCH_KEY, "trx_id"), bank_keyed(bank_left).select(*MATCH_KEY, "statement_id")
     found = []
     for lag in range(max_lag_days + 1):
         found.append(checkpointed(nearest_amounts(led, bank.withColumn("date", F.date_sub("date", lag)), max_difference, hot_rows)

@@ -321,18 +321,17 @@ def unmatched_by_bank_day(unpaired_statements: DataFrame) -> DataFrame:
     )
 
 
-def closing_totals(ledger: DataFrame, statements: DataFrame, pairs: DataFrame, exceptions: DataFrame) -> DataFrame:
-    """Rows, money and differences per (side, bank, status): 'matched' for paired rows, else the status of the exception.
+def closing_totals(pairs: DataFrame, exceptions: DataFrame, start, end) -> DataFrame:
+    """Rows dated in [start, end], money and differences per (side, bank, status): 'matched', or the status of the exception.
 
-    ``ledger`` and ``statements`` are the rows that count; ``exceptions`` comes
-    from :func:`tallyline.operators.matching.explain_exceptions`.
+    ``pairs`` and ``exceptions`` (from :func:`tallyline.operators.matching.explain_exceptions`)
+    hold every stored row once, with all that is totalled, so no store is read or joined.
     """
-    def side(rows: DataFrame, name: str, key: str, bank: Column) -> DataFrame:
-        found = pairs.select(F.col(key).alias("id"), F.lit("matched").alias("status"), F.lit(0).cast(TOTAL).alias("difference")).unionByName(
-            exceptions.where(F.col("side") == name).select("id", "status", F.col("difference").cast(TOTAL).alias("difference")))
-        return rows.select(F.col(key).alias("id"), bank.alias("bank"), "amount").join(found, "id").groupBy("bank", "status").agg(
-            F.count(F.lit(1)).alias("items"), _total(F.col("amount")).alias("amount"), _total(F.col("difference")).alias("difference")
-        ).select(F.lit(name).alias("side"), "bank", "status", "items", "amount", "difference")
-
-    return side(ledger, "ledger", "trx_id", F.lit(None).cast("string")).unionByName(
-        side(statements, "bank", "statement_id", F.col("bank")))
+    def matched(side: str, bank: Column) -> DataFrame:
+        return pairs.select(F.lit(side).alias("side"), bank.alias("bank"), F.lit("matched").alias("status"), "amount", "date",
+                            F.lit(0).cast("decimal(12,2)").alias("difference"))
+
+    rows = matched("ledger", F.lit(None).cast("string")).unionByName(matched("bank", F.col("bank"))).unionByName(
+        exceptions.select("side", "bank", "status", "amount", "date", "difference"))
+    return rows.where(F.col("date").between(F.lit(as_date(start)), F.lit(as_date(end)))).groupBy("side", "bank", "status").agg(
+        F.count(F.lit(1)).alias("items"), _total(F.col("amount")).alias("amount"), _total(F.col("difference")).alias("difference"))

@@ -465,7 +465,7 @@ def explain_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     """Why every unpaired stored row is open: another run, another amount, an error, or truly missing."""
     t = open_tables(spark, folder)
     _, ledger_left, bank_left = M.match_with_leftovers(t.ledger_store, t.statement_store)
-    return M.explain_exceptions(ledger_left, bank_left)
+    return M.explain_exceptions(ledger_left, bank_left).drop("date")
 
 
 def map_changes(spark: SparkSession, folder: str) -> DataFrame:

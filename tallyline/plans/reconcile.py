@@ -203,14 +203,13 @@ def close_period(delivery: Delivery, stores: Stores, start, end, state_root: str
     spark = delivery.feed_files.sparkSession
     with state.one_run(spark, state_root) as run:
         imported = import_delivery(delivery, stores, state_root, run)
-        ledger, statements = imported.stores.ledger, imported.stores.statements
-        pairs, ledger_left, bank_left = M.match_with_leftovers(ledger, statements)
+        pairs, ledger_left, bank_left = M.match_with_leftovers(imported.stores.ledger, imported.stores.statements)
         exceptions = spark.read.parquet(
             state.publish(M.explain_exceptions(ledger_left, bank_left), state_root, "exceptions", run=run))
         carried = exceptions.where((F.col("side") == "ledger") & (F.col("status") == "other_run"))
         state.publish(pairs.select(*MM.MAP_COLUMNS).unionByName(
             carried.select(F.col("id").alias("trx_id"), F.col("counterpart_id").alias("statement_id"))), state_root, "match_map", run=run)
-    totals = R.closing_totals(M.scope_ledger(ledger, None, start, end), M.scope_statements(statements, None, start, end), pairs, exceptions)
+    totals = R.closing_totals(pairs, exceptions, start, end)
     return Close(totals, exceptions, state.read_table(spark, state_root, "match_map"), imported.rejected)
 
 

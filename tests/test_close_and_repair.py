@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyline.operators import matchmap as MM
+from tallyline.operators import reports as R
+from tallyline.operators.lookup import without_stored
 from tallyline.plans import match_jobs, run_jobs
 from tallyline.plans import reconcile as RC
 from tallyline.plans.common import PERIOD_END, PERIOD_START
@@ -59,6 +63,31 @@ def test_close_counts_every_row_once(spark, folder):
     assert [sorted(df.collect(), key=str) for df in (again.totals, again.match_map, again.exceptions)] == before
 
 
+def test_totals_of_a_close_follow_from_pairs_and_exceptions_alone(spark):
+    day = dt.date(2026, 10, 31)
+    pairs = spark.createDataFrame(
+        [("t1", "s1", Decimal("2.00"), "ARKA", day), ("t2", "s2", Decimal("3.00"), "ARKA", day + dt.timedelta(days=1))],
+        "trx_id string, statement_id string, amount decimal(12,2), bank string, date date")
+    exceptions = spark.createDataFrame(
+        [("ledger", "t3", None, None, None, "error", None), ("ledger", "t4", None, None, day, "error", None),
+         ("bank", "s5", "BELVA", Decimal("7.00"), day, "amount", Decimal("0.50"))],
+        "side string, id string, bank string, amount decimal(12,2), date date, status string, difference decimal(12,2)")
+    totals = R.closing_totals(pairs, exceptions, PERIOD_START, PERIOD_END)
+    assert sorted(map(tuple, totals.collect()), key=str) == sorted([
+        ("ledger", None, "matched", 1, Decimal("2.00"), Decimal("0.00")), ("bank", "ARKA", "matched", 1, Decimal("2.00"), Decimal("0.00")),
+        ("ledger", None, "error", 1, None, None), ("bank", "BELVA", "amount", 1, Decimal("7.00"), Decimal("0.50"))], key=str)
+    assert "Join" not in totals._jdf.queryExecution().toString()
+
+
+def test_large_deliveries_meet_the_store_in_one_join(spark):
+    rows = spark.createDataFrame([("a",), ("b",), (None,)], "id string")
+    store = spark.createDataFrame([("b",), ("b",), ("c",), (None,)], "id string")
+    for limit, joins in ((10, 2), (0, 1)):
+        new = without_stored(rows, store, "id", limit)
+        assert sorted(new.collect(), key=str) == [("a",), (None,)]
+        assert new._jdf.queryExecution().optimizedPlan().toString().count("Join") == joins
+
+
 def test_walkthrough_pairs_generated_files(spark, folder):
     rows = run_jobs.sample_and_reconcile(spark, folder).collect()
     assert Counter(r.side for r in rows) == {"ledger": 10000, "bank": 10000}
