@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.components import connected_components
-from tallyline.llm.tables import read_table, stored
+from tallyline.llm.tables import read_table, stored, stored_in_turn
 from tallyline.session import checkpointed, release_shuffles
 
 WORDS = 4
@@ -40,6 +40,8 @@ ROWS_AT_A_TIME = 1000
 TOKEN_BYTES = 6
 COUNTED_AT_A_TIME = 1 << 22
 SALTS = 64
+#: Index entries are grouped in so many turns, to have only one part of them in shuffle files at a time.
+TURNS = 2
 FILTER_BITS = 1 << 26
 SKETCH_BITS = 256
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -188,6 +190,40 @@ def frequent_shingles(sets: DataFrame) -> np.ndarray:
     return np.sort(found["token"].to_numpy(dtype=np.int64).astype(np.uint64))
 
 
+def set_entries(sets: DataFrame, frequent: np.ndarray, percent: int) -> list[DataFrame]:
+    """The index entries of the different sets in TURNS parts of about equal size: (entry, set_id, n, before, pairs_before).
+
+    All rows of an entry are in the same part. A set that several tasks meet is indexed by each.
+    """
+    known = sets.sparkSession.sparkContext.broadcast(frequent)
+
+    def part_of(turn: int) -> DataFrame:
+        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            done: set[int] = set()
+            for batch in batches:
+                for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
+                    part = batch.slice(start, ROWS_AT_A_TIME)
+                    found, ids, sizes = [index_entries(np.zeros(0, np.uint64), known.value, percent)], [], []
+                    for set_id, n, tokens in zip(*(part.column(c).to_pylist() for c in ("set_id", "n", "tokens"))):
+                        if set_id not in done:
+                            done.add(set_id)
+                            found.append(index_entries(unpacked(tokens), known.value, percent))
+                            ids.append(set_id)
+                            sizes.append(n)
+                    lengths = [len(f[0]) for f in found[1:]]
+                    entries, before, pairs_before = (np.concatenate(x) for x in zip(*found))
+                    columns = [np.repeat(np.array(x, np.int64), lengths) for x in (ids, sizes)]
+                    in_turn = entries % np.uint64(TURNS) == turn
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x[in_turn]) for x in (entries.view(np.int64), *columns, before, pairs_before)],
+                        ["entry", "set_id", "n", "before", "pairs_before"],
+                    )
+
+        return sets.select("set_id", "n", "tokens").mapInArrow(emit, "entry long, set_id long, n long, before long, pairs_before long")
+
+    return [part_of(turn) for turn in range(TURNS)]
+
+
 def shared_entries(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
     """Index entries of the different sets, with the first set of the same entry beside each.
 
@@ -198,39 +234,17 @@ def shared_entries(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataF
     shingle that hold a single set are left out. Combinations have the sign bit set; they are frequent by nature, so each is
     split into SALTS parts with a first set of their own.
     """
-    known = sets.sparkSession.sparkContext.broadcast(frequent)
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done: set[int] = set()
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
-                part = batch.slice(start, ROWS_AT_A_TIME)
-                found, ids, sizes = [index_entries(np.zeros(0, np.uint64), known.value, percent)], [], []
-                for set_id, n, tokens in zip(*(part.column(c).to_pylist() for c in ("set_id", "n", "tokens"))):
-                    if set_id not in done:
-                        done.add(set_id)
-                        found.append(index_entries(unpacked(tokens), known.value, percent))
-                        ids.append(set_id)
-                        sizes.append(n)
-                lengths = [len(f[0]) for f in found[1:]]
-                entries, before, pairs_before = (np.concatenate(x) for x in zip(*found))
-                columns = [np.repeat(np.array(x, np.int64), lengths) for x in (ids, sizes)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (entries.view(np.int64), *columns, before, pairs_before)],
-                    ["entry", "set_id", "n", "before", "pairs_before"],
-                )
-
-    rows = sets.select("set_id", "n", "tokens").mapInArrow(emit, "entry long, set_id long, n long, before long, pairs_before long")
     salt = F.when(F.col("entry") < 0, F.pmod("set_id", F.lit(SALTS))).otherwise(0)
     part = Window.partitionBy("entry", "salt")
     member = F.struct("before", "set_id", "n")
-    marked = rows.withColumn("salt", salt).withColumns({"low": F.min(member).over(part), "high": F.max("set_id").over(part), "least": F.min("set_id").over(part)})
-    return stored(
-        marked.where((F.col("least") < F.col("high")) | (F.col("entry") < 0)).select(
+
+    def shared(rows: DataFrame) -> DataFrame:
+        marked = rows.withColumn("salt", salt).withColumns({"low": F.min(member).over(part), "high": F.max("set_id").over(part), "least": F.min("set_id").over(part)})
+        return marked.where((F.col("least") < F.col("high")) | (F.col("entry") < 0)).select(
             "entry", "set_id", "n", "before", "pairs_before", F.col("low.set_id").alias("first_id"), F.col("low.n").alias("first_n"), F.col("low.before").alias("first_before")
-        ),
-        "shared-entries",
-    )
+        )
+
+    return stored_in_turn(sets.sparkSession, map(shared, set_entries(sets, frequent, percent)), "shared-entries")
 
 
 def _sized(percent: int, a: str, b: str):
@@ -285,6 +299,7 @@ def pairs_between(entries: DataFrame, components: DataFrame, sets: DataFrame, pe
     do, the sets cannot be similar. Sets that also share the entry just before have met there.
     """
     members = open_members(entries, components, sets, percent)
+    release_shuffles(sets.sparkSession)
     other = members.select(*[F.col(c).alias(f"other_{c}" if c != "entry" else c) for c in members.columns]).withColumnRenamed("other_set_id", "other_id")
     both, rest = F.col("n") + F.col("other_n"), F.least(F.col("n") - F.col("before"), F.col("other_n") - F.col("other_before"))
     enough = ((100 + percent) * rest >= percent * both) & (
@@ -355,6 +370,7 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     bitmaps = sets.select("set_id", F.struct("n", "parity").alias("bitmap"))
     likely = checkpointed(_with_sides(pairs, bitmaps, "bitmap").mapInArrow(by_bitmap, "a long, b long"))
+    release_shuffles(sets.sparkSession)
     return checkpointed(_with_sides(likely, _marked_only(sets, likely), "tokens").mapInArrow(by_tokens, "a long, b long"))
 
 
@@ -367,7 +383,6 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     """
     sets = build_sets(documents, words)
     entries = shared_entries(sets, frequent_shingles(sets), percent)
-    release_shuffles(sets.sparkSession)
     links = verified(first_pairs(entries, percent), sets, percent)
     joined = connected_components(links)
     release_shuffles(sets.sparkSession)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tallyline.llm import ring_shards, shingle_join, vector_graph
 from tallyline.llm.components import connected_components
+from tallyline.llm.tables import stored
 
 
 def brute_groups(rows):
@@ -78,6 +81,29 @@ def test_texts_just_too_different_are_rarely_compared(make_documents):
     assert len(pairs) < 80 * 79 // 2 // 4
 
 
+def test_entries_are_grouped_in_turns_of_about_equal_size(make_documents):
+    pick = random.Random(6)
+    sets = shingle_join.build_sets(make_documents([(i, " ".join(f"w{pick.randrange(10**6)}" for _ in range(150))) for i in range(200)]))
+    frequent = shingle_join.frequent_shingles(sets)
+    turns = [[tuple(r) for r in part.collect()] for part in shingle_join.set_entries(sets, frequent, 85)]
+    expected = [
+        (int(np.uint64(entry).astype(np.int64)), r.set_id) for r in sets.collect()
+        for entry in shingle_join.index_entries(shingle_join.unpacked(r.tokens), frequent, 85)[0]
+    ]
+    assert sorted(row[:2] for part in turns for row in part) == sorted(expected)
+    assert max(map(len, turns)) < 0.6 * len(expected)
+    assert not set.intersection(*({row[0] for row in part} for part in turns))
+
+
+def test_stored_texts_take_little_room(spark, make_documents):
+    """Made-up words of a few syllables, which leave no long repeats."""
+    pick = random.Random(8)
+    texts = [" ".join("".join(pick.choices(["an", "er", "tion", "he", "lo", "es"], k=3)) for _ in range(400)) for _ in range(300)]
+    table = stored(make_documents(list(enumerate(texts))).coalesce(1), "texts")
+    size = sum(Path(urlparse(f).path).stat().st_size for f in table.inputFiles())
+    assert size < 0.35 * sum(map(len, texts)) and table.count() == 300
+
+
 def test_id_filter_marks_all_ids_and_few_others(spark):
     is_marked = shingle_join._id_filter(spark.range(-500, 500))
     assert is_marked(np.arange(-500, 500)).all() and is_marked(np.arange(10**6, 2 * 10**6)).mean() < 0.01
