@@ -10,16 +10,17 @@ the dictionary that its frames need. Ids are little-endian unsigned 32-bit integ
 from __future__ import annotations
 
 import hashlib
+import json
 import os
-import re
+import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
@@ -37,78 +38,172 @@ ROWS_PER_FILE = 8192
 DICTIONARY_DOCUMENTS = 2000
 DICTIONARY_IDS = 2048
 DICTIONARY_BYTES = 64 << 10
-REMEMBERED = 1_000_000
-MARKS = frozenset(",.;:!?")
+#: Bytes of words and ids that a process remembers, bytes of text encoded at once, and words in one text for the library.
+REMEMBERED_BYTES = 64 << 20
+TEXT_BYTES = 12 << 20
+WORDS_PER_CALL = 5000
 
 
-def _byte_letters() -> dict[int, str]:
-    """How byte-level BPE spells each byte: visible Latin-1 characters as they are, the others by letters from U+0100 on."""
-    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    hidden = [b for b in range(0x100) if b not in visible]
-    return {b: chr(b) if b in visible else chr(0x100 + hidden.index(b)) for b in range(0x100)}
+def _bytes_in(chars: str) -> np.ndarray:
+    """For each byte, whether it is one of these ASCII characters."""
+    return np.isin(np.arange(256), list(chars.encode()))
 
 
-BYTE_LETTERS = _byte_letters()
+def _codes(first: int, last: int, test: Callable[[str], bool]) -> list[int]:
+    """The UTF-8 bytes, as one number, of the characters in a range that pass a test."""
+    return [int.from_bytes(chr(c).encode(), "big") for c in range(first, last + 1) if test(chr(c))]
+
+
+SPACES = _bytes_in(" \t\n\r")
+MARKS = _bytes_in(",.;:!?")
+LETTERS = _bytes_in(string.ascii_letters)
+WIDE_SPACES = _codes(0x80, 0x3000, str.isspace)
+LATIN_LETTERS = _codes(0xC0, 0x24F, str.isalpha)
+
+
+def _ends_a_word(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the character before each place in UTF-8 text is surely no white space."""
+    solid = data[at - 1] > ord(" ")
+    wide = np.flatnonzero(data[at - 1] >= 0x80)
+    pairs = data[at[wide] - 2].astype(np.int32) << 8 | data[at[wide] - 1]
+    triples = data[np.maximum(at[wide] - 3, 0)].astype(np.int32) << 16 | pairs
+    solid[wide] = ~(np.isin(pairs, WIDE_SPACES) | np.isin(triples, WIDE_SPACES))
+    return solid
+
+
+def _ends_in_letter(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the character before each place in UTF-8 text is a Latin letter."""
+    letter = LETTERS[data[at - 1]]
+    wide = np.flatnonzero(data[at - 1] >= 0x80)
+    letter[wide] = np.isin(data[at[wide] - 2].astype(np.int32) << 8 | data[at[wide] - 1], LATIN_LETTERS)
+    return letter
+
+
+def cut_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """Cut texts without nulls into words that byte-level BPE encodes on their own; also the number of words before each text.
+
+    Pre-tokenization always parts white space from a character before it, and a punctuation mark from a letter
+    before it. White space stays at the front of the word that follows.
+    """
+    _, offsets, buffer = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int32)
+    low, high = int(bounds[0]), int(bounds[-1])
+    if low == high:
+        return pa.array([], pa.string()), np.zeros(len(texts) + 1, np.int64)
+    data = np.frombuffer(buffer, np.uint8)[low:high]
+    spaces, marks = (np.flatnonzero(kind[data[1:]]) + 1 for kind in (SPACES, MARKS))
+    starts = np.zeros(len(data) + 1, bool)
+    starts[spaces[_ends_a_word(data, spaces)]] = True
+    starts[marks[_ends_in_letter(data, marks)]] = True
+    starts[bounds - low] = True
+    places = np.flatnonzero(starts)
+    words = pa.Array.from_buffers(pa.string(), len(places) - 1, [None, pa.py_buffer((places + low).astype(np.int32)), buffer])
+    return words, np.searchsorted(places, bounds - low)
 
 
 class WordMemory:
-    """A byte-level BPE tokenizer that remembers the ids of words.
+    """A byte-level BPE tokenizer that encodes each different word once and remembers its ids.
 
-    Pre-tokenization never joins a space to a character before it other than white space, so texts
-    are cut there and each word is tokenized once. Texts that hold one of the tokenizer's added tokens,
-    which have ids of their own and rules for the white space around them, are left to the library.
+    New words go to the library many at a time. Every token stands for a known number of bytes, which
+    tells where the ids of each word end. Texts that hold one of the tokenizer's added tokens, which have
+    ids of their own and rules for the white space around them, are left to the library whole.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values() if t.content]
-        self.added = re.compile("|".join(added)) if added else None
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def word(self, text: str) -> bytes:
-        ids = []
-        letters, mark = (text[1:-1], text[-1]) if text[-1:] in MARKS else (text[1:], "")
-        if text[:1] == " " and letters.isalpha():
-            # Letters stay together, a mark after them stands alone, and byte-level BPE writes a space as Ġ.
-            spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_LETTERS)
-            parts = ["Ġ" + spelled, mark] if mark else ["Ġ" + spelled]
-        else:
-            parts = [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-        for part in parts:
-            known = self.parts.get(part)
-            if known is None:
-                found = self.tokenizer.model.tokenize(part)
-                known = self.parts[part] = pack(f"<{len(found)}I", *[t.id for t in found])
-            ids.append(known)
-        return b"".join(ids)
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text as little-endian unsigned 32-bit integers."""
-        if self.added and self.added.search(text):
-            return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
-        words = re.split(r"(?<=\S) ", text) if re.search(r"\s ", text) else text.split(" ")
-        for memory in (self.words, self.parts):
-            if len(memory) >= REMEMBERED:
-                memory.clear()
-        known, first = self.words, self.word(words.pop(0))
-        ids = list(map(known.get, words))
-        if None in ids:
-            for i in [i for i, found in enumerate(ids) if found is None]:
-                word = words[i]
-                ids[i] = known[word] = known.get(word) or self.word(f" {word}")
-        return first + b"".join(ids)
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.content]
+        self.added = "|".join("".join(f"\\x{{{ord(c):x}}}" for c in content) for content in added)
+        # Words from different texts may spell an added token when they stand side by side.
+        self.plain = Tokenizer.from_str(json.dumps({**json.loads(tokenizer_json), "added_tokens": []}))
+        vocabulary = self.plain.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self.forget()
+
+    def forget(self) -> None:
+        self.words = pa.array([], pa.string())
+        self.ids = np.zeros(0, np.uint32)
+        self.ends = np.zeros(1, np.int64)
+
+    def learn(self, words: pa.StringArray) -> None:
+        """Encode new words and remember their ids in the order of the words."""
+        bounds = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
+        data = np.frombuffer(words.buffers()[2], np.uint8)
+        # Words with white space in front only are encoded side by side, as they would stand in a text, others alone.
+        alone = np.flatnonzero(~(SPACES[data[bounds[:-1]]] & _ends_a_word(data, bounds[1:]))).tolist()
+        texts, at = [], 0
+        for i in [*alone, len(words)]:
+            texts += [data[bounds[j] : bounds[min(j + WORDS_PER_CALL, i)]] for j in range(at, i, WORDS_PER_CALL)]
+            texts += [data[bounds[i] : bounds[i + 1]]] if i < len(words) else []
+            at = i + 1
+        found = self.plain.encode_batch_fast([t.tobytes().decode() for t in texts], add_special_tokens=False)
+        ids = np.concatenate([np.array(f.ids, np.uint32) for f in found])
+        word_ends, token_ends = bounds[1:] - bounds[0], np.cumsum(self.token_bytes[ids])
+        last = np.searchsorted(token_ends, word_ends)
+        if last[-1] != len(ids) - 1 or not np.array_equal(token_ends[last], word_ends):
+            raise ValueError("the tokenizer is no byte-level BPE that keeps every byte")
+        self.ends = np.concatenate([self.ends, len(self.ids) + last + 1])
+        self.ids = np.concatenate([self.ids, ids])
+        self.words = pa.concat_arrays([self.words, words])
+
+    def places(self, words: pa.StringArray) -> np.ndarray:
+        """Where different words stand in the memory, after learning the new ones."""
+        found = pc.index_in(words, value_set=self.words)
+        new, known = found.is_null(), len(self.words)
+        places = found.fill_null(0).to_numpy().astype(np.int64)
+        if found.null_count:
+            self.learn(words.filter(new))
+            places[new.to_numpy(zero_copy_only=False)] = np.arange(known, len(self.words))
+        return places
+
+    def encode(self, texts: pa.StringArray) -> Iterator[bytes]:
+        """Ids of whole texts (null: none) as little-endian unsigned 32-bit integers."""
+        if self.words.nbytes + self.ids.nbytes >= REMEMBERED_BYTES:
+            self.forget()
+        texts = texts.cast(pa.string()).fill_null("")
+        special = pc.match_substring_regex(texts, self.added).to_pylist() if self.added else [False] * len(texts)
+        words, firsts = cut_words(texts)
+        coded = words.dictionary_encode()
+        places = self.places(coded.dictionary)
+        starts, counts, order = self.ends[places], np.diff(self.ends)[places], coded.indices.to_numpy()
+        for i, (first, end) in enumerate(zip(firsts.tolist(), firsts[1:].tolist())):
+            if special[i]:
+                found = self.tokenizer.encode_batch_fast([texts[i].as_py()], add_special_tokens=False)[0]
+                yield np.array(found.ids, "<u4").tobytes()
+                continue
+            count = counts[order[first:end]]
+            before = np.cumsum(count) - count
+            ids = self.ids[np.repeat(starts[order[first:end]] - before, count) + np.arange(count.sum())]
+            yield ids.astype("<u4", copy=False).tobytes()
 
 
 @lru_cache(maxsize=2)
 def word_memory(tokenizer_json: str) -> WordMemory:
     """The tokenizer, kept with its memory for the tasks of one process."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     return WordMemory(tokenizer_json)
 
 
-def document_ids(text: str | None, tokenizer_json: str) -> bytes:
-    """Ids of a document (null: none) and the end id."""
-    return word_memory(tokenizer_json).encode(text or "") + END_ID.to_bytes(4, "little")
+def document_ids(texts: pa.StringArray, tokenizer_json: str) -> Iterator[bytes]:
+    """For each document, its ids (null: none) and the end id."""
+    for ids in word_memory(tokenizer_json).encode(texts):
+        yield ids + END_ID.to_bytes(4, "little")
+
+
+def by_text_size(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``TEXT_BYTES``: short texts share the search for their words, long ones fit in memory."""
+    waiting, size = [], 0
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy().astype(np.int64))
+        cuts = [0, *(np.flatnonzero(np.diff(sizes // TEXT_BYTES)) + 1).tolist(), len(batch)]
+        for start, end in zip(cuts, cuts[1:]):
+            waiting.append(batch.slice(start, end - start))
+            size += waiting[-1].nbytes
+            if size >= TEXT_BYTES:
+                yield pa.concat_batches(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def train_dictionary(documents: DataFrame, tokenizer_json: str) -> bytes:
@@ -121,7 +216,7 @@ def train_dictionary(documents: DataFrame, tokenizer_json: str) -> bytes:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [document_ids((t or "")[: 8 * DICTIONARY_IDS], tokenizer_json) for t in batch.column("text").to_pylist()]
+            ids = document_ids(pc.utf8_slice_codeunits(batch.column("text"), 0, 8 * DICTIONARY_IDS), tokenizer_json)
             yield pa.RecordBatch.from_arrays([pa.array([i[: 4 * DICTIONARY_IDS] for i in ids], pa.binary())], ["ids"])
 
     samples = [bytes(r["ids"]) for r in picked.select("text").mapInArrow(encode, "ids binary").limit(2 * DICTIONARY_DOCUMENTS).collect()]
@@ -149,10 +244,9 @@ def write_token_files(documents: DataFrame, target: str, tokenizer_json: str, di
         compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
         doc_ids, offsets, counts, at = [], [], [], 0
         with store.open_output_stream(f"{root}/{name}.ids") as out:
-            for batch in batches:
+            for batch in by_text_size(batches):
                 doc_ids.append(batch.column("doc_id"))
-                for text in batch.column("text"):
-                    ids = document_ids(text.as_py(), tokenizer_json)
+                for ids in document_ids(batch.column("text"), tokenizer_json):
                     frame = compressor.compress(ids)
                     out.write(frame)
                     offsets.append(at)

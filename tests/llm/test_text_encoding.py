@@ -6,6 +6,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -40,3 +41,41 @@ def test_token_files_read_back_in_order(make_documents, odd_texts, tokenizer_dir
         start += len(ids)
     name = files.first()["name"]
     assert token_files.read_document(target, name, dictionary, 0).tolist() == [*library.encode("no id").ids, 0]
+
+
+def library_ids(library: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def remembered_ids(memory: token_files.WordMemory, texts: list[str]) -> list[list[int]]:
+    return [np.frombuffer(ids, "<u4").tolist() for ids in memory.encode(pa.array(texts, pa.string()))]
+
+
+def test_words_are_cut_where_the_library_cuts(tokenizer_dir):
+    definition = (Path(tokenizer_dir) / token_files.TOKENIZER_FILE).read_text()
+    chars = [chr(c) for c in [*range(0x3100), *range(0xAC00, 0xAD00), *range(0x1F600, 0x1F640)]]
+    texts = [text for c in chars for text in (f"a{c} b{c}, {c}\nc{c}", f"{c}  {c}.{c}", f" {c}")]
+    assert remembered_ids(token_files.WordMemory(definition), texts) == library_ids(Tokenizer.from_str(definition), texts)
+
+
+def test_words_side_by_side_spell_no_added_token(tokenizer_dir):
+    tokenizer = Tokenizer.from_file(str(Path(tokenizer_dir) / token_files.TOKENIZER_FILE))
+    tokenizer.add_tokens(["<a b>"])
+    texts = ["x <a", "x b>", "x <a b> <a"]
+    assert remembered_ids(token_files.WordMemory(tokenizer.to_str()), texts) == library_ids(tokenizer, texts)
+
+
+def test_different_words_go_to_the_library_once_and_together(tokenizer_dir):
+    memory = token_files.WordMemory((Path(tokenizer_dir) / token_files.TOKENIZER_FILE).read_text())
+    library, calls = memory.plain, []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    memory.plain = Recorder()
+    texts = [" one two, three", " two three one."] * 500
+    assert remembered_ids(memory, texts) == library_ids(library, texts)
+    assert remembered_ids(memory, texts[::-1]) == library_ids(library, texts[::-1])
+    assert len(calls) == 1 and sorted("".join(calls[0])) == sorted(" one two three,.")
